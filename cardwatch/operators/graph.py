@@ -55,9 +55,8 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     A walk that is under way appends the walk that leads on from its end, so lengths double. Walks
     that meet a dead end or run in a circle are dropped.
     """
-    marked = sources.select(F.col("node").alias("b"), F.lit(True).alias("is_source")).distinct()
-    ends = arcs.groupBy("b").count().join(marked, "b", "left")
-    is_junction = F.isnotnull("is_source") | (F.col("count") > 2)
+    ends = arcs.groupBy("b").count().join(sources.withColumnRenamed("node", "b"), "b", "left")
+    is_junction = F.isnotnull("source") | (F.col("count") > 2)
     walks = materialize(
         lookup(arcs, ends, "b", "inner")
         .where(is_junction | (F.col("count") == 2))
@@ -70,10 +69,11 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             is_junction.alias("arrived"),
         )
     )
-    finished = [walks.where("arrived")]
+    finished = walks.where("arrived")
     # If no walk arrives in a step, none is within any reach of a junction.
     while walks.agg(F.bool_or("arrived") & ~F.bool_and("arrived")).first()[0]:
-        head, tail = walks.where("NOT arrived").alias("head"), walks.alias("tail")
+        under_way = walks.where("NOT arrived")
+        head, tail = under_way.alias("head"), finished.union(under_way).alias("tail")
         leads_on = F.expr("head.end = tail.node AND head.last_step <> tail.first_step")
         walks = materialize(
             head.join(tail, leads_on).selectExpr(
@@ -85,19 +85,20 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
                 "tail.arrived",
             )
         )
-        finished.append(walks.where("arrived"))
-    return reduce(DataFrame.union, finished).select("node", "end", "length")
+        finished = finished.union(walks.where("arrived"))
+    return finished.select("node", "end", "length")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that reaches one of the ``sources``: its ``distance`` and that ``source``.
 
-    Of equally near sources the least counts. Chains are first bridged by doubling, so the number
-    of steps follows the forks on a shortest path and only the logarithm of its length.
+    ``sources`` has distinct values of ``node``, each with a label ``source``. Of equally near
+    ones the least label counts. Chains are first bridged by doubling, so the number of steps
+    follows the forks on a shortest path and only the logarithm of its length.
     """
-    walks = _walks_to_junctions(materialize(_arcs(edges)), sources)
-    start = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
-    known = sources.select("node", start.alias("best"), F.lit(True).alias("improved")).distinct()
+    walks = _walks_to_junctions(_arcs(edges), sources)
+    start = F.struct(F.lit(0).cast("long").alias("distance"), "source")
+    known = sources.select("node", start.alias("best"), F.lit(True).alias("improved"))
     while not (frontier := known.where("improved")).isEmpty():
         further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
         offers = lookup(walks, frontier.withColumnRenamed("node", "end"), "end", "inner")

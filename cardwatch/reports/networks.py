@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.graph import connected_components, diffuse, nearest_sources
@@ -16,30 +16,37 @@ def _with_listing(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     return lookup(clients, listed.withColumn("listed", F.lit(True)), "passport_num")
 
 
+def _as_node(column: str) -> Column:
+    """A client's value, marked with its column so that it matches only its own kind."""
+    return F.when(F.col(column) != "", F.concat(F.lit(f"{column} "), column))
+
+
 def _shared_values(clients: DataFrame) -> DataFrame:
-    """Each client's passport and phone (``kind``, ``value``) if others have it too.
+    """Each ``client_id`` with their passport and their phone as a ``node``, if others have it too.
 
-    ``sharers`` counts them all, and ``first_sharer`` is the least of their ids.
+    The graph is made of these values instead of the clients. So a value is one node however many
+    clients share it, and the many clients who share nothing take no part.
     """
-    held = clients.unpivot("client_id", ["passport_num", "phone"], "kind", "value")
-    held = held.where(F.col("value") != "")
-    values = held.groupBy("kind", "value").agg(
-        F.count("*").alias("sharers"), F.min("client_id").alias("first_sharer")
-    )
-    return lookup(held, values.where(F.col("sharers") > 1), ["kind", "value"], "inner")
+    values = F.explode(F.array(_as_node("passport_num"), _as_node("phone"))).alias("node")
+    held = clients.select("client_id", values).dropna()
+    shared = held.groupBy("node").count().where(F.col("count") > 1)
+    return materialize(lookup(held, shared, "node", "left_semi"))
 
 
-def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Every client with the group that shared passports and phones tie them to.
+def _ends(shared: DataFrame) -> DataFrame:
+    """Each client as an edge between their shared values, which is a loop if there is only one."""
+    return shared.groupBy("client_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
 
-    All who share a value are linked to the first of them, which connects them without pairs.
-    """
-    edges = _shared_values(clients).select("client_id", "first_sharer").toDF("a", "b")
-    components = connected_components(edges).withColumnRenamed("node", "client_id")
+
+def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Every client with the group that shared passports and phones tie them to."""
+    edges = _ends(_shared_values(clients))
+    linked = lookup(edges, connected_components(edges).withColumnRenamed("node", "a"), "a")
     members = materialize(
         _with_listing(clients.select("client_id", "passport_num"), blacklist)
-        .join(components, "client_id", "left")
-        .withColumn("component", F.coalesce("component", "client_id"))
+        .join(linked, "client_id", "left")
+        .withColumn("component", F.coalesce("component", "a", F.concat(F.lit("alone "), "client_id")))
+        .drop("a", "b")
     )
     groups = members.groupBy("component").agg(
         F.min("client_id").alias("group_id"),
@@ -51,22 +58,21 @@ def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def distance_to_blocked(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """The clients linked to one with a blocked passport, by how many ``hops``, and to whom.
-
-    The shared values are nodes of the graph too, so a hop is two edges and a value that many
-    clients share needs only one edge for each.
-    """
-
-    def node(kind, name: str):
-        return F.struct(kind.alias("kind"), F.col(name).alias("id"))
-
-    client = node(F.lit("client"), "client_id")
-    edges = _shared_values(clients).select(client, node(F.col("kind"), "value")).toDF("a", "b")
-    blocked = _with_listing(clients, blacklist).where("listed").select(client.alias("node"))
+    """The clients linked to one with a blocked passport, by how many ``hops``, and to whom."""
+    shared = _shared_values(clients)
+    blocked = _with_listing(clients, blacklist).where("listed").select("client_id")
+    sources = shared.join(blocked, "client_id").groupBy("node").agg(F.min("client_id").alias("source"))
+    reached = nearest_sources(_ends(shared), materialize(sources))
+    ways = lookup(shared, reached, "node", "inner").select(
+        "client_id",
+        (F.col("distance") + 1).cast("int").alias("hops"),
+        F.col("source").alias("nearest_blocked"),
+    )
     return (
-        nearest_sources(edges, materialize(blocked))
-        .where(F.col("node.kind") == "client")
-        .selectExpr("node.id AS client_id", "int(distance div 2) AS hops", "source.id AS nearest_blocked")
+        ways.union(blocked.select("client_id", F.lit(0), "client_id"))
+        .groupBy("client_id")
+        .agg(F.min(F.struct("hops", "nearest_blocked")).alias("shortest"))
+        .select("client_id", "shortest.*")
     )
 
 
