@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.money import TOTAL, success_total
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import fits_broadcast
 from cardwatch.sources.warehouse import Warehouse, overwrite
 from cardwatch.tables import ACCOUNTS, CARDS, CLIENTS, Table
 
@@ -68,6 +69,17 @@ def with_block_dates(holders: DataFrame, blocked_passports: DataFrame) -> DataFr
     return lookup(holders, dates, "passport")
 
 
+def with_holder(transactions: DataFrame, holders: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows to the holder of their ``card_num``; ``holders`` has one row per card at most.
+
+    The holders are thus no larger than a copy of the master data per card. Spark would take them
+    for the product of those tables and shuffle the facts before it learns better, so they are
+    broadcast if the master data is within the session's limit. Beyond it the join is shuffled.
+    """
+    side = F.broadcast(holders) if fits_broadcast(holders) else holders
+    return lookup(transactions, side, "card_num", how)
+
+
 def client_portfolios(
     transactions: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame
 ) -> DataFrame:

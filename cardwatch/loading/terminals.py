@@ -82,9 +82,15 @@ def load_staged_snapshots(warehouse: Warehouse) -> None:
 
 
 def _latest(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
-    latest = F.max(F.struct("effective_from", *fields)).alias("latest")
-    known = snapshots.where(F.isnotnull("terminal_id"))
-    return known.groupBy("terminal_id").agg(latest).select("terminal_id", "latest.*")
+    """Most lists repeat the one before, so only each state's last day is left to be sorted."""
+    return (
+        snapshots.where(F.isnotnull("terminal_id"))
+        .groupBy("terminal_id", *fields)
+        .agg(F.max("effective_from").alias("effective_from"))
+        .groupBy("terminal_id")
+        .agg(F.max(F.struct("effective_from", *fields)).alias("latest"))
+        .select("terminal_id", "latest.*")
+    )
 
 
 def current_cities(snapshots: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardwatch.functions.money import is_reject
+from cardwatch.loading.holders import with_holder
 from cardwatch.models.features import at_night, is_withdrawal, log_amount, person
 from cardwatch.operators.joins import lookup
 from cardwatch.sources.scratch import materialize
@@ -48,7 +49,7 @@ def _surprise(bank: Row) -> Column:
 
 def score_anomalies(transactions: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
     """Each ``transaction_id`` with the highest ``score`` among its rows, 0 or more."""
-    held = lookup(transactions, holders.select("card_num", "passport"), "card_num")
+    held = with_holder(transactions, holders.select("card_num", "passport"))
     located = lookup(held, cities, "terminal").withColumns(
         {"person": person(), "place": F.xxhash64("city")}
     )

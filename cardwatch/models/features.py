@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import closer_than, day_of
 from cardwatch.functions.money import is_reject
+from cardwatch.loading.holders import with_holder
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.timeline import previous
 from cardwatch.rules.definitions import DEFAULT_LIMITS, RULES
@@ -114,7 +115,7 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
     """
     timed = transactions.where(F.isnotnull("transaction_date"))
     flagged = flag_transactions(timed, holders, cities, also=_moments_before())
-    located = lookup(lookup(timed, holders.select("card_num", "passport"), "card_num"), cities, "terminal")
+    located = lookup(with_holder(timed, holders.select("card_num", "passport")), cities, "terminal")
     past = F.col("past_operations")
     computed = {
         "log_amount": log_amount(),

@@ -6,12 +6,13 @@ side, and only a few boundary rows or subtotals per slice pass between them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import input_bytes
 from cardwatch.sources.scratch import materialize
 
 # Session settings: the most rows of one group that a task is given, and the size of input files
@@ -20,6 +21,11 @@ MAX_GROUP_ROWS = "spark.cardwatch.groups.maxRows"
 UNCHECKED_BYTES = "spark.cardwatch.groups.uncheckedInputBytes"
 _DEFAULTS = {MAX_GROUP_ROWS: 2_000_000, UNCHECKED_BYTES: 128 * 1024 * 1024}
 
+# Draws a given fraction of some rows, perhaps more cheaply than by computing all of them.
+Sampler = Callable[[float], DataFrame]
+
+# A group at the limit shows up so often in the sample, which tells its size to within a tenth.
+_SAMPLED_AT_LIMIT = 1_000
 _SLICES_PER_PARTITION = 4
 _GROUP, _SLICE, _TIE, _BORROWED = "_group", "_slice", "_tie", "_borrowed"
 
@@ -28,34 +34,40 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` reads. Spark takes an unknown size to be huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
 def separate_large_groups(
-    rows: DataFrame, keys: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    per: Sequence[Column] = (),
+    sampler: Sampler | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit into a task, and those of the others (None without any)."""
-    if _input_bytes(rows) <= _setting(rows, UNCHECKED_BYTES):
+    """The rows of groups that fit into a task, and those of the others (None without any).
+
+    With ``per``, a group fits if its rows for each value of those columns do. Sizes are estimated
+    from a sample. That decides only how a group is worked on; every row is in one of the results.
+    """
+    if input_bytes(rows) <= _setting(rows, UNCHECKED_BYTES):
         return rows, None
+    limit = _setting(rows, MAX_GROUP_ROWS)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     # A hash is narrow and matches null keys; a collision merely treats a small group as large.
-    tagged = rows.withColumn(_GROUP, F.xxhash64(*keys))
-    sizes = tagged.groupBy(_GROUP).count()
-    large = materialize(sizes.where(F.col("count") > _setting(rows, MAX_GROUP_ROWS)))
+    group = F.xxhash64(*keys)
+    sizes = (sampler or rows.sample)(fraction).groupBy(group.alias(_GROUP), *per).count()
+    large = materialize(sizes.where(F.col("count") > fraction * limit).select(_GROUP))
     if large.isEmpty():
         return rows, None
-    return (
-        tagged.join(large, _GROUP, "left_anti").drop(_GROUP),
-        tagged.join(large, _GROUP, "left_semi").drop(_GROUP),
-    )
+    is_listed = group == F.col(_GROUP)
+    return rows.join(large, is_listed, "left_anti"), rows.join(large, is_listed, "left_semi")
 
 
 def _ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # Sorting is fast where the first column settles a comparison, which a hash of the group does.
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*_ascending(order))
+
+
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number slices along the sort order. A stored tie-breaker lets exact copies be cut too."""
     numbered = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
@@ -67,15 +79,24 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*_ascending(order))
-
-
 def lag_name(field: str, steps: int = 1) -> str:
     """The name under which :func:`with_lags` gives a field of the row ``steps`` before."""
     return f"_{field}_back_{steps}"
 
 
+def with_lags(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], depth: int
+) -> DataFrame:
+    """Add the ``fields`` of the 1 to ``depth`` rows before each row, in groups that fit a task.
+
+    ``order`` is ascending with nulls last. See :func:`lag_name` for the new columns.
+    """
+    window, steps = _window(keys, order), range(1, depth + 1)
+    return rows.withColumns(
+        {lag_name(field, n): F.lag(field, n).over(window) for field in fields for n in steps}
+    )
+
+
 def _rows_before_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
 ) -> DataFrame:
@@ -89,31 +110,28 @@ def _rows_before_slices(
     return lent.drop(_SLICE, "_ahead").withColumnRenamed("_borrower", _SLICE)
 
 
-def with_lags(
+def with_lags_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], depth: int
 ) -> DataFrame:
-    """Add the ``fields`` of the 1 to ``depth`` rows before each row in its group.
-
-    ``order`` is ascending with nulls last. See :func:`lag_name` for the new columns.
-    """
-
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, depth + 1)
-        return {lag_name(name, n): F.lag(name, n).over(window) for name in fields for n in steps}
-
-    small, large = separate_large_groups(rows, keys)
-    result = small.withColumns(lags(_window(keys, order)))
-    if large is None:
-        return result
-    sliced = _cut_into_slices(large, keys, order)
+    """:func:`with_lags` for groups that are too large for a task."""
+    sliced = _cut_into_slices(rows, keys, order)
     strict_order = [*order, _TIE]
     borrowed = _rows_before_slices(sliced, keys, strict_order, depth)
-    return result.unionByName(
-        sliced.withColumn(_BORROWED, F.lit(False))
-        .unionByName(borrowed.withColumn(_BORROWED, F.lit(True)))
-        .withColumns(lags(_window([*keys, _SLICE], strict_order)))
-        .where(~F.col(_BORROWED))
-        .drop(_SLICE, _TIE, _BORROWED)
+    extended = sliced.withColumn(_BORROWED, F.lit(False)).unionByName(
+        borrowed.withColumn(_BORROWED, F.lit(True))
+    )
+    lagged = with_lags(extended, [*keys, _SLICE], strict_order, fields, depth)
+    return lagged.where(~F.col(_BORROWED)).drop(_SLICE, _TIE, _BORROWED)
+
+
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    window = _window(keys, order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
     )
 
 
@@ -124,27 +142,18 @@ def with_running_total(
 
     Keys and weights must not be null.
     """
-
-    def totals(frame: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
-        window = _window(group, by)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return frame.withColumns(
-            {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
-        )
-
     small, large = separate_large_groups(rows, keys)
-    result = totals(small, keys, order)
+    result = _with_totals(small, keys, order, weight)
     if large is None:
         return result
     sliced = _cut_into_slices(large, keys, order)
     subtotals = sliced.groupBy(*keys, _SLICE).agg(F.sum(weight).alias(weight))
-    offsets = totals(subtotals, keys, [_SLICE]).select(
+    offsets = _with_totals(subtotals, keys, [_SLICE], weight).select(
         *keys, _SLICE, (F.col("running_total") - F.col(weight)).alias("_before"), "group_total"
     )
-    within_slices = totals(sliced, [*keys, _SLICE], [*order, _TIE]).drop("group_total")
+    within_slices = _with_totals(sliced, [*keys, _SLICE], [*order, _TIE], weight)
     return result.unionByName(
-        lookup(within_slices, offsets, [*keys, _SLICE])
+        lookup(within_slices.drop("group_total"), offsets, [*keys, _SLICE])
         .withColumn("running_total", F.col("running_total") + F.col("_before"))
         .drop(_SLICE, _TIE, "_before")
     )
@@ -155,7 +164,7 @@ def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
 
     ``histogram`` says by a positive ``weight`` how often a value occurs in a group.
     """
-    middle = F.expr("(group_total + 1) div 2")
-    covers_middle = middle.between(F.col("running_total") - F.col(weight) + 1, F.col("running_total"))
+    middle, reached = F.expr("(group_total + 1) div 2"), F.col("running_total")
+    covers_middle = middle.between(reached - F.col(weight) + 1, reached)
     ranked = with_running_total(histogram, keys, [value], weight)
     return ranked.where(covers_middle).select(*keys, value, "group_total")

@@ -1,8 +1,8 @@
 """Looking back a limited time along each key's events, one calendar day at a time.
 
 A key's history is never sorted as a whole. Each day is a group of its own and borrows the last
-events of the day before, so a busy key is spread over as many tasks as it has days. A single day
-that is still too large is cut further by :mod:`cardwatch.operators.groups`.
+events of the day before, so a busy key is spread over as many tasks as it has days. A key with a
+day that is still too large is cut into slices by :mod:`cardwatch.operators.groups`.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
-from cardwatch.operators.groups import lag_name, with_lags
+from cardwatch.operators.groups import (
+    Sampler,
+    lag_name,
+    separate_large_groups,
+    with_lags,
+    with_lags_in_slices,
+)
 
 DAY = "_day"
-DAYS_AHEAD = "_days_ahead"
+_DAYS_AHEAD = "_days_ahead"
 
 
 def days_reached(time: str, horizon: timedelta) -> Column:
@@ -26,12 +32,12 @@ def days_reached(time: str, horizon: timedelta) -> Column:
 
 def spread_over(rows: DataFrame, days: Column) -> DataFrame:
     """One copy of each row per day in ``days``, of which the first is the row's own."""
-    return rows.select("*", F.posexplode(days).alias(DAYS_AHEAD, DAY))
+    return rows.select("*", F.posexplode(days).alias(_DAYS_AHEAD, DAY))
 
 
 def own_day_only(rows: DataFrame) -> DataFrame:
     """Undo :func:`spread_over`."""
-    return rows.where(F.col(DAYS_AHEAD) == 0).drop(DAYS_AHEAD, DAY)
+    return rows.where(F.col(_DAYS_AHEAD) == 0).drop(_DAYS_AHEAD, DAY)
 
 
 def previous(field: str, steps: int = 1) -> Column:
@@ -46,6 +52,7 @@ def with_previous(
     fields: Sequence[str],
     depth: int,
     horizon: timedelta,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Give each event the ``fields`` of the ``depth`` events of its key before it.
 
@@ -57,6 +64,9 @@ def with_previous(
     in_sequence = F.isnotnull(key) & F.isnotnull(time)
     # Rows outside any sequence are scattered, lest they form one large group.
     days = F.when(in_sequence, days_reached(time, horizon)).otherwise(F.array(F.hash(*order)))
-    lagged = own_day_only(with_lags(spread_over(rows, days), [key, DAY], order, fields, depth))
+    ordinary, busy = separate_large_groups(rows, [key], [days[0]], sampler)
+    lagged = own_day_only(with_lags(spread_over(ordinary, days), [key, DAY], order, fields, depth))
+    if busy is not None:
+        lagged = lagged.unionByName(with_lags_in_slices(busy, [key], order, fields, depth))
     names = [lag_name(field, steps) for field in fields for steps in range(1, depth + 1)]
     return lagged.withColumns({name: F.when(in_sequence, F.col(name)) for name in names})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import week_of
 from cardwatch.functions.money import AMOUNT, is_reject, is_success, success_total, total
-from cardwatch.loading.holders import card_holders
+from cardwatch.loading.holders import card_holders, with_holder
 from cardwatch.loading.terminals import with_terminal_of_the_day
 from cardwatch.operators.groups import lower_median
 from cardwatch.operators.joins import lookup
@@ -47,7 +47,7 @@ def enrich(
         "card_num", "client_id", F.col("passport").alias("passport_num")
     )
     chains = cards.select("card_num", "account").join(owners, "card_num", "left")
-    return with_terminal_of_the_day(lookup(transactions, chains, "card_num"), snapshots)
+    return with_terminal_of_the_day(with_holder(transactions, chains), snapshots)
 
 
 def session_pieces(transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -54,14 +54,19 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def passport_lapsed() -> Column:
-    """The operation falls after the day on which the passport expired or was blocked."""
-    return day_of("transaction_date") > F.least("passport_valid_to", "blocked_on")
+def passport_end() -> Column:
+    """The day on which the holder's passport expires or was blocked, whichever is earlier."""
+    return F.least("passport_valid_to", "blocked_on")
 
 
-def account_lapsed() -> Column:
-    """The operation falls after the last valid day of the card's account."""
-    return day_of("transaction_date") > F.col("valid_to")
+def contract_end() -> Column:
+    """The last valid day of the card's account."""
+    return F.col("valid_to")
+
+
+def made_after(last_day: Column) -> Column:
+    """The operation falls on a later day than ``last_day``, which itself is still fine."""
+    return day_of("transaction_date") > last_day
 
 
 def changed_city(within: timedelta) -> Column:

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import time_literal
 from cardwatch.functions.text import full_name
+from cardwatch.loading.holders import with_holder
+from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import fits_broadcast
 from cardwatch.operators.timeline import previous, with_previous
 from cardwatch.rules.definitions import (
     DEFAULT_LIMITS,
@@ -22,11 +25,13 @@ from cardwatch.rules.definitions import (
     RULES,
     SEQUENCE_ORDER,
     Limits,
-    account_lapsed,
     changed_city,
-    passport_lapsed,
+    contract_end,
+    made_after,
+    passport_end,
     probed_amount,
 )
+from cardwatch.sources.scratch import materialize
 from cardwatch.tables import FRAUD_REPORT
 
 PROBING_FIELDS = ("transaction_date", "amount", "oper_result")
@@ -35,24 +40,37 @@ PROBING_FIELDS = ("transaction_date", "amount", "oper_result")
 def personal_operations(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     """The transactions that have a place in a person's sequence, with passport and client."""
     persons = holders.where(F.isnotnull("passport")).select("card_num", "client_id", "passport")
-    return lookup(transactions.where(F.isnotnull("transaction_date")), persons, "card_num", "inner")
+    return with_holder(transactions.where(F.isnotnull("transaction_date")), persons, "inner")
 
 
 def look_back(
-    operations: DataFrame, fields: Sequence[str], depth: int, horizon: timedelta
+    operations: DataFrame,
+    fields: Sequence[str],
+    depth: int,
+    horizon: timedelta,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """Give each operation the ``fields`` of the same passport's operations just before it."""
-    return with_previous(operations, "passport", SEQUENCE_ORDER, fields, depth, horizon)
+    return with_previous(operations, "passport", SEQUENCE_ORDER, fields, depth, horizon, sampler)
+
+
+def operations_after(transactions: DataFrame, holders: DataFrame, last_day: Column) -> DataFrame:
+    """The operations made after their holder's ``last_day``, with the holder's columns."""
+    if not fits_broadcast(holders):
+        # Few cards have lapsed. Once they are stored, Spark knows whether it can broadcast them.
+        newest = transactions.select(day_of(F.max("transaction_date"))).scalar()
+        holders = materialize(holders.where(last_day < newest))
+    return with_holder(transactions, holders, "inner").where(made_after(last_day))
 
 
 def invalid_passport_hits(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     """The operations made after the holder's passport expired or was blocked."""
-    return lookup(transactions, holders, "card_num", "inner").where(passport_lapsed())
+    return operations_after(transactions, holders, passport_end())
 
 
 def invalid_account_hits(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     """The operations made after the account's contract ended."""
-    return lookup(transactions, holders, "card_num", "inner").where(account_lapsed())
+    return operations_after(transactions, holders, contract_end())
 
 
 def diff_town_hits(located: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -87,12 +105,12 @@ def _flag(condition: Column) -> Column:
 
 def with_validity_flags(transactions: DataFrame, holders: DataFrame) -> DataFrame:
     """Every transaction with ``client_id``, ``passport`` and the two flags that need no history."""
-    return lookup(transactions, holders, "card_num").select(
+    return with_holder(transactions, holders).select(
         *transactions.columns,
         "client_id",
         "passport",
-        _flag(passport_lapsed()).alias("invalid_passport"),
-        _flag(account_lapsed()).alias("invalid_account"),
+        _flag(made_after(passport_end())).alias("invalid_passport"),
+        _flag(made_after(contract_end())).alias("invalid_account"),
     )
 
 
@@ -108,9 +126,13 @@ def flag_transactions(
     All four rules share one scan of the facts and one sort. The further columns ``also`` can use
     that sort too, through :func:`cardwatch.operators.timeline.previous`.
     """
+
+    def before_joins(fraction: float) -> DataFrame:
+        return with_holder(transactions.sample(fraction), holders)
+
     located = lookup(with_validity_flags(transactions, holders), cities, "terminal")
     fields = [*PROBING_FIELDS, "terminal", "city"]
-    return look_back(located, fields, limits.probing_rejects, limits.horizon).select(
+    return look_back(located, fields, limits.probing_rejects, limits.horizon, before_joins).select(
         *located.columns,
         _flag(changed_city(limits.travel_time)).alias("diff_town"),
         _flag(probed_amount(limits.probing_rejects, limits.probing_time)).alias("amount_selection"),
