@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _restated(key: str) -> Column:
+    """The key's value, as an expression that the optimizer does not trace back to the column."""
+    return F.greatest(key, key)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -17,17 +22,15 @@ def lookup(
 
     No strategy is forced, because every dimension grows with the bank. Spark broadcasts it while
     its size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are
-    shuffled, and adaptive execution splits the partition of a hot key.
+    shuffled, and adaptive execution splits the partition of a hot key over many tasks.
 
-    That split is only made if both inputs come straight from a shuffle, which a dimension that
-    was just aggregated by the join key does not. Restating the key hides that partitioning from
-    the planner and so keeps the join splittable.
+    Spark forgoes that split if the join shares its shuffle with an aggregation by the same key
+    before or after it. Joining on the restated key gives the join a shuffle of its own.
 
     ``where`` is a further join condition on columns other than the keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    restated = {f"_{key}_match": F.when(F.isnotnull(key), F.col(key)) for key in keys}
-    conditions = [F.col(key) == F.col(match) for key, match in zip(keys, restated, strict=True)]
+    matches = {key: f"_{key}_match" for key in ([on] if isinstance(on, str) else on)}
+    conditions = [_restated(key) == _restated(match) for key, match in matches.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(dimension.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
+    return rows.join(dimension.withColumnsRenamed(matches), conditions, how).drop(*matches.values())
