@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from cardwatch.loading.blacklist import load_staged_entries
 from cardwatch.loading.facts import load_staged_batches
 from cardwatch.loading.holders import HOLDER_TABLES, card_holders, with_block_dates
-from cardwatch.loading.staging import FAILED_BATCHES, stage_files
+from cardwatch.loading.staging import stage_files
 from cardwatch.loading.terminals import current_cities, load_staged_snapshots
-from cardwatch.loading.workbooks import REFUSED_FILES
 from cardwatch.reports.store import store_report, store_summary, stored_summary
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
 from cardwatch.rules.detection import as_events, flag_transactions, rule_hits
@@ -55,9 +54,9 @@ def run_daily(
 ) -> DataFrame:
     """Load the waiting files, report on all that is stored, and return the report's summary.
 
-    Refused workbooks and failed batches add nothing and don't stop the run; see
-    :func:`problem_files`. Any other failure is raised. ``after_step`` is called with ``stage``,
-    ``load``, ``report`` and ``summarize`` as these finish.
+    Refused workbooks and failed batches add nothing and don't stop the run; they are listed in
+    the tables ``refused_files`` and ``failed_batches``. Any other failure is raised.
+    ``after_step`` is called with ``stage``, ``load``, ``report`` and ``summarize`` as these end.
     """
     missing = [table.name for table in HOLDER_TABLES if not warehouse.exists(table)]
     if missing:
@@ -74,11 +73,3 @@ def run_daily(
         if after_step:
             after_step(name)
     return stored_summary(warehouse, report_dt)
-
-
-def problem_files(warehouse: Warehouse) -> DataFrame:
-    """The files that await their sender's correction: ``file_name`` and ``reason``."""
-    failed = warehouse.read(FAILED_BATCHES).selectExpr(
-        "file_name", "format_string('%s in line %d', first_fault, first_bad_line) AS reason"
-    )
-    return warehouse.read(REFUSED_FILES).union(failed)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.ordering import fields_of, nulls_last
-from cardwatch.loading.lines import TOO_MANY_FIELDS, check_lines, convert_fields, is_good
+from cardwatch.loading.lines import (
+    TOO_MANY_FIELDS,
+    check_lines,
+    convert_fields,
+    is_good,
+    transaction_files,
+)
 from cardwatch.loading.staging import (
     FAILED_BATCHES,
     OVERLONG_LINES,
@@ -13,7 +19,7 @@ from cardwatch.loading.staging import (
 )
 from cardwatch.loading.upsert import upsert
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite
+from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite, truncate
 from cardwatch.tables import (
     CARD_TRANSACTIONS,
     LINE_ORIGIN,
@@ -35,6 +41,8 @@ UNIDENTIFIED_TRANSACTIONS = Table("unidentified_transactions", CARD_TRANSACTIONS
 UNMERGED_LINES = Table("unmerged_lines", QUARANTINED_LINES.columns)
 
 _VALUES = [name for name in OPERATION if name != "transaction_id"]
+# Marks the staged rows that have been checked and found to belong to a faulty file.
+_HELD_BACK = "held_back"
 
 
 def load_staged_batches(warehouse: Warehouse) -> None:
@@ -43,7 +51,7 @@ def load_staged_batches(warehouse: Warehouse) -> None:
     Such a file loads nothing, stays in staging and is listed in ``failed_batches`` until its
     sender delivers it again. Loading and clearing are one commit, so no line loads twice.
     """
-    if not warehouse.parts(STAGED_TRANSACTIONS):
+    if all(part.batch == _HELD_BACK for part in warehouse.parts(STAGED_TRANSACTIONS)):
         warehouse.commit(create(TRANSACTION_FACTS))
         return
     staged = warehouse.read(STAGED_TRANSACTIONS)
@@ -59,13 +67,14 @@ def load_staged_batches(warehouse: Warehouse) -> None:
     )
     warehouse.commit(
         append(TRANSACTION_FACTS, checked.join(failed, "file_name", "left_anti")),
-        overwrite(STAGED_TRANSACTIONS, staged.join(failed, "file_name", "left_semi")),
+        truncate(STAGED_TRANSACTIONS),
+        append(STAGED_TRANSACTIONS, staged.join(failed, "file_name", "left_semi"), _HELD_BACK),
         overwrite(FAILED_BATCHES, failed),
     )
 
 
 def load_or_quarantine(lines: DataFrame) -> list[Change]:
-    """The changes that add good lines to the facts and bad ones, with their fault, to quarantine."""
+    """The changes that load the good lines and quarantine the bad ones with their fault."""
     checked = check_lines(lines)
     return [
         append(TRANSACTION_FACTS, checked.where(is_good())),
@@ -73,9 +82,10 @@ def load_or_quarantine(lines: DataFrame) -> list[Change]:
     ]
 
 
-def load_line_by_line(warehouse: Warehouse, lines: DataFrame, names: DataFrame) -> None:
-    """Load the files in ``names`` so that a bad line holds back only itself; each file once."""
-    new_names = names.join(warehouse.read(STAGED_FILES), "file_name", "left_anti")
+def load_line_by_line(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Load transaction files so that a bad line holds back only itself; each file once."""
+    known = warehouse.read(STAGED_FILES)
+    new_names = transaction_files(lines).join(known, "file_name", "left_anti")
     new_lines = lines.join(new_names, "file_name", "left_semi")
     warehouse.commit(*load_or_quarantine(new_lines), append(STAGED_FILES, new_names))
 
@@ -84,8 +94,8 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
     """One row per transaction id, the latest delivery winning; rows without an id all stay.
 
     Deliveries of one day are ranked by their values. ``copies`` counts an id's rows, and
-    ``conflicting`` says whether they disagree. This is an aggregation, so an id that is repeated
-    very often is reduced before the shuffle.
+    ``conflicting`` says whether their 64-bit fingerprints disagree. This is an aggregation, so an
+    id that is repeated very often is reduced before the shuffle.
     """
     values = nulls_last(_VALUES)
     newest_first = -F.unix_date("load_dt")
@@ -122,8 +132,8 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Bad lines and lines without an id go to ``unmerged_lines``. Returns the merged table with
     the action taken: ``inserted``, ``updated``, ``unchanged`` or, if not sent again, ``kept``.
     """
-    no_id = is_good() & F.isnull("transaction_id")
-    checked = check_lines(lines).withColumn("verdict", F.coalesce(F.when(no_id, "no_id"), "verdict"))
+    no_id = F.when(is_good() & F.isnull("transaction_id"), "no_id")
+    checked = check_lines(lines).withColumn("verdict", F.coalesce(no_id, "verdict"))
     last_line = F.max(F.struct("arrived_at", *LINE_ORIGIN, *_VALUES)).alias("last")
     source = (
         checked.where(is_good())

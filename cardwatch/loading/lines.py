@@ -20,6 +20,11 @@ def in_transaction_file() -> Column:
     return F.col("file_name").startswith(TRANSACTIONS_PREFIX)
 
 
+def transaction_files(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` of each of the feed's files, even if it has only a header."""
+    return lines.where(in_transaction_file()).select("file_name").distinct()
+
+
 def is_data_line() -> Column:
     """Whether a line is neither its file's header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")

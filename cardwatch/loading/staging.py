@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX, split_lines
-from cardwatch.loading.workbooks import BLACKLIST_FEED, TERMINAL_FEED, WorkbookFeed
+from cardwatch.loading.workbooks import BLACKLIST_FEED, REFUSED_FILES, TERMINAL_FEED, WorkbookFeed
 from cardwatch.session import concurrently, small_frame
 from cardwatch.sources.landing import Landing, number_lines
-from cardwatch.sources.warehouse import Warehouse, append, overwrite
+from cardwatch.sources.warehouse import Warehouse, append, create, overwrite
 from cardwatch.tables import LINE_ORIGIN, OPERATION, Table, text_columns
 
 STAGED_FILES = Table("staged_files", text_columns("file_name"))
@@ -61,9 +61,10 @@ def _stage_workbooks(
     feed: WorkbookFeed, landing: Landing, warehouse: Warehouse, names: DataFrame
 ) -> None:
     intake = feed.read(landing.contents(feed.prefix, names))
-    warehouse.commit(
-        append(feed.staging, intake.rows), append(STAGED_FILES, intake.accepted), intake.refusals
-    )
+    changes = [intake.refusals, create(feed.staging)]
+    if not intake.accepted.isEmpty():
+        changes += [append(feed.staging, intake.rows), append(STAGED_FILES, intake.accepted)]
+    warehouse.commit(*changes)
 
 
 _STAGERS = {
@@ -91,6 +92,7 @@ def stage_files(
     waiting = [name for name in landing.folder.names() if name.startswith(tuple(prefixes))]
     if not waiting:
         return
+    # Fixing the list now keeps a file that lands during the run from being archived unread.
     names = small_frame(spark, [(name,) for name in waiting], STAGED_FILES.ddl)
     new_names = not_yet_staged(warehouse, names)
 
@@ -101,3 +103,11 @@ def stage_files(
 
     concurrently(spark, [partial(stage, prefix) for prefix in prefixes])
     landing.archive(names.join(warehouse.read(STAGED_FILES), "file_name", "left_semi"))
+
+
+def problem_files(warehouse: Warehouse) -> DataFrame:
+    """The files that await their sender's correction: ``file_name`` and ``reason``."""
+    failed = warehouse.read(FAILED_BATCHES).selectExpr(
+        "file_name", "format_string('%s in line %d', first_fault, first_bad_line) AS reason"
+    )
+    return warehouse.read(REFUSED_FILES).union(failed)

@@ -27,7 +27,7 @@ def snapshot_days(snapshots: DataFrame) -> list[date]:
 
 
 def _daily_spans(snapshots: DataFrame) -> DataFrame:
-    """A span says that a terminal had a ``state`` on all lists from ``first_day`` to ``last_day``."""
+    """A span gives a terminal's ``state`` on all lists from ``first_day`` to ``last_day``."""
     return (
         snapshots.where(F.isnotnull("terminal_id"))
         .groupBy("terminal_id", F.col("effective_from").alias("first_day"))
@@ -54,7 +54,8 @@ def _versions_from_spans(spans: DataFrame, days: Sequence[date]) -> DataFrame:
         row = F.struct(F.col(day).alias("effective_from"), F.lit(deleted).alias("deleted_flg"))
         return F.when(F.col(condition), row)
 
-    starts = F.array_compact(F.array(start("opens", "first_day", 0), start("vanishes", "next_list", 1)))
+    presence, absence = start("opens", "first_day", 0), start("vanishes", "next_list", 1)
+    starts = F.array_compact(F.array(presence, absence))
     versions = marked.where("opens OR vanishes").select("terminal_id", "state", F.inline(starts))
     by_start = Window.partitionBy("terminal_id").orderBy("effective_from")
     ends = F.date_sub(F.lead("effective_from").over(by_start), 1)
@@ -132,6 +133,7 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
         for side in ("old", "new")
         for field in ("type", "city", "address")
     ]
-    return steps.where(~F.col("effective_from").isin(days[:1])).select(
-        "terminal_id", F.col("effective_from").alias("change_dt"), kind.alias("change_kind"), *values
+    day = F.col("effective_from")
+    return steps.where(~day.isin(days[:1])).select(
+        "terminal_id", day.alias("change_dt"), kind.alias("change_kind"), *values
     )

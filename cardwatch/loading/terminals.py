@@ -18,6 +18,20 @@ CURRENT_TERMINALS = Table(
 )
 
 
+def without_idle_lists(snapshots: DataFrame) -> DataFrame:
+    """Drop all but the first day of each terminal that is always listed alike, as most are.
+
+    What is left has the same changes of type, city and address, and is far cheaper to sort.
+    """
+    fingerprint = F.xxhash64(*nulls_last(TERMINAL_STATE))
+    terminals = snapshots.groupBy("terminal_id").agg(
+        F.min("effective_from").alias("_since"),
+        (F.min(fingerprint) == F.max(fingerprint)).alias("_steady"),
+    )
+    is_later = F.col("effective_from") > F.col("_since")
+    return lookup(snapshots, terminals.where("_steady"), "terminal_id", "left_anti", is_later)
+
+
 def address_history(snapshots: DataFrame) -> DataFrame:
     """The terminal dimension, which tracks addresses only.
 
@@ -31,7 +45,7 @@ def address_history(snapshots: DataFrame) -> DataFrame:
     details = F.struct(*nulls_last(["terminal_city", "terminal_type"]))
     address = F.col("terminal_address")
     # Inside a struct, a null id joins like any other.
-    keyed = snapshots.withColumn("terminal", F.struct("terminal_id"))
+    keyed = without_idle_lists(snapshots).withColumn("terminal", F.struct("terminal_id"))
     day = ["terminal", "effective_from"]
     listings = keyed.groupBy(*day, address).agg(
         F.min(details).alias("first"), F.max(details).alias("last"), F.count("*").alias("rows")
@@ -161,3 +175,9 @@ def with_terminal_of_the_day(transactions: DataFrame, snapshots: DataFrame) -> D
         .withColumn("snapshot_dt", F.when(F.isnotnull("_last"), F.least(day, "_last")))
         .drop("_from", "_last", "_until")
     )
+
+
+def with_city_of_the_day(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the ``city`` in which each row's terminal was known to stand on the row's day."""
+    dated = with_terminal_of_the_day(transactions, without_idle_lists(snapshots))
+    return dated.select(*transactions.columns, F.col("terminal_city").alias("city"))

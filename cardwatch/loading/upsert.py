@@ -53,7 +53,8 @@ def upsert(
     if not applied.isEmpty():
         if table.day_column:
             days = distinct_days(applied.where(~is_new), f"old.{table.day_column}")
-            changes.append(overwrite_days(table, merged_into(warehouse.read(table, days=days)), days))
+            merged_days = merged_into(warehouse.read(table, days=days))
+            changes.append(overwrite_days(table, merged_days, days))
         else:
             changes.append(overwrite(table, merged_into(warehouse.read(table))))
     warehouse.commit(*changes)

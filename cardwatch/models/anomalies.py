@@ -60,9 +60,8 @@ def score_anomalies(transactions: DataFrame, holders: DataFrame, cities: DataFra
         "log_squares": F.sum(log_amount() ** 2),
         **{trait: F.count_if(shown) for trait, shown in _traits().items()},
     }
-    places = materialize(
-        located.groupBy("person", "place").agg(*[tally.alias(name) for name, tally in tallies.items()])
-    )
+    by_place = located.groupBy("person", "place")
+    places = materialize(by_place.agg(*[tally.alias(name) for name, tally in tallies.items()]))
     sums = [F.sum(name).alias(name) for name in tallies]
     visits = places.select("person", "place", F.col("operations").alias("here"))
     habits = lookup(visits, places.groupBy("person").agg(*sums), "person")

@@ -61,7 +61,8 @@ def _moments_before() -> dict[str, Column]:
     steps = range(1, limits.probing_rejects + 1)
 
     def recent(back: int) -> Column:
-        return closer_than(previous("transaction_date", back), "transaction_date", limits.probing_time)
+        then = previous("transaction_date", back)
+        return closer_than(then, "transaction_date", limits.probing_time)
 
     def rejected(back: int) -> Column:
         return recent(back) & (previous("oper_result", back) == "REJECT")
@@ -115,7 +116,7 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
     """
     timed = transactions.where(F.isnotnull("transaction_date"))
     flagged = flag_transactions(timed, holders, cities, also=_moments_before())
-    located = lookup(with_holder(timed, holders.select("card_num", "passport")), cities, "terminal")
+    located = lookup(with_holder(timed, holders), cities, "terminal")
     past = F.col("past_operations")
     computed = {
         "log_amount": log_amount(),
@@ -133,7 +134,8 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
         lookup(_with_cell(flagged), _habits(located), ["person", "place", "day"])
         .where(F.isnotnull("transaction_id"))
         .withColumns(computed)
-        .withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in FEATURES})
+        .withColumns({name: F.col(name).cast("double") for name in FEATURES})
+        .fillna(0.0, list(FEATURES))
     )
     others = [name for name in FEATURES if name not in RULES]
     return (

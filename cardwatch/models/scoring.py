@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.models.features import FEATURES
@@ -38,3 +38,28 @@ def score_operations(features: DataFrame, path: str) -> DataFrame:
     chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
     scored = PipelineModel.load(path).transform(features)
     return scored.select("transaction_id", "transaction_date", chance.alias("score"))
+
+
+def threshold_curve(scores: DataFrame, verdicts: DataFrame, steps: int = 20) -> DataFrame:
+    """What alerting from each ``threshold`` up would cost in alerts and find in confirmed fraud.
+
+    Precision is among the judged alerts. Thresholds that no score reaches are left out.
+    """
+    level = F.least(F.floor(F.col("score") * steps), F.lit(steps - 1)).alias("level")
+    levels = scores.join(verdicts, "transaction_id", "left").groupBy(level).agg(
+        F.count("*").alias("alerts"),
+        F.count("is_fraud").alias("judged"),
+        F.count_if("is_fraud").alias("confirmed"),
+    )
+    # This window has no partitions, but sees only one row per step.
+    from_the_top = Window.orderBy(F.desc("level"))
+    everything = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alerts, judged, confirmed = (F.sum(name).over(from_the_top) for name in levels.columns[1:])
+    return levels.select(
+        (F.col("level") / steps).alias("threshold"),
+        alerts.alias("alerts"),
+        judged.alias("judged"),
+        confirmed.alias("confirmed"),
+        F.try_divide(confirmed, judged).alias("precision_rate"),
+        F.try_divide(confirmed, F.sum("confirmed").over(everything)).alias("recall_rate"),
+    )

@@ -114,18 +114,32 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return known.select("node", "best.*")
 
 
-def diffuse(arcs: DataFrame, nodes: DataFrame, steps: int, restart: float) -> DataFrame:
-    """Spread scores over a graph and return ``nodes`` with the last ``score``.
+def diffuse(edges: DataFrame, steps: int, restart: float) -> dict[str, DataFrame]:
+    """Spread scores over a graph with two sides, in which each edge joins an ``a`` to a ``b``.
 
-    ``arcs`` holds each edge in both directions; ``nodes`` has ``node``, ``degree`` and ``seed``.
-    Scores start at the seeds. In each step every node gets ``restart`` times its seed plus the
-    remainder times its neighbours' mean score. Both inputs should be stored: the steps form one
-    plan, in which each reads the step before once and all share the shuffle of the arcs.
+    Each distinct edge carries the ``seed`` of its ``a``; the other side's seeds are 0. Scores
+    start at the seeds. In each step every node gets ``restart`` times its seed plus the remainder
+    times its neighbours' mean score. Returns each side's ``node``, ``degree`` and last ``score``.
+
+    A side depends only on the other one. So one pass over the edges carries the scores of two
+    successive steps across, and the next carries them back. ``edges`` should be stored: the
+    passes form one plan, in which they share the two shuffles of the edges.
     """
-    scores = nodes.withColumn("score", F.col("seed"))
+    if steps < 1:
+        raise ValueError("scores need at least one step to spread")
+    degree, seed = F.count("*").alias("degree"), F.max("seed")
+    own_share = {"a": restart * seed, "b": F.lit(0.0)}
+    source, target = "a", "b"
+    sides = {"a": edges.groupBy("a").agg(degree, seed.alias("score"), own_share["a"].alias("next"))}
     for _ in range(steps):
-        sent = lookup(arcs, scores.select(F.col("node").alias("a"), "score"), "a", "inner")
-        received = sent.groupBy(F.col("b").alias("node")).agg(F.sum("score").alias("received"))
-        score = restart * F.col("seed") + (1 - restart) * F.col("received") / F.col("degree")
-        scores = nodes.join(received, "node").withColumn("score", score).drop("received")
-    return scores
+        received = [
+            (own_share[target] + (1 - restart) * F.avg(name)).alias(name)
+            for name in ("score", "next")
+        ]
+        sent = lookup(edges, sides[source].drop("degree"), source, "inner")
+        sides[target] = sent.groupBy(target).agg(degree, *received)
+        source, target = target, source
+    return {
+        side: sides[side].select(side, "degree", last).toDF("node", "degree", "score")
+        for side, last in ((source, "score"), (target, "next"))
+    }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import input_bytes
+from cardwatch.session import task_count
 from cardwatch.sources.scratch import materialize
 
 # Session settings: the most rows of one group that a task is given, and the size of input files
@@ -26,7 +27,7 @@ Sampler = Callable[[float], DataFrame]
 
 # A group at the limit shows up so often in the sample, which tells its size to within a tenth.
 _SAMPLED_AT_LIMIT = 1_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _GROUP, _SLICE, _TIE, _BORROWED = "_group", "_slice", "_tie", "_borrowed"
 
 
@@ -71,10 +72,9 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number slices along the sort order. A stored tie-breaker lets exact copies be cut too."""
     numbered = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so slices aim at half the limit.
     wanted = math.ceil(2 * numbered.count() / _setting(rows, MAX_GROUP_ROWS))
-    slices = min(wanted, _SLICES_PER_PARTITION * partitions)
+    slices = min(wanted, _SLICES_PER_TASK * task_count(rows.sparkSession))
     ranged = numbered.repartitionByRange(slices, *_ascending([*keys, *order, _TIE]))
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 

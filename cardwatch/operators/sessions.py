@@ -25,9 +25,10 @@ def join_fragments(pieces: DataFrame, key: str, gap: timedelta, *measures: Colum
     in_order = Window.partitionBy(key).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("started_at") - reached <= F.lit(gap), 0).otherwise(1)
+    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     return (
         pieces.withColumn("_opens", opens)
         .withColumn("session_no", F.sum("_opens").over(in_order).cast("int"))
         .groupBy(key, "session_no")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *measures)
+        .agg(*bounds, *measures)
     )

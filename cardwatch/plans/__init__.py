@@ -1,6 +1,8 @@
 """Named jobs over a folder of tables, each a function ``(spark, data_dir) -> DataFrame``.
 
-A job that stores tables does so in a new warehouse under the shared checkpoint folder and returns
-what it reads back from there. Beside each module of jobs, ``<module>_sql`` states their results in
-plain DuckDB SQL, written for clarity instead of scale; the tests compare the two.
+A job that stores tables does so in the warehouse at ``warehouse_dir``, where it is safe to repeat,
+or else in a new one under the shared checkpoint folder. It returns what it reads back from there.
+
+Beside each module of jobs, ``<module>_sql`` states their results in plain DuckDB SQL, written for
+clarity instead of scale; the tests compare the two.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.plans.dataset import Dataset, new_warehouse
+from cardwatch.plans.dataset import Dataset, open_warehouse
 from cardwatch.reports import activity, casework, dashboards, networks
 from cardwatch.rules.detection import diff_town_hits
 
@@ -27,10 +27,12 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.draw_sample(Dataset(spark, data_dir).flagged)
 
 
-def fraud_exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_exposure_cube(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store events, persons and money at risk by week, city and rule, with all subtotals."""
     cube = dashboards.exposure_cube(Dataset(spark, data_dir).flagged)
-    return new_warehouse(spark).store(dashboards.EXPOSURE_CUBE, cube)
+    return open_warehouse(spark, warehouse_dir).store(dashboards.EXPOSURE_CUBE, cube)
 
 
 def fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +45,13 @@ def city_pair_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.journeys(diff_town_hits(Dataset(spark, data_dir).located_operations))
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store all transactions with their account, client and the terminal as it was that day."""
     data = Dataset(spark, data_dir)
     wide = activity.enrich(data.transactions, *data.master_data, data.snapshots)
-    return new_warehouse(spark).store(activity.ENRICHED_TRANSACTIONS, wide)
+    return open_warehouse(spark, warehouse_dir).store(activity.ENRICHED_TRANSACTIONS, wide)
 
 
 def card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import tables
 from cardwatch.loading.blacklist import absorb_entries, first_entries
-from cardwatch.loading.holders import card_holders, with_block_dates
+from cardwatch.loading.holders import HOLDER_TABLES, card_holders, with_block_dates
 from cardwatch.loading.terminals import current_cities
 from cardwatch.operators.joins import lookup
 from cardwatch.rules.detection import as_events, flag_transactions, personal_operations, rule_hits
@@ -22,9 +22,9 @@ from cardwatch.tables import Table
 REPORT_DT = datetime(2024, 4, 4, 6)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or else an empty one in the shared folder."""
+    return Warehouse(spark, root or new_folder(spark, "warehouse"))
 
 
 def new_landing(spark: SparkSession) -> Landing:
@@ -47,7 +47,7 @@ class Dataset:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table, delivered_on: str | None = None) -> DataFrame:
-        """A table with its declared schema; ``delivered_on`` is the column that ``until`` limits."""
+        """A table with its declared schema; ``until`` limits its column ``delivered_on``."""
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
         if self.until and delivered_on:
             return rows.where(F.col(delivered_on) <= self.until)
@@ -129,7 +129,10 @@ class Dataset:
         return as_events(rule_hits(flagged), self.clients, report_dt)
 
     def hand_history_to(self, warehouse: Warehouse) -> None:
-        """Start a warehouse from the feeds' history. Facts and snapshots stay where they are."""
+        """Start a warehouse from the master data and the feeds' history, without copying them."""
+        for table in HOLDER_TABLES:
+            if not warehouse.exists(table):
+                warehouse.adopt(table, self.path(table))
         warehouse.adopt(tables.TRANSACTION_FACTS, self.path(tables.CARD_TRANSACTIONS))
         warehouse.adopt(tables.TERMINAL_SNAPSHOTS, self.path(tables.TERMINAL_SNAPSHOTS))
         warehouse.commit(absorb_entries(warehouse, self.blacklist))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.loading import blacklist, facts, holders, staging, terminals
-from cardwatch.loading.lines import LOADED, TRANSACTIONS_PREFIX, in_transaction_file
+from cardwatch.loading.lines import LOADED, TRANSACTIONS_PREFIX, transaction_files
 from cardwatch.loading.terminal_versions import build_versions, change_feed, snapshot_days
 from cardwatch.loading.workbooks import BLACKLIST_FEED, TERMINAL_FEED, WorkbookFeed
-from cardwatch.plans.dataset import Dataset, new_landing, new_warehouse
+from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
 from cardwatch.sources.replay import drop_text_files, drop_workbooks
-from cardwatch.sources.warehouse import overwrite
+from cardwatch.sources.warehouse import Warehouse, overwrite
 from cardwatch.tables import (
     BLOCKED_PASSPORTS,
     LINE_ORIGIN,
@@ -20,9 +20,12 @@ from cardwatch.tables import (
 )
 
 
-def seed_holder_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_holder_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store cards, accounts and clients; returns the rows loaded and refused per table."""
-    return holders.seed_holders(new_warehouse(spark), *Dataset(spark, data_dir).master_data)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return holders.seed_holders(warehouse, *Dataset(spark, data_dir).master_data)
 
 
 def holder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,90 +34,115 @@ def holder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.client_portfolios(data.transactions, *data.master_data)
 
 
-def stage_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the text files to a landing folder, stage and archive them; returns the staging."""
-    landing, warehouse = new_landing(spark), new_warehouse(spark)
+def stage_transaction_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage and archive a landing folder's transaction files; returns the staging table."""
+    landing, warehouse = new_landing(spark), open_warehouse(spark, warehouse_dir)
     drop_text_files(landing, Dataset(spark, data_dir).lines)
     staging.stage_files(landing, warehouse, [TRANSACTIONS_PREFIX])
     return warehouse.read(staging.STAGED_TRANSACTIONS)
 
 
-def _stage_workbooks(spark: SparkSession, data_dir: str, feed: WorkbookFeed) -> DataFrame:
-    landing, warehouse = new_landing(spark), new_warehouse(spark)
-    drop_workbooks(landing, Dataset(spark, data_dir).workbooks)
+def _stage_workbooks(data: Dataset, warehouse: Warehouse, feed: WorkbookFeed) -> DataFrame:
+    landing = new_landing(data.spark)
+    drop_workbooks(landing, data.workbooks)
     staging.stage_files(landing, warehouse, [feed.prefix])
     return warehouse.read(feed.staging)
 
 
-def stage_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_blacklist_workbooks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stage and archive a landing folder's blocked-passport workbooks; returns the staging."""
-    return _stage_workbooks(spark, data_dir, BLACKLIST_FEED)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return _stage_workbooks(Dataset(spark, data_dir), warehouse, BLACKLIST_FEED)
 
 
-def stage_terminal_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_terminal_workbooks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stage and archive a landing folder's terminal lists, dated by name; returns the staging."""
-    return _stage_workbooks(spark, data_dir, TERMINAL_FEED)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return _stage_workbooks(Dataset(spark, data_dir), warehouse, TERMINAL_FEED)
 
 
-def _transaction_files(lines: DataFrame) -> DataFrame:
-    return lines.where(in_transaction_file()).select("file_name").distinct()
-
-
-def load_transaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transaction_facts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load each transaction file wholly or, with any bad line, not at all; returns the facts."""
-    lines, warehouse = Dataset(spark, data_dir).lines, new_warehouse(spark)
-    staging.stage_lines(warehouse, lines, _transaction_files(lines))
+    lines, warehouse = Dataset(spark, data_dir).lines, open_warehouse(spark, warehouse_dir)
+    new_files = staging.not_yet_staged(warehouse, transaction_files(lines))
+    staging.stage_lines(warehouse, lines, new_files)
     facts.load_staged_batches(warehouse)
     return warehouse.read(TRANSACTION_FACTS)
 
 
-def load_transactions_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transactions_lenient(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load every good line and quarantine the others; returns each line with its verdict."""
-    lines, warehouse = Dataset(spark, data_dir).lines, new_warehouse(spark)
-    facts.load_line_by_line(warehouse, lines, _transaction_files(lines))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    facts.load_line_by_line(warehouse, Dataset(spark, data_dir).lines)
     loaded = warehouse.read(TRANSACTION_FACTS).withColumn("verdict", F.lit(LOADED))
-    everything = loaded.unionByName(warehouse.read(facts.QUARANTINED_LINES), allowMissingColumns=True)
-    return everything.select(*LINE_ORIGIN, "verdict", *OPERATION)
+    quarantined = warehouse.read(facts.QUARANTINED_LINES)
+    every_line = loaded.unionByName(quarantined, allowMissingColumns=True)
+    return every_line.select(*LINE_ORIGIN, "verdict", *OPERATION)
 
 
-def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the facts with one row per id, the latest delivery winning."""
     cleaned = facts.latest_deliveries(Dataset(spark, data_dir).transactions)
-    return new_warehouse(spark).store(facts.DEDUPLICATED_TRANSACTIONS, cleaned)
+    return open_warehouse(spark, warehouse_dir).store(facts.DEDUPLICATED_TRANSACTIONS, cleaned)
 
 
-def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert the landing files' operations into the stored facts by id."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    facts.start_current_transactions(warehouse, data.transactions)
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(facts.CURRENT_TRANSACTIONS):
+        facts.start_current_transactions(warehouse, data.transactions)
     return facts.merge_lines(warehouse, data.lines)
 
 
-def load_passport_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_passport_blacklist(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store each blocked passport once, with its earliest entry."""
-    warehouse = new_warehouse(spark)
+    warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.commit(blacklist.absorb_entries(warehouse, Dataset(spark, data_dir).blacklist))
     return warehouse.read(BLOCKED_PASSPORTS)
 
 
-def merge_passport_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_passport_blacklist(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge the new blocked-passport workbooks into the stored list."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    warehouse.commit(blacklist.absorb_entries(warehouse, data.blacklist.dropna(subset="passport")))
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(BLOCKED_PASSPORTS):
+        history = data.blacklist.dropna(subset="passport")
+        warehouse.commit(blacklist.absorb_entries(warehouse, history))
     return blacklist.merge_blacklist_workbooks(warehouse, data.workbooks)
 
 
-def load_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_terminal_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the terminal dimension with its address history."""
     history = terminals.address_history(Dataset(spark, data_dir).snapshots)
-    return new_warehouse(spark).store(TERMINAL_HISTORY, history)
+    return open_warehouse(spark, warehouse_dir).store(TERMINAL_HISTORY, history)
 
 
-def terminal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_versions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store gapless versions of each terminal's type, city, address and presence."""
     snapshots = Dataset(spark, data_dir).snapshots
     versions = build_versions(snapshots, snapshot_days(snapshots))
-    return new_warehouse(spark).store(TERMINAL_VERSIONS, versions)
+    return open_warehouse(spark, warehouse_dir).store(TERMINAL_VERSIONS, versions)
 
 
 def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +150,12 @@ def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(Dataset(spark, data_dir).snapshots)
 
 
-def merge_current_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_current_terminals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert each terminal's latest known state from the new workbooks."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    latest = terminals.current_terminals(data.snapshots)
-    warehouse.commit(overwrite(terminals.CURRENT_TERMINALS, latest))
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(terminals.CURRENT_TERMINALS):
+        latest = terminals.current_terminals(data.snapshots)
+        warehouse.commit(overwrite(terminals.CURRENT_TERMINALS, latest))
     return terminals.merge_terminal_workbooks(warehouse, data.workbooks)

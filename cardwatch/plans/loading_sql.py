@@ -1,6 +1,8 @@
 """The results of :mod:`cardwatch.plans.loading` in DuckDB SQL.
 
 Constants that end in ``_STEPS`` are common table expressions which several statements share.
+SQL cannot open workbooks, so statements about them take their rows from two further tables,
+``staged_blacklist`` and ``staged_terminals``.
 """
 
 SEED_HOLDER_TABLES = """
@@ -127,6 +129,38 @@ SELECT passport AS passport_num, entry_dt FROM passport_blacklist
 QUALIFY row_number() OVER (PARTITION BY passport ORDER BY entry_dt NULLS LAST) = 1
 """
 
+MERGE_PASSPORT_BLACKLIST = """
+WITH sides AS (
+    SELECT passport, entry_dt, true AS stored FROM passport_blacklist
+    UNION ALL SELECT passport, entry_dt, false FROM staged_blacklist
+)
+SELECT passport AS passport_num, min(s.entry_dt) AS entry_dt,
+       CASE WHEN NOT bool_or(stored) THEN 'inserted'
+            WHEN min(s.entry_dt) IS DISTINCT FROM min(s.entry_dt) FILTER (stored) THEN 'backdated'
+            ELSE 'kept' END AS merge_action
+FROM sides s WHERE passport IS NOT NULL GROUP BY passport
+"""
+
+_LATEST_ROWS = """
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_from AS last_seen
+FROM ({rows}) WHERE terminal_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY terminal_id
+    ORDER BY effective_from DESC, terminal_city DESC, terminal_address DESC, terminal_type DESC
+) = 1
+"""
+
+MERGE_CURRENT_TERMINALS = f"""
+WITH both_sides AS (FROM terminal_snapshots UNION ALL BY NAME FROM staged_terminals)
+SELECT n.*,
+       CASE WHEN o.terminal_id IS NULL THEN 'inserted'
+            WHEN [n.terminal_type, n.terminal_city, n.terminal_address] IS DISTINCT FROM
+                 [o.terminal_type, o.terminal_city, o.terminal_address] THEN 'updated'
+            ELSE 'kept' END AS merge_action
+FROM ({_LATEST_ROWS.format(rows="FROM both_sides")}) n
+LEFT JOIN ({_LATEST_ROWS.format(rows="FROM terminal_snapshots")}) o ON o.terminal_id = n.terminal_id
+"""
+
 LOAD_TERMINAL_HISTORY = """
 WITH followed AS (
     SELECT *, row_number() OVER history AS place, lead(terminal_address) OVER history AS successor

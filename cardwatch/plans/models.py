@@ -9,35 +9,53 @@ from cardwatch.functions.clock import time_literal
 from cardwatch.models.anomalies import score_anomalies
 from cardwatch.models.discovery import propose_rules
 from cardwatch.models.features import operation_features
-from cardwatch.models.scoring import score_operations, train_model
+from cardwatch.models.scoring import score_operations, threshold_curve, train_model
 from cardwatch.models.segments import segment_cards
-from cardwatch.plans.dataset import Dataset, new_warehouse
+from cardwatch.plans.dataset import Dataset, open_warehouse
 from cardwatch.sources.scratch import materialize, new_folder
 
 # Unless told otherwise, jobs learn from the verdicts on operations before this time.
 TRAINING_END = datetime(2024, 3, 14)
 
 
+def _features(data: Dataset) -> DataFrame:
+    return operation_features(data.transactions, data.screened_holders, data.cities)
+
+
 def fraud_score_model(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    training_end: datetime = TRAINING_END,
 ) -> DataFrame:
     """Train and store a model on the earlier verdicts, and score all later transactions with it."""
-    data, path = Dataset(spark, data_dir), new_folder(spark, "fraud-model")
-    features = materialize(operation_features(data.transactions, data.screened_holders, data.cities))
+    data, path = Dataset(spark, data_dir), model_dir or new_folder(spark, "fraud-model")
+    features = materialize(_features(data))
     is_past = F.col("transaction_date") < time_literal(training_end)
     train_model(features.where(is_past), data.verdicts, path)
     return score_operations(features.where(~is_past), path)
 
 
+def score_threshold_curve(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """Alerts, precision and recall per score threshold, on verdicts that the model never saw."""
+    scores = fraud_score_model(spark, data_dir, training_end=training_end)
+    return threshold_curve(scores, Dataset(spark, data_dir).verdicts)
+
+
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each operation is for its holder, without using any verdict."""
     data = Dataset(spark, data_dir)
     return score_anomalies(data.transactions, data.holders, data.cities)
 
 
-def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Sort cards into five groups of similar behaviour and store the groups' centres."""
-    return segment_cards(new_warehouse(spark), Dataset(spark, data_dir).transactions)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    return segment_cards(warehouse, Dataset(spark, data_dir).transactions)
 
 
 def discover_fraud_rules(
@@ -45,5 +63,4 @@ def discover_fraud_rules(
 ) -> DataFrame:
     """Readable rules for the fraud that the four miss, each tested on later verdicts."""
     data = Dataset(spark, data_dir)
-    features = operation_features(data.transactions, data.screened_holders, data.cities)
-    return propose_rules(features, data.verdicts, training_end)
+    return propose_rules(_features(data), data.verdicts, training_end)

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.plans.dataset import Dataset, new_warehouse
+from cardwatch.loading.facts import load_staged_batches
+from cardwatch.loading.staging import problem_files, stage_files
+from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
 from cardwatch.quality import addresses, audits, clients, files
+from cardwatch.sources.replay import drop_files
+from cardwatch.tables import CARDS
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,11 +16,22 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.delivery_manifest(data.lines.select(arrival).union(data.workbooks.select(arrival)))
 
 
-def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def problem_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial load into an empty warehouse; returns the files that their senders must correct."""
+    data, landing, warehouse = Dataset(spark, data_dir), new_landing(spark), open_warehouse(spark)
+    drop_files(landing, data.lines, data.workbooks)
+    stage_files(landing, warehouse)
+    load_staged_batches(warehouse)
+    return problem_files(warehouse)
+
+
+def file_load_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store control totals per transaction file in the load log."""
     data = Dataset(spark, data_dir)
     totals = files.control_totals(data.lines, data.transactions)
-    return new_warehouse(spark).store(files.LOAD_LOG, totals)
+    return open_warehouse(spark, warehouse_dir).store(files.LOAD_LOG, totals)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +45,12 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.broken_keys(data.transactions, *data.master_data, data.snapshots)
 
 
+def recoverable_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown cards and terminals that are known ones in other case or spacing."""
+    data = Dataset(spark, data_dir)
+    return audits.misspelled_keys(data.transactions, data.read(CARDS), data.snapshots)
+
+
 def unlisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals that process operations while the bank's list doesn't have them."""
     data = Dataset(spark, data_dir)
@@ -57,9 +78,11 @@ def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.likely_duplicates(Dataset(spark, data_dir).clients)
 
 
-def blacklist_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_prefilter(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a compact filter of the blacklist and screen all clients against the stored copy."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     clients.store_blacklist_filter(warehouse, data.blacklist)
     return clients.screen_clients(warehouse, data.clients)
 

@@ -9,10 +9,10 @@ WITH files AS (
 ),
 named AS (
     SELECT file_name,
-           coalesce(
-               nullif(regexp_extract(file_name, '^(transactions|terminals|passport_blacklist)'), ''),
-               'other'
-           ) AS feed,
+           CASE WHEN starts_with(file_name, 'transactions') THEN 'transactions'
+                WHEN starts_with(file_name, 'terminals') THEN 'terminals'
+                WHEN starts_with(file_name, 'passport_blacklist') THEN 'passport_blacklist'
+                ELSE 'other' END AS feed,
            if(len(pieces) > 1, array_to_string(pieces[:-2], '_'), NULL) AS sender,
            if(len(pieces) > 1 AND regexp_full_match(pieces[-1], '[0-9]{8}\.[^.]*')
                   AND pieces[-1][5:8] <> '0000',
@@ -33,8 +33,9 @@ totals AS (
            coalesce(sum(amount) FILTER (good), 0)::DECIMAL(20, 2) AS good_amount,
            min(transaction_date) FILTER (good) AS first_time,
            max(transaction_date) FILTER (good) AS last_time,
-           count(*) FILTER (good AND transaction_id IN (SELECT transaction_id FROM card_transactions))
-               AS known_lines
+           count(*) FILTER (
+               good AND transaction_id IN (SELECT transaction_id FROM card_transactions)
+           ) AS known_lines
     FROM (SELECT DISTINCT file_name FROM transaction_lines)
     LEFT JOIN (SELECT *, verdict = 'loaded' AS good FROM checked) USING (file_name)
     WHERE starts_with(file_name, 'transactions')
@@ -80,6 +81,23 @@ FROM (
 GROUP BY check_name, key_value, threshold HAVING row_count >= threshold
 """
 
+RECOVERABLE_LINKS = r"""
+WITH known AS (
+    SELECT 'card_num' AS column_name, card_num AS spelling FROM cards
+    UNION SELECT 'terminal', terminal_id FROM terminal_snapshots
+),
+used AS (
+    SELECT column_name, spelling, count(*) AS operations
+    FROM card_transactions UNPIVOT (spelling FOR column_name IN (card_num, terminal))
+    ANTI JOIN known USING (column_name, spelling) GROUP BY ALL
+)
+SELECT column_name, u.spelling AS written_as, min(k.spelling) AS known_as, operations
+FROM (SELECT *, upper(regexp_replace(spelling, '[^\pL0-9]', '', 'g')) AS bare FROM used) u
+JOIN (SELECT *, upper(regexp_replace(spelling, '[^\pL0-9]', '', 'g')) AS bare FROM known) k
+USING (column_name, bare)
+WHERE bare <> '' GROUP BY ALL HAVING count(*) = 1
+"""
+
 UNLISTED_TERMINAL_USE = """
 WITH lists AS (
     SELECT DISTINCT terminal_id AS terminal, effective_from AS list_day FROM terminal_snapshots
@@ -128,14 +146,14 @@ FROM (
 
 NORMALIZE_CLIENTS = """
 WITH digits AS (
-    SELECT *, regexp_replace(passport_num, '[^0-9]', '', 'g') AS p,
+    SELECT *, concat_ws(' ', last_name, first_name, patronymic) AS full_name,
+           regexp_replace(passport_num, '[^0-9]', '', 'g') AS p,
            regexp_replace(phone, '[^0-9]', '', 'g') AS dialled,
            if(length(dialled) = 11 AND dialled[1] IN ('7', '8'), dialled[2:], dialled) AS t
     FROM bank_clients
 )
 SELECT client_id,
-       nullif(trim(regexp_replace(concat_ws(' ', last_name, first_name, patronymic), ' +', ' ', 'g'),
-                   ' '), '') AS fio,
+       nullif(trim(regexp_replace(full_name, ' +', ' ', 'g'), ' '), '') AS fio,
        if(length(p) = 10, p[:4] || ' ' || p[5:], NULL) AS passport,
        if(length(t) = 10, format('+7 {} {}-{}-{}', t[:3], t[4:6], t[7:8], t[9:]), NULL) AS phone,
        EXISTS (FROM passport_blacklist b WHERE b.passport = passport_num) AS listed_exact,

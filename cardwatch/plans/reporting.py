@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +11,39 @@ from pyspark.sql import functions as F
 from cardwatch import tables
 from cardwatch.daily import run_daily
 from cardwatch.functions.clock import time_literal
-from cardwatch.loading.holders import HOLDER_TABLES
-from cardwatch.plans.dataset import REPORT_DT, Dataset, new_landing, new_warehouse
+from cardwatch.plans.dataset import REPORT_DT, Dataset, new_landing, open_warehouse
 from cardwatch.reports import export, incremental, store
 from cardwatch.session import concurrently
-from cardwatch.sources.landing import Landing
-from cardwatch.sources.replay import drop_text_files, drop_workbooks, with_file_arrival
+from cardwatch.sources.replay import drop_files, with_file_arrival
 from cardwatch.sources.scratch import new_folder
 from cardwatch.sources.warehouse import Warehouse
 
 
-def _warehouse_with_report(data: Dataset, report_dt: datetime) -> Warehouse:
-    warehouse = new_warehouse(data.spark)
+def _warehouse_with_report(data: Dataset, root: str | None, report_dt: datetime) -> Warehouse:
+    warehouse = open_warehouse(data.spark, root)
     store.store_report(warehouse, data.events_in(data.transactions, report_dt), report_dt)
     return warehouse
 
 
-def fraud_report(spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_DT) -> DataFrame:
+def fraud_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    report_dt: datetime = REPORT_DT,
+) -> DataFrame:
     """Store the events of all four rules over the whole history under one report time."""
-    warehouse = _warehouse_with_report(Dataset(spark, data_dir), report_dt)
+    warehouse = _warehouse_with_report(Dataset(spark, data_dir), warehouse_dir, report_dt)
     return store.stored_report(warehouse, report_dt)
 
 
 def fraud_daily_summary(
-    spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_DT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
     """Store the report and its counts per day and rule; returns the counts."""
-    warehouse = _warehouse_with_report(Dataset(spark, data_dir), report_dt)
+    warehouse = _warehouse_with_report(Dataset(spark, data_dir), warehouse_dir, report_dt)
     store.store_summary(warehouse, report_dt)
     return store.stored_summary(warehouse, report_dt)
 
@@ -44,22 +51,27 @@ def fraud_daily_summary(
 def backfill_report_range(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     first_day: date = date(2024, 3, 1),
     last_day: date = date(2024, 3, 7),
     redone_at: datetime = datetime(2024, 4, 5, 6),
 ) -> DataFrame:
-    """Store the report, then redo some days from deduplicated facts; returns the whole report."""
-    data = Dataset(spark, data_dir)
-    warehouse = _warehouse_with_report(data, REPORT_DT)
+    """Redo some days of the stored report from deduplicated facts; returns the whole report."""
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    if not warehouse.exists(tables.FRAUD_REPORT):
+        store.store_report(warehouse, data.events_in(data.transactions, REPORT_DT), REPORT_DT)
     store.backfill(warehouse, data.transactions, data.events_in, first_day, last_day, redone_at)
     return warehouse.read(tables.FRAUD_REPORT)
 
 
 def export_fraud_report(
-    spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_DT
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
     """Export the report as daily text files; returns the rows as read back from them."""
-    data, root = Dataset(spark, data_dir), new_folder(spark, "exports")
+    data, root = Dataset(spark, data_dir), export_dir or new_folder(spark, "exports")
     export.export_report(data.events_in(data.transactions, report_dt), root)
     return export.read_export(spark, root)
 
@@ -67,10 +79,11 @@ def export_fraud_report(
 def incremental_fraud_report(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     run_days: Sequence[date] = (date(2024, 3, 20), date(2024, 3, 26)),
 ) -> DataFrame:
     """Update the events as of each run day and then of all data; returns the log of changes."""
-    warehouse = new_warehouse(spark)
+    warehouse = open_warehouse(spark, warehouse_dir)
     for run_no, until in enumerate([*run_days, None], 1):
         data = Dataset(spark, data_dir, until)
         incremental.update_events(
@@ -79,24 +92,18 @@ def incremental_fraud_report(
     return warehouse.read(incremental.EVENT_CHANGES)
 
 
-def _warehouse_so_far(data: Dataset) -> Warehouse:
-    warehouse = new_warehouse(data.spark)
-    for table in HOLDER_TABLES:
-        warehouse.adopt(table, data.path(table))
-    data.hand_history_to(warehouse)
-    return warehouse
-
-
-def _deliver(landing: Landing, lines: DataFrame, workbooks: DataFrame) -> None:
-    drops = [lambda: drop_text_files(landing, lines), lambda: drop_workbooks(landing, workbooks)]
-    concurrently(landing.spark, drops)
-
-
-def daily_run(spark: SparkSession, data_dir: str, report_dt: datetime = REPORT_DT) -> DataFrame:
+def daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    report_dt: datetime = REPORT_DT,
+) -> DataFrame:
     """The nightly job on the stored history and the landing files; returns its summary."""
-    data, landing = Dataset(spark, data_dir), new_landing(spark)
-    _deliver(landing, data.lines, data.workbooks)
-    return run_daily(landing, _warehouse_so_far(data), report_dt)
+    data = Dataset(spark, data_dir)
+    landing, warehouse = new_landing(spark), open_warehouse(spark, warehouse_dir)
+    restore_files = partial(drop_files, landing, data.lines, data.workbooks)
+    concurrently(spark, [restore_files, partial(data.hand_history_to, warehouse)])
+    return run_daily(landing, warehouse, report_dt)
 
 
 class _DrillStop(Exception):
@@ -119,14 +126,15 @@ def daily_run_restart(
     The second night's run is stopped between its facts and its report, restarted, and then run
     once more. Every run opens the warehouse anew and so knows only what is stored.
     """
-    data, landing = Dataset(spark, data_dir), new_landing(spark)
-    root = _warehouse_so_far(data).folder.uri
+    data = Dataset(spark, data_dir)
+    landing, root = new_landing(spark), new_folder(spark, "warehouse")
+    data.hand_history_to(Warehouse(spark, root))
     lines, early = with_file_arrival(data.lines), F.col("arrived_at") < time_literal(first_dt)
 
-    _deliver(landing, lines.where(early), data.workbooks.where(early))
+    drop_files(landing, lines.where(early), data.workbooks.where(early))
     run_daily(landing, Warehouse(spark, root), first_dt)
 
-    _deliver(landing, lines.where(~early), data.workbooks.where(~early))
+    drop_files(landing, lines.where(~early), data.workbooks.where(~early))
     with suppress(_DrillStop):
         run_daily(landing, Warehouse(spark, root), second_dt, after_step=_stop_after_loading)
     run_daily(landing, Warehouse(spark, root), second_dt)

@@ -1,6 +1,6 @@
 """The results of :mod:`cardwatch.plans.reporting` in DuckDB SQL."""
 
-from cardwatch.plans.loading_sql import DEDUP_TRANSACTIONS
+from cardwatch.plans.loading_sql import DEDUP_TRANSACTIONS, LOAD_TRANSACTION_FACTS
 from cardwatch.plans.rules_sql import RULE_LOGIC_STEPS, RULE_STEPS
 
 FRAUD_REPORT = f"WITH {RULE_STEPS} SELECT * FROM report"
@@ -50,3 +50,33 @@ FROM (
 )
 GROUP BY ALL HAVING count_change <> 0
 """
+
+_NIGHT_OF = f"""
+WITH landed AS (
+    SELECT file_name FROM (FROM transaction_lines UNION ALL BY NAME FROM workbook_files)
+    GROUP BY file_name HAVING max(arrived_at) < TIMESTAMP '{{files_before}}'
+),
+facts AS (
+    FROM card_transactions
+    UNION ALL BY NAME FROM ({LOAD_TRANSACTION_FACTS}) SEMI JOIN landed USING (file_name)
+),
+entries AS (
+    FROM passport_blacklist
+    UNION ALL BY NAME FROM staged_blacklist SEMI JOIN landed USING (file_name)
+),
+snapshots AS (
+    FROM terminal_snapshots
+    UNION ALL BY NAME FROM staged_terminals SEMI JOIN landed USING (file_name)
+),
+{RULE_LOGIC_STEPS}
+SELECT event_date, event_type AS type_fraud, TIMESTAMP '{{report_dt}}' AS report_dt,
+       count(*)::INT AS count_fraud_operation
+FROM events GROUP BY ALL
+"""
+
+DAILY_RUN = _NIGHT_OF.format(files_before="infinity", report_dt="2024-04-04 06:00:00")
+
+DAILY_RUN_RESTART = f"""
+FROM ({_NIGHT_OF.format(files_before="2024-04-01 06:00:00", report_dt="2024-04-01 06:00:00")})
+UNION ALL FROM ({DAILY_RUN})
+"""

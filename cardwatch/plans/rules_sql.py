@@ -120,7 +120,9 @@ FROM flagged
 
 RULE_DIFF_TOWN_ASOF = f"""
 WITH {RULE_STEPS},
-daily AS (SELECT terminal_id, effective_from, max(terminal_city) AS town FROM snapshots GROUP BY ALL)
+daily AS (
+    SELECT terminal_id, effective_from, max(terminal_city) AS town FROM snapshots GROUP BY ALL
+)
 SELECT transaction_id, passport, transaction_date AS event_dt, town AS city,
        lag(transaction_date) OVER sequence AS prev_event_dt, lag(town) OVER sequence AS prev_city
 FROM personal ASOF LEFT JOIN daily ON terminal = terminal_id AND event_date >= effective_from
@@ -212,6 +214,20 @@ LEFT JOIN verdicts USING (transaction_id)
 GROUP BY event_type
 """
 
+MISSED_FRAUD_LOSSES = f"""
+WITH {RULE_STEPS}, {VERDICT_STEPS},
+confirmed AS (
+    SELECT date_trunc('week', min(event_date))::DATE AS week_start, NOT bool_or(any_rule) AS missed,
+           max(amount) FILTER (oper_result = 'SUCCESS') AS loss
+    FROM flagged JOIN verdicts USING (transaction_id)
+    WHERE is_fraud AND event_date IS NOT NULL GROUP BY transaction_id
+)
+SELECT week_start, count(*) AS frauds, count(*) FILTER (missed) AS missed_frauds,
+       coalesce(sum(loss), 0)::DECIMAL(20, 2) AS fraud_amount,
+       coalesce(sum(loss) FILTER (missed), 0)::DECIMAL(20, 2) AS missed_amount
+FROM confirmed GROUP BY week_start
+"""
+
 # The personal operations that some blacklist row covers, and when the first such row came.
 COVERED_STEPS = f"""
 {RULE_STEPS},

@@ -1,124 +1,115 @@
-"""Backtests of the streaming jobs: stored history is replayed to them in several deliveries.
+"""Backtests of the streaming jobs: stored history is replayed to them in several ``deliveries``.
 
 After each delivery the job catches up and stops, and the next start resumes from its checkpoint.
+No result depends on the number of deliveries.
 """
 
 from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch import tables
-from cardwatch.functions.clock import day_of
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX
-from cardwatch.operators.calendar import distinct_days
-from cardwatch.plans.dataset import Dataset, new_landing, new_warehouse
+from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
 from cardwatch.session import concurrently
-from cardwatch.sources.replay import Inbox, drop_text_files, in_stretches, with_file_arrival
+from cardwatch.sources.replay import Inbox, drop_text_files, in_deliveries, with_file_arrival
 from cardwatch.sources.scratch import materialize, new_folder
 from cardwatch.streaming import activity, ingest, sequences, validity
 from cardwatch.streaming.job import StreamJob
 
-DELIVERIES = 3
-
 
 def _new_inbox(spark: SparkSession, table: tables.Table) -> Inbox:
     return Inbox(spark, new_folder(spark, "inbox"), table)
 
 
-def _deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """The rows cut into consecutive stretches of the days on which they arrived."""
-    stretches = in_stretches(distinct_days(rows, arrival), DELIVERIES)
-    return [rows.where(day_of(arrival).between(days[0], days[-1])) for days in stretches]
-
-
-def _replay_transactions(data: Dataset, *jobs: StreamJob) -> None:
+def _replay_transactions(data: Dataset, deliveries: int, *jobs: StreamJob) -> None:
     inbox = _new_inbox(data.spark, tables.CARD_TRANSACTIONS)
-    for delivery in _deliveries(data.transactions, "load_dt"):
-        inbox.deliver(delivery)
+    for _ in inbox.deliver_in_turn(in_deliveries(data.transactions, "load_dt", deliveries)):
         concurrently(data.spark, [partial(job.catch_up, inbox.stream()) for job in jobs])
 
 
-def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_transactions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Watch a landing folder and load each arriving file's good lines once; returns the facts."""
-    landing, warehouse = new_landing(spark), new_warehouse(spark)
-    for delivery in _deliveries(with_file_arrival(Dataset(spark, data_dir).lines), "arrived_at"):
+    landing, job = new_landing(spark), ingest.FileLoader(open_warehouse(spark))
+    lines = with_file_arrival(Dataset(spark, data_dir).lines)
+    for delivery in in_deliveries(lines, "arrived_at", deliveries):
         drop_text_files(landing, delivery)
-        ingest.FileLoader(warehouse).catch_up(landing.raw_lines(TRANSACTIONS_PREFIX, streaming=True))
-    return warehouse.read(tables.TRANSACTION_FACTS)
+        job.catch_up(landing.raw_lines(TRANSACTIONS_PREFIX, streaming=True))
+    return job.warehouse.read(tables.TRANSACTION_FACTS)
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Pass each transaction on once, at its first delivery."""
-    warehouse = new_warehouse(spark)
+    warehouse = open_warehouse(spark)
     jobs = ingest.FirstDeliveries(warehouse), ingest.UnidentifiedRows(warehouse)
-    _replay_transactions(Dataset(spark, data_dir), *jobs)
+    _replay_transactions(Dataset(spark, data_dir), deliveries, *jobs)
     return warehouse.read(ingest.FIRST_DELIVERIES)
 
 
-def stream_terminal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminal_versions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep the version history from terminal lists of which some arrive after later ones."""
-    snapshots, warehouse = Dataset(spark, data_dir).snapshots, new_warehouse(spark)
+    job = ingest.TerminalVersions(open_warehouse(spark))
     inbox = _new_inbox(spark, tables.TERMINAL_SNAPSHOTS)
-    in_order = _deliveries(snapshots, "effective_from")
+    in_order = in_deliveries(Dataset(spark, data_dir).snapshots, "effective_from", deliveries)
     # The last delivery overtakes the one before it.
-    for delivery in [*in_order[:-2], *reversed(in_order[-2:])]:
-        inbox.deliver(delivery)
-        ingest.TerminalVersions(warehouse).catch_up(inbox.stream())
-    return warehouse.read(tables.TERMINAL_VERSIONS)
+    for _ in inbox.deliver_in_turn([*in_order[:-2], *reversed(in_order[-2:])]):
+        job.catch_up(inbox.stream())
+    return job.warehouse.read(tables.TERMINAL_VERSIONS)
 
 
-def stream_validity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validity_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Raise passport and account alerts as transactions arrive; returns the counts per day."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    _replay_transactions(data, validity.ValidityAlerts(warehouse, materialize(data.screened_holders)))
-    return warehouse.read(validity.VALIDITY_COUNTS)
+    data = Dataset(spark, data_dir)
+    job = validity.ValidityAlerts(open_warehouse(spark), materialize(data.screened_holders))
+    _replay_transactions(data, deliveries, job)
+    return job.warehouse.read(validity.VALIDITY_COUNTS)
 
 
-def stream_blacklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blacklist_matches(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Match the transaction stream with the blacklist stream, whichever side comes first."""
-    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    job = validity.BlacklistMatches(warehouse, materialize(data.holders))
-    feeds = [tables.CARD_TRANSACTIONS, tables.PASSPORT_BLACKLIST]
-    inboxes = [_new_inbox(spark, table) for table in feeds]
-    for deliveries in zip_longest(*[_deliveries(data.read(table), "load_dt") for table in feeds]):
-        for inbox, delivery in zip(inboxes, deliveries, strict=True):
-            if delivery is not None:
-                inbox.deliver(delivery)
-        job.catch_up(validity.merge_feeds(*[inbox.stream() for inbox in inboxes]))
-    return warehouse.read(validity.BLACKLIST_ALERTS)
-
-
-def _final_alerts(data: Dataset, job: sequences.SequenceAlerts) -> DataFrame:
-    _replay_transactions(data, job)
+    data = Dataset(spark, data_dir)
+    job = validity.BlacklistMatches(open_warehouse(spark), materialize(data.holders))
+    transactions = _new_inbox(spark, tables.CARD_TRANSACTIONS)
+    blacklist = _new_inbox(spark, tables.PASSPORT_BLACKLIST)
+    for _ in zip_longest(
+        transactions.deliver_in_turn(in_deliveries(data.transactions, "load_dt", deliveries)),
+        blacklist.deliver_in_turn(in_deliveries(data.blacklist, "load_dt", deliveries)),
+    ):
+        job.catch_up(validity.merge_feeds(transactions.stream(), blacklist.stream()))
+    return job.warehouse.read(validity.BLACKLIST_ALERTS)
+
+
+def _final_alerts(data: Dataset, deliveries: int, job: sequences.SequenceAlerts) -> DataFrame:
+    _replay_transactions(data, deliveries, job)
     job.finish()
     return job.warehouse.read(job.alerts)
 
 
-def stream_diff_town(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_diff_town(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The travel rule on a feed whose rows come up to three days out of order."""
     data = Dataset(spark, data_dir)
     holders, cities = materialize(data.holders), materialize(data.cities)
-    return _final_alerts(data, sequences.TravelAlerts(new_warehouse(spark), holders, cities))
+    job = sequences.TravelAlerts(open_warehouse(spark), holders, cities)
+    return _final_alerts(data, deliveries, job)
 
 
-def stream_amount_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amount_selection(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The probing rule on a feed whose rows come up to three days out of order."""
     data = Dataset(spark, data_dir)
-    holders = materialize(data.holders)
-    return _final_alerts(data, sequences.ProbingAlerts(new_warehouse(spark), holders))
+    job = sequences.ProbingAlerts(open_warehouse(spark), materialize(data.holders))
+    return _final_alerts(data, deliveries, job)
 
 
-def stream_reject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_bursts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Sliding 20-minute windows in which a terminal mostly rejects."""
-    job = activity.RejectBursts(new_warehouse(spark))
-    _replay_transactions(Dataset(spark, data_dir), job)
+    job = activity.RejectBursts(open_warehouse(spark))
+    _replay_transactions(Dataset(spark, data_dir), deliveries, job)
     return job.bursts()
 
 
-def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_sessions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Each card's live operations grouped into bursts of activity."""
-    job = activity.CardSessions(new_warehouse(spark))
-    _replay_transactions(Dataset(spark, data_dir), job)
+    job = activity.CardSessions(open_warehouse(spark))
+    _replay_transactions(Dataset(spark, data_dir), deliveries, job)
     return job.sessions()

@@ -46,7 +46,8 @@ FROM fast_probes
 
 STREAM_REJECT_BURSTS = f"""
 WITH {PUNCTUAL_STEPS}
-SELECT terminal, time_bucket(INTERVAL 5 MINUTE, transaction_date) - to_minutes(back) AS window_start,
+SELECT terminal,
+       time_bucket(INTERVAL 5 MINUTE, transaction_date) - to_minutes(back) AS window_start,
        count(*) AS operations, count(*) FILTER (oper_result = 'REJECT') AS rejects,
        coalesce(sum(amount) FILTER (oper_result = 'REJECT'), 0)::DECIMAL(20, 2) AS reject_amount
 FROM (SELECT *, unnest([0, 5, 10, 15]) AS back FROM facts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import OPEN_END
 from cardwatch.functions.text import fold_case
+from cardwatch.loading.terminals import without_idle_lists
 
 # The usual words of a Russian address, each under the short form that stands for them. Words for
 # "house" and "town" say nothing and are dropped.
@@ -59,18 +60,21 @@ def _nearly_equal(old: Column, new: Column) -> Column:
 def _judged_spellings(snapshots: DataFrame) -> DataFrame:
     """Each terminal's first city and address, and every later change with its ``verdict``."""
     texts = {"new_city": "terminal_city", "new_address": "terminal_address"}
+    letters = {
+        f"{column}_letters": F.regexp_replace(fold_case(F.col(column)), r"[^\p{L}0-9]", "")
+        for column in texts.values()
+    }
 
     def agreed(column: str) -> Column:
         """A day's text, unless it is blank or the day's rows differ in more than case and signs."""
-        letters = F.regexp_replace(fold_case(F.col(column)), r"[^\p{L}0-9]", "")
-        given = letters != ""
-        unanimous = F.min(F.when(given, letters)) == F.max(F.when(given, letters))
-        return F.when(unanimous, F.max(F.when(given, F.col(column))))
+        bare = F.nullif(f"{column}_letters", F.lit(""))
+        return F.when(F.min(bare) == F.max(bare), F.max(F.when(bare.isNotNull(), F.col(column))))
 
     by_day = Window.partitionBy("terminal_id").orderBy("change_dt")
     spelling = F.struct(*texts)
     changes = (
-        snapshots.where(F.isnotnull("terminal_id"))
+        without_idle_lists(snapshots.where(F.isnotnull("terminal_id")))
+        .withColumns(letters)
         .groupBy("terminal_id", F.col("effective_from").alias("change_dt"))
         .agg(*[agreed(column).alias(name) for name, column in texts.items()])
         .withColumns({name: F.last(name, ignorenulls=True).over(by_day) for name in texts})

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
@@ -45,6 +45,30 @@ def broken_keys(
     return reduce(DataFrame.union, findings)
 
 
+def misspelled_keys(transactions: DataFrame, cards: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Unknown cards and terminals that differ from just one known key, by case or spacing only.
+
+    The rules match keys exactly, so these ``operations`` escape them until the feed is corrected.
+    """
+
+    def bare(column: str) -> Column:
+        return F.upper(F.regexp_replace(column, r"[^\p{L}0-9]", "")).alias("bare")
+
+    def repairs(link: str, parents: DataFrame, key: str) -> DataFrame:
+        sole_key = F.when(F.min(key) == F.max(key), F.min(key)).alias("known_as")
+        known = parents.select(key).distinct().groupBy(bare(key)).agg(sole_key).dropna()
+        unknown = _dangling(transactions, link, parents, key).select("*", bare("key_value"))
+        return lookup(unknown.where(F.col("bare") != ""), known, "bare", "inner").select(
+            F.lit(link).alias("column_name"),
+            F.col("key_value").alias("written_as"),
+            "known_as",
+            F.col("row_count").alias("operations"),
+        )
+
+    misspelled_cards = repairs("card_num", cards, "card_num")
+    return misspelled_cards.union(repairs("terminal", snapshots, "terminal_id"))
+
+
 def use_of_unlisted_terminals(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The operations at terminals missing from the list in force, per terminal and situation.
 

@@ -1,6 +1,6 @@
 """Client records: one format, likely duplicates, and screening against the blacklist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.text import (
@@ -11,8 +11,10 @@ from cardwatch.functions.text import (
     squeeze_spaces,
 )
 from cardwatch.operators.bloom import FILTER_COLUMNS, blocks_for, build_filter, with_membership
+from cardwatch.operators.graph import connected_components
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.similarity import near_pairs
+from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Warehouse, overwrite
 from cardwatch.tables import Table
 
@@ -38,17 +40,22 @@ def normalized_clients(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     return _with_match(exact, "passport", reformatted, "listed_normalized").drop("passport_num")
 
 
-def likely_duplicates(clients: DataFrame, max_edits: int = 2) -> DataFrame:
-    """All pairs of clients born on one day whose names are at most ``max_edits`` apart.
-
-    Each distinct name is matched once, however many clients bear it.
-    """
-    people = clients.select(
+def _people(clients: DataFrame) -> DataFrame:
+    """The clients who can be compared: their birth date as ``block`` and their name as ``text``."""
+    return clients.select(
         F.col("date_of_birth").alias("block"),
         squeeze_spaces(fold_case(full_name())).alias("text"),
         "client_id",
         "passport_num",
     ).where(F.isnotnull("block") & (F.col("text") != ""))
+
+
+def likely_duplicates(clients: DataFrame, max_edits: int = 2) -> DataFrame:
+    """All pairs of clients born on one day whose names are at most ``max_edits`` apart.
+
+    Each distinct name is matched once, however many clients bear it.
+    """
+    people = _people(clients)
     names = people.groupBy("block", "text").count()
     namesakes = names.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
     name_pairs = near_pairs(names.drop("count"), max_edits).union(namesakes)
@@ -70,6 +77,37 @@ def likely_duplicates(clients: DataFrame, max_edits: int = 2) -> DataFrame:
     )
 
 
+def passports_of_one_person(clients: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Each ``passport`` that likely duplicates tie to others, and the least of them as ``person``.
+
+    Passports are linked to names and names to similar ones, so no pairs of clients are formed.
+    """
+
+    def name(column: str) -> Column:
+        return F.concat_ws(" ", F.lit("name"), "block", column)
+
+    passport = F.concat(F.lit("passport "), "passport_num")
+    people = _people(clients).where(F.isnotnull("passport_num"))
+    similar = materialize(near_pairs(people.select("block", "text").distinct(), max_edits))
+    resemblances = similar.select(name("text_a"), name("text_b")).toDF("a", "b")
+    documents = people.select(name("text").alias("a"), passport.alias("b"), "passport_num")
+    # A name that has one passport and resembles no other name ties nothing together.
+    ambiguous = documents.groupBy("a").agg((F.min("b") < F.max("b")).alias("several"))
+    linking = ambiguous.where("several").select("a").union(
+        resemblances.select(F.explode(F.array("a", "b")))
+    )
+    ties = materialize(lookup(documents, linking.distinct(), "a", "left_semi"))
+    components = connected_components(ties.select("a", "b").union(resemblances))
+    members = materialize(
+        ties.select("b", "passport_num").distinct().join(components.toDF("b", "component"), "b")
+    )
+    persons = members.groupBy("component").agg(
+        F.min("passport_num").alias("person"), F.count("*").alias("passports")
+    )
+    merged = lookup(members, persons.where(F.col("passports") > 1), "component", "inner")
+    return merged.select(F.col("passport_num").alias("passport"), "person")
+
+
 def store_blacklist_filter(warehouse: Warehouse, blacklist: DataFrame) -> None:
     """Store a Bloom filter of the listed passports, which can be shared in place of the list."""
     blocks = blocks_for(blacklist.select("passport").dropna().distinct().count())
@@ -80,7 +118,7 @@ def store_blacklist_filter(warehouse: Warehouse, blacklist: DataFrame) -> None:
 
 
 def screen_clients(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
-    """Each client with a passport and whether, by the stored filter alone, it is ``maybe_listed``."""
+    """Each client's passport and whether, by the stored filter alone, it is ``maybe_listed``."""
     if not warehouse.exists(BLACKLIST_FILTER):
         raise LookupError("the warehouse holds no blacklist filter")
     blocks = warehouse.progress(BLACKLIST_FILTER.name)["blocks"]

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.money import TOTAL, total
 from cardwatch.functions.text import file_date, file_sender
-from cardwatch.loading.lines import check_lines, in_transaction_file, is_data_line, is_good
+from cardwatch.loading.lines import (
+    check_lines,
+    in_transaction_file,
+    is_data_line,
+    is_good,
+    transaction_files,
+)
 from cardwatch.loading.staging import FEED_PREFIXES
 from cardwatch.operators.joins import lookup
 from cardwatch.sources.scratch import materialize
@@ -50,14 +56,14 @@ def delivery_manifest(arrivals: DataFrame) -> DataFrame:
 
 
 def control_totals(lines: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per transaction file: its lines, their amounts and times, and how many ids are stored already."""
-    checked = materialize(
-        check_lines(lines).select("file_name", "verdict", "transaction_id", "transaction_date", "amount")
-    )
+    """Per transaction file: its lines, their amounts and times, and those whose id is stored."""
+    needed = ["file_name", "verdict", "transaction_id", "transaction_date", "amount"]
+    checked = materialize(check_lines(lines).select(needed))
     sent_ids = checked.select("transaction_id").distinct()
-    stored_ids = lookup(transactions.select("transaction_id"), sent_ids, "transaction_id", "left_semi")
+    sent_before = lookup(transactions, sent_ids, "transaction_id", "left_semi")
+    stored_ids = sent_before.select("transaction_id", F.lit(True).alias("known")).distinct()
     totals = (
-        lookup(checked, stored_ids.distinct().withColumn("known", F.lit(True)), "transaction_id")
+        lookup(checked, stored_ids, "transaction_id")
         .groupBy("file_name")
         .agg(
             F.when(F.bool_and(is_good()), "loaded").otherwise("failed").alias("outcome"),
@@ -69,8 +75,8 @@ def control_totals(lines: DataFrame, transactions: DataFrame) -> DataFrame:
             F.count("known").alias("known_lines"),
         )
     )
-    files = lines.where(in_transaction_file()).select("file_name").distinct()
-    return files.join(totals, "file_name", "left").fillna(0).fillna("empty", ["outcome"])
+    every_file = transaction_files(lines).join(totals, "file_name", "left")
+    return every_file.fillna(0).fillna("empty", ["outcome"])
 
 
 def repeated_files(lines: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 
 def frequent_rejecters(transactions: DataFrame, share: float = 0.002) -> DataFrame:
-    """The cards and terminals with at least ``share`` of all rejects, and none with under half that.
+    """The cards and terminals with at least ``share`` of all rejects; none with under half that.
 
     Tasks exchange fixed-size frequent-item sketches and no keys. These track so many items that
     a count is off by less than a tenth of the share.

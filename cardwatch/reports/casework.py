@@ -47,6 +47,7 @@ def rank_clients(flagged: DataFrame, places: int = 100) -> DataFrame:
     )
     order = [F.desc("exposure"), F.desc("flagged"), F.asc("client_id")]
     leaders = clients.where(F.col("flagged") > 0).orderBy(order).limit(places)
+    # This window has no partitions, but sees only those few rows.
     return leaders.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
 
 

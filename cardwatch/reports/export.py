@@ -52,6 +52,7 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     if not exports:
         raise FileNotFoundError(f"{folder.uri} holds no export")
     # Spark reads an empty field as null in any case, but "" too unless nulls have another marker.
-    reader = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    unused_marker = uuid.uuid4().hex
+    reader = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", nullValue=unused_marker)
     rows = reader.schema(f"{FRAUD_REPORT.ddl}, event_date date").csv(folder.child(exports[-1]))
     return rows.select("event_date", *FRAUD_REPORT.columns)

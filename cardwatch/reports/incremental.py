@@ -78,7 +78,9 @@ def _operations_around(transactions: DataFrame, holders: DataFrame, cells: DataF
         .groupBy(_CELL)
         .agg((F.min("is_eve") == 0).alias("whole_day"))
     )
-    card_days = lookup(holders.select("card_num", _person()), wanted, "person", "inner")
+    cards = holders.select("card_num", _person())
+    # Once these are stored, Spark knows whether they are few enough to spare the facts a shuffle.
+    card_days = materialize(lookup(cards, wanted, "person", "inner").drop("person"))
     moment = F.col("transaction_date")
     reaches_next_day = day_of(moment + F.lit(DEFAULT_LIMITS.horizon)) > day_of(moment)
     dated = transactions.withColumn("day", F.unix_date(day_of(moment)))
@@ -94,7 +96,8 @@ def _within(events: DataFrame, cells: DataFrame) -> DataFrame:
 def _events(transactions: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
     hits = rule_hits(flag_transactions(transactions, holders, cities))
     one = F.lit(1).cast("long")
-    return hits.select("transaction_date", "passport", "event_type", one).toDF(*CURRENT_EVENTS.columns)
+    counted = hits.select("transaction_date", "passport", "event_type", one)
+    return counted.toDF(*CURRENT_EVENTS.columns)
 
 
 def _net(counts: DataFrame) -> DataFrame:
@@ -112,8 +115,12 @@ def update_events(
     """Bring ``current_events`` up to date and add the differences to ``event_changes``.
 
     ``transactions`` are all rows loaded so far; from run to run they grow by whole, later load
-    days. Holders and cities may change in any way. A run that sees nothing new logs nothing.
+    days. Holders and cities may change in any way. A run that sees nothing new logs nothing, and
+    one whose number has been reached before is skipped.
     """
+    last_run = warehouse.progress(_JOB, {})
+    if last_run and run_no <= last_run["run_no"]:
+        return
     holders, cities, newest_load = concurrently(
         warehouse.spark,
         [
@@ -123,7 +130,7 @@ def update_events(
         ],
     )
     stored = warehouse.read(CURRENT_EVENTS)
-    loaded_until = warehouse.progress(_JOB)
+    loaded_until = last_run.get("loaded_until")
     if loaded_until is None:
         balance = _events(transactions, holders, cities)
     else:
@@ -139,5 +146,5 @@ def update_events(
         overwrite(CURRENT_EVENTS, _net(stored.union(changes))),
         overwrite(_HOLDERS_SEEN, holders),
         overwrite(_CITIES_SEEN, cities),
-        progress={_JOB: newest_load and newest_load.isoformat()},
+        progress={_JOB: {"run_no": run_no, "loaded_until": newest_load and str(newest_load)}},
     )

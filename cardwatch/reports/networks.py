@@ -42,10 +42,11 @@ def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Every client with the group that shared passports and phones tie them to."""
     edges = _ends(_shared_values(clients))
     linked = lookup(edges, connected_components(edges).withColumnRenamed("node", "a"), "a")
+    alone = F.concat(F.lit("alone "), "client_id")
     members = materialize(
         _with_listing(clients.select("client_id", "passport_num"), blacklist)
         .join(linked, "client_id", "left")
-        .withColumn("component", F.coalesce("component", "a", F.concat(F.lit("alone "), "client_id")))
+        .withColumn("component", F.coalesce("component", "a", alone))
         .drop("a", "b")
     )
     groups = members.groupBy("component").agg(
@@ -61,7 +62,8 @@ def distance_to_blocked(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clients linked to one with a blocked passport, by how many ``hops``, and to whom."""
     shared = _shared_values(clients)
     blocked = _with_listing(clients, blacklist).where("listed").select("client_id")
-    sources = shared.join(blocked, "client_id").groupBy("node").agg(F.min("client_id").alias("source"))
+    held_by_blocked = shared.join(blocked, "client_id")
+    sources = held_by_blocked.groupBy("node").agg(F.min("client_id").alias("source"))
     reached = nearest_sources(_ends(shared), materialize(sources))
     ways = lookup(shared, reached, "node", "inner").select(
         "client_id",
@@ -119,15 +121,10 @@ def spread_risk(
     transactions: DataFrame, verdicts: DataFrame, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
     """The ``risk`` that reaches each card and terminal from the cards with confirmed fraud."""
-
-    def node(kind: str, column: str):
-        return F.struct(F.lit(kind).alias("node_kind"), F.col(column).alias("node_id"))
-
-    card, terminal = node("card", "card_num"), node("terminal", "terminal")
-    edges = materialize(transactions.select("card_num", "terminal").dropna().distinct())
-    arcs = edges.select(card, terminal).union(edges.select(terminal, card)).toDF("a", "b")
     defrauded = _with_fraud_marks(transactions, verdicts).where("is_fraud")
-    seeds = defrauded.select(card.alias("node"), F.lit(1.0).alias("seed")).distinct()
-    degrees = arcs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-    nodes = materialize(degrees.join(seeds, "node", "left").fillna(0.0, ["seed"]))
-    return diffuse(arcs, nodes, steps, restart).select("node.*", "degree", F.col("score").alias("risk"))
+    seeds = defrauded.select("card_num", F.lit(1.0).alias("seed")).distinct()
+    visits = transactions.select("card_num", "terminal").dropna().distinct()
+    edges = materialize(lookup(visits, seeds, "card_num").fillna(0.0).toDF("a", "b", "seed"))
+    sides = diffuse(edges, steps, restart)
+    nodes = sides["a"].select(F.lit("card"), "*").union(sides["b"].select(F.lit("terminal"), "*"))
+    return nodes.toDF("node_kind", "node_id", "degree", "risk")

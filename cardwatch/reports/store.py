@@ -13,10 +13,21 @@ from cardwatch.rules.definitions import DEFAULT_LIMITS
 from cardwatch.sources.warehouse import Warehouse, overwrite, overwrite_days
 from cardwatch.tables import FRAUD_REPORT, FRAUD_SUMMARY
 
+_RUNS = "report_times"
+
+
+def report_times(warehouse: Warehouse) -> list[datetime]:
+    """The times of the stored runs, ascending; a run that found no event counts too."""
+    return [datetime.fromisoformat(text) for text in warehouse.progress(_RUNS, [])]
+
 
 def store_report(warehouse: Warehouse, events: DataFrame, report_dt: datetime) -> None:
     """Add a run's events to the report, replacing only an earlier run with the same time."""
-    warehouse.commit(overwrite(FRAUD_REPORT, events, batch=report_dt.isoformat()))
+    runs = sorted({*report_times(warehouse), report_dt})
+    warehouse.commit(
+        overwrite(FRAUD_REPORT, events, batch=report_dt.isoformat()),
+        progress={_RUNS: [run.isoformat() for run in runs]},
+    )
 
 
 def stored_report(warehouse: Warehouse, report_dt: datetime) -> DataFrame:

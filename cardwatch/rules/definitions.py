@@ -83,5 +83,5 @@ def probed_amount(rejects: int, within: timedelta) -> Column:
         amount = previous("amount", steps)
         conditions += [previous("oper_result", steps) == "REJECT", amount > amount_after]
         amount_after = amount
-    conditions.append(closer_than(previous("transaction_date", rejects), "transaction_date", within))
-    return reduce(and_, conditions)
+    quick = closer_than(previous("transaction_date", rejects), "transaction_date", within)
+    return reduce(and_, conditions) & quick

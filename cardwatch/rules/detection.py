@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import time_literal
+from cardwatch.functions.clock import day_of, time_literal
 from cardwatch.functions.text import full_name
 from cardwatch.loading.holders import with_holder
 from cardwatch.operators.groups import Sampler
@@ -78,10 +78,12 @@ def diff_town_hits(located: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
 
     ``prev_event_dt``, ``prev_city`` and ``prev_card_num`` describe that earlier operation.
     """
-    earlier = {"prev_event_dt": "transaction_date", "prev_city": "city", "prev_card_num": "card_num"}
-    sequenced = look_back(located, list(earlier.values()), 1, limits.travel_time)
+    sequenced = look_back(located, ["transaction_date", "city", "card_num"], 1, limits.travel_time)
     return sequenced.where(changed_city(limits.travel_time)).select(
-        *located.columns, *[previous(field).alias(name) for name, field in earlier.items()]
+        *located.columns,
+        previous("transaction_date").alias("prev_event_dt"),
+        previous("city").alias("prev_city"),
+        previous("card_num").alias("prev_card_num"),
     )
 
 

@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.clock import week_of
+from cardwatch.functions.money import moved_amount, total
 from cardwatch.operators.joins import lookup
 from cardwatch.rules.definitions import EVENT_TYPES, RULES, changed_city, probed_amount
 from cardwatch.rules.detection import PROBING_FIELDS, is_flagged, look_back
@@ -38,7 +40,10 @@ def threshold_sweep(
         .where(loosest)
         .select("passport", F.explode(F.array_compact(F.array(*met))).alias("setting"))
         .groupBy("setting")
-        .agg(F.count("*").alias("event_count"), F.count_distinct("passport").alias("passport_count"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("passport").alias("passport_count"),
+        )
     )
     settings = small_frame(
         located.sparkSession,
@@ -77,3 +82,26 @@ def verdict_quality(flagged: DataFrame, transactions: DataFrame, verdicts: DataF
         .withColumn("recall_rate", F.try_divide("confirmed", "frauds"))
         .drop("frauds")
     )
+
+
+def weekly_losses(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each week's confirmed frauds with their money, and how much of both no rule flagged.
+
+    An id counts once, in the week of its earliest row and with its greatest successful amount.
+    """
+    timed = flagged.where(F.isnotnull("transaction_date"))
+    frauds = (
+        lookup(timed, verdicts.where("is_fraud"), "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(
+            week_of(F.min("transaction_date")).alias("week_start"),
+            F.max(moved_amount()).alias("loss"),
+            F.bool_and(~is_flagged()).alias("missed"),
+        )
+    )
+    return frauds.groupBy("week_start").agg(
+        F.count("*").alias("frauds"),
+        F.count_if("missed").alias("missed_frauds"),
+        total("loss").alias("fraud_amount"),
+        total(F.when(F.col("missed"), F.col("loss"))).alias("missed_amount"),
+    )

@@ -1,6 +1,8 @@
 """Wider and stricter readings of the rules, and the activity measures behind velocity checks."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,17 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import closer_than
 from cardwatch.functions.money import TOTAL, is_reject, is_success, moved_amount
 from cardwatch.operators.groups import with_running_total
-from cardwatch.operators.timeline import previous
+from cardwatch.operators.joins import lookup
+from cardwatch.operators.timeline import previous, with_previous
 from cardwatch.operators.trailing import DistinctCount, LastOther, Total, with_trailing
-from cardwatch.rules.definitions import DEFAULT_LIMITS, SEQUENCE_ORDER, Limits
-from cardwatch.rules.detection import PROBING_FIELDS, look_back
+from cardwatch.rules.definitions import (
+    DEFAULT_LIMITS,
+    SEQUENCE_ORDER,
+    Limits,
+    changed_city,
+    probed_amount,
+)
+from cardwatch.rules.detection import PROBING_FIELDS, look_back, rule_hits
 from cardwatch.sources.scratch import materialize
 
 VELOCITY_MEASURES = (
@@ -56,6 +65,29 @@ def rivalled_operations(located: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     )
 
 
+def hits_across_passports(
+    located: DataFrame, persons: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Hits of the sequence rules whose operations are spread over several passports of one person.
+
+    ``persons`` gives each such ``passport`` its ``person``. Only their operations are sorted.
+    """
+    merged = lookup(located, persons, "passport", "inner")
+    fields, rejects = [*PROBING_FIELDS, "city", "passport"], limits.probing_rejects
+    sequenced = with_previous(merged, "person", SEQUENCE_ORDER, fields, rejects, limits.horizon)
+
+    def changes_passport(depth: int) -> Column:
+        steps = range(1, depth + 1)
+        return reduce(or_, [previous("passport", back) != F.col("passport") for back in steps])
+
+    flags = {
+        "diff_town": changed_city(limits.travel_time) & changes_passport(1),
+        "amount_selection": probed_amount(rejects, limits.probing_time) & changes_passport(rejects),
+    }
+    hits = rule_hits(sequenced.withColumns(flags), list(flags))
+    return hits.select(*merged.columns, "event_type")
+
+
 def falling_reject_runs(operations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Whole runs of rejects with falling amounts, and the success that ends one, if any.
 

@@ -12,12 +12,16 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Results are the same under any settings. These let Spark split a skewed join even where that
-# costs a further shuffle.
+# Results are the same under any settings; these make the jobs faster.
 RECOMMENDED_SETTINGS = {
+    # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the facts a sort wherever each partition of a dimension is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Noting the Python line of every expression would double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,6 +31,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cardwatch").config(map=chosen).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session is meant to divide a large piece of work."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of settings or metadata as a DataFrame whose size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

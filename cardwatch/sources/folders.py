@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._path_type = self._hadoop.fs.Path
         root = self._path_type(str(path))
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(root).toString()
@@ -26,6 +27,10 @@ class Folder:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._path(""))
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only for working folders of the same run."""
+        self._fs.delete(self._path(""), True)
+
     def exists(self, name: str) -> bool:
         """Whether the folder has this entry."""
         return self._fs.exists(self._path(name))
@@ -34,8 +39,10 @@ class Folder:
         """The sorted names of the entries of the folder, or of one of its subfolders."""
         if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(self._path(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(subfolder)))
+        # Fetched as one text, since a call into the JVM per entry is slow on a full folder.
+        listing = self._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
+from cardwatch.session import task_count
 from cardwatch.sources.file_tasks import archive_files
 from cardwatch.sources.folders import Folder
 from cardwatch.sources.scratch import materialize
@@ -47,19 +48,21 @@ class Landing:
         ).where(F.col("file_name").startswith(prefix))
 
     def contents(self, prefix: str, names: DataFrame) -> DataFrame:
-        """The ``file_bytes`` of each ``file_name`` in ``names``, which all start with ``prefix``."""
+        """The ``file_bytes`` of each ``file_name`` in ``names``; all start with ``prefix``."""
         found = self.spark.read.load(self.folder.uri, "binaryFile", pathGlobFilter=f"{prefix}*")
-        by_name = found.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        filled = by_name.join(names, "file_name", "left_semi")
-        # Spark's scan passes over files of zero bytes, but they must be reported too.
-        empty = names.select("file_name").join(by_name, "file_name", "left_anti")
-        files = filled.unionByName(empty.withColumn("content", F.lit(b"")))
-        return files.withColumnRenamed("content", "file_bytes")
+        # Spark would start a task for every few dozen files, however small they are.
+        files = found.coalesce(task_count(self.spark)).select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("content").alias("file_bytes"),
+        )
+        # The scan passes over files of zero bytes, but they must be reported too.
+        empty = names.join(files, "file_name", "left_anti").select("file_name", F.lit(b""))
+        return files.join(names, "file_name", "left_semi").union(empty)
 
     def archive(self, names: DataFrame) -> None:
         """Move the files listed under ``file_name`` to the archive."""
         self.archive_folder.create()
-        spread = names.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+        spread = names.repartition(task_count(self.spark), "file_name")
         archive_files(spread, self.folder.uri, self.archive_folder.uri)
 
 

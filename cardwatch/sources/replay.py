@@ -1,16 +1,21 @@
 """Playing stored data back as it once arrived, to rebuild a warehouse or to backtest a stream."""
 
 import uuid
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.clock import day_of
+from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.joins import lookup
+from cardwatch.session import concurrently
 from cardwatch.sources.file_tasks import write_files
 from cardwatch.sources.folders import Folder
 from cardwatch.sources.landing import Landing
+from cardwatch.sources.scratch import materialize
 from cardwatch.tables import Table
 
 
@@ -24,13 +29,14 @@ def drop_text_files(landing: Landing, lines: DataFrame, piece_lines: int = 100_0
     cut = lines.withColumn("piece_no", F.floor((F.col("line_no") - 1) / piece_lines))
     file = Window.partitionBy("file_name")
     in_folder = F.format_string("%s/part-%09d", *piece)
+    path = F.when(F.count("*").over(file) > 1, in_folder).otherwise(F.col("file_name"))
     layout = (
         cut.groupBy(*piece)
         .agg(F.max("line_no").alias("last_line"))
         .select(
             *piece,
             F.lag("last_line", 1, 0).over(file.orderBy("piece_no")).alias("lines_before"),
-            F.when(F.count("*").over(file) > 1, in_folder).otherwise(F.col("file_name")).alias("path"),
+            path.alias("path"),
         )
     )
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
@@ -53,16 +59,24 @@ def drop_workbooks(landing: Landing, files: DataFrame) -> None:
     write_files(renamed, landing.folder.uri)
 
 
+def drop_files(landing: Landing, lines: DataFrame, workbooks: DataFrame) -> None:
+    """Put captured files of both kinds into a landing folder."""
+    drops = [partial(drop_text_files, landing, lines), partial(drop_workbooks, landing, workbooks)]
+    concurrently(landing.spark, drops)
+
+
 def with_file_arrival(lines: DataFrame) -> DataFrame:
     """Set each captured line's ``arrived_at`` to the time at which its file was complete."""
-    arrivals = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    arrivals = materialize(lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at")))
     return lookup(lines.drop("arrived_at"), arrivals, "file_name", "inner")
 
 
-def in_stretches(days: Sequence[date], count: int) -> list[Sequence[date]]:
-    """Cut days into at most ``count`` consecutive stretches of about equal length."""
-    cuts = [len(days) * step // count for step in range(count + 1)]
-    return [days[start:end] for start, end in zip(cuts, cuts[1:]) if start < end]
+def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut rows into at most ``count`` consecutive stretches of the days of their ``arrival``."""
+    days = distinct_days(rows, arrival)
+    cuts = sorted({len(days) * step // count for step in range(count + 1)})
+    day = day_of(arrival)
+    return [rows.where(day.between(days[start], days[end - 1])) for start, end in pairwise(cuts)]
 
 
 class Inbox:
@@ -74,11 +88,23 @@ class Inbox:
         self._folder = Folder(spark, path)
         self._folder.create()
 
+    def _write_hidden(self, rows: DataFrame) -> str:
+        name = f"_delivery-{uuid.uuid4().hex}"
+        rows.select(*self._table.columns).write.parquet(self._folder.child(name))
+        return name
+
+    def _reveal(self, name: str) -> None:
+        self._folder.rename(name, name.removeprefix("_"))
+
     def deliver(self, rows: DataFrame) -> None:
         """Add rows, all of which become visible to the stream at the same moment."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        rows.select(*self._table.columns).write.parquet(self._folder.child(f"_{name}"))
-        self._folder.rename(f"_{name}", name)
+        self._reveal(self._write_hidden(rows))
+
+    def deliver_in_turn(self, deliveries: Sequence[DataFrame]) -> Iterator[None]:
+        """Write the deliveries side by side, then make one more visible at each iteration."""
+        writes = [partial(self._write_hidden, rows) for rows in deliveries]
+        for name in concurrently(self._spark, writes):
+            yield self._reveal(name)
 
     def stream(self) -> DataFrame:
         """All deliveries, past and future."""

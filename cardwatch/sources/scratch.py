@@ -2,9 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.sources.folders import Folder
+
+
+def _unused_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+# The names of this process's working folders; the last is in use.
+_workspaces = [_unused_name("cardwatch")]
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,9 +30,25 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. All paths of one application have the same parent."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/cardwatch-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{_shared_root(spark)}/{_workspaces[-1]}/{_unused_name(purpose)}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Do the enclosed work in a new folder, which is removed afterwards with all its files.
+
+    DataFrames made inside may read from that folder, so they must be used up before the end.
+    """
+    name = _unused_name("cardwatch")
+    workspace = Folder(spark, f"{_shared_root(spark)}/{name}")
+    workspace.create()
+    _workspaces.append(name)
+    try:
+        yield
+    finally:
+        _workspaces.remove(name)
+        workspace.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,7 +33,10 @@ _UNKNOWN_DAY = "unknown"
 
 
 class Part(NamedTuple):
-    """One folder of a table, with the batch that wrote it and the day that it holds."""
+    """One folder of a table, with the batch that wrote it and the day that it holds.
+
+    The path is relative to the root, so a warehouse can be moved; adopted files have a full URI.
+    """
 
     path: str
     batch: str | None = None
@@ -60,9 +63,9 @@ def create(table: Table) -> Change:
     return Change(table, None, lambda part: False)
 
 
-def append(table: Table, rows: DataFrame) -> Change:
+def append(table: Table, rows: DataFrame, batch: str | None = None) -> Change:
     """Add rows to a table."""
-    return Change(table, rows, lambda part: False)
+    return Change(table, rows, lambda part: False, batch)
 
 
 def overwrite(table: Table, rows: DataFrame, batch: str | None = None) -> Change:
@@ -77,9 +80,9 @@ def overwrite_days(table: Table, rows: DataFrame, days: Days, batch: str | None
     return Change(table, rows, _selection(days=days), batch)
 
 
-def truncate(table: Table) -> Change:
-    """Empty a table."""
-    return Change(table, None, lambda part: True)
+def truncate(table: Table, batch: str | None = None) -> Change:
+    """Drop the rows that were stored under ``batch``, or else all rows."""
+    return Change(table, None, _selection(batch))
 
 
 class Warehouse:
@@ -100,20 +103,31 @@ class Warehouse:
         """Whether the table has been created."""
         return table.name in self._state["schemas"]
 
+    def tables(self) -> list[Table]:
+        """All tables that have been created, as they were declared."""
+        return [Table(name, *schema) for name, schema in sorted(self._state["schemas"].items())]
+
     def parts(self, table: Table) -> list[Part]:
         """The folders that make up a table."""
-        stored = self._state["schemas"].get(table.name, table.ddl)
-        if stored != table.ddl:
-            raise TypeError(f"{table.name} is stored as ({stored}), not as ({table.ddl})")
+        if self.exists(table):
+            stored = Table(table.name, *self._state["schemas"][table.name])
+            if stored != table:
+                raise TypeError(f"the warehouse holds {stored}, not {table}")
         return [Part(*part) for part in self._state["parts"].get(table.name, [])]
 
     def read(self, table: Table, batch: str | None = None, days: Days | None = None) -> DataFrame:
         """A table's rows, or those of one batch or of some days. A missing table is empty."""
-        paths = [part.path for part in filter(_selection(batch, days), self.parts(table))]
-        if not paths:
+        chosen = [part.path for part in filter(_selection(batch, days), self.parts(table))]
+        if not chosen:
             return small_frame(self.spark, [], table.ddl)
+        paths = [path if ":" in path else self.folder.child(path) for path in chosen]
         return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
 
+    def publish_views(self) -> None:
+        """Make every table, as it is now, a view of the session under its name, for use in SQL."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def progress(self, job: str, default=None):
         """What a job noted with its last commit."""
         return self._state["progress"].get(job, default)
@@ -143,8 +157,8 @@ class Warehouse:
         unused = []
         for table, parts in self._state["parts"].items():
             used = {Part(*part).path.partition("/day=")[0] for part in parts}
-            writes = (self.folder.child(f"{table}/{name}") for name in self.folder.names(table))
-            unused += [path for path in writes if path not in used]
+            writes = (f"{table}/{name}" for name in self.folder.names(table))
+            unused += [self.folder.child(path) for path in writes if path not in used]
         return unused
 
     def _write(self, change: Change) -> list[Part]:
@@ -158,23 +172,24 @@ class Warehouse:
         path = self.folder.child(name)
         if table.day_column is None:
             rows.write.parquet(path)
-            return [Part(path, change.batch)]
+            return [Part(name, change.batch)]
         day = F.coalesce(day_of(table.day_column).cast("string"), F.lit(_UNKNOWN_DAY))
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)
         return [
-            Part(f"{path}/{entry}", change.batch, entry.removeprefix("day="))
+            Part(f"{name}/{entry}", change.batch, entry.removeprefix("day="))
             for entry in self.folder.names(name)
             if entry.startswith("day=")
         ]
 
     def _publish(self, changes: list[tuple[Change, list[Part]]], progress: dict) -> None:
         with self._lock:
-            parts = {change.table.name: self.parts(change.table) for change, _ in changes}
+            tables = [change.table for change, _ in changes]
+            schemas = {table.name: (table.columns, table.day_column) for table in tables}
+            parts = {table.name: self.parts(table) for table in tables}
             for change, added in changes:
                 name = change.table.name
                 parts[name] = [part for part in parts[name] if not change.supersedes(part)] + added
-            schemas = {change.table.name: change.table.ddl for change, _ in changes}
             state = {
                 "number": self._state["number"] + 1,
                 "schemas": self._state["schemas"] | schemas,

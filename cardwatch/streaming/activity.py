@@ -16,7 +16,8 @@ from cardwatch.tables import TIME, Table
 
 _COUNTS = {"operations": "bigint", "rejects": "bigint"}
 REJECT_WINDOWS = Table(
-    "reject_windows", {"terminal": "string", "window_start": TIME, **_COUNTS, "reject_amount": TOTAL}
+    "reject_windows",
+    {"terminal": "string", "window_start": TIME, **_COUNTS, "reject_amount": TOTAL},
 )
 _SESSION = {
     "card_num": "string",

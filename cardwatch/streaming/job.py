@@ -4,6 +4,7 @@ The commit records the batch's number. After a failure Spark repeats its last ba
 skips it if it finds the number recorded, so every batch takes effect exactly once.
 """
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -78,7 +81,7 @@ class StreamJob:
             .foreachBatch(self.apply_batch)
         )
         # A query copies the session's settings as it starts.
-        with _settings(stream.sparkSession, self.settings):
+        with _STARTING, _settings(stream.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
