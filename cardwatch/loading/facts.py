@@ -18,6 +18,7 @@ from cardwatch.loading.staging import (
     STAGED_TRANSACTIONS,
 )
 from cardwatch.loading.upsert import upsert
+from cardwatch.operators.joins import lookup
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite, truncate
 from cardwatch.tables import (
@@ -66,9 +67,9 @@ def load_staged_batches(warehouse: Warehouse) -> None:
         )
     )
     warehouse.commit(
-        append(TRANSACTION_FACTS, checked.join(failed, "file_name", "left_anti")),
+        append(TRANSACTION_FACTS, lookup(checked, failed, "file_name", "left_anti")),
         truncate(STAGED_TRANSACTIONS),
-        append(STAGED_TRANSACTIONS, staged.join(failed, "file_name", "left_semi"), _HELD_BACK),
+        append(STAGED_TRANSACTIONS, lookup(staged, failed, "file_name", "left_semi"), _HELD_BACK),
         overwrite(FAILED_BATCHES, failed),
     )
 
@@ -84,10 +85,8 @@ def load_or_quarantine(lines: DataFrame) -> list[Change]:
 
 def load_line_by_line(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load transaction files so that a bad line holds back only itself; each file once."""
-    known = warehouse.read(STAGED_FILES)
-    new_names = transaction_files(lines).join(known, "file_name", "left_anti")
-    new_lines = lines.join(new_names, "file_name", "left_semi")
-    warehouse.commit(*load_or_quarantine(new_lines), append(STAGED_FILES, new_names))
+    new = lookup(lines, warehouse.read(STAGED_FILES), "file_name", "left_anti")
+    warehouse.commit(*load_or_quarantine(new), append(STAGED_FILES, transaction_files(new)))
 
 
 def latest_deliveries(transactions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import parse_time
 from cardwatch.functions.money import looks_like_amount, parse_amount
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.tables import OPERATION
 
 TRANSACTIONS_PREFIX = "transactions"
@@ -22,7 +23,7 @@ def in_transaction_file() -> Column:
 
 def transaction_files(lines: DataFrame) -> DataFrame:
     """The ``file_name`` of each of the feed's files, even if it has only a header."""
-    return lines.where(in_transaction_file()).select("file_name").distinct()
+    return with_known_size(lines.where(in_transaction_file()).select("file_name").distinct())
 
 
 def is_data_line() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX, split_lines
 from cardwatch.loading.workbooks import BLACKLIST_FEED, REFUSED_FILES, TERMINAL_FEED, WorkbookFeed
+from cardwatch.operators.joins import lookup
 from cardwatch.session import concurrently, small_frame
 from cardwatch.sources.landing import Landing, number_lines
 from cardwatch.sources.warehouse import Warehouse, append, create, overwrite
@@ -37,7 +38,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, names: DataFrame) -> Non
 
     A file that bears the name of a failed batch is its correction and takes its place.
     """
-    split = split_lines(lines.join(names, "file_name", "left_semi"))
+    split = split_lines(lookup(lines, names, "file_name", "left_semi"))
     new_rows = [
         (STAGED_TRANSACTIONS, split.where(~F.col("has_surplus"))),
         (OVERLONG_LINES, split.where("has_surplus")),
@@ -47,7 +48,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, names: DataFrame) -> Non
     if not warehouse.read(FAILED_BATCHES).join(names, "file_name", "left_semi").isEmpty():
         outdated = [table for table, _ in new_rows] + [FAILED_BATCHES]
         changes[:0] = [
-            overwrite(table, warehouse.read(table).join(names, "file_name", "left_anti"))
+            overwrite(table, lookup(warehouse.read(table), names, "file_name", "left_anti"))
             for table in outdated
         ]
     warehouse.commit(*changes)

@@ -1,7 +1,8 @@
 """A gapless version history of terminals, and the changes between its versions.
 
 Only days with a snapshot say anything. On each of them a terminal is in one state or absent. All
-windows here run over one row per terminal and day at most, so the calendar bounds them.
+windows here run over one row per terminal and day at most, and the two broadcast tables have one
+row per day, so the calendar bounds them.
 """
 
 from collections.abc import Sequence
@@ -43,7 +44,7 @@ def _versions_from_spans(spans: DataFrame, days: Sequence[date]) -> DataFrame:
     continues = (F.lag("next_list").over(in_order) == F.col("first_day")) & (
         F.lag("state").over(in_order) == F.col("state")
     )
-    marked = spans.join(calendar, "last_day").withColumns(
+    marked = spans.join(F.broadcast(calendar), "last_day").withColumns(
         {
             "opens": ~F.coalesce(continues, F.lit(False)),
             "vanishes": ~F.lead("first_day").over(in_order).eqNullSafe(F.col("next_list")),
@@ -97,7 +98,7 @@ def merge_versions(
         runs = F.lit([[run[0], run[-1]] for run in old_runs])
         pieces = (
             versions.where(F.col("deleted_flg") == 0)
-            .join(last_lists, "effective_to")
+            .join(F.broadcast(last_lists), "effective_to")
             .withColumn("run", F.explode(runs))
             .select(
                 "terminal_id",

@@ -10,6 +10,7 @@ from cardwatch.functions.ordering import fields_of, nulls_last
 from cardwatch.loading.upsert import KEPT, upsert
 from cardwatch.loading.workbooks import STAGED_TERMINALS, TERMINAL_FEED
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.sources.warehouse import Warehouse, append, overwrite, truncate
 from cardwatch.tables import TERMINAL_HISTORY, TERMINAL_SNAPSHOTS, TERMINAL_STATE, Table
 
@@ -28,8 +29,9 @@ def without_idle_lists(snapshots: DataFrame) -> DataFrame:
         F.min("effective_from").alias("_since"),
         (F.min(fingerprint) == F.max(fingerprint)).alias("_steady"),
     )
+    steady = with_known_size(terminals.where("_steady"))
     is_later = F.col("effective_from") > F.col("_since")
-    return lookup(snapshots, terminals.where("_steady"), "terminal_id", "left_anti", is_later)
+    return lookup(snapshots, steady, "terminal_id", "left_anti", is_later)
 
 
 def address_history(snapshots: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def _latest(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
 def current_cities(snapshots: DataFrame) -> DataFrame:
     """Each ``terminal`` with the ``city`` of its latest snapshot row, the greatest on a tie."""
     latest = _latest(snapshots, ["terminal_city"])
-    return latest.select("terminal_id", "terminal_city").toDF("terminal", "city")
+    return with_known_size(latest.select("terminal_id", "terminal_city").toDF("terminal", "city"))
 
 
 def current_terminals(snapshots: DataFrame) -> DataFrame:
@@ -171,7 +173,7 @@ def with_terminal_of_the_day(transactions: DataFrame, snapshots: DataFrame) -> D
     day = day_of("transaction_date")
     in_period = (day >= F.col("_from")) & (F.isnull("_until") | (day < F.col("_until")))
     return (
-        lookup(transactions, periods, "terminal", where=in_period)
+        lookup(transactions, with_known_size(periods), "terminal", where=in_period)
         .withColumn("snapshot_dt", F.when(F.isnotnull("_last"), F.least(day, "_last")))
         .drop("_from", "_last", "_until")
     )

@@ -77,6 +77,7 @@ def segment_cards(
 
     stored = warehouse.read(SEGMENT_CENTRES).select("segment", F.struct(*TRAITS).alias("centre"))
     distance = F.sqrt(sum((offset(name) ** 2 for name in spreads), F.lit(0.0)))
-    return assigned.join(stored, "segment").select(
+    # There is one stored row per segment.
+    return assigned.join(F.broadcast(stored), "segment").select(
         "card_num", "operations", "segment", distance.alias("distance")
     )

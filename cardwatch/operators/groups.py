@@ -56,8 +56,11 @@ def separate_large_groups(
     large = materialize(sizes.where(F.col("count") > fraction * limit).select(_GROUP))
     if large.isEmpty():
         return rows, None
-    is_listed = group == F.col(_GROUP)
-    return rows.join(large, is_listed, "left_anti"), rows.join(large, is_listed, "left_semi")
+    tagged = rows.withColumn(_GROUP, group)
+    return (
+        lookup(tagged, large, _GROUP, "left_anti").drop(_GROUP),
+        lookup(tagged, large, _GROUP, "left_semi").drop(_GROUP),
+    )
 
 
 def _ascending(names: Sequence[str]) -> list[Column]:

@@ -45,8 +45,9 @@ def _deletion_keys(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _verified(filed: DataFrame, seeking: DataFrame, max_edits: int) -> DataFrame:
     others = filed.select("key", "block", F.col("text").alias("other"))
+    # Spark's size estimates ignore that each text has many keys, so it must not pick a broadcast.
     return (
-        seeking.join(others, ["key", "block"])
+        seeking.join(others.hint("merge"), ["key", "block"])
         .where(F.col("text") != F.col("other"))
         .select(
             "block",

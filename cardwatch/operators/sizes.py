@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from cardwatch.sources.scratch import materialize
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` reads. Spark takes an unknown size to be huge."""
@@ -12,3 +14,12 @@ def input_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def with_known_size(dimension: DataFrame) -> DataFrame:
+    """A dimension that is stored first if it is derived from large inputs.
+
+    Spark would take it to be as large as those and shuffle the facts for the join. From the stored
+    copy it sees whether the dimension is in fact small enough to broadcast.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension)

@@ -84,7 +84,7 @@ def outlying_amounts(
     distances = lookup(amounts, medians, group, "inner").withColumn("median_deviation", distance)
     spreads = lower_median(distances, [*group, "median_amount"], "median_deviation", "count")
     far_out = F.col("amount") > F.col("median_amount") + deviations * F.col("median_deviation")
-    usual = spreads.where(F.col("median_deviation") > 0)
+    usual = materialize(spreads.where(F.col("median_deviation") > 0))
     return lookup(spent, usual, group, "inner", far_out).select(
         "transaction_id", "transaction_date", *group, "amount", "median_amount", "median_deviation"
     )

@@ -94,7 +94,7 @@ def compromised_terminals(
     ``lift`` compares a terminal's share of such victims among its cards with that of all terminals.
     """
     visits = transactions.dropna(subset=["card_num", "transaction_date"])
-    first_frauds = (
+    first_frauds = materialize(
         _with_fraud_marks(visits, verdicts)
         .where("is_fraud")
         .groupBy("card_num")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.session import task_count
 from cardwatch.sources.file_tasks import archive_files
 from cardwatch.sources.folders import Folder
@@ -76,6 +77,6 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy(*_SPLIT).agg(F.max("position").alias("end"), F.count("*").alias("size"))
     lines_to_end = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT[1:]))
-    shifts = splits.select(*_SPLIT, (lines_to_end - F.col("end")).alias("shift"))
+    shifts = with_known_size(splits.select(*_SPLIT, (lines_to_end - F.col("end")).alias("shift")))
     line_no = F.col("position") + F.col("shift")
     return lookup(lines, shifts, _SPLIT).select("file_name", line_no.alias("line_no"), "line_text")
