@@ -13,7 +13,7 @@ from cardwatch.loading.holders import HOLDER_TABLES, seed_holders
 from cardwatch.loading.staging import problem_files
 from cardwatch.plans.catalog import JOBS
 from cardwatch.reports.export import export_report
-from cardwatch.reports.store import report_times, stored_report
+from cardwatch.reports.store import latest_run, stored_report
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
 from cardwatch.session import build_session
 from cardwatch.sources.landing import Landing
@@ -46,11 +46,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a stored report as text files, one folder per day."""
     warehouse = Warehouse(spark, args.warehouse)
-    stored = report_times(warehouse)
-    report_dt = args.report_time or max(stored, default=None)
-    if report_dt not in stored:
-        raise LookupError(f"{args.warehouse} holds no report of {report_dt or 'any time'}")
-    print(export_report(stored_report(warehouse, report_dt), args.to))
+    events = stored_report(warehouse, args.report_time or latest_run(warehouse))
+    print(export_report(events, args.to))
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from cardwatch.sources.scratch import materialize
 
+_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` reads. Spark takes an unknown size to be huge."""
@@ -11,6 +13,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for work on ``rows`` that adaptive execution cannot divide by itself.
+
+    It grows with the input from one task per core to ``spark.sql.shuffle.partitions``.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(input_bytes(rows) // _BYTES_PER_TASK, most)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

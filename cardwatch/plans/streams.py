@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import tables
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX
+from cardwatch.operators.sizes import task_count
 from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
 from cardwatch.session import concurrently
 from cardwatch.sources.replay import Inbox, drop_text_files, in_deliveries, with_file_arrival
@@ -24,9 +25,9 @@ def _new_inbox(spark: SparkSession, table: tables.Table) -> Inbox:
 
 
 def _replay_transactions(data: Dataset, deliveries: int, *jobs: StreamJob) -> None:
-    inbox = _new_inbox(data.spark, tables.CARD_TRANSACTIONS)
+    inbox, tasks = _new_inbox(data.spark, tables.CARD_TRANSACTIONS), task_count(data.transactions)
     for _ in inbox.deliver_in_turn(in_deliveries(data.transactions, "load_dt", deliveries)):
-        concurrently(data.spark, [partial(job.catch_up, inbox.stream()) for job in jobs])
+        concurrently(data.spark, [partial(job.catch_up, inbox.stream(), tasks) for job in jobs])
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

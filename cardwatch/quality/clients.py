@@ -98,14 +98,13 @@ def passports_of_one_person(clients: DataFrame, max_edits: int = 2) -> DataFrame
     )
     ties = materialize(lookup(documents, linking.distinct(), "a", "left_semi"))
     components = connected_components(ties.select("a", "b").union(resemblances))
-    members = materialize(
-        ties.select("b", "passport_num").distinct().join(components.toDF("b", "component"), "b")
-    )
+    passports = ties.select(F.col("b").alias("node"), "passport_num").distinct()
+    members = passports.join(components, "node")
     persons = members.groupBy("component").agg(
         F.min("passport_num").alias("person"), F.count("*").alias("passports")
     )
     merged = lookup(members, persons.where(F.col("passports") > 1), "component", "inner")
-    return merged.select(F.col("passport_num").alias("passport"), "person")
+    return materialize(merged.select(F.col("passport_num").alias("passport"), "person"))
 
 
 def store_blacklist_filter(warehouse: Warehouse, blacklist: DataFrame) -> None:

@@ -22,6 +22,13 @@ def report_times(warehouse: Warehouse) -> list[datetime]:
     return [datetime.fromisoformat(text) for text in warehouse.progress(_RUNS, [])]
 
 
+def latest_run(warehouse: Warehouse) -> datetime:
+    """The time of the latest stored run."""
+    if runs := report_times(warehouse):
+        return runs[-1]
+    raise LookupError(f"{warehouse.folder.uri} holds no report")
+
+
 def store_report(warehouse: Warehouse, events: DataFrame, report_dt: datetime) -> None:
     """Add a run's events to the report, replacing only an earlier run with the same time."""
     runs = sorted({*report_times(warehouse), report_dt})
@@ -33,6 +40,8 @@ def store_report(warehouse: Warehouse, events: DataFrame, report_dt: datetime) -
 
 def stored_report(warehouse: Warehouse, report_dt: datetime) -> DataFrame:
     """The events of one run; the files of other runs are not opened."""
+    if report_dt not in report_times(warehouse):
+        raise LookupError(f"{warehouse.folder.uri} holds no report of {report_dt}")
     return warehouse.read(FRAUD_REPORT, batch=report_dt.isoformat())
 
 
@@ -79,15 +88,19 @@ def backfill(
     report_dt: datetime,
     horizon: timedelta = DEFAULT_LIMITS.horizon,
 ) -> None:
-    """Replace the stored events of some days by those of the deduplicated transactions.
+    """Replace the latest run's events of some days by those of the deduplicated transactions.
 
+    The new rows carry ``report_dt``; the run's summary, if stored, is brought up to date.
     ``find_events`` turns transactions into report rows and looks back ``horizon`` at most. It
     is given only the days in question and that much before them.
     """
+    run = latest_run(warehouse)
     if last_day < first_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     start = datetime.combine(first_day, time.min)
     cleaned = _cleaned_between(transactions, start - horizon, start + timedelta(days=len(days)))
     events = find_events(cleaned, report_dt).where(F.col("event_dt") >= time_literal(start))
-    warehouse.commit(overwrite_days(FRAUD_REPORT, events, days, batch=report_dt.isoformat()))
+    warehouse.commit(overwrite_days(FRAUD_REPORT, events, days, batch=run.isoformat()))
+    if warehouse.exists(FRAUD_SUMMARY):
+        store_summary(warehouse, run)

@@ -20,7 +20,7 @@ from cardwatch.rules.definitions import (
     changed_city,
     probed_amount,
 )
-from cardwatch.rules.detection import PROBING_FIELDS, look_back, rule_hits
+from cardwatch.rules.detection import PROBING_FIELDS, look_back
 from cardwatch.sources.scratch import materialize
 
 VELOCITY_MEASURES = (
@@ -68,7 +68,7 @@ def rivalled_operations(located: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
 def hits_across_passports(
     located: DataFrame, persons: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Hits of the sequence rules whose operations are spread over several passports of one person.
+    """Per person with several passports, the sequence rules' hits that no single passport shows.
 
     ``persons`` gives each such ``passport`` its ``person``. Only their operations are sorted.
     """
@@ -80,12 +80,15 @@ def hits_across_passports(
         steps = range(1, depth + 1)
         return reduce(or_, [previous("passport", back) != F.col("passport") for back in steps])
 
-    flags = {
-        "diff_town": changed_city(limits.travel_time) & changes_passport(1),
-        "amount_selection": probed_amount(rejects, limits.probing_time) & changes_passport(rejects),
-    }
-    hits = rule_hits(sequenced.withColumns(flags), list(flags))
-    return hits.select(*merged.columns, "event_type")
+    travelled = changed_city(limits.travel_time) & changes_passport(1)
+    probed = probed_amount(rejects, limits.probing_time) & changes_passport(rejects)
+    return sequenced.groupBy("person").agg(
+        F.count_distinct("passport").alias("passports_used"),
+        F.count("*").alias("operations"),
+        F.count_if(travelled).alias("diff_town_events"),
+        F.count_if(probed).alias("amount_selection_events"),
+        F.max(F.when(travelled | probed, F.col("transaction_date"))).alias("last_event"),
+    )
 
 
 def falling_reject_runs(operations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

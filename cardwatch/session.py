@@ -31,12 +31,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cardwatch").config(map=chosen).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Into how many tasks the session is meant to divide a large piece of work."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of settings or metadata as a DataFrame whose size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

@@ -1,6 +1,8 @@
 """Folder bookkeeping on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +29,15 @@ class Folder:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._path(""))
 
-    def remove(self) -> None:
-        """Delete the folder with all that is in it. Only for working folders of the same run."""
-        self._fs.delete(self._path(""), True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder, give its new name, and remove it with all its files afterwards."""
+        name = f"cardwatch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(name))
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._path(name), True)
 
     def exists(self, name: str) -> bool:
         """Whether the folder has this entry."""

@@ -1,19 +1,21 @@
 """The folder into which the feeds drop their files.
 
 Senders should upload under a name that starts with ``_`` or ``.`` and rename when they are done.
-A large text file may also come as a folder of that name which holds its ``part-*`` pieces.
+A large text file may also come as a folder of that name which holds its ``part-*`` pieces. These
+follow each other by name, or say where they start, as ``part-from-line-100001`` does.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
-from cardwatch.operators.sizes import with_known_size
-from cardwatch.session import task_count
+from cardwatch.operators.sizes import task_count, with_known_size
 from cardwatch.sources.file_tasks import archive_files
 from cardwatch.sources.folders import Folder
 from cardwatch.sources.scratch import materialize
 
+NUMBERED_PIECE = "part-from-line-"
+
 _SPLIT = ["file_name", "piece", "split_start"]
 
 
@@ -52,7 +54,7 @@ class Landing:
         """The ``file_bytes`` of each ``file_name`` in ``names``; all start with ``prefix``."""
         found = self.spark.read.load(self.folder.uri, "binaryFile", pathGlobFilter=f"{prefix}*")
         # Spark would start a task for every few dozen files, however small they are.
-        files = found.coalesce(task_count(self.spark)).select(
+        files = found.coalesce(task_count(found)).select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("content").alias("file_bytes"),
         )
@@ -63,7 +65,7 @@ class Landing:
     def archive(self, names: DataFrame) -> None:
         """Move the files listed under ``file_name`` to the archive."""
         self.archive_folder.create()
-        spread = names.repartition(task_count(self.spark), "file_name")
+        spread = names.repartition(task_count(names), "file_name")
         archive_files(spread, self.folder.uri, self.archive_folder.uri)
 
 
@@ -76,7 +78,9 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     """
     lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy(*_SPLIT).agg(F.max("position").alias("end"), F.count("*").alias("size"))
-    lines_to_end = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT[1:]))
+    stated_start = F.regexp_extract("piece", f"/{NUMBERED_PIECE}(-?[0-9]+)$", 1).try_cast("long")
+    in_order = Window.partitionBy("file_name", stated_start).orderBy(*_SPLIT[1:])
+    lines_to_end = F.coalesce(stated_start - 1, F.lit(0)) + F.sum("size").over(in_order)
     shifts = with_known_size(splits.select(*_SPLIT, (lines_to_end - F.col("end")).alias("shift")))
     line_no = F.col("position") + F.col("shift")
     return lookup(lines, shifts, _SPLIT).select("file_name", line_no.alias("line_no"), "line_text")

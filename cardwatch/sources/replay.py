@@ -5,16 +5,17 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
 from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.session import concurrently
 from cardwatch.sources.file_tasks import write_files
 from cardwatch.sources.folders import Folder
-from cardwatch.sources.landing import Landing
+from cardwatch.sources.landing import NUMBERED_PIECE, Landing
 from cardwatch.sources.scratch import materialize
 from cardwatch.tables import Table
 
@@ -22,34 +23,30 @@ from cardwatch.tables import Table
 def drop_text_files(landing: Landing, lines: DataFrame, piece_lines: int = 100_000) -> None:
     """Put captured text files (``file_name``, ``line_no``, ``line_text``) into a landing folder.
 
-    A file of more than ``piece_lines`` lines is written in pieces by several tasks. Lines that
-    the capture lacks come back empty, so that every line keeps its number.
+    A file of more than ``piece_lines`` lines is written in pieces by several tasks, so no task
+    gathers more than that. Lines that the capture lacks come back empty, so that every line keeps
+    its number.
     """
-    piece = ["file_name", "piece_no"]
-    cut = lines.withColumn("piece_no", F.floor((F.col("line_no") - 1) / piece_lines))
-    file = Window.partitionBy("file_name")
-    in_folder = F.format_string("%s/part-%09d", *piece)
-    path = F.when(F.count("*").over(file) > 1, in_folder).otherwise(F.col("file_name"))
-    layout = (
-        cut.groupBy(*piece)
-        .agg(F.max("line_no").alias("last_line"))
-        .select(
-            *piece,
-            F.lag("last_line", 1, 0).over(file.orderBy("piece_no")).alias("lines_before"),
-            path.alias("path"),
-        )
-    )
+    first_line = (F.col("line_no") - F.pmod(F.col("line_no") - 1, piece_lines)).alias("first_line")
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    pieces = lookup(cut.groupBy(*piece).agg(ordered.alias("lines")), layout, piece)
+    pieces = lines.groupBy("file_name", first_line).agg(ordered.alias("lines"))
+    is_short = F.bool_and(F.col("line_no").between(1, piece_lines)).alias("is_short")
+    files = lines.groupBy("file_name").agg(is_short)
 
     def written(line, index):
-        last_no = F.coalesce(F.get("lines", index - 1)["line_no"], F.col("lines_before"))
-        skipped = (line["line_no"] - last_no - 1).cast("int")
+        next_no = F.coalesce(F.get("lines", index - 1)["line_no"] + 1, F.col("first_line"))
+        skipped = (line["line_no"] - next_no).cast("int")
         return F.concat(F.repeat(F.lit("\r\n"), skipped), line["line_text"], F.lit("\r\n"))
 
-    content = F.array_join(F.transform("lines", written), "").cast("binary")
+    # Readers drop a leading byte order mark, so a piece gets its own rather than lose a line's.
+    mark = F.when(F.col("first_line") != 1, "\ufeff")
+    in_folder = F.format_string(f"%s/{NUMBERED_PIECE}%d", "file_name", "first_line")
+    restored = lookup(pieces, with_known_size(files), "file_name").select(
+        F.when(F.col("is_short"), F.col("file_name")).otherwise(in_folder).alias("path"),
+        F.concat_ws("", mark, F.transform("lines", written)).cast("binary").alias("content"),
+    )
     landing.folder.create()
-    write_files(pieces.withColumn("content", content), landing.folder.uri)
+    write_files(restored, landing.folder.uri)
 
 
 def drop_workbooks(landing: Landing, files: DataFrame) -> None:

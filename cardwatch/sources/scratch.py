@@ -40,15 +40,12 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made inside may read from that folder, so they must be used up before the end.
     """
-    name = _unused_name("cardwatch")
-    workspace = Folder(spark, f"{_shared_root(spark)}/{name}")
-    workspace.create()
-    _workspaces.append(name)
-    try:
-        yield
-    finally:
-        _workspaces.remove(name)
-        workspace.remove()
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as name:
+        _workspaces.append(name)
+        try:
+            yield
+        finally:
+            _workspaces.remove(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -74,10 +74,10 @@ def overwrite(table: Table, rows: DataFrame, batch: str | None = None) -> Change
 
 
 def overwrite_days(table: Table, rows: DataFrame, days: Days, batch: str | None = None) -> Change:
-    """Drop all rows of the given days, whichever batch stored them, and add ``rows``."""
+    """Drop the given days from ``batch``, or else from all batches, and add ``rows``."""
     if table.day_column is None:
         raise ValueError(f"{table.name} is not stored by day")
-    return Change(table, rows, _selection(days=days), batch)
+    return Change(table, rows, _selection(batch, days), batch)
 
 
 def truncate(table: Table, batch: str | None = None) -> Change:
@@ -93,8 +93,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._commits = Folder(spark, self.folder.child("_commits"))
         self._lock = threading.Lock()
-        published = [name for name in self._commits.names() if name.endswith(".json")]
-        if published:
+        if published := self._published():
             self._state = json.loads(self._commits.read_text(published[-1]))
         else:
             self._state = {"number": 0, "schemas": {}, "parts": {}, "progress": {}}
@@ -152,15 +151,18 @@ class Warehouse:
         adopted = Part(Folder(self.spark, path).uri)
         self._publish([(Change(table, None, lambda part: part == adopted), [adopted])], {})
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or failed writes, for the storage's retention job to expire."""
-        unused = []
+    def unused_paths(self) -> list[str]:
+        """Earlier commits and superseded or failed writes, for a retention job to expire."""
+        unused = [self._commits.child(name) for name in self._published()[:-1]]
         for table, parts in self._state["parts"].items():
             used = {Part(*part).path.partition("/day=")[0] for part in parts}
             writes = (f"{table}/{name}" for name in self.folder.names(table))
             unused += [self.folder.child(path) for path in writes if path not in used]
         return unused
 
+    def _published(self) -> list[str]:
+        return [name for name in self._commits.names() if name.endswith(".json")]
+
     def _write(self, change: Change) -> list[Part]:
         if change.rows is None:
             return []

@@ -72,18 +72,22 @@ class StreamJob:
         changes = self.process(batch, notes)
         self.warehouse.commit(*changes, progress={self.name: notes | {"batch": number}})
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        ``partitions`` overrides the session's shuffle partitions. The first start fixes them.
+        """
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.folder.child(f"_streams/{self.name}"))
             .foreachBatch(self.apply_batch)
         )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         # A query copies the session's settings as it starts.
-        with _STARTING, _settings(stream.sparkSession, self.settings):
+        with _STARTING, _settings(stream.sparkSession, self.settings | sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()

@@ -64,7 +64,7 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(landing, landing
 
 
 def test_a_restored_file_reads_back_whole_from_its_pieces(spark, landing, landing_dir):
-    rows = [("transactions_a.txt", n, f"line {n}\r") for n in [2, 3, 4, 5, 6, 19, 20, 21]]
+    rows = [("transactions_a.txt", n, f"\ufeff{n}\r") for n in [2, 3, 4, 5, 6, 19, 20, 10**12]]
     captured = small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
     drop_text_files(landing, captured, piece_lines=4)
     assert len(names_in(landing_dir / "transactions_a.txt")) == 4

@@ -104,19 +104,24 @@ def test_duplicate_client_events_equal_a_walk_along_each_persons_operations(spar
         took = run[-1].transaction_date - run[0].transaction_date
         return len({step.passport for step in run}) > 1 and took < timedelta(minutes=minutes)
 
+    def travels(run):
+        return len({step.city for step in run} - {None}) == 2 and spread_and_quick(run, 60)
+
+    def probes(run):
+        amounts = [step.amount for step in run]
+        falls = None not in amounts and all(a > b for a, b in pairwise(amounts))
+        succeeds = [step.oper_result for step in run] == ["REJECT"] * 3 + ["SUCCESS"]
+        return falls and succeeds and spread_and_quick(run, 20)
+
     expected = Counter()
     for passports in components(ties):
         own = [step for step in everything if step.passport in passports]
-        for run in pairwise(own):
-            if len({step.city for step in run} - {None}) == 2 and spread_and_quick(run, 60):
-                expected[(*run[-1][:3], passports[0], "diff_town")] += 1
-        for run in zip(own, own[1:], own[2:], own[3:]):
-            amounts = [step.amount for step in run]
-            falls = None not in amounts and all(a > b for a, b in pairwise(amounts))
-            succeeds = [step.oper_result for step in run] == ["REJECT"] * 3 + ["SUCCESS"]
-            if falls and succeeds and spread_and_quick(run, 20):
-                expected[(*run[-1][:3], passports[0], "amount_selection")] += 1
-    assert expected
+        journeys = list(filter(travels, pairwise(own)))
+        attempts = list(filter(probes, zip(own, own[1:], own[2:], own[3:])))
+        last = max((run[-1].transaction_date for run in journeys + attempts), default=None)
+        if used := {step.passport for step in own}:
+            expected[passports[0], len(used), len(own), len(journeys), len(attempts), last] += 1
+    assert any(row[-1] for row in expected)
     assert rows_of(rules.duplicate_client_events(spark, odd_dir)) == expected
 
 

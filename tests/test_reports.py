@@ -70,9 +70,15 @@ def test_a_backfill_looks_before_its_range_and_may_empty_a_day(spark, warehouse)
         operation("moved out", "06 10:00", "lapsed"),
         operation("moved out", "09 10:00", "lapsed"),
     )
+    earlier_run = at("19 06:00")
+    store.store_report(warehouse, events(spark, earlier_run, "05 10:00"), earlier_run)
     store.store_report(warehouse, find_events(rows, FIRST_RUN), FIRST_RUN)
+    store.store_summary(warehouse, FIRST_RUN)
     store.backfill(warehouse, rows, find_events, march(5), march(6), SECOND_RUN)
-    assert rows_of(warehouse.read(FRAUD_REPORT), "event_dt", "event_type", "report_dt") == Counter(
+    report = store.stored_report(warehouse, FIRST_RUN)
+    assert store.stored_report(warehouse, earlier_run).count() == 1
+    assert rows_of(warehouse.read(FRAUD_SUMMARY)) == rows_of(store.count_per_day(report))
+    assert rows_of(report, "event_dt", "event_type", "report_dt") == Counter(
         [
             (at("04 23:50"), "invalid_or_blacklist_passport", FIRST_RUN),
             (at("05 00:10"), "invalid_or_blacklist_passport", SECOND_RUN),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,11 +67,12 @@ def test_days_are_read_and_replaced_one_by_one(spark, warehouse):
     assert values_of(warehouse.read(DIARY), "note") == ["a", "d", "new"]
 
 
-def test_a_reader_keeps_its_version_until_unused_folders_are_expired(spark, warehouse):
+def test_a_reader_keeps_its_version_until_unused_paths_are_expired(spark, warehouse):
     before = warehouse.store(NUMBERS, spark.range(1))
     warehouse.store(NUMBERS, spark.range(5, 6))
     assert values_of(before, "id") == [0]
-    [unused] = warehouse.unused_folders()
+    first_commit, unused = warehouse.unused_paths()
+    assert first_commit.endswith("01.json")
     assert {Path(file).parent.name for file in before.inputFiles()} == {Path(unused).name}
 
 
@@ -100,13 +102,12 @@ def test_a_moved_warehouse_finds_its_own_and_its_adopted_files(spark, warehouse,
     assert rows_of(spark.sql("SELECT * FROM numbers")) == Counter([(0,), (5,)])
 
 
-def test_a_temporary_workspace_removes_only_itself(spark, configure, tmp_path):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    configure({"spark.checkpoint.dir": str(tmp_path)})
+def test_a_temporary_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     lasting = materialize(spark.range(3))
-    before = set(tmp_path.iterdir())
     with temporary_workspace(spark):
-        assert str(tmp_path) in materialize(spark.range(3)).inputFiles()[0]
-        assert set(tmp_path.iterdir()) > before
-    assert set(tmp_path.iterdir()) == before
+        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert file.is_relative_to(urlparse(shared).path)
+    assert not file.exists()
     assert lasting.count() == 3
