@@ -64,17 +64,20 @@ def _meets(rule: Column | int) -> Column:
 def _assured_precision() -> Column:
     """The lower end of Wilson's interval for the share of fraud among the judged operations."""
     judged, frauds = F.col("judged"), F.col("frauds")
-    margin = _Z * F.sqrt(frauds * (1 - frauds / judged) + _Z**2 / 4)
+    margin = _Z * F.sqrt(frauds * (1 - F.try_divide(frauds, judged)) + _Z**2 / 4)
     return (frauds + _Z**2 / 2 - margin) / (judged + _Z**2)
 
 
-def _best_rule(sets: DataFrame, candidates: list[int], min_precision: float) -> int | None:
-    """The candidate whose assured fraud most exceeds what a just acceptable rule would find."""
+def _best_rule(
+    sets: DataFrame, candidates: list[int], min_precision: float, max_alerts: float
+) -> int | None:
+    """The affordable candidate whose assured fraud most exceeds that of a just acceptable rule."""
     every_rule = F.expr(f"array({', '.join(map(str, candidates))})")
     best = (
-        sets.select("judged", "frauds", F.explode(F.filter(every_rule, _meets)).alias("rule"))
+        sets.withColumn("rule", F.explode(F.filter(every_rule, _meets)))
         .groupBy("rule")
-        .agg(F.sum("judged").alias("judged"), F.sum("frauds").alias("frauds"))
+        .agg(*[F.sum(name).alias(name) for name in ("operations", "judged", "frauds")])
+        .where((F.col("judged") > 0) & (F.col("operations") <= max_alerts))
         .withColumn("gain", (_assured_precision() - min_precision) * F.col("judged"))
         .where(F.col("gain") > 0)
         .orderBy(F.desc("gain"), F.bit_count("rule"), "rule")
@@ -95,13 +98,15 @@ def propose_rules(
     max_rules: int = 5,
     max_conditions: int = 3,
     min_precision: float = 0.5,
+    max_alert_share: float = 0.015,
 ) -> DataFrame:
     """Up to ``max_rules`` rules, learned before ``holdout_from`` and tested from then on.
 
     ``description`` and ``predicate`` state a rule in words and as SQL on the features. ``alerts``
     counts the operations that it would add to the fixed rules' and ``new_frauds`` the confirmed
     ones that no earlier proposal has. Precisions are among judged operations, which are
-    suspicious ones far more often than the rest, so they flatter a rule with many alerts.
+    suspicious ones far more often than the rest, so they flatter a rule with many alerts. That
+    is why no rule may add alerts on more than ``max_alert_share`` of the operations it learns from.
     """
     sets = materialize(_condition_sets(features, verdicts, holdout_from))
     candidates = [
@@ -109,8 +114,12 @@ def propose_rules(
         for size in range(1, max_conditions + 1)
         for chosen in combinations(range(len(CONDITIONS)), size)
     ]
-    rules, uncovered = [], sets.where("judged > 0 AND NOT held_out")
-    while len(rules) < max_rules and (rule := _best_rule(uncovered, candidates, min_precision)):
+    rules, uncovered = [], sets.where("NOT held_out")
+    max_alerts = max_alert_share * (uncovered.agg(F.sum("operations")).first()[0] or 0)
+    while len(rules) < max_rules:
+        rule = _best_rule(uncovered, candidates, min_precision, max_alerts)
+        if rule is None:
+            break
         rules.append(rule)
         uncovered = uncovered.where(~_meets(rule))
 

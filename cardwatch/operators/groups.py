@@ -27,7 +27,7 @@ Sampler = Callable[[float], DataFrame]
 # A group at the limit shows up so often in the sample, which tells its size to within a tenth.
 _SAMPLED_AT_LIMIT = 1_000
 _SLICES_PER_PARTITION = 4
-_GROUP, _SLICE, _TIE, _BORROWED = "_group", "_slice", "_tie", "_borrowed"
+_GROUP, _SLICE, _RANK, _BORROWED = "_group", "_slice", "_rank", "_borrowed"
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -72,14 +72,17 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number slices along the sort order. A stored tie-breaker lets exact copies be cut too."""
-    numbered = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+    """Give each row its slice and its rank, both of which grow along the sort order."""
+    # A first, arbitrary rank breaks all ties, so that a run of exact copies can be cut too.
+    numbered = materialize(rows.withColumn(_RANK, F.monotonically_increasing_id()))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so slices aim at half the limit.
     wanted = math.ceil(2 * numbered.count() / _setting(rows, MAX_GROUP_ROWS))
     slices = min(wanted, _SLICES_PER_PARTITION * partitions)
-    ranged = numbered.repartitionByRange(slices, *_ascending([*keys, *order, _TIE]))
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    strict_order = _ascending([*keys, *order, _RANK])
+    in_order = numbered.repartitionByRange(slices, *strict_order).sortWithinPartitions(strict_order)
+    places = {_SLICE: F.spark_partition_id(), _RANK: F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(places))
 
 
 def lag_name(field: str, steps: int = 1) -> str:
@@ -100,14 +103,12 @@ def with_lags(
     )
 
 
-def _rows_before_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
-) -> DataFrame:
+def _rows_before_slices(sliced: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """For each slice, the ``depth`` rows before it, labelled with that slice."""
-    backwards = Window.partitionBy(*keys, _SLICE).orderBy(*map(F.desc_nulls_first, order))
+    backwards = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_RANK))
     ranked = sliced.withColumn("_from_end", F.row_number().over(backwards))
     tails = ranked.where(F.col("_from_end") <= depth).drop("_from_end")
-    ahead = [F.lead(_SLICE, n).over(_window(keys, order)) for n in range(1, depth + 1)]
+    ahead = [F.lead(_SLICE, n).over(_window(keys, [_RANK])) for n in range(1, depth + 1)]
     later = F.filter(F.array_distinct("_ahead"), lambda number: number > F.col(_SLICE))
     lent = tails.withColumn("_ahead", F.array(*ahead)).withColumn("_borrower", F.explode(later))
     return lent.drop(_SLICE, "_ahead").withColumnRenamed("_borrower", _SLICE)
@@ -118,13 +119,10 @@ def with_lags_in_slices(
 ) -> DataFrame:
     """:func:`with_lags` for groups that are too large for a task."""
     sliced = _cut_into_slices(rows, keys, order)
-    strict_order = [*order, _TIE]
-    borrowed = _rows_before_slices(sliced, keys, strict_order, depth)
-    extended = sliced.withColumn(_BORROWED, F.lit(False)).unionByName(
-        borrowed.withColumn(_BORROWED, F.lit(True))
-    )
-    lagged = with_lags(extended, [*keys, _SLICE], strict_order, fields, depth)
-    return lagged.where(~F.col(_BORROWED)).drop(_SLICE, _TIE, _BORROWED)
+    borrowed = _rows_before_slices(sliced, keys, depth).withColumn(_BORROWED, F.lit(True))
+    extended = sliced.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)
+    lagged = with_lags(extended, [*keys, _SLICE], [_RANK], fields, depth)
+    return lagged.where(~F.col(_BORROWED)).drop(_SLICE, _RANK, _BORROWED)
 
 
 def _with_totals(
@@ -154,11 +152,11 @@ def with_running_total(
     offsets = _with_totals(subtotals, keys, [_SLICE], weight).select(
         *keys, _SLICE, (F.col("running_total") - F.col(weight)).alias("_before"), "group_total"
     )
-    within_slices = _with_totals(sliced, [*keys, _SLICE], [*order, _TIE], weight)
+    within_slices = _with_totals(sliced, [*keys, _SLICE], [_RANK], weight)
     return result.unionByName(
         lookup(within_slices.drop("group_total"), offsets, [*keys, _SLICE])
         .withColumn("running_total", F.col("running_total") + F.col("_before"))
-        .drop(_SLICE, _TIE, "_before")
+        .drop(_SLICE, _RANK, "_before")
     )
 
 

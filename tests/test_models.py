@@ -165,7 +165,9 @@ def test_a_planted_pattern_is_discovered_and_holds_on_later_verdicts(spark):
     )
     is_fraud = F.expr("at_night + is_withdrawal = 2 OR diff_town + is_rejected = 2")
     verdicts = features.select("transaction_id", is_fraud.alias("is_fraud"))
-    [rule] = propose_rules(features, verdicts, at("14 00:00")).collect()
+    # The pattern covers a sixteenth of the operations.
+    assert propose_rules(features, verdicts, at("14 00:00"), max_alert_share=0.005).isEmpty()
+    [rule] = propose_rules(features, verdicts, at("14 00:00"), max_alert_share=0.1).collect()
     assert rule.description == "before 06:00; cash withdrawal"
     assert rule.holdout_precision == 1
     assert rule.alerts == features.where(rule.predicate).where("diff_town = 0").count()
