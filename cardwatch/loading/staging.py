@@ -5,6 +5,7 @@ archived. A run that dies in between finds the entry, loads nothing and finishes
 Refused workbooks stay in the landing folder, where their sender can replace them.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from cardwatch.sources.landing import Landing, number_lines
 from cardwatch.sources.warehouse import Warehouse, append, create, overwrite
 from cardwatch.tables import LINE_ORIGIN, OPERATION, Table, text_columns
 
+log = logging.getLogger(__name__)
+
 STAGED_FILES = Table("staged_files", text_columns("file_name"))
 STAGED_TRANSACTIONS = Table("staged_transactions", {**LINE_ORIGIN, **text_columns(*OPERATION)})
 OVERLONG_LINES = Table("overlong_lines", {**LINE_ORIGIN, "line_text": "string"})
@@ -96,6 +99,8 @@ def stage_files(
     # Fixing the list now keeps a file that lands during the run from being archived unread.
     names = small_frame(spark, [(name,) for name in waiting], STAGED_FILES.ddl)
     new_names = not_yet_staged(warehouse, names)
+    if warehouse.exists(STAGED_FILES) and (repeats := len(waiting) - new_names.count()):
+        log.warning("%d files bear the name of one staged before and are only archived", repeats)
 
     def stage(prefix: str) -> None:
         if any(name.startswith(prefix) for name in waiting):

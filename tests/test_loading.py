@@ -79,7 +79,7 @@ def test_a_captured_name_cannot_lead_out_of_the_landing_folder(spark, landing, t
     assert not (tmp_path / "outside").exists()
 
 
-def test_each_file_is_loaded_once_and_archived(landing, landing_dir, warehouse):
+def test_each_file_is_loaded_once_and_archived(landing, landing_dir, warehouse, caplog):
     send(landing_dir, "transactions_a.txt", line(1), line(1))
     send(landing_dir, "Transactions_b.txt", line(2))
     assert load(landing, warehouse) == ["1", "1"]
@@ -88,6 +88,7 @@ def test_each_file_is_loaded_once_and_archived(landing, landing_dir, warehouse):
     send(landing_dir, "transactions_a.txt", line(1), line(1))
     send(landing_dir, "transactions_c.txt", line(3))
     assert load(landing, warehouse) == ["1", "1", "3"]
+    assert "1 files bear the name of one staged before" in caplog.text
     assert names_in(landing_dir) == ["Transactions_b.txt"]
     assert names_in(landing_dir / "_archive") == [
         "transactions_a.txt.2.backup",
