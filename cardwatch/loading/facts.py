@@ -74,23 +74,22 @@ def load_staged_batches(warehouse: Warehouse) -> None:
     )
 
 
-def load_or_quarantine(lines: DataFrame) -> list[Change]:
-    """The changes that load the good lines and quarantine the bad ones with their fault."""
-    checked = check_lines(lines)
+def load_or_quarantine(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
+    """The changes that load the good lines and quarantine the bad ones with their fault.
+
+    A bad line holds back only itself. Files that any loader has taken before are left out.
+    """
+    new = lookup(lines, warehouse.read(STAGED_FILES), "file_name", "left_anti")
+    checked = check_lines(new)
     return [
         append(TRANSACTION_FACTS, checked.where(is_good())),
         append(QUARANTINED_LINES, checked.where(~is_good())),
+        append(STAGED_FILES, transaction_files(new)),
     ]
 
 
-def load_line_by_line(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Load transaction files so that a bad line holds back only itself; each file once."""
-    new = lookup(lines, warehouse.read(STAGED_FILES), "file_name", "left_anti")
-    warehouse.commit(*load_or_quarantine(new), append(STAGED_FILES, transaction_files(new)))
-
-
-def latest_deliveries(transactions: DataFrame) -> DataFrame:
-    """One row per transaction id, the latest delivery winning; rows without an id all stay.
+def latest_per_id(transactions: DataFrame) -> DataFrame:
+    """One row per non-null transaction id, the latest delivery winning.
 
     Deliveries of one day are ranked by their values. ``copies`` counts an id's rows, and
     ``conflicting`` says whether their 64-bit fingerprints disagree. This is an aggregation, so an
@@ -99,7 +98,7 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
     values = nulls_last(_VALUES)
     newest_first = -F.unix_date("load_dt")
     fingerprint = F.xxhash64(*values)
-    winners = (
+    return (
         transactions.where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
@@ -108,20 +107,27 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
             (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
         )
         .select("*", *fields_of("winner", [*_VALUES, "load_dt"]))
+        .select(*DEDUPLICATED_TRANSACTIONS.columns)
     )
-    unidentified = transactions.where(F.isnull("transaction_id")).withColumns(
-        {"copies": F.lit(1), "conflicting": F.lit(False)}
-    )
-    columns = list(DEDUPLICATED_TRANSACTIONS.columns)
-    return winners.select(columns).union(unidentified.select(columns))
+
+
+def without_id(transactions: DataFrame) -> DataFrame:
+    """The rows that cannot be told from their repeats."""
+    return transactions.where(F.isnull("transaction_id"))
+
+
+def deduplicated(transactions: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_per_id`, and each row without an id as it is."""
+    alone = {"copies": F.lit(1), "conflicting": F.lit(False)}
+    kept = without_id(transactions).withColumns(alone).select(*DEDUPLICATED_TRANSACTIONS.columns)
+    return latest_per_id(transactions).union(kept)
 
 
 def start_current_transactions(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Store the table that :func:`merge_lines` keeps up, setting aside rows without an id."""
-    identified = transactions.where(F.isnotnull("transaction_id"))
     warehouse.commit(
-        overwrite(CURRENT_TRANSACTIONS, latest_deliveries(identified)),
-        overwrite(UNIDENTIFIED_TRANSACTIONS, transactions.where(F.isnull("transaction_id"))),
+        overwrite(CURRENT_TRANSACTIONS, latest_per_id(transactions)),
+        overwrite(UNIDENTIFIED_TRANSACTIONS, without_id(transactions)),
     )
 
 

@@ -131,7 +131,10 @@ def diffuse(edges: DataFrame, steps: int, restart: float) -> dict[str, DataFrame
     own_share = {"a": restart * seed, "b": F.lit(0.0)}
     source, target = "a", "b"
     sides = {"a": edges.groupBy("a").agg(degree, seed.alias("score"), own_share["a"].alias("next"))}
-    for _ in range(steps):
+    for step in range(1, steps + 1):
+        if step == steps:
+            # Both sides' results build on this one, and would each repeat the passes before it.
+            sides[source] = materialize(sides[source])
         received = [
             (own_share[target] + (1 - restart) * F.avg(name)).alias(name)
             for name in ("score", "next")

@@ -8,97 +8,150 @@ from cardwatch.rules.detection import diff_town_hits
 
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's events bundled into cases, one per incident."""
+    """Each person's events bundled into cases, one per incident.
+
+    A blocked passport can raise dozens of events. A case ends after more than 24 hours without one.
+    """
     return casework.bundle_cases(Dataset(spark, data_dir).flagged)
 
 
 def client_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 clients who moved the most money in flagged operations."""
+    """The 100 clients who moved the most money in flagged operations.
+
+    Tells investigators where to begin. An operation counts once, however many rules flag it.
+    """
     return casework.rank_clients(Dataset(spark, data_dir).flagged)
 
 
 def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's five terminals with the highest share of flagged operations."""
+    """Each city's five terminals with the highest share of flagged operations.
+
+    Points to tampered devices and careless merchants. Terminals with under 20 operations say too
+    little to take part.
+    """
     return casework.rank_terminals(Dataset(spark, data_dir).flagged)
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted sample of ten flagged transactions per day and rule."""
+    """A repeatable, weighted sample of ten flagged transactions per day and rule.
+
+    Checking these few by hand gives an unbiased estimate for all events.
+    """
     return casework.draw_sample(Dataset(spark, data_dir).flagged)
 
 
 def fraud_exposure_cube(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store events, persons and money at risk by week, city and rule, with all subtotals."""
+    """Store events, persons and money at risk by week, city and rule, with all subtotals.
+
+    Persons cannot be added up across cells, so dashboards need every subtotal computed in advance.
+    """
     cube = dashboards.exposure_cube(Dataset(spark, data_dir).flagged)
     return open_warehouse(spark, warehouse_dir).store(dashboards.EXPOSURE_CUBE, cube)
 
 
 def fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's daily event rate against the week before, with its spikes marked."""
+    """Each rule's daily event rate against the week before, with its spikes marked.
+
+    A jump means an attack or a broken feed, and either needs a look on the same day.
+    """
     return dashboards.daily_trend(Dataset(spark, data_dir).flagged)
 
 
 def city_pair_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Between which cities the travel rule fires, and how fast."""
+    """Between which cities the travel rule fires, and how fast.
+
+    Many slow journeys between two towns suggest neighbours; gaps of minutes suggest copied cards.
+    """
     return dashboards.journeys(diff_town_hits(Dataset(spark, data_dir).located_operations))
 
 
 def enrich_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store all transactions with their account, client and the terminal as it was that day."""
+    """Store all transactions with their account, client and the terminal as it was that day.
+
+    Spares analysts the joins, and with them the risk of losing or multiplying rows.
+    """
     data = Dataset(spark, data_dir)
     wide = activity.enrich(data.transactions, *data.master_data, data.snapshots)
     return open_warehouse(spark, warehouse_dir).store(activity.ENRICHED_TRANSACTIONS, wide)
 
 
 def card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's bursts of activity over all stored operations, late ones included."""
+    """Each card's bursts of activity over all stored operations, late ones included.
+
+    The complete picture against which the live sessions can be audited.
+    """
     return activity.join_sessions(activity.session_pieces(Dataset(spark, data_dir).transactions))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful operations far above what is usual for their card and type."""
+    """Successful operations far above what is usual for their card and type.
+
+    Medians are used because a few huge amounts would hide themselves in a mean.
+    """
     return activity.outlying_amounts(Dataset(spark, data_dir).transactions)
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct active cards per city and week, with totals."""
+    """Estimated distinct active cards per city and week, with totals.
+
+    The denominators for fraud rates. Sketches make the totals cheap, at an error of about one
+    percent.
+    """
     data = Dataset(spark, data_dir)
     return activity.active_cards(data.transactions, data.cities)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and extreme amounts per type and result of operation."""
+    """Estimated typical and extreme amounts per type and result of operation.
+
+    The basis for spending limits, obtained without sorting the facts.
+    """
     return activity.amount_quantiles(Dataset(spark, data_dir).transactions)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards and terminals that account for a large share of all rejects."""
+    """The cards and terminals that account for a large share of all rejects.
+
+    These are under attack or out of order. The counts are estimates from sketches of a fixed size.
+    """
     return activity.frequent_rejecters(Dataset(spark, data_dir).transactions)
 
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terminals that many cards visited shortly before their first confirmed fraud."""
+    """Terminals that many cards visited shortly before their first confirmed fraud.
+
+    Cards are copied in one place and abused in others; this looks for that one place.
+    """
     data = Dataset(spark, data_dir)
     return networks.compromised_terminals(data.transactions, data.verdicts)
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicion spread from defrauded cards to their terminals and on to other cards."""
+    """Suspicion spread from defrauded cards to their terminals and on to other cards.
+
+    Ranks the cards that nobody has complained about yet by how close they are to known fraud.
+    """
     data = Dataset(spark, data_dir)
     return networks.spread_risk(data.transactions, data.verdicts)
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of clients tied by shared passports or phones, directly or through others."""
+    """Groups of clients tied by shared passports or phones, directly or through others.
+
+    A small group is usually one person entered twice, and a large one may be a ring.
+    """
     data = Dataset(spark, data_dir)
     return networks.client_groups(data.clients, data.blacklist)
 
 
 def hops_to_blocked_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared phones or passports separate a client from one who is blocked."""
+    """How many shared phones or passports separate a client from one who is blocked.
+
+    People who are blocked tend to return under new papers with an old phone.
+    """
     data = Dataset(spark, data_dir)
     return networks.distance_to_blocked(data.clients, data.blacklist)

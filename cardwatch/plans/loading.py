@@ -23,13 +23,21 @@ from cardwatch.tables import (
 def seed_holder_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store cards, accounts and clients; returns the rows loaded and refused per table."""
+    """Store cards, accounts and clients; returns the rows loaded and refused per table.
+
+    The rules reach a person only through these three tables. A row with a text of over 128
+    characters is set aside whole.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     return holders.seed_holders(warehouse, *Dataset(spark, data_dir).master_data)
 
 
 def holder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client with their accounts, cards and card activity, idle ones included."""
+    """Every client with their accounts, cards and card activity, idle ones included.
+
+    Shows dormant cards, and the clients and accounts that no rule can ever see because they have no
+    card.
+    """
     data = Dataset(spark, data_dir)
     return holders.client_portfolios(data.transactions, *data.master_data)
 
@@ -37,7 +45,11 @@ def holder_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_transaction_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage and archive a landing folder's transaction files; returns the staging table."""
+    """Stage and archive a landing folder's transaction files; returns the staging table.
+
+    The captured files are first restored to a folder. Fields stay text, so nothing that was
+    delivered is lost to a failed conversion.
+    """
     landing, warehouse = new_landing(spark), open_warehouse(spark, warehouse_dir)
     drop_text_files(landing, Dataset(spark, data_dir).lines)
     staging.stage_files(landing, warehouse, [TRANSACTIONS_PREFIX])
@@ -54,7 +66,11 @@ def _stage_workbooks(data: Dataset, warehouse: Warehouse, feed: WorkbookFeed) ->
 def stage_blacklist_workbooks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage and archive a landing folder's blocked-passport workbooks; returns the staging."""
+    """Stage and archive a landing folder's blocked-passport workbooks; returns the staging.
+
+    The captured files are first restored to a folder. Each row keeps its file and row number, so
+    that an entry can be traced to its sender.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     return _stage_workbooks(Dataset(spark, data_dir), warehouse, BLACKLIST_FEED)
 
@@ -62,7 +78,11 @@ def stage_blacklist_workbooks(
 def stage_terminal_workbooks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage and archive a landing folder's terminal lists, dated by name; returns the staging."""
+    """Stage and archive a landing folder's terminal lists, dated by name; returns the staging.
+
+    The captured files are first restored to a folder. A list carries its day only in its name, so
+    one without a real date there is refused.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     return _stage_workbooks(Dataset(spark, data_dir), warehouse, TERMINAL_FEED)
 
@@ -70,7 +90,11 @@ def stage_terminal_workbooks(
 def load_transaction_facts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each transaction file wholly or, with any bad line, not at all; returns the facts."""
+    """Load each transaction file wholly or, with any bad line, not at all; returns the facts.
+
+    Half a file would leave holes in people's sequences and so raise false alarms. A faulty file
+    waits in staging for its correction.
+    """
     lines, warehouse = Dataset(spark, data_dir).lines, open_warehouse(spark, warehouse_dir)
     new_files = staging.not_yet_staged(warehouse, transaction_files(lines))
     staging.stage_lines(warehouse, lines, new_files)
@@ -81,9 +105,13 @@ def load_transaction_facts(
 def load_transactions_lenient(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load every good line and quarantine the others; returns each line with its verdict."""
+    """Load every good line and quarantine the others; returns each line with its verdict.
+
+    For when timely facts matter more than complete files. The quarantine keeps each bad line as it
+    came.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
-    facts.load_line_by_line(warehouse, Dataset(spark, data_dir).lines)
+    warehouse.commit(*facts.load_or_quarantine(warehouse, Dataset(spark, data_dir).lines))
     loaded = warehouse.read(TRANSACTION_FACTS).withColumn("verdict", F.lit(LOADED))
     quarantined = warehouse.read(facts.QUARANTINED_LINES)
     every_line = loaded.unionByName(quarantined, allowMissingColumns=True)
@@ -93,15 +121,23 @@ def load_transactions_lenient(
 def dedup_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the facts with one row per id, the latest delivery winning."""
-    cleaned = facts.latest_deliveries(Dataset(spark, data_dir).transactions)
+    """Store the facts with one row per id, the latest delivery winning.
+
+    Repeats double a rule's events. Ids whose deliveries disagree are marked, so that the processor
+    can be asked about them.
+    """
+    cleaned = facts.deduplicated(Dataset(spark, data_dir).transactions)
     return open_warehouse(spark, warehouse_dir).store(facts.DEDUPLICATED_TRANSACTIONS, cleaned)
 
 
 def merge_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the landing files' operations into the stored facts by id."""
+    """Upsert the landing files' operations into the stored facts by id.
+
+    A correction replaces the operation instead of standing beside it. Only the days that lose a row
+    are rewritten.
+    """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     if not warehouse.exists(facts.CURRENT_TRANSACTIONS):
         facts.start_current_transactions(warehouse, data.transactions)
@@ -111,7 +147,11 @@ def merge_transactions(
 def load_passport_blacklist(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each blocked passport once, with its earliest entry."""
+    """Store each blocked passport once, with its earliest entry.
+
+    The daily lists repeat their entries, and each repeat would otherwise multiply the holder's
+    events.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.commit(blacklist.absorb_entries(warehouse, Dataset(spark, data_dir).blacklist))
     return warehouse.read(BLOCKED_PASSPORTS)
@@ -120,7 +160,11 @@ def load_passport_blacklist(
 def merge_passport_blacklist(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the new blocked-passport workbooks into the stored list."""
+    """Merge the new blocked-passport workbooks into the stored list.
+
+    A block is never lifted or postponed by a later list. Backdated entries are marked, as they turn
+    past operations into events.
+    """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     if not warehouse.exists(BLOCKED_PASSPORTS):
         history = data.blacklist.dropna(subset="passport")
@@ -131,7 +175,11 @@ def merge_passport_blacklist(
 def load_terminal_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the terminal dimension with its address history."""
+    """Store the terminal dimension with its address history.
+
+    A row is closed on the last day before another address shows up. For versions without gaps or
+    overlaps, see :func:`terminal_versions`.
+    """
     history = terminals.address_history(Dataset(spark, data_dir).snapshots)
     return open_warehouse(spark, warehouse_dir).store(TERMINAL_HISTORY, history)
 
@@ -139,21 +187,31 @@ def load_terminal_history(
 def terminal_versions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store gapless versions of each terminal's type, city, address and presence."""
+    """Store gapless versions of each terminal's type, city, address and presence.
+
+    From a terminal's first listing on, exactly one version is in force on any day, so reporting
+    tools can join by date.
+    """
     snapshots = Dataset(spark, data_dir).snapshots
     versions = build_versions(snapshots, snapshot_days(snapshots))
     return open_warehouse(spark, warehouse_dir).store(TERMINAL_VERSIONS, versions)
 
 
 def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terminals that were added, removed, moved or retyped from one list to the next."""
+    """The terminals that were added, removed, moved or retyped from one list to the next.
+
+    Consumers get each day's few differences in place of another full list.
+    """
     return change_feed(Dataset(spark, data_dir).snapshots)
 
 
 def merge_current_terminals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert each terminal's latest known state from the new workbooks."""
+    """Upsert each terminal's latest known state from the new workbooks.
+
+    A small table for lookups, which a list that arrives out of turn cannot set back.
+    """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     if not warehouse.exists(terminals.CURRENT_TERMINALS):
         latest = terminals.current_terminals(data.snapshots)

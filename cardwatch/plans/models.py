@@ -28,7 +28,10 @@ def fraud_score_model(
     model_dir: str | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Train and store a model on the earlier verdicts, and score all later transactions with it."""
+    """Train and store a model on the earlier verdicts, and score all later transactions with it.
+
+    The score orders the rules' alerts by urgency and finds fraud that breaks no rule.
+    """
     data, path = Dataset(spark, data_dir), model_dir or new_folder(spark, "fraud-model")
     features = materialize(_features(data))
     is_past = F.col("transaction_date") < time_literal(training_end)
@@ -39,13 +42,19 @@ def fraud_score_model(
 def score_threshold_curve(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Alerts, precision and recall per score threshold, on verdicts that the model never saw."""
+    """Alerts, precision and recall per score threshold, on verdicts that the model never saw.
+
+    For choosing the score from which to alert, given how many alerts can be looked at.
+    """
     scores = fraud_score_model(spark, data_dir, training_end=training_end)
     return threshold_curve(scores, Dataset(spark, data_dir).verdicts)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each operation is for its holder, without using any verdict."""
+    """How unusual each operation is for its holder, without using any verdict.
+
+    Verdicts teach only the kinds of fraud that have been noticed already.
+    """
     data = Dataset(spark, data_dir)
     return score_anomalies(data.transactions, data.holders, data.cities)
 
@@ -53,7 +62,11 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Sort cards into five groups of similar behaviour and store the groups' centres."""
+    """Sort cards into five groups of similar behaviour and store the groups' centres.
+
+    What is alarming on a rarely used card is routine on a company card, so limits are best set per
+    group.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     return segment_cards(warehouse, Dataset(spark, data_dir).transactions)
 
@@ -61,6 +74,10 @@ def card_segments(
 def discover_fraud_rules(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Readable rules for the fraud that the four miss, each tested on later verdicts."""
+    """Readable rules for the fraud that the four miss, each tested on later verdicts.
+
+    Unlike a score, a rule can be explained to a client. Proposals are short and raise few enough
+    alerts to be adopted.
+    """
     data = Dataset(spark, data_dir)
     return propose_rules(_features(data), data.verdicts, training_end)

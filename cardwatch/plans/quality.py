@@ -11,13 +11,19 @@ from cardwatch.tables import CARDS
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing files with their feed and date, and the days on which a sender sent nothing."""
+    """The landing files with their feed and date, and the days on which a sender sent nothing.
+
+    A file that never came raises no error anywhere else.
+    """
     data, arrival = Dataset(spark, data_dir), ["file_name", "arrived_at"]
     return files.delivery_manifest(data.lines.select(arrival).union(data.workbooks.select(arrival)))
 
 
 def problem_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial load into an empty warehouse; returns the files that their senders must correct."""
+    """A trial load into an empty warehouse; returns the files that their senders must correct.
+
+    Nothing lasting is changed, so a delivery can be checked before the night.
+    """
     data, landing, warehouse = Dataset(spark, data_dir), new_landing(spark), open_warehouse(spark)
     drop_files(landing, data.lines, data.workbooks)
     stage_files(landing, warehouse)
@@ -28,70 +34,112 @@ def problem_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_reconciliation(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store control totals per transaction file in the load log."""
+    """Store control totals per transaction file in the load log.
+
+    The figures to compare with the sender's own, and an early sign of operations sent twice.
+    """
     data = Dataset(spark, data_dir)
     totals = files.control_totals(data.lines, data.transactions)
-    return open_warehouse(spark, warehouse_dir).store(files.LOAD_LOG, totals)
+    return files.log_totals(open_warehouse(spark, warehouse_dir), totals)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which transaction files are copies of an earlier one under another name."""
+    """Which transaction files are copies of an earlier one under another name.
+
+    Loading goes by name, so such a copy would double its operations. The order of lines does not
+    matter.
+    """
     return files.repeated_files(Dataset(spark, data_dir).lines)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken links and repeated keys in the warehouse."""
+    """Broken links and repeated keys in the warehouse.
+
+    An operation whose link leads nowhere escapes the rules, and one with a repeated id counts
+    twice.
+    """
     data = Dataset(spark, data_dir)
     return audits.broken_keys(data.transactions, *data.master_data, data.snapshots)
 
 
 def recoverable_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown cards and terminals that are known ones in other case or spacing."""
+    """Unknown cards and terminals that are known ones in other case or spacing.
+
+    Gives the sender a list of corrections, each with the number of operations that it would bring
+    under the rules.
+    """
     data = Dataset(spark, data_dir)
     return audits.misspelled_keys(data.transactions, data.read(CARDS), data.snapshots)
 
 
 def unlisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terminals that process operations while the bank's list doesn't have them."""
+    """Terminals that process operations while the bank's list doesn't have them.
+
+    Either the list is out of date, or a withdrawn or foreign device is taking payments.
+    """
     data = Dataset(spark, data_dir)
     return audits.use_of_unlisted_terminals(data.transactions, data.snapshots)
 
 
 def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, distinct and dominant values per load and column."""
+    """Missing, distinct and dominant values per load and column.
+
+    A feed that starts to send blanks or a constant passes validation, but stands out here.
+    """
     return audits.column_profile(Dataset(spark, data_dir).transactions)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's transactions reach the warehouse."""
+    """How late each day's transactions reach the warehouse.
+
+    Tells how long a day's counts keep changing, and how long the streams should wait.
+    """
     return audits.arrival_lags(Dataset(spark, data_dir).transactions)
 
 
 def normalize_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients in one format, with the blocked passports that exact matching misses."""
+    """Clients in one format, with the blocked passports that exact matching misses.
+
+    A blocked passport that is written with other spacing slips past the passport rule.
+    """
     data = Dataset(spark, data_dir)
     return clients.normalized_clients(data.clients, data.blacklist)
 
 
 def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of client records that probably belong to one person."""
+    """Pairs of client records that probably belong to one person.
+
+    They share a birth date and have names at most two edits apart. The rules would follow each
+    record on its own.
+    """
     return clients.likely_duplicates(Dataset(spark, data_dir).clients)
 
 
 def blacklist_prefilter(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a compact filter of the blacklist and screen all clients against the stored copy."""
+    """Store a compact filter of the blacklist and screen all clients against the stored copy.
+
+    The filter takes a few bytes per passport and can be handed out. It misses no listed passport
+    and rarely suspects another.
+    """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     clients.store_blacklist_filter(warehouse, data.blacklist)
     return clients.screen_clients(warehouse, data.clients)
 
 
 def terminal_true_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a terminal's written address, judged a real move or a mere respelling."""
+    """Every change of a terminal's written address, judged a real move or a mere respelling.
+
+    Addresses are typed by hand, and exact comparison takes every new spelling for a move. Each
+    change comes with the reason for its verdict.
+    """
     return addresses.address_changes(Dataset(spark, data_dir).snapshots)
 
 
 def terminal_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One version per place at which a terminal really stood, free of respellings."""
+    """One version per place at which a terminal really stood, free of respellings.
+
+    The history to use when it matters for how long a terminal has been where it is.
+    """
     return addresses.place_history(Dataset(spark, data_dir).snapshots)

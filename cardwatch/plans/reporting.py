@@ -31,7 +31,10 @@ def fraud_report(
     warehouse_dir: str | None = None,
     report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
-    """Store the events of all four rules over the whole history under one report time."""
+    """Store the events of all four rules over the whole history under one report time.
+
+    An operation appears once for each rule that it breaks. Earlier runs stay as they were reported.
+    """
     warehouse = _warehouse_with_report(Dataset(spark, data_dir), warehouse_dir, report_dt)
     return store.stored_report(warehouse, report_dt)
 
@@ -42,7 +45,10 @@ def fraud_daily_summary(
     warehouse_dir: str | None = None,
     report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
-    """Store the report and its counts per day and rule; returns the counts."""
+    """Store the report and its counts per day and rule; returns the counts.
+
+    The counts are taken from the stored report, so they also prove what it holds.
+    """
     warehouse = _warehouse_with_report(Dataset(spark, data_dir), warehouse_dir, report_dt)
     store.store_summary(warehouse, report_dt)
     return store.stored_summary(warehouse, report_dt)
@@ -56,7 +62,11 @@ def backfill_report_range(
     last_day: date = date(2024, 3, 7),
     redone_at: datetime = datetime(2024, 4, 5, 6),
 ) -> DataFrame:
-    """Redo some days of the stored report from deduplicated facts; returns the whole report."""
+    """Redo some days of the stored report from deduplicated facts; returns the whole report.
+
+    Repairs a period that repeats or corrections have distorted, without computing or rewriting the
+    other days.
+    """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
     if not warehouse.exists(tables.FRAUD_REPORT):
         store.store_report(warehouse, data.events_in(data.transactions, REPORT_DT), REPORT_DT)
@@ -70,7 +80,10 @@ def export_fraud_report(
     export_dir: str | None = None,
     report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
-    """Export the report as daily text files; returns the rows as read back from them."""
+    """Export the report as daily text files; returns the rows as read back from them.
+
+    For tools that cannot read Parquet. Nulls, empty texts, separators and line breaks all survive.
+    """
     data, root = Dataset(spark, data_dir), export_dir or new_folder(spark, "exports")
     export.export_report(data.events_in(data.transactions, report_dt), root)
     return export.read_export(spark, root)
@@ -82,7 +95,11 @@ def incremental_fraud_report(
     warehouse_dir: str | None = None,
     run_days: Sequence[date] = (date(2024, 3, 20), date(2024, 3, 26)),
 ) -> DataFrame:
-    """Update the events as of each run day and then of all data; returns the log of changes."""
+    """Update the events as of each run day and then of all data; returns the log of changes.
+
+    Investigators see each event once, and learn when late data withdraws one. Only the affected
+    days of each person are recomputed.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     for run_no, until in enumerate([*run_days, None], 1):
         data = Dataset(spark, data_dir, until)
@@ -98,7 +115,11 @@ def daily_run(
     warehouse_dir: str | None = None,
     report_dt: datetime = REPORT_DT,
 ) -> DataFrame:
-    """The nightly job on the stored history and the landing files; returns its summary."""
+    """The nightly job on the stored history and the landing files; returns its summary.
+
+    The captured files are restored to a folder and taken through staging, facts, blacklist and
+    terminal history to the report.
+    """
     data = Dataset(spark, data_dir)
     landing, warehouse = new_landing(spark), open_warehouse(spark, warehouse_dir)
     restore_files = partial(drop_files, landing, data.lines, data.workbooks)

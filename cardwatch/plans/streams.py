@@ -31,7 +31,11 @@ def _replay_transactions(data: Dataset, deliveries: int, *jobs: StreamJob) -> No
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Watch a landing folder and load each arriving file's good lines once; returns the facts."""
+    """Watch a landing folder and load each arriving file's good lines once; returns the facts.
+
+    Operations become available within one trigger instead of overnight. Bad lines go to the
+    quarantine.
+    """
     landing, job = new_landing(spark), ingest.FileLoader(open_warehouse(spark))
     lines = with_file_arrival(Dataset(spark, data_dir).lines)
     for delivery in in_deliveries(lines, "arrived_at", deliveries):
@@ -41,7 +45,10 @@ def stream_load_transactions(spark: SparkSession, data_dir: str, deliveries: int
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Pass each transaction on once, at its first delivery."""
+    """Pass each transaction on once, at its first delivery.
+
+    Protects consumers from repeats, however long after the original these come.
+    """
     warehouse = open_warehouse(spark)
     jobs = ingest.FirstDeliveries(warehouse), ingest.UnidentifiedRows(warehouse)
     _replay_transactions(Dataset(spark, data_dir), deliveries, *jobs)
@@ -49,7 +56,10 @@ def stream_dedup(spark: SparkSession, data_dir: str, deliveries: int = 3) -> Dat
 
 
 def stream_terminal_versions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Keep the version history from terminal lists of which some arrive after later ones."""
+    """Keep the version history from terminal lists of which some arrive after later ones.
+
+    A late list repairs the versions that it falls into, without any earlier list being read again.
+    """
     job = ingest.TerminalVersions(open_warehouse(spark))
     inbox = _new_inbox(spark, tables.TERMINAL_SNAPSHOTS)
     in_order = in_deliveries(Dataset(spark, data_dir).snapshots, "effective_from", deliveries)
@@ -60,7 +70,10 @@ def stream_terminal_versions(spark: SparkSession, data_dir: str, deliveries: int
 
 
 def stream_validity_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Raise passport and account alerts as transactions arrive; returns the counts per day."""
+    """Raise passport and account alerts as transactions arrive; returns the counts per day.
+
+    These two rules need no history, so each alert is final at once.
+    """
     data = Dataset(spark, data_dir)
     job = validity.ValidityAlerts(open_warehouse(spark), materialize(data.screened_holders))
     _replay_transactions(data, deliveries, job)
@@ -68,7 +81,11 @@ def stream_validity_alerts(spark: SparkSession, data_dir: str, deliveries: int =
 
 
 def stream_blacklist_matches(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Match the transaction stream with the blacklist stream, whichever side comes first."""
+    """Match the transaction stream with the blacklist stream, whichever side comes first.
+
+    An entry often arrives weeks after the block, and must then raise alerts on the operations in
+    between.
+    """
     data = Dataset(spark, data_dir)
     job = validity.BlacklistMatches(open_warehouse(spark), materialize(data.holders))
     transactions = _new_inbox(spark, tables.CARD_TRANSACTIONS)
@@ -88,7 +105,10 @@ def _final_alerts(data: Dataset, deliveries: int, job: sequences.SequenceAlerts)
 
 
 def stream_diff_town(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """The travel rule on a feed whose rows come up to three days out of order."""
+    """The travel rule on a feed whose rows come up to three days out of order.
+
+    An alert becomes final once no punctual row can come between its two operations.
+    """
     data = Dataset(spark, data_dir)
     holders, cities = materialize(data.holders), materialize(data.cities)
     job = sequences.TravelAlerts(open_warehouse(spark), holders, cities)
@@ -96,21 +116,31 @@ def stream_diff_town(spark: SparkSession, data_dir: str, deliveries: int = 3) ->
 
 
 def stream_amount_selection(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """The probing rule on a feed whose rows come up to three days out of order."""
+    """The probing rule on a feed whose rows come up to three days out of order.
+
+    An alert becomes final once no punctual row can break its pattern.
+    """
     data = Dataset(spark, data_dir)
     job = sequences.ProbingAlerts(open_warehouse(spark), materialize(data.holders))
     return _final_alerts(data, deliveries, job)
 
 
 def stream_reject_bursts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Sliding 20-minute windows in which a terminal mostly rejects."""
+    """Sliding 20-minute windows in which a terminal mostly rejects.
+
+    Stolen card numbers are tried out in bulk at one terminal, which no rule about one person can
+    see.
+    """
     job = activity.RejectBursts(open_warehouse(spark))
     _replay_transactions(Dataset(spark, data_dir), deliveries, job)
     return job.bursts()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Each card's live operations grouped into bursts of activity."""
+    """Each card's live operations grouped into bursts of activity.
+
+    A pause of more than 20 minutes ends a session, and a row that arrives later can join two.
+    """
     job = activity.CardSessions(open_warehouse(spark))
     _replay_transactions(Dataset(spark, data_dir), deliveries, job)
     return job.sessions()

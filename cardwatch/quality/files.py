@@ -15,6 +15,7 @@ from cardwatch.loading.lines import (
 from cardwatch.loading.staging import FEED_PREFIXES
 from cardwatch.operators.joins import lookup
 from cardwatch.sources.scratch import materialize
+from cardwatch.sources.warehouse import Warehouse
 from cardwatch.tables import TIME, Table, text_columns
 
 LOAD_LOG = Table(
@@ -79,6 +80,12 @@ def control_totals(lines: DataFrame, transactions: DataFrame) -> DataFrame:
     return every_file.fillna(0).fillna("empty", ["outcome"])
 
 
+def log_totals(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
+    """Enter files into the load log, replacing their earlier entries, and return the whole log."""
+    other_files = warehouse.read(LOAD_LOG).join(totals, "file_name", "left_anti")
+    return warehouse.store(LOAD_LOG, totals.unionByName(other_files))
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """Each transaction file with the first file to arrive that had the same lines in any order.
 

@@ -143,7 +143,7 @@ def update_events(
     log = changes.withColumns({"run_no": F.lit(run_no), "count_change": F.col("event_count")})
     warehouse.commit(
         append(EVENT_CHANGES, log),
-        overwrite(CURRENT_EVENTS, _net(stored.union(changes))),
+        overwrite(CURRENT_EVENTS, _net(stored.union(changes)) if last_run else changes),
         overwrite(_HOLDERS_SEEN, holders),
         overwrite(_CITIES_SEEN, cities),
         progress={_JOB: {"run_no": run_no, "loaded_until": newest_load and str(newest_load)}},

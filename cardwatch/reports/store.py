@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of, time_literal
-from cardwatch.loading.facts import latest_deliveries
+from cardwatch.loading.facts import latest_per_id, without_id
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import with_known_size
 from cardwatch.rules.definitions import DEFAULT_LIMITS
+from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Warehouse, overwrite, overwrite_days
 from cardwatch.tables import FRAUD_REPORT, FRAUD_SUMMARY
 
@@ -73,10 +74,9 @@ def _cleaned_between(transactions: DataFrame, start: datetime, end: datetime) ->
     moment = F.col("transaction_date")
     inside = (moment >= time_literal(start)) & (moment < time_literal(end))
     ids = with_known_size(transactions.where(inside).select("transaction_id").distinct())
-    identified = lookup(transactions, ids, "transaction_id", "left_semi")
-    unidentified = transactions.where(F.isnull("transaction_id"))
-    cleaned = latest_deliveries(identified).select(transactions.columns).union(unidentified)
-    return cleaned.where(inside)
+    latest = latest_per_id(lookup(transactions, ids, "transaction_id", "left_semi"))
+    cleaned = latest.select(transactions.columns).union(without_id(transactions))
+    return materialize(cleaned.where(inside))
 
 
 def backfill(

@@ -41,9 +41,14 @@ _EMPTY_CELL = (None, False)
 
 
 def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text)
+    """A string's text, also if it is made of formatted runs, without any phonetic notes."""
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _ESCAPE.sub(lambda code: chr(int(code[1], 16)), child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _text(child)
+    return text
 
 
 def _first_sheet_and_strings(book: zipfile.ZipFile) -> tuple[str, list[str]]:
@@ -66,11 +71,12 @@ def _column_number(address: str) -> int:
 
 
 def _cell(cell: ElementTree.Element, strings: list[str]) -> tuple[str | None, bool]:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        value = "".join(map(_text, cell.findall("{*}is")))
-    elif kind == "s" and value:
-        value = strings[int(value)]
+    kind, value = cell.get("t", "n"), None
+    for child in cell:
+        if child.tag.endswith("}is"):
+            value = _text(child)
+        elif child.tag.endswith("}v") and child.text:
+            value = strings[int(child.text)] if kind == "s" else child.text
     return (value, kind == "n") if value else _EMPTY_CELL
 
 
@@ -80,10 +86,10 @@ def _sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str | Non
         path, strings = _first_sheet_and_strings(book)
         row_no = 0
         for _, row in ElementTree.iterparse(book.open(path)):
-            if row.tag.rpartition("}")[2] != "row":
+            if not row.tag.endswith("}row"):
                 continue
             row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row.findall("{*}c"):
+            for cell in row:
                 column = _column_number(cell.get("r", "")) or column + 1
                 cells[column] = _cell(cell, strings)
             row.clear()

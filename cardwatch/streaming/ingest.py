@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.loading.facts import UNIDENTIFIED_TRANSACTIONS, load_or_quarantine
+from cardwatch.loading.facts import UNIDENTIFIED_TRANSACTIONS, load_or_quarantine, without_id
 from cardwatch.loading.terminal_versions import merge_versions, snapshot_days
 from cardwatch.sources.landing import number_lines
 from cardwatch.sources.warehouse import Change, append, overwrite
@@ -18,13 +18,14 @@ FIRST_DELIVERIES = Table("first_deliveries", CARD_TRANSACTIONS.columns)
 class FileLoader(StreamJob):
     """Loads the good lines of arriving files and quarantines the bad ones.
 
-    Its input is ``Landing.raw_lines(..., streaming=True)``.
+    Its input is ``Landing.raw_lines(..., streaming=True)``. The files stay where they are, until
+    a nightly run finds them recorded in ``staged_files`` and archives them.
     """
 
     name = "file_loader"
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
-        return load_or_quarantine(number_lines(batch))
+        return load_or_quarantine(self.warehouse, number_lines(batch))
 
 
 class FirstDeliveries(StreamJob):
@@ -64,7 +65,7 @@ class UnidentifiedRows(StreamJob):
     name = "unidentified_rows"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnull("transaction_id"))
+        return without_id(stream)
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
         return [append(UNIDENTIFIED_TRANSACTIONS, batch)]

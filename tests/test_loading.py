@@ -23,6 +23,7 @@ from cardwatch.session import small_frame
 from cardwatch.sources.landing import Landing, number_lines
 from cardwatch.sources.replay import drop_text_files, drop_workbooks
 from cardwatch.sources.warehouse import Warehouse
+from cardwatch.streaming.ingest import FileLoader
 from cardwatch.tables import TERMINAL_SNAPSHOTS, TRANSACTION_FACTS, TRANSACTION_LINES
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
@@ -140,6 +141,18 @@ def test_a_refused_workbook_stays_until_it_is_replaced(landing, landing_dir, war
     assert values_of(problem_files(warehouse), "file_name") == names_in(landing_dir) == []
 
 
+def test_the_stream_and_the_nightly_run_never_both_load_a_file(landing, landing_dir, warehouse):
+    send(landing_dir, "transactions_a.txt", line(1))
+    load(landing, warehouse)
+    send(landing_dir, "transactions_a.txt", line(1))
+    send(landing_dir, "transactions_b.txt", line(2), line(3, amount="much"))
+    FileLoader(warehouse).catch_up(landing.raw_lines(TRANSACTIONS_PREFIX, streaming=True))
+    assert load(landing, warehouse) == ["1", "2"]
+    quarantined = ("transactions_b.txt", 3, "bad_amount", line(3, amount="much"))
+    assert rows_of(warehouse.read(facts.QUARANTINED_LINES)) == {quarantined: 1}
+    assert names_in(landing_dir) == []
+
+
 def test_a_missing_landing_folder_is_an_error(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         stage_files(Landing(spark, str(tmp_path / "mistyped")), warehouse)

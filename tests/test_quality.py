@@ -8,11 +8,12 @@ from cardwatch.plans import quality, rules
 from cardwatch.plans.quality_sql import FILE_LOAD_RECONCILIATION
 from cardwatch.plans.rules_sql import RULE_STEPS
 from cardwatch.quality.addresses import address_changes, place_history
+from cardwatch.quality.files import LOAD_LOG, log_totals
 from cardwatch.rules.definitions import SEQUENCE_ORDER
 from cardwatch.session import small_frame
 from cardwatch.tables import TERMINAL_SNAPSHOTS
 from tests.support.brute_force import components, edit_distance
-from tests.support.frames import march, rows_of, values_of
+from tests.support.frames import march, rows_of, table_frame, values_of
 from tests.support.sql import query
 
 HOME = ("Ольховск", "ул. Луговая, д. 12а")
@@ -136,3 +137,10 @@ def test_problem_files_are_the_failed_batches_and_the_refused_workbooks(spark, o
     ]
     problems = quality.problem_landing_files(spark, odd_dir)
     assert values_of(problems, "file_name") == sorted(failed + refused)
+
+
+def test_the_load_log_keeps_each_files_latest_entry(spark, warehouse):
+    for outcomes in [{"a": "loaded", "b": "failed"}, {"b": "loaded"}]:
+        totals = [{"file_name": name, "outcome": outcome} for name, outcome in outcomes.items()]
+        log = log_totals(warehouse, table_frame(spark, LOAD_LOG, totals))
+    assert rows_of(log, "file_name", "outcome") == Counter([("a", "loaded"), ("b", "loaded")])
