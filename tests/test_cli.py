@@ -1,6 +1,7 @@
 """A bank's first two nights, driven from the command line. All its files are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -87,3 +88,8 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["job", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in manual] == []
