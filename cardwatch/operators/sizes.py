@@ -1,4 +1,4 @@
-"""How large an input is, as known from its files before anything is computed."""
+"""Choices that depend on an input's size, as known from its files before anything is computed."""
 
 from pyspark.sql import DataFrame
 
@@ -36,3 +36,14 @@ def with_known_size(dimension: DataFrame) -> DataFrame:
     copy it sees whether the dimension is in fact small enough to broadcast.
     """
     return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+
+def arranged_for_folders(rows: DataFrame, column: str) -> DataFrame:
+    """Rows shuffled for writing one folder per value of ``column``, in few files.
+
+    Rebalancing spreads a large folder over many tasks. It would leave all folders of a small input
+    to a single task, so those are dealt out instead.
+    """
+    if input_bytes(rows) <= 2 * _BYTES_PER_TASK:
+        return rows.repartition(task_count(rows), column)
+    return rows.hint("rebalance", column)

@@ -93,10 +93,9 @@ def passports_of_one_person(clients: DataFrame, max_edits: int = 2) -> DataFrame
     documents = people.select(name("text").alias("a"), passport.alias("b"), "passport_num")
     # A name that has one passport and resembles no other name ties nothing together.
     ambiguous = documents.groupBy("a").agg((F.min("b") < F.max("b")).alias("several"))
-    linking = ambiguous.where("several").select("a").union(
-        resemblances.select(F.explode(F.array("a", "b")))
-    )
-    ties = materialize(lookup(documents, linking.distinct(), "a", "left_semi"))
+    resembling = resemblances.select(F.explode(F.array("a", "b")))
+    linking = ambiguous.where("several").select("a").union(resembling).distinct()
+    ties = materialize(lookup(documents, linking, "a", "left_semi"))
     components = connected_components(ties.select("a", "b").union(resemblances))
     passports = ties.select(F.col("b").alias("node"), "passport_num").distinct()
     members = passports.join(components, "node")

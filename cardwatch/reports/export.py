@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.clock import day_of
+from cardwatch.operators.sizes import arranged_for_folders
 from cardwatch.sources.folders import Folder
 from cardwatch.tables import FRAUD_REPORT
 
@@ -37,7 +38,7 @@ def export_report(events: DataFrame, root: str) -> str:
     folder = Folder(events.sparkSession, root)
     draft = f"_draft-{uuid.uuid4().hex}"
     dated = events.select(*FRAUD_REPORT.columns, day_of("event_dt").alias("event_date"))
-    writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+    writer = arranged_for_folders(dated, "event_date").write.partitionBy("event_date")
     writer.options(**_FORMAT).csv(folder.child(draft))
     last = max((int(name.removeprefix(_PREFIX)) for name in _exports(folder)), default=0)
     name = f"{_PREFIX}{last + 1:06d}"

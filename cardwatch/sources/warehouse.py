@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
+from cardwatch.operators.sizes import arranged_for_folders
 from cardwatch.session import concurrently, small_frame
 from cardwatch.sources.folders import Folder
 from cardwatch.tables import Table
@@ -176,8 +177,8 @@ class Warehouse:
             rows.write.parquet(path)
             return [Part(name, change.batch)]
         day = F.coalesce(day_of(table.day_column).cast("string"), F.lit(_UNKNOWN_DAY))
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        dated = arranged_for_folders(rows.withColumn("day", day), "day")
+        dated.write.partitionBy("day").parquet(path)
         return [
             Part(f"{name}/{entry}", change.batch, entry.removeprefix("day="))
             for entry in self.folder.names(name)

@@ -39,7 +39,7 @@ def test_a_repeated_run_replaces_itself_and_leaves_other_runs_alone(spark, wareh
 
 def test_any_text_and_time_survive_the_export(spark, tmp_path):
     texts = [None, "", " ", '"', '""', " a;b ", 'say "x"\\', "\\\"", "a\nb", "a\r\nb", "\r", "\0"]
-    texts += ["NULL", "#1", "﻿Ёж", "𝔸" * 5000]
+    texts += ["NULL", "#1", "\ufeffЁж", "𝔸" * 5000]
     rows = [(at("10 02:30:00.000001"), text, text, text, "diff_town", FIRST_RUN) for text in texts]
     export.export_report(small_frame(spark, rows * 2, FRAUD_REPORT.ddl), str(tmp_path))
     expected = Counter((march(10), *row) for row in rows * 2)
