@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sizes import task_count
 from cardwatch.sources.scratch import materialize
 
 
@@ -34,7 +35,9 @@ def _deletion_keys(texts: DataFrame, max_edits: int) -> DataFrame:
 
     Similar texts share such a remainder, and texts that share one are nearly similar.
     """
-    rests = texts.withColumns({"rest": F.col("text"), "at": F.lit(1)})
+    # Each text grows into hundreds of rows, which adaptive execution cannot foresee.
+    spread = texts.repartition(task_count(texts), "text")
+    rests = spread.withColumns({"rest": F.col("text"), "at": F.lit(1)})
     for _ in range(max_edits):
         # Deleting just past the end leaves the text as it is.
         positions = F.sequence("at", F.length("rest") + 1)
