@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
     def relabel(arcs: DataFrame, end: str, groups: DataFrame) -> DataFrame:
-        labelled = lookup(arcs, groups.withColumnRenamed("node", end), end, "inner")
+        labelled = skewed_lookup(arcs, groups.withColumnRenamed("node", end), end, "inner")
         return labelled.withColumn(end, F.col("component")).drop("component")
 
     arcs, levels = materialize(_arcs(edges)), []
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = materialize(between.where(F.col("a") != F.col("b")).distinct())
 
     def resolve(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        joined = lookup(fine, coarse.toDF("component", "final"), "component")
+        joined = skewed_lookup(fine, coarse.toDF("component", "final"), "component")
         return joined.select("node", F.coalesce("final", "component").alias("component"))
 
     return reduce(resolve, reversed(levels))
@@ -58,7 +58,7 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     ends = arcs.groupBy("b").count().join(sources.withColumnRenamed("node", "b"), "b", "left")
     is_junction = F.isnotnull("source") | (F.col("count") > 2)
     walks = materialize(
-        lookup(arcs, ends, "b", "inner")
+        skewed_lookup(arcs, ends, "b", "inner")
         .where(is_junction | (F.col("count") == 2))
         .select(
             F.col("a").alias("node"),
@@ -101,7 +101,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     known = sources.select("node", start.alias("best"), F.lit(True).alias("improved"))
     while not (frontier := known.where("improved")).isEmpty():
         further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
-        offers = lookup(walks, frontier.withColumnRenamed("node", "end"), "end", "inner")
+        offers = skewed_lookup(walks, frontier.withColumnRenamed("node", "end"), "end", "inner")
         candidates = offers.select("node", further.alias("offer")).unionByName(
             known.select("node", "best"), allowMissingColumns=True
         )
@@ -139,7 +139,7 @@ def diffuse(edges: DataFrame, steps: int, restart: float) -> dict[str, DataFrame
             (own_share[target] + (1 - restart) * F.avg(name)).alias(name)
             for name in ("score", "next")
         ]
-        sent = lookup(edges, sides[source].drop("degree"), source, "inner")
+        sent = skewed_lookup(edges, sides[source].drop("degree"), source, "inner")
         sides[target] = sent.groupBy(target).agg(degree, *received)
         source, target = target, source
     return {

@@ -1,14 +1,24 @@
 """Joins from many rows to their dimension."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _restated(key: str) -> Column:
-    """The key's value, as an expression that the optimizer does not trace back to the column."""
-    return F.greatest(key, key)
+def _join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    where: Column | None,
+    stated: Callable[[str], Column],
+) -> DataFrame:
+    matches = {key: f"_{key}_match" for key in ([on] if isinstance(on, str) else on)}
+    conditions = [stated(key) == stated(match) for key, match in matches.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(dimension.withColumnsRenamed(matches), conditions, how).drop(*matches.values())
 
 
 def lookup(
@@ -18,19 +28,28 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a dimension with few rows per key.
-
-    No strategy is forced, because every dimension grows with the bank. Spark broadcasts it while
-    its size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are
-    shuffled, and adaptive execution splits the partition of a hot key over many tasks.
+    """A plain equi-join that leaves the columns of ``rows`` in place and adds the dimension's.
 
-    Spark forgoes that split if the join shares its shuffle with an aggregation by the same key
-    before or after it. Joining on the restated key gives the join a shuffle of its own.
+    No strategy is forced, because every dimension grows with the data. Spark broadcasts it while
+    its size is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond that.
 
     ``where`` is a further join condition on columns other than the keys.
     """
-    matches = {key: f"_{key}_match" for key in ([on] if isinstance(on, str) else on)}
-    conditions = [_restated(key) == _restated(match) for key, match in matches.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(dimension.withColumnsRenamed(matches), conditions, how).drop(*matches.values())
+    return _join(rows, dimension, on, how, where, F.col)
+
+
+def skewed_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """:func:`lookup` for rows in which one key may dominate, next to an aggregation by that key.
+
+    Adaptive execution splits the partition of a hot key over many tasks, but not if the join shares
+    its shuffle with such an aggregation. Joining on an expression that the optimizer does not trace
+    back to the key gives the join a shuffle of its own. The price is that no filter on the key
+    reaches a scan and no existing partitioning is used.
+    """
+    return _join(rows, dimension, on, how, where, lambda key: F.greatest(key, key))
