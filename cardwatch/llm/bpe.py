@@ -26,6 +26,20 @@ from cardwatch.llm.text import binary_array, raw_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that Unicode has gained since version 16, which tiktoken's tables have.
+# The regex package knows them, so they are hidden from it to get the same pieces.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = regex.sub(
+    r"\s*([0-9A-F]+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CODE_POINTS}]"
+)
+
 # A matrix costs the square of its width per row, so still longer pieces are merged with a heap.
 _WIDTHS = (0, 4, 6, 8, 11, 16, 32, 128, 1024)
 _NO_RANK = np.iinfo(np.int32).max
@@ -99,7 +113,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. No token is special."""
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
+        has_newer = pc.any(pc.match_substring_regex(texts, _NEWER_CHARACTER)).as_py()
+        pieces_of = self._split_masked if has_newer else self._pattern.findall
+        split = [pieces_of(text) for text in texts.to_pylist()]
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(pieces.dictionary.view(pa.large_binary()))
         used = pieces.indices.to_numpy()
@@ -116,6 +132,10 @@ class Tokenizer:
         is_known = pc.and_(ids.is_valid(), pa.array(unknown == 0))
         return pc.if_else(is_known, binary_array(data, bounds[firsts]), None)
 
+    def _split_masked(self, text: str) -> list[str]:
+        masked = regex.sub(_NEWER_CHARACTER, "\uffff", text)
+        return [text[slice(*piece.span())] for piece in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, written over the bytes of each piece, with their start and count per piece."""
         data, bounds = raw_bytes(pieces)
