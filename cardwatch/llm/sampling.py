@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_of
 
+# Draws are tallied in levels that grow by this ratio, so any corpus fills only a few thousand.
+_LEVEL_RATIO = 1.005
+
 
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that only the keys decide, so a retried task repeats it."""
@@ -26,9 +29,10 @@ def sample_texts(
     callers reduce the copies. A text's chance is inversely proportional to its ``rarity``.
     """
     draw = uniform("text") if rarity is None else uniform("text") * rarity
-    size = F.octet_length("text")
+    level, size = F.ceil(F.log(_LEVEL_RATIO, draw)), F.octet_length("text")
     eligible = rows.withColumn("text", text_of()).where(size <= max_bytes)
-    draws = eligible.select(draw.alias("draw"), size.alias("size")).distinct()
-    first = np.array(draws.orderBy("draw", "size").limit(max_texts).collect()).reshape(-1, 2)
-    last_draw = first[np.cumsum(first[:, 1]) <= max_bytes, 0].max(initial=0.0)
-    return eligible.where(draw <= float(last_draw))
+    texts = eligible.select(level.alias("level"), draw, size.alias("size")).distinct()
+    tally = texts.groupBy("level").agg(F.count("*"), F.sum("size")).collect()
+    levels, counts, sizes = np.array(sorted(tally), np.int64).reshape(-1, 3).T
+    taken = levels[(counts.cumsum() <= max_texts) & (sizes.cumsum() <= max_bytes)]
+    return eligible.where(level <= int(taken[-1]) if len(taken) else F.lit(False))
