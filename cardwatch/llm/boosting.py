@@ -46,12 +46,18 @@ class BoostedTrees(NamedTuple):
         tree, row = np.arange(trees), np.arange(len(rows))[:, None]
         nodes = np.ones((len(rows), trees), np.int64)
         for _ in range(width.bit_length() - 1):
-            nodes = 2 * nodes + (rows[row, self.features[tree, nodes]] > self.thresholds[tree, nodes])
+            values = rows[row, self.features[tree, nodes]]
+            nodes = 2 * nodes + (values > self.thresholds[tree, nodes])
         return self.leaves[tree, nodes - width].sum(axis=1)
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 6, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 6,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Grow each tree level by level from histograms of the log loss's first two derivatives."""
         shape, each = (trees, 2**depth), np.arange(len(rows))

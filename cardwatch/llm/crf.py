@@ -52,7 +52,7 @@ class Posterior(NamedTuple):
 
     @classmethod
     def of(cls, scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> "Posterior":
-        """Pass messages both ways. ``transitions[a, b]`` scores label ``b`` directly after ``a``."""
+        """Pass messages both ways. ``transitions[a, b]`` scores label ``b`` just after ``a``."""
         potentials = np.exp(scores - scores.max(axis=0), dtype=np.float64)
         factors = np.exp(transitions - transitions.max())
         forward = _incoming(potentials, factors, starts)

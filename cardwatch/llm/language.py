@@ -122,9 +122,9 @@ class LanguageModel:
         starts = np.diff(words.rows, prepend=-1) != 0
         marginals = Posterior.of(scores[:, words.ids], self.transitions, starts).marginals()
 
-        familiar = words.distinct.count(self.alphabet.__contains__) / words.distinct.lengths
-        weighted = marginals * familiar[words.ids]
-        shares = np.stack([np.bincount(words.rows, own, count) for own in weighted])
+        weighted = marginals * words.distinct.count(self.alphabet.__contains__)[words.ids]
+        letters = np.maximum(words.totals(words.distinct.lengths[words.ids]), 1)
+        shares = np.stack([np.bincount(words.rows, own, count) for own in weighted]) / letters
         has_letter = words.totals(words.distinct.count(str.isalpha)[words.ids]) > 0
         names = pa.array([*self.languages, UNDETERMINED])
 
@@ -138,7 +138,7 @@ class LanguageModel:
         )
         return {
             "lang_pred": names.take(np.where(has_letter, shares.argmax(axis=0), len(names) - 1)),
-            "score": has_letter * np.minimum(shares.max(axis=0) / np.maximum(words.counts, 1), 1),
+            "score": has_letter * np.minimum(shares.max(axis=0), 1),
             "lang_spans": list_array(spans, np.bincount(words.rows[opens], minlength=count)),
         }
 
@@ -214,7 +214,7 @@ def _slice_bytes(model: LanguageModel) -> int:
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and ``lang_spans``, all from the text alone.
 
-    The score is the expected share of the words that are in that language, so it is low for a mixed
+    The score is the expected share of the letters in words of that language, and low for a mixed
     text; letters that no training text had count for no language. Of equal languages the first by
     name wins. A text without a letter is ``und`` with score 0. Each span has the ``lang`` of a run
     of words and its ``start`` and exclusive ``end`` in code points.

@@ -102,7 +102,7 @@ _NAMES = {
 }
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed under", "released under", "distributed under")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
@@ -119,5 +119,6 @@ def known_texts() -> Iterator[tuple[str, str]]:
             for name in (identifier, f"{identifier} License", *_NAMES.get(identifier, ()))
             for subject in _SUBJECTS
             for verb in _VERBS
-            for article in _ARTICLES
+            # Before other names, "a" could turn one licence into another, as in "a GPL".
+            for article in (*_ARTICLES, *["a"] * identifier.startswith("CC"))
         )

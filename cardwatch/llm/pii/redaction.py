@@ -18,8 +18,7 @@ from cardwatch.llm.pii.candidates import SUSPECT_LINE, describe, propose
 from cardwatch.llm.pii.patterns import KINDS, Span, certain_spans
 from cardwatch.llm.sampling import sample_texts
 
-FINDINGS_TYPE = "array<struct<kind: string, start: int, end: int, chance: double, certain: boolean>>"
-
+_FINDING = "struct<kind: string, start: int, end: int, chance: double, certain: boolean>"
 _CANDIDATES_AT_ONCE = 8_192
 _THRESHOLDS = np.linspace(0.1, 0.9, 17)
 # One line in so many is kept from the trees, to calibrate them.
@@ -86,7 +85,7 @@ class SpanModel(NamedTuple):
 
 
 def _labelled_candidates(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features, kinds and labels of all candidates; true are those that match a span exactly."""
+    """The features, kinds and labels of all candidates; true are those that equal a span."""
     annotated = [{Span(**span) for span in spans or ()} for spans in examples["spans"].to_pylist()]
     features, kinds, labels = [], [], []
     for row, offset, line in _suspect_lines(examples["text"].combine_chunks()):
@@ -127,8 +126,9 @@ def fit(
     features, kinds, labels = _labelled_candidates(table.filter(is_spared))
     log_odds = trees.log_odds(features)
     calibration = Calibration.fit(log_odds, labels)
+    chances = calibration(log_odds)
     thresholds = {
-        kind: _best_threshold(calibration(log_odds[kinds == kind]), labels[kinds == kind], miss_cost)
+        kind: _best_threshold(chances[kinds == kind], labels[kinds == kind], miss_cost)
         for kind in KINDS
     }
     return SpanModel(trees, calibration, thresholds)
@@ -139,7 +139,7 @@ def detect(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     Spans that are certain by their form are always among them, and may overlap others.
     """
-    schema = f"findings {FINDINGS_TYPE}"
+    schema = f"findings array<{_FINDING}>"
     return annotate(documents, lambda texts: {"findings": model.find(texts)}, schema)
 
 
