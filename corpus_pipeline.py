@@ -1,8 +1,8 @@
 """From raw documents to a shuffled, tokenised training mixture.
 
-Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` that works on all that the one before
-it has kept. All but the last return the columns that they were given. The operators' docstrings
-say what becomes of null values, empty texts and repeated rows.
+Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` that works on all that the one
+before it has kept. All but the last return the columns that they were given. The operators'
+docstrings say what becomes of null values, empty texts and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
