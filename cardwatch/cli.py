@@ -13,13 +13,15 @@ from cardwatch.loading.holders import HOLDER_TABLES, seed_holders
 from cardwatch.loading.staging import problem_files
 from cardwatch.plans.catalog import JOBS
 from cardwatch.reports.export import export_report
-from cardwatch.reports.store import latest_run, stored_report
+from cardwatch.reports.store import current_report, report_folder, stored_report, whole_report
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
 from cardwatch.session import build_session
+from cardwatch.sources import compaction
 from cardwatch.sources.landing import Landing
 from cardwatch.sources.master_data import read_master_table
 from cardwatch.sources.scratch import temporary_workspace
 from cardwatch.sources.warehouse import Warehouse
+from cardwatch.tables import FRAUD_REPORT
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +41,42 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     report_dt = args.report_time or datetime.now().replace(microsecond=0)
     summary = run_daily(Landing(spark, args.landing, args.archive), warehouse, report_dt, limits)
     if problems := problem_files(warehouse).count():
-        log.warning("%d files await correction: see refused_files and failed_batches", problems)
+        log.warning("%d files need attention: see problem_files", problems)
     return summary
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a stored report as text files, one folder per day."""
     warehouse = Warehouse(spark, args.warehouse)
-    events = stored_report(warehouse, args.report_time or latest_run(warehouse))
+    time = args.report_time
+    events = stored_report(warehouse, time) if time else current_report(warehouse)
     print(export_report(events, args.to))
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Query the warehouse's tables in Spark SQL."""
-    Warehouse(spark, args.warehouse).publish_views()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.publish_views()
+    whole_report(warehouse).createOrReplaceTempView(FRAUD_REPORT.name)
+    problem_files(warehouse).createOrReplaceTempView("problem_files")
     return spark.sql(args.query)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the tables that are stored by day."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in warehouse.tables():
+        if table.day_column:
+            compaction.compact(warehouse, table)
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the superseded and unfinished files, which may be removed while nothing is running."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for path in warehouse.unused_paths() + report_folder(warehouse).unused_paths():
+        print(path)
+
+
 def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named job on a folder of Parquet tables."""
     lasting = {"warehouse_dir": args.warehouse} if args.warehouse else {}
@@ -109,10 +130,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--probing-rejects", type=int, default=DEFAULT_LIMITS.probing_rejects)
 
     options = add(export, stored)
-    options.add_argument("--to", required=True, help="the folder that receives the exports")
-    options.add_argument("--report-time", type=_wall_clock, help="default: the latest")
+    options.add_argument("--to", required=True, help="the folder that receives the export")
+    options.add_argument("--report-time", type=_wall_clock, help="default: the latest, backfilled")
 
     add(sql, stored, shown).add_argument("query")
+    add(compact, stored)
+    add(unused, stored)
 
     options = add(job, shown)
     options.add_argument("name", choices=JOBS, metavar="name")

@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.ordering import fields_of, nulls_last
-from cardwatch.loading.lines import (
-    TOO_MANY_FIELDS,
-    check_lines,
-    convert_fields,
-    is_good,
-    transaction_files,
-)
-from cardwatch.loading.staging import (
-    FAILED_BATCHES,
-    OVERLONG_LINES,
-    STAGED_FILES,
-    STAGED_TRANSACTIONS,
-)
+from cardwatch.loading.ledger import FAILED_BATCHES, PIECE
+from cardwatch.loading.lines import TOO_MANY_FIELDS, check_lines, convert_fields, is_good
+from cardwatch.loading.staging import OVERLONG_LINES, STAGED_TRANSACTIONS, new_pieces, record_pieces
 from cardwatch.loading.upsert import upsert
 from cardwatch.operators.joins import lookup
 from cardwatch.sources.scratch import materialize
@@ -37,6 +27,7 @@ DEDUPLICATED_TRANSACTIONS = Table(
     "deduplicated_transactions",
     {**CARD_TRANSACTIONS.columns, "copies": "bigint", "conflicting": "boolean"},
 )
+DAILY_TRANSACTIONS = Table("daily_transactions", CARD_TRANSACTIONS.columns, "transaction_date")
 CURRENT_TRANSACTIONS = Table("current_transactions", OPERATION, day_column="transaction_date")
 UNIDENTIFIED_TRANSACTIONS = Table("unidentified_transactions", CARD_TRANSACTIONS.columns)
 UNMERGED_LINES = Table("unmerged_lines", QUARANTINED_LINES.columns)
@@ -58,13 +49,25 @@ def load_staged_batches(warehouse: Warehouse) -> None:
     staged = warehouse.read(STAGED_TRANSACTIONS)
     checked = convert_fields(staged.withColumn("has_surplus", F.lit(False)))
     overlong = warehouse.read(OVERLONG_LINES).select(*LINE_ORIGIN, F.lit(TOO_MANY_FIELDS))
-    faults = checked.where(~is_good()).select(*LINE_ORIGIN, "verdict").union(overlong)
+    first_bad = F.when(~is_good(), F.col("first"))
     failed = materialize(
-        faults.groupBy("file_name").agg(
-            F.count("*").alias("bad_lines"),
-            F.min("line_no").alias("first_bad_line"),
-            F.min_by("verdict", "line_no").alias("first_fault"),
+        checked.select(*LINE_ORIGIN, "verdict")
+        .union(overlong)
+        .groupBy("file_name", "verdict")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_no").alias("first"),
+            F.max("line_no").alias("last"),
+        )
+        .groupBy("file_name")
+        .agg(
+            F.sum(F.when(~is_good(), F.col("lines"))).alias("bad_lines"),
+            F.min(first_bad).alias("first_bad_line"),
+            F.min_by("verdict", first_bad).alias("first_fault"),
+            F.min("first").alias("first_held"),
+            F.max("last").alias("last_held"),
         )
+        .where("bad_lines > 0")
     )
     warehouse.commit(
         append(TRANSACTION_FACTS, lookup(checked, failed, "file_name", "left_anti")),
@@ -77,14 +80,15 @@ def load_staged_batches(warehouse: Warehouse) -> None:
 def load_or_quarantine(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
     """The changes that load the good lines and quarantine the bad ones with their fault.
 
-    A bad line holds back only itself. Files that any loader has taken before are left out.
+    A bad line holds back only itself. Files, or pieces of one, that any loader has taken before are
+    left out, unless they failed to load: those are loaded now and cleared from staging.
     """
-    new = lookup(lines, warehouse.read(STAGED_FILES), "file_name", "left_anti")
-    checked = check_lines(new)
+    pieces = new_pieces(warehouse, lines)
+    checked = check_lines(lookup(lines, pieces.select(PIECE), PIECE, "left_semi"))
     return [
         append(TRANSACTION_FACTS, checked.where(is_good())),
         append(QUARANTINED_LINES, checked.where(~is_good())),
-        append(STAGED_FILES, transaction_files(new)),
+        *record_pieces(warehouse, pieces),
     ]
 
 
@@ -92,19 +96,19 @@ def latest_per_id(transactions: DataFrame) -> DataFrame:
     """One row per non-null transaction id, the latest delivery winning.
 
     Deliveries of one day are ranked by their values. ``copies`` counts an id's rows, and
-    ``conflicting`` says whether their 64-bit fingerprints disagree. This is an aggregation, so an
-    id that is repeated very often is reduced before the shuffle.
+    ``conflicting`` says whether their values disagree. This is an aggregation, so an id
+    that is repeated very often is reduced before the shuffle.
     """
     values = nulls_last(_VALUES)
     newest_first = -F.unix_date("load_dt")
-    fingerprint = F.xxhash64(*values)
+    content = F.struct(*_VALUES)
     return (
         transactions.where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
             F.min(F.struct(newest_first.alias("age"), *values, "load_dt")).alias("winner"),
             F.count("*").alias("copies"),
-            (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
+            (F.min(content) != F.max(content)).alias("conflicting"),
         )
         .select("*", *fields_of("winner", [*_VALUES, "load_dt"]))
         .select(*DEDUPLICATED_TRANSACTIONS.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.money import TOTAL, success_total
+from cardwatch.operators.groups import salted_lookup
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import fits_broadcast
 from cardwatch.sources.warehouse import Warehouse, overwrite
@@ -74,10 +75,12 @@ def with_holder(transactions: DataFrame, holders: DataFrame, how: str = "left")
 
     The holders are thus no larger than a copy of the master data per card. Spark would take them
     for the product of those tables and shuffle the facts before it learns better, so they are
-    broadcast if the master data is within the session's limit. Beyond it the join is shuffled.
+    broadcast if the master data is within the session's limit. Beyond it the join is shuffled, with
+    the rows of hot cards dealt out over many tasks.
     """
-    side = F.broadcast(holders) if fits_broadcast(holders) else holders
-    return lookup(transactions, side, "card_num", how)
+    if fits_broadcast(holders):
+        return lookup(transactions, F.broadcast(holders), "card_num", how)
+    return salted_lookup(transactions, holders, "card_num", how)
 
 
 def client_portfolios(

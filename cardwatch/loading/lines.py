@@ -31,19 +31,34 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def header_names() -> Column:
+    """The column names in a file's first line; null for any other line."""
+    return F.when(F.col("line_no") == 1, F.split(F.regexp_replace("line_text", "^\ufeff", ""), ";"))
+
+
+def header_remark() -> Column:
+    """What is odd about a file's first line, if anything, for loaders that go by position."""
+    is_odd = header_names() != F.lit(list(OPERATION))
+    has_other_line_ends = F.col("line_text").contains("\r")
+    return F.when(is_odd & has_other_line_ends, "cr_line_ends").when(is_odd, "unexpected_header")
+
+
+def split_lines(
+    lines: DataFrame, places: Column | None = None, width: Column | int = len(OPERATION)
+) -> DataFrame:
     """The feed's data lines with their seven fields as text, and whether a line ``has_surplus``.
 
-    The files know no quoting. Only empty and missing fields are null, and nothing is trimmed.
+    The fields stand in their usual order, or else at the array of ``places`` among ``width``. The
+    files know no quoting. Only empty and missing fields are null, and nothing is trimmed.
     """
     data = lines.where(in_transaction_file() & is_data_line())
     fields = {
-        name: F.nullif(F.get("_fields", position), F.lit(""))
-        for position, name in enumerate(OPERATION)
+        name: F.nullif(F.get("_fields", usual if places is None else places[usual]), F.lit(""))
+        for usual, name in enumerate(OPERATION)
     }
     return (
         data.withColumn("_fields", F.split("line_text", ";"))
-        .withColumns({**fields, "has_surplus": F.size("_fields") > len(OPERATION)})
+        .withColumns({**fields, "has_surplus": F.size("_fields") > width})
         .drop("_fields")
     )
 

@@ -2,72 +2,93 @@
 
 A file's rows and its entry in ``staged_files`` are committed together, and only then is the file
 archived. A run that dies in between finds the entry, loads nothing and finishes the archiving.
-Refused workbooks stay in the landing folder, where their sender can replace them.
+No file leaves the landing folder unless it was read or is listed by :func:`problem_files`, and no
+file stops the others. Refused workbooks stay there, where their sender can replace them.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.loading import ledger
+from cardwatch.loading.ledger import FAILED_BATCHES, PIECE, STAGED_FILES
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX, split_lines
 from cardwatch.loading.workbooks import BLACKLIST_FEED, REFUSED_FILES, TERMINAL_FEED, WorkbookFeed
 from cardwatch.operators.joins import lookup
-from cardwatch.session import concurrently, small_frame
+from cardwatch.session import concurrently
 from cardwatch.sources.landing import Landing, number_lines
-from cardwatch.sources.warehouse import Warehouse, append, create, overwrite
+from cardwatch.sources.scratch import materialize
+from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite
 from cardwatch.tables import LINE_ORIGIN, OPERATION, Table, text_columns
 
-log = logging.getLogger(__name__)
-
-STAGED_FILES = Table("staged_files", text_columns("file_name"))
 STAGED_TRANSACTIONS = Table("staged_transactions", {**LINE_ORIGIN, **text_columns(*OPERATION)})
 OVERLONG_LINES = Table("overlong_lines", {**LINE_ORIGIN, "line_text": "string"})
-FAILED_BATCHES = Table(
-    "failed_batches",
-    {
-        "file_name": "string",
-        "bad_lines": "bigint",
-        "first_bad_line": "bigint",
-        "first_fault": "string",
-    },
-)
+# The files that were archived unread, because they cannot be read or their name was used before.
+SKIPPED_FILES = Table("skipped_files", text_columns(*PIECE, "stamp", "reason"))
+
+NAME_USED_BEFORE = "name_used_before"
+
+
+def new_pieces(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The ledger's rows for those files among the lines that are new or failed to load before."""
+    compared = ledger.compared_with_ledger(warehouse, ledger.pieces_of(lines))
+    return materialize(compared.where("NOT is_known").select(*STAGED_FILES.columns))
 
 
-def stage_lines(warehouse: Warehouse, lines: DataFrame, names: DataFrame) -> None:
-    """Stage the ``lines`` of the files in ``names`` and set aside those with too many fields.
+def record_pieces(warehouse: Warehouse, pieces: DataFrame) -> list[Change]:
+    """The changes that enter new transaction files into the ledger.
 
-    A file that bears the name of a failed batch is its correction and takes its place.
+    A file that bears the name of a failed batch is its correction, so they also clear that batch.
     """
-    split = split_lines(lookup(lines, names, "file_name", "left_semi"))
-    new_rows = [
-        (STAGED_TRANSACTIONS, split.where(~F.col("has_surplus"))),
-        (OVERLONG_LINES, split.where("has_surplus")),
-        (STAGED_FILES, names),
+    recorded = append(STAGED_FILES, pieces, TRANSACTIONS_PREFIX)
+    if not warehouse.exists(FAILED_BATCHES):
+        return [recorded]
+    earlier = ledger.entries(warehouse, TRANSACTIONS_PREFIX)
+    again = ledger.compared_with(pieces, earlier.where("held_back")).where("is_known")
+    names = materialize(again.select("file_name").distinct())
+    if names.isEmpty():
+        return [recorded]
+    remaining = lookup(earlier, names, "file_name", "left_anti", F.col("held_back"))
+    cleared = [
+        overwrite(table, lookup(warehouse.read(table), names, "file_name", "left_anti"))
+        for table in (STAGED_TRANSACTIONS, OVERLONG_LINES, FAILED_BATCHES)
     ]
-    changes = [append(table, rows) for table, rows in new_rows]
-    if not warehouse.read(FAILED_BATCHES).join(names, "file_name", "left_semi").isEmpty():
-        outdated = [table for table, _ in new_rows] + [FAILED_BATCHES]
-        changes[:0] = [
-            overwrite(table, lookup(warehouse.read(table), names, "file_name", "left_anti"))
-            for table in outdated
-        ]
-    warehouse.commit(*changes)
+    return [*cleared, overwrite(STAGED_FILES, remaining, TRANSACTIONS_PREFIX), recorded]
+
 
+def stage_lines(warehouse: Warehouse, lines: DataFrame, pieces: DataFrame) -> list[Change]:
+    """The changes that stage the lines of new ``pieces`` and set aside the overlong ones."""
+    split = split_lines(lookup(lines, pieces.select(PIECE), PIECE, "left_semi"))
+    return [
+        *record_pieces(warehouse, pieces),
+        append(STAGED_TRANSACTIONS, split.where(~F.col("has_surplus"))),
+        append(OVERLONG_LINES, split.where("has_surplus")),
+    ]
 
-def _stage_text_files(landing: Landing, warehouse: Warehouse, names: DataFrame) -> None:
-    stage_lines(warehouse, number_lines(landing.raw_lines(TRANSACTIONS_PREFIX)), names)
+
+def _stage_text_files(landing: Landing, warehouse: Warehouse, files: DataFrame) -> None:
+    lines = number_lines(landing.raw_lines(TRANSACTIONS_PREFIX))
+    read = ledger.pieces_of(lines).withColumnRenamed("stamp", "read_stamp")
+    listed = materialize(files.select(*PIECE, "stamp", "is_empty").join(read, PIECE, "left"))
+    is_taken = F.col("is_empty") | F.isnotnull("read_stamp")
+    unread = listed.where(~is_taken).select("file_name", F.lit("no_line_read").alias("reason"))
+    warehouse.commit(
+        *stage_lines(warehouse, lines, listed.where(is_taken)),
+        overwrite(REFUSED_FILES, unread, TRANSACTIONS_PREFIX),
+    )
 
 
 def _stage_workbooks(
-    feed: WorkbookFeed, landing: Landing, warehouse: Warehouse, names: DataFrame
+    feed: WorkbookFeed, landing: Landing, warehouse: Warehouse, files: DataFrame
 ) -> None:
-    intake = feed.read(landing.contents(feed.prefix, names))
+    intake = feed.read(landing.contents(feed.prefix, files))
     changes = [intake.refusals, create(feed.staging)]
     if not intake.accepted.isEmpty():
-        changes += [append(feed.staging, intake.rows), append(STAGED_FILES, intake.accepted)]
+        accepted = files.join(intake.accepted, "file_name", "left_semi")
+        recorded = accepted.selectExpr("*", "string(NULL) remark", "bigint(NULL) first_data_line")
+        changes += [append(feed.staging, intake.rows), append(STAGED_FILES, recorded, feed.prefix)]
     warehouse.commit(*changes)
 
 
@@ -79,41 +100,52 @@ _STAGERS = {
 FEED_PREFIXES = tuple(_STAGERS)
 
 
-def not_yet_staged(warehouse: Warehouse, names: DataFrame) -> DataFrame:
-    """Those of the file ``names`` that are new, or whose earlier delivery failed to load."""
-    failed = warehouse.read(FAILED_BATCHES)
-    settled = warehouse.read(STAGED_FILES).join(failed, "file_name", "left_anti")
-    return names.join(settled, "file_name", "left_anti")
+def _set_aside(landing: Landing, warehouse: Warehouse, files: DataFrame) -> None:
+    """Archive files unread. Each is reported, unless it is the very file that was taken before."""
+    reason = F.coalesce("defect", F.lit(NAME_USED_BEFORE))
+    others = files.where(~F.col("stamp").eqNullSafe(F.col("known_stamp")))
+    unnoted = others.join(warehouse.read(SKIPPED_FILES), [*PIECE, "stamp"], "left_anti")
+    warehouse.commit(append(SKIPPED_FILES, unnoted.withColumn("reason", reason)))
+    landing.archive(files)
 
 
 def stage_files(
     landing: Landing, warehouse: Warehouse, prefixes: Sequence[str] = FEED_PREFIXES
 ) -> None:
-    """Stage and archive the waiting files of the feeds with the given name prefixes."""
-    if not landing.folder.exists(""):
-        raise FileNotFoundError(f"there is no landing folder {landing.folder.uri}")
-    spark = warehouse.spark
-    waiting = [name for name in landing.folder.names() if name.startswith(tuple(prefixes))]
-    if not waiting:
-        return
-    # Fixing the list now keeps a file that lands during the run from being archived unread.
-    names = small_frame(spark, [(name,) for name in waiting], STAGED_FILES.ddl)
-    new_names = not_yet_staged(warehouse, names)
-    if warehouse.exists(STAGED_FILES) and (repeats := len(waiting) - new_names.count()):
-        log.warning("%d files bear the name of one staged before and are only archived", repeats)
-
-    def stage(prefix: str) -> None:
-        if any(name.startswith(prefix) for name in waiting):
-            own = new_names.where(F.col("file_name").startswith(prefix))
-            _STAGERS[prefix](landing, warehouse, own)
-
-    concurrently(spark, [partial(stage, prefix) for prefix in prefixes])
-    landing.archive(names.join(warehouse.read(STAGED_FILES), "file_name", "left_semi"))
+    """Stage and archive the waiting files of the feeds with the given name prefixes.
+
+    Uploads that are under way, and files that land during the run, are left for the next one.
+    """
+    feed = F.coalesce(*(F.when(F.col("entry").startswith(prefix), prefix) for prefix in prefixes))
+    files = materialize(
+        ledger.compared_with_ledger(warehouse, landing.waiting(prefixes))
+        .withColumn("defect", F.max("defect").over(Window.partitionBy("entry")))
+        .withColumn("feed", F.when(~F.col("is_known") & F.isnull("defect"), feed))
+    )
+    feeds = {feed for (feed,) in files.select("feed").distinct().collect()}
+    # Known and unreadable files go first, so that the scans meet only new ones.
+    if None in feeds:
+        _set_aside(landing, warehouse, files.where(F.isnull("feed")))
+    stagers = [
+        partial(_STAGERS[feed], landing, warehouse, files.where(F.col("feed") == feed))
+        for feed in feeds - {None}
+    ]
+    if stagers:
+        concurrently(warehouse.spark, stagers)
+        landing.archive(files.join(warehouse.read(STAGED_FILES), PIECE, "left_semi"))
 
 
 def problem_files(warehouse: Warehouse) -> DataFrame:
-    """The files that await their sender's correction: ``file_name`` and ``reason``."""
+    """The files that someone should look at: ``file_name`` and ``reason``.
+
+    These were refused, failed to load, were archived unread, or have an unexpected first line.
+    """
     failed = warehouse.read(FAILED_BATCHES).selectExpr(
         "file_name", "format_string('%s in line %d', first_fault, first_bad_line) AS reason"
     )
-    return warehouse.read(REFUSED_FILES).union(failed)
+    remarked = warehouse.read(STAGED_FILES).select("file_name", "remark").dropna()
+    # An unreadable file is no longer a problem once a readable one has come in its place.
+    skipped = ledger.compared_with_ledger(warehouse, warehouse.read(SKIPPED_FILES))
+    unresolved = skipped.where((F.col("reason") == NAME_USED_BEFORE) | ~F.col("is_known"))
+    problems = warehouse.read(REFUSED_FILES).union(failed).union(remarked)
+    return problems.union(unresolved.select("file_name", "reason")).distinct()

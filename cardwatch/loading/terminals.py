@@ -9,7 +9,7 @@ from cardwatch.functions.clock import OPEN_END, day_of
 from cardwatch.functions.ordering import fields_of, nulls_last
 from cardwatch.loading.upsert import KEPT, upsert
 from cardwatch.loading.workbooks import STAGED_TERMINALS, TERMINAL_FEED
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.operators.sizes import with_known_size
 from cardwatch.sources.warehouse import Warehouse, append, overwrite, truncate
 from cardwatch.tables import TERMINAL_HISTORY, TERMINAL_SNAPSHOTS, TERMINAL_STATE, Table
@@ -24,14 +24,12 @@ def without_idle_lists(snapshots: DataFrame) -> DataFrame:
 
     What is left has the same changes of type, city and address, and is far cheaper to sort.
     """
-    fingerprint = F.xxhash64(*nulls_last(TERMINAL_STATE))
-    terminals = snapshots.groupBy("terminal_id").agg(
-        F.min("effective_from").alias("_since"),
-        (F.min(fingerprint) == F.max(fingerprint)).alias("_steady"),
-    )
-    steady = with_known_size(terminals.where("_steady"))
+    states = snapshots.groupBy("terminal_id", *TERMINAL_STATE)
+    firsts = states.agg(F.min("effective_from").alias("_since")).groupBy("terminal_id")
+    terminals = firsts.agg(F.min("_since").alias("_since"), F.count("*").alias("_states"))
+    steady = with_known_size(terminals.where("_states = 1"))
     is_later = F.col("effective_from") > F.col("_since")
-    return lookup(snapshots, steady, "terminal_id", "left_anti", is_later)
+    return skewed_lookup(snapshots, steady, "terminal_id", "left_anti", is_later)
 
 
 def address_history(snapshots: DataFrame) -> DataFrame:
@@ -145,41 +143,41 @@ def merge_terminal_workbooks(warehouse: Warehouse, files: DataFrame) -> DataFram
     )
 
 
+def _daily_states(snapshots: DataFrame) -> DataFrame:
+    """Each ``terminal`` and listed ``_day`` with one ``_state``, the greatest if it has several."""
+    state = F.struct("terminal_city", "terminal_type", F.col("effective_from").alias("snapshot_dt"))
+    known = snapshots.where(F.isnotnull("terminal_id"))
+    states = known.groupBy("terminal_id", "effective_from").agg(F.max(state))
+    return states.toDF("terminal", "_day", "_state")
+
+
 def with_terminal_of_the_day(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``terminal_type``, ``terminal_city`` and ``snapshot_dt`` as known on each row's day.
 
-    Snapshots that say the same on consecutive days are folded into one period, so that a row
-    meets only the few periods of its terminal. The last period has no end.
+    Each day on which a terminal was used is first given its latest list, so the rows join by
+    equality and meet one row each, however the lists are spaced.
     """
-    state = F.max(F.struct("terminal_city", "terminal_type")).alias("state")
-    known = snapshots.where(F.isnotnull("terminal_id"))
-    daily = known.groupBy(F.col("terminal_id").alias("terminal"), "effective_from").agg(state)
-    by_day = Window.partitionBy("terminal").orderBy("effective_from")
-    repeats_yesterday = (F.lag("state").over(by_day) == F.col("state")) & (
-        F.lag("effective_from").over(by_day) == F.date_sub("effective_from", 1)
-    )
-    last_day = F.max("effective_from")
-    periods = (
-        daily.withColumns(
-            {
-                "starts": ~F.coalesce(repeats_yesterday, F.lit(False)),
-                "next_day": F.lead("effective_from").over(by_day),
-            }
-        )
-        .withColumn("_from", F.max(F.when(F.col("starts"), F.col("effective_from"))).over(by_day))
-        .groupBy("terminal", "_from", "state.terminal_type", "state.terminal_city")
-        .agg(last_day.alias("_last"), F.max_by("next_day", "effective_from").alias("_until"))
-    )
-    day = day_of("transaction_date")
-    in_period = (day >= F.col("_from")) & (F.isnull("_until") | (day < F.col("_until")))
-    return (
-        lookup(transactions, with_known_size(periods), "terminal", where=in_period)
-        .withColumn("snapshot_dt", F.when(F.isnotnull("_last"), F.least(day, "_last")))
-        .drop("_from", "_last", "_until")
-    )
+    key, dated = ["terminal", "_day"], transactions.withColumn("_day", day_of("transaction_date"))
+    used = dated.select(key).dropna().distinct().withColumn("_used", F.lit(True))
+    latest = F.last("_state", ignorenulls=True).over(Window.partitionBy("terminal").orderBy("_day"))
+    timeline = used.unionByName(_daily_states(snapshots), allowMissingColumns=True)
+    states = timeline.withColumn("_state", latest).where("_used").select(*key, "_state.*")
+    return lookup(dated, states, key).drop("_day")
 
 
 def with_city_of_the_day(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the ``city`` in which each row's terminal was known to stand on the row's day."""
-    dated = with_terminal_of_the_day(transactions, without_idle_lists(snapshots))
-    return dated.select(*transactions.columns, F.col("terminal_city").alias("city"))
+    """Add the ``city`` in which each row's terminal was known to stand on the row's day.
+
+    A row meets one period for each change of its terminal's city. The last period has no end.
+    """
+    by_day, city = Window.partitionBy("terminal").orderBy("_day"), F.col("_state.terminal_city")
+    periods = (
+        _daily_states(without_idle_lists(snapshots))
+        .select("terminal", "_day", city.alias("city"), F.lag(city).over(by_day).alias("_before"))
+        .where("NOT city <=> _before")
+        .select("terminal", "city", "_day", F.lead("_day").over(by_day).alias("_until"))
+    )
+    day = day_of("transaction_date")
+    in_period = (day >= F.col("_day")) & (F.isnull("_until") | (day < F.col("_until")))
+    located = skewed_lookup(transactions, with_known_size(periods), "terminal", where=in_period)
+    return located.drop("_day", "_until")

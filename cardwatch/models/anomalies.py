@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.money import is_reject
 from cardwatch.loading.holders import with_holder
 from cardwatch.models.features import at_night, is_withdrawal, log_amount, person
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.sources.scratch import materialize
 
 # The bank's rates count as much as so many operations of the person's own.
@@ -64,9 +64,9 @@ def score_anomalies(transactions: DataFrame, holders: DataFrame, cities: DataFra
     places = materialize(by_place.agg(*[tally.alias(name) for name, tally in tallies.items()]))
     sums = [F.sum(name).alias(name) for name in tallies]
     visits = places.select("person", "place", F.col("operations").alias("here"))
-    habits = lookup(visits, places.groupBy("person").agg(*sums), "person")
+    habits = skewed_lookup(visits, places.groupBy("person").agg(*sums), "person")
     return (
-        lookup(located.where(F.isnotnull("transaction_id")), habits, ["person", "place"])
+        skewed_lookup(located.where(F.isnotnull("transaction_id")), habits, ["person", "place"])
         .groupBy("transaction_id")
         .agg(F.max(_surprise(places.agg(*sums).first())).alias("score"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import closer_than, day_of
 from cardwatch.functions.money import is_reject
 from cardwatch.loading.holders import with_holder
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.operators.timeline import previous
 from cardwatch.rules.definitions import DEFAULT_LIMITS, RULES
 from cardwatch.rules.detection import flag_transactions
@@ -106,7 +106,7 @@ def _habits(located: DataFrame) -> DataFrame:
         )
     )
     here = earlier("operations", "person", "place").alias("past_here")
-    return lookup(cells.select("person", "place", "day", here), overall, ["person", "day"])
+    return skewed_lookup(cells.select("person", "place", "day", here), overall, ["person", "day"])
 
 
 def operation_features(transactions: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
         ),
     }
     rows = (
-        lookup(_with_cell(flagged), _habits(located), ["person", "place", "day"])
+        skewed_lookup(_with_cell(flagged), _habits(located), ["person", "place", "day"])
         .where(F.isnotnull("transaction_id"))
         .withColumns(computed)
         .withColumns({name: F.col(name).cast("double") for name in FEATURES})

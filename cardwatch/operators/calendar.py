@@ -1,13 +1,42 @@
 """Lists of days. The calendar bounds their length, however many rows they are taken from."""
 
-from datetime import date
+from collections.abc import Collection, Iterable
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import day_of
+from cardwatch.functions.clock import day_of, time_literal
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
     """The calendar days that occur in a date or time column, ascending, with None last."""
     days = [day for (day,) in rows.select(day_of(column)).distinct().collect()]
     return sorted(days, key=lambda day: (day is None, day))
+
+
+def stretches(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """The first and the last number of each run of consecutive ones, ascending."""
+    known = set(numbers)
+    firsts = sorted(number for number in known if number - 1 not in known)
+    lasts = sorted(number for number in known if number + 1 not in known)
+    return list(zip(firsts, lasts, strict=True))
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a time falls on one of the days, as ranges by which a scan can skip files."""
+
+    def moment(ordinal: int, clock: time) -> Column:
+        return time_literal(datetime.combine(date.fromordinal(ordinal), clock))
+
+    periods = [
+        F.col(column).between(moment(first, time.min), moment(last, time.max))
+        for first, last in stretches(day.toordinal() for day in days if day)
+    ]
+    return _any_of([*periods, F.isnull(column)] if None in days else periods)

@@ -4,12 +4,13 @@ Neighbours are only ever aggregated or joined, never listed, so a node may have
 step of an open-ended loop is stored before the next begins.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import skewed_lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.sources.scratch import materialize
 
 
@@ -50,7 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Follow each arc along its chain to the next source or fork: ``node``, ``end``, ``length``.
+    """Follow each arc, which has a ``length``, along its chain to the next source or fork.
+
+    Returns the walks as arcs, with whether each ``leaves_junction`` itself.
 
     A walk that is under way appends the walk that leads on from its end, so lengths double. Walks
     that meet a dead end or run in a circle are dropped.
@@ -65,7 +68,7 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             F.col("b").alias("first_step"),
             F.col("a").alias("last_step"),
             F.col("b").alias("end"),
-            F.lit(1).cast("long").alias("length"),
+            "length",
             is_junction.alias("arrived"),
         )
     )
@@ -86,31 +89,63 @@ def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
             )
         )
         finished = finished.union(walks.where("arrived"))
-    return finished.select("node", "end", "length")
+    starts = ends.select(F.col("b").alias("a"), is_junction.alias("leaves_junction"))
+    bridges = finished.selectExpr("node AS a", "end AS b", "length")
+    return skewed_lookup(bridges, starts, "a", "inner")
+
+
+def _offers(arcs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``best`` way that each arc offers its start, given that of its end."""
+    further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
+    reached = skewed_lookup(arcs, known.withColumnRenamed("node", "b"), "b", "inner")
+    return reached.select(F.col("a").alias("node"), further.alias("best"))
+
+
+def _least(*ways: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, ways).groupBy("node").agg(F.min("best").alias("best"))
+
+
+def _relaxed(arcs: DataFrame, start: DataFrame) -> DataFrame:
+    """The best ways, found arc by arc. A round stores only the nodes that it has improved."""
+    frontier, stored = start, [(start, 1)]
+    while not frontier.isEmpty():
+        offers = _least(_offers(arcs, frontier))
+        known = reduce(DataFrame.union, (ways for ways, _ in stored)).toDF("node", "known")
+        frontier = materialize(lookup(offers, known, "node", "left_anti", F.expr("known <= best")))
+        stored.append((frontier, 1))
+        # Merging like a binary counter keeps the plan short, and rewrites a row only log times.
+        while len(stored) > 1 and stored[-1][1] == stored[-2][1]:
+            (newer, rounds), (older, _) = stored.pop(), stored.pop()
+            merged = newer.union(older)
+            stored.append((materialize(_least(merged)) if rounds >= 4 else merged, 2 * rounds))
+    return _least(*(ways for ways, _ in stored))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that reaches one of the ``sources``: its ``distance`` and that ``source``.
 
     ``sources`` has distinct values of ``node``, each with a label ``source``. Of equally near
-    ones the least label counts. Chains are first bridged by doubling, so the number of steps
-    follows the forks on a shortest path and only the logarithm of its length.
+    ones the least label counts.
+
+    Dead ends are peeled off and chains bridged by doubling, which leaves a smaller graph on the
+    forks. That is repeated while it pays, so trees and chains of any length and with any number of
+    forks take logarithmically many steps. Only a meshed core is searched arc by arc.
     """
-    walks = _walks_to_junctions(_arcs(edges), sources)
+    arcs, levels = materialize(_arcs(edges).withColumn("length", F.lit(1).cast("long"))), []
+    size, size_before = arcs.count(), math.inf
+    while 0 < size < 0.8 * size_before:
+        levels.append(materialize(_walks_to_junctions(arcs, sources)))
+        bridges = levels[-1].where("leaves_junction AND a <> b").groupBy("a", "b")
+        arcs = materialize(bridges.agg(F.min("length").alias("length")))
+        open_arcs = arcs.join(sources.withColumnRenamed("node", "a"), "a", "left_anti")
+        size, size_before = open_arcs.count(), size
+
     start = F.struct(F.lit(0).cast("long").alias("distance"), "source")
-    known = sources.select("node", start.alias("best"), F.lit(True).alias("improved"))
-    while not (frontier := known.where("improved")).isEmpty():
-        further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
-        offers = skewed_lookup(walks, frontier.withColumnRenamed("node", "end"), "end", "inner")
-        candidates = offers.select("node", further.alias("offer")).unionByName(
-            known.select("node", "best"), allowMissingColumns=True
-        )
-        best = F.least(F.min("offer"), F.min("best"))
-        known = materialize(
-            candidates.groupBy("node").agg(
-                best.alias("best"), (~best.eqNullSafe(F.min("best"))).alias("improved")
-            )
-        )
+    known = sources.select("node", start.alias("best"))
+    if size:
+        known = _relaxed(arcs, known)
+    for walks in reversed(levels):
+        known = materialize(_least(known, _offers(walks, known)))
     return known.select("node", "best.*")
 
 

@@ -12,54 +12,70 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
-from cardwatch.operators.sizes import input_bytes
 from cardwatch.sources.scratch import materialize
 
-# Session settings: the most rows of one group that a task is given, and the size of input files
-# up to which one task could handle everything, so that groups are not even counted.
+# The session setting for the most rows of one group that a task is given.
 MAX_GROUP_ROWS = "spark.cardwatch.groups.maxRows"
-UNCHECKED_BYTES = "spark.cardwatch.groups.uncheckedInputBytes"
-_DEFAULTS = {MAX_GROUP_ROWS: 2_000_000, UNCHECKED_BYTES: 128 * 1024 * 1024}
+SAMPLE_SEED = 1
 
 # Draws a given fraction of some rows, perhaps more cheaply than by computing all of them.
 Sampler = Callable[[float], DataFrame]
 
+_DEFAULT_MAX_ROWS = 2_000_000
 # A group at the limit shows up so often in the sample, which tells its size to within a tenth.
 _SAMPLED_AT_LIMIT = 1_000
-_SLICES_PER_PARTITION = 4
-_GROUP, _SLICE, _RANK, _BORROWED = "_group", "_slice", "_rank", "_borrowed"
+_MAX_SALTED_KEYS = 1_000
+_GROUP, _LARGE, _SLICE, _RANK, _BORROWED = "_group", "_large", "_slice", "_rank", "_borrowed"
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _max_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_ROWS)))
+
+
+def _large_groups(rows: DataFrame, group: Column, sampler: Sampler | None = None) -> DataFrame:
+    """The groups that a sample shows to be too large, with the ``tasks`` that each would fill."""
+    limit = _max_rows(rows)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sample = sampler(fraction) if sampler else rows.sample(fraction, SAMPLE_SEED)
+    tasks = F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("tasks")
+    return sample.groupBy(group.alias(_GROUP)).agg(tasks).where("tasks > 1")
 
 
 def separate_large_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    per: Sequence[Column] = (),
-    sampler: Sampler | None = None,
+    rows: DataFrame, keys: Sequence[str], sampler: Sampler | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit into a task, and those of the others (None without any).
 
-    With ``per``, a group fits if its rows for each value of those columns do. Sizes are estimated
-    from a sample. That decides only how a group is worked on; every row is in one of the results.
+    Sizes are estimated from a sample, at any size of the input. That decides only how a group is
+    worked on; every row is in one of the results. If there are two, both are read from one stored
+    copy, so that the rows are computed only once.
     """
-    if input_bytes(rows) <= _setting(rows, UNCHECKED_BYTES):
-        return rows, None
-    limit = _setting(rows, MAX_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     # A hash is narrow and matches null keys; a collision merely treats a small group as large.
     group = F.xxhash64(*keys)
-    sizes = (sampler or rows.sample)(fraction).groupBy(group.alias(_GROUP), *per).count()
-    large = materialize(sizes.where(F.col("count") > fraction * limit).select(_GROUP))
+    large = materialize(_large_groups(rows, group, sampler).select(_GROUP, F.lit(1).alias(_LARGE)))
     if large.isEmpty():
         return rows, None
-    tagged = rows.withColumn(_GROUP, group)
-    return (
-        lookup(tagged, large, _GROUP, "left_anti").drop(_GROUP),
-        lookup(tagged, large, _GROUP, "left_semi").drop(_GROUP),
-    )
+    marked = lookup(rows.withColumn(_GROUP, group), large, _GROUP).fillna(0, [_LARGE])
+    stored = materialize(marked.drop(_GROUP), divided_by=_LARGE)
+    small, large = (stored.where(F.col(_LARGE) == mark).drop(_LARGE) for mark in (0, 1))
+    return small, large
+
+
+def salted_lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A shuffled :func:`~cardwatch.operators.joins.lookup` that deals out the rows of hot keys.
+
+    The dimension's row of such a key is repeated for each task that the key fills. This is done for
+    the thousand hottest keys; any others are left to adaptive execution.
+    """
+    sampled = _large_groups(rows.select(key), F.struct(key))
+    hot = sampled.orderBy(F.desc("tasks")).limit(_MAX_SALTED_KEYS).collect()
+    if not hot:
+        return lookup(rows, dimension, key, how)
+    is_hot = F.isnull(key) | F.col(key).isin([row[_GROUP][key] for row in hot])
+    salts = F.when(is_hot, hot[0].tasks).otherwise(1)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _ascending(names: Sequence[str]) -> list[Column]:
@@ -72,13 +88,11 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each row its slice and its rank, both of which grow along the sort order."""
+    """Give each of some stored rows its slice and its rank, which grow along the sort order."""
     # A first, arbitrary rank breaks all ties, so that a run of exact copies can be cut too.
-    numbered = materialize(rows.withColumn(_RANK, F.monotonically_increasing_id()))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(_RANK, F.monotonically_increasing_id())
     # Range bounds come from a sample, so slices aim at half the limit.
-    wanted = math.ceil(2 * numbered.count() / _setting(rows, MAX_GROUP_ROWS))
-    slices = min(wanted, _SLICES_PER_PARTITION * partitions)
+    slices = max(1, math.ceil(2 * rows.count() / _max_rows(rows)))
     strict_order = _ascending([*keys, *order, _RANK])
     in_order = numbered.repartitionByRange(slices, *strict_order).sortWithinPartitions(strict_order)
     places = {_SLICE: F.spark_partition_id(), _RANK: F.monotonically_increasing_id()}
@@ -117,7 +131,7 @@ def _rows_before_slices(sliced: DataFrame, keys: Sequence[str], depth: int) -> D
 def with_lags_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], depth: int
 ) -> DataFrame:
-    """:func:`with_lags` for groups that are too large for a task."""
+    """:func:`with_lags` for the large groups of :func:`separate_large_groups`."""
     sliced = _cut_into_slices(rows, keys, order)
     borrowed = _rows_before_slices(sliced, keys, depth).withColumn(_BORROWED, F.lit(True))
     extended = sliced.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)

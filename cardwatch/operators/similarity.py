@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.operators.sizes import task_count
 from cardwatch.sources.scratch import materialize
 
@@ -72,8 +72,8 @@ def near_pairs(texts: DataFrame, max_edits: int, crowd: int = 64) -> DataFrame:
     """
     keyed = texts.select("block", "text", F.inline(_segment_keys(max_edits)))
     crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > crowd).select("key"))
-    sparse = lookup(keyed, crowded, "key", "left_anti")
-    in_crowds = lookup(keyed, crowded, "key", "left_semi").select("block", "text").distinct()
+    sparse = skewed_lookup(keyed, crowded, "key", "left_anti")
+    in_crowds = skewed_lookup(keyed, crowded, "key", "left_semi").select("block", "text").distinct()
     deletions = _deletion_keys(in_crowds, max_edits)
     by_segment = _verified(sparse.where("own"), sparse, max_edits)
     return by_segment.union(_verified(deletions, deletions, max_edits)).distinct()

@@ -38,12 +38,12 @@ def with_known_size(dimension: DataFrame) -> DataFrame:
     return dimension if fits_broadcast(dimension) else materialize(dimension)
 
 
-def arranged_for_folders(rows: DataFrame, column: str) -> DataFrame:
-    """Rows shuffled for writing one folder per value of ``column``, in few files.
+def arranged_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows shuffled for writing one folder per value of the ``columns``, in few files.
 
     Rebalancing spreads a large folder over many tasks. It would leave all folders of a small input
     to a single task, so those are dealt out instead.
     """
     if input_bytes(rows) <= 2 * _BYTES_PER_TASK:
-        return rows.repartition(task_count(rows), column)
-    return rows.hint("rebalance", column)
+        return rows.repartition(task_count(rows), *columns)
+    return rows.hint("rebalance", *columns)

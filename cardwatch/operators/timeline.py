@@ -1,8 +1,8 @@
 """Looking back a limited time along each key's events, one calendar day at a time.
 
 A key's history is never sorted as a whole. Each day is a group of its own and borrows the last
-events of the day before, so a busy key is spread over as many tasks as it has days. A key with a
-day that is still too large is cut into slices by :mod:`cardwatch.operators.groups`.
+events of the day before, so a busy key is spread over as many tasks as it has days. Only a day
+that is still too large is cut into slices by :mod:`cardwatch.operators.groups`.
 """
 
 from collections.abc import Sequence
@@ -64,9 +64,11 @@ def with_previous(
     in_sequence = F.isnotnull(key) & F.isnotnull(time)
     # Rows outside any sequence are scattered, lest they form one large group.
     days = F.when(in_sequence, days_reached(time, horizon)).otherwise(F.array(F.hash(*order)))
-    ordinary, busy = separate_large_groups(rows, [key], [days[0]], sampler)
-    lagged = own_day_only(with_lags(spread_over(ordinary, days), [key, DAY], order, fields, depth))
+    spread_sampler = sampler and (lambda fraction: spread_over(sampler(fraction), days))
+    ordinary, busy = separate_large_groups(spread_over(rows, days), [key, DAY], spread_sampler)
+    lagged = with_lags(ordinary, [key, DAY], order, fields, depth)
     if busy is not None:
-        lagged = lagged.unionByName(with_lags_in_slices(busy, [key], order, fields, depth))
+        lagged = lagged.unionByName(with_lags_in_slices(busy, [key, DAY], order, fields, depth))
     names = [lag_name(field, steps) for field in fields for steps in range(1, depth + 1)]
-    return lagged.withColumns({name: F.when(in_sequence, F.col(name)) for name in names})
+    known = {name: F.when(in_sequence, F.col(name)) for name in names}
+    return own_day_only(lagged).withColumns(known)

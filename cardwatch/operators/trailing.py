@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import epoch_micros, from_epoch_micros, micros
 from cardwatch.operators.groups import separate_large_groups
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.operators.timeline import DAY, days_reached, own_day_only, spread_over
-from cardwatch.sources.scratch import materialize
 
 _CLOCK = "_clock"
 
@@ -149,7 +148,6 @@ def with_trailing(rows: DataFrame, key: str, time: str, measures: Sequence[Measu
     small, large = separate_large_groups(spread, group)
     measured = small.repartition(*group).withColumns(marks).withColumns(values).drop(*marks)
     if large is not None:
-        large = materialize(large)
         instants = _marks_per_instant(large, group, measures).withColumns(values).drop(*marks)
-        measured = measured.unionByName(lookup(large, instants, [*group, _CLOCK]))
+        measured = measured.unionByName(skewed_lookup(large, instants, [*group, _CLOCK]))
     return own_day_only(measured).drop(_CLOCK)

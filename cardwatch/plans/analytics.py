@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.plans.dataset import Dataset, open_warehouse
-from cardwatch.reports import activity, casework, dashboards, networks
+from cardwatch.reports import activity, backlog, casework, dashboards, networks
 from cardwatch.rules.detection import diff_town_hits
+from cardwatch.tables import CASE_VERDICTS
 
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,15 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.draw_sample(Dataset(spark, data_dir).flagged)
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule and day, how many alerts wait for a decision and for how long.
+
+    Shows whether investigators keep up with a rule. The first decision settles an alert for good.
+    """
+    data = Dataset(spark, data_dir)
+    return backlog.daily_backlog(backlog.alert_lifetimes(data.flagged, data.read(CASE_VERDICTS)))
+
+
 def fraud_exposure_cube(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -251,3 +251,28 @@ reached(client_id, hops, nearest_blocked) USING KEY (client_id) AS (
 )
 SELECT * FROM reached
 """
+
+REVIEW_BACKLOG = f"""
+WITH {RULE_STEPS},
+alerts AS (
+    SELECT event_type, raised_on, if(decided_on < raised_on, raised_on, decided_on) AS settled_on
+    FROM (
+        SELECT event_type, transaction_id, min(load_dt) AS raised_on
+        FROM events WHERE transaction_id IS NOT NULL GROUP BY ALL
+    )
+    LEFT JOIN (
+        SELECT transaction_id, min(decided_dt) AS decided_on
+        FROM case_verdicts WHERE is_fraud IS NOT NULL GROUP BY ALL
+    ) USING (transaction_id)
+),
+days AS (SELECT DISTINCT event_type, unnest([raised_on, settled_on]) AS queue_date FROM alerts),
+aged AS (
+    SELECT *, CASE WHEN raised_on <= queue_date AND coalesce(settled_on > queue_date, true)
+                   THEN (queue_date - raised_on)::INT END AS age
+    FROM days JOIN alerts USING (event_type) WHERE queue_date IS NOT NULL
+)
+SELECT event_type, queue_date, count(*) FILTER (raised_on = queue_date) AS raised,
+       count(*) FILTER (settled_on = queue_date) AS settled, count(age) AS waiting,
+       max(age) AS oldest_days, quantile_disc(age, 0.5) AS median_days
+FROM aged GROUP BY ALL
+"""

@@ -125,7 +125,8 @@ class Dataset:
 
     def events_in(self, transactions: DataFrame, report_dt: datetime) -> DataFrame:
         """The report rows that the four rules find in the given transactions."""
-        flagged = flag_transactions(transactions, self.screened_holders, self.cities)
+        operations = transactions.select(*tables.OPERATION)
+        flagged = flag_transactions(operations, self.screened_holders, self.cities)
         return as_events(rule_hits(flagged), self.clients, report_dt)
 
     def hand_history_to(self, warehouse: Warehouse) -> None:

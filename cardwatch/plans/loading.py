@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.loading import blacklist, facts, holders, staging, terminals
-from cardwatch.loading.lines import LOADED, TRANSACTIONS_PREFIX, transaction_files
+from cardwatch.functions.clock import day_of
+from cardwatch.functions.money import total
+from cardwatch.loading import blacklist, deliveries, facts, holders, staging, terminals
+from cardwatch.loading.ledger import as_whole_files
+from cardwatch.loading.lines import LOADED, TRANSACTIONS_PREFIX
 from cardwatch.loading.terminal_versions import build_versions, change_feed, snapshot_days
 from cardwatch.loading.workbooks import BLACKLIST_FEED, TERMINAL_FEED, WorkbookFeed
 from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
-from cardwatch.sources.replay import drop_text_files, drop_workbooks
-from cardwatch.sources.warehouse import Warehouse, overwrite
+from cardwatch.sources.compaction import compact, files_per_day
+from cardwatch.sources.replay import drop_text_files, drop_workbooks, with_file_arrival
+from cardwatch.sources.scratch import materialize
+from cardwatch.sources.warehouse import Warehouse, append, overwrite
 from cardwatch.tables import (
     BLOCKED_PASSPORTS,
     LINE_ORIGIN,
     OPERATION,
+    REDELIVERED_LINES,
     TERMINAL_HISTORY,
     TERMINAL_VERSIONS,
     TRANSACTION_FACTS,
+    TRANSACTION_LINES,
 )
 
 
@@ -95,9 +102,9 @@ def load_transaction_facts(
     Half a file would leave holes in people's sequences and so raise false alarms. A faulty file
     waits in staging for its correction.
     """
-    lines, warehouse = Dataset(spark, data_dir).lines, open_warehouse(spark, warehouse_dir)
-    new_files = staging.not_yet_staged(warehouse, transaction_files(lines))
-    staging.stage_lines(warehouse, lines, new_files)
+    lines = as_whole_files(Dataset(spark, data_dir).lines)
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.commit(*staging.stage_lines(warehouse, lines, staging.new_pieces(warehouse, lines)))
     facts.load_staged_batches(warehouse)
     return warehouse.read(TRANSACTION_FACTS)
 
@@ -108,16 +115,75 @@ def load_transactions_lenient(
     """Load every good line and quarantine the others; returns each line with its verdict.
 
     For when timely facts matter more than complete files. The quarantine keeps each bad line as it
-    came.
+    came. Files that the strict loader holds back are rescued too.
     """
+    lines = as_whole_files(Dataset(spark, data_dir).lines)
     warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.commit(*facts.load_or_quarantine(warehouse, Dataset(spark, data_dir).lines))
+    warehouse.commit(*facts.load_or_quarantine(warehouse, lines))
     loaded = warehouse.read(TRANSACTION_FACTS).withColumn("verdict", F.lit(LOADED))
     quarantined = warehouse.read(facts.QUARANTINED_LINES)
     every_line = loaded.unionByName(quarantined, allowMissingColumns=True)
     return every_line.select(*LINE_ORIGIN, "verdict", *OPERATION)
 
 
+def _load_all_deliveries(data: Dataset, warehouse: Warehouse) -> None:
+    deliveries.load_deliveries(warehouse, with_file_arrival(data.lines), TRANSACTION_LINES.name)
+    deliveries.load_deliveries(warehouse, data.read(REDELIVERED_LINES), REDELIVERED_LINES.name)
+
+
+def load_corrected_batch(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the first sound delivery of each file name, by its header; returns the facts.
+
+    The landing files are one run and their later deliveries another. A faulty file waits in
+    ``held_back_lines`` for its correction, and ``delivery_log`` tells what became of each.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _load_all_deliveries(Dataset(spark, data_dir), warehouse)
+    return warehouse.read(deliveries.DELIVERED_FACTS)
+
+
+def reused_file_names(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store how each file that came under an already loaded name differs from the loaded one.
+
+    A name loads only once, which must not hide new or corrected operations.
+    """
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    _load_all_deliveries(data, warehouse)
+    deliveries.review_reused_names(warehouse, data.read(REDELIVERED_LINES), REDELIVERED_LINES.name)
+    return warehouse.read(deliveries.REUSED_NAMES)
+
+
+def compact_fact_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the small files of the facts, day by day; returns each day's totals and file counts.
+
+    Every load adds a file to each day for which it brings a late row. A new warehouse is first
+    filled in just that way. Replaced files are removed if this run wrote them, and else left to
+    retention.
+    """
+    warehouse, table = open_warehouse(spark, warehouse_dir), facts.DAILY_TRANSACTIONS
+    if not warehouse.exists(table):
+        warehouse.commit(append(table, Dataset(spark, data_dir).transactions, F.col("load_dt")))
+    before = materialize(files_per_day(warehouse, table).toDF("day", "files_before"))
+    compact(warehouse, table)
+    warehouse.remove_own_leftovers()
+    days = warehouse.read(table).groupBy(day_of("transaction_date").alias("event_date"))
+    result = days.agg(
+        F.count("*").alias("operations"),
+        F.count_distinct("load_dt").cast("int").alias("loads"),
+        F.count_distinct("transaction_id").alias("distinct_ids"),
+        total("amount").alias("total_amount"),
+    )
+    for counts in (before, files_per_day(warehouse, table).toDF("day", "files_after")):
+        result = result.join(counts, F.expr("event_date <=> day"), "left").drop("day")
+    return result
+
+
 def dedup_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ SQL cannot open workbooks, so statements about them take their rows from two fur
 ``staged_blacklist`` and ``staged_terminals``.
 """
 
+from cardwatch.tables import OPERATION
+
 SEED_HOLDER_TABLES = """
 WITH longest AS (
     SELECT 'cards' AS table_name, greatest(length(card_num), length(account)) AS size FROM cards
@@ -234,3 +236,78 @@ SELECT terminal_id, effective_from AS change_dt,
 FROM turning_points
 WHERE effective_from > (SELECT min(effective_from) FROM listed)
 """
+
+_DELIVERY_STEPS = f"""
+sent AS (
+    SELECT *,
+           dense_rank() OVER (PARTITION BY file_name ORDER BY turn NULLS FIRST)::INT AS delivery_no
+    FROM (
+        SELECT *, NULL AS turn FROM transaction_lines
+        UNION ALL SELECT *, arrived_at FROM redelivered_lines
+    )
+    WHERE starts_with(file_name, 'transactions')
+),
+headers AS (
+    SELECT file_name, delivery_no, max(arrived_at) AS arrived_at,
+           max(line_text) FILTER (line_no = 1) AS header,
+           string_split(regexp_replace(header, '^\\x{{feff}}', ''), ';') AS h
+    FROM sent GROUP BY ALL
+),
+fields AS (
+    SELECT file_name, line_no, delivery_no, len(f) > len(h) AS has_surplus,
+           {", ".join(f"nullif(f[list_position(h, '{name}')], '') AS {name}" for name in OPERATION)}
+    FROM (SELECT *, string_split(line_text, ';') AS f FROM sent)
+    JOIN headers USING (file_name, delivery_no)
+    WHERE line_no <> 1 AND line_text <> ''
+),
+{LINE_STEPS[LINE_STEPS.index("parsed AS") :].replace("arrived_at", "delivery_no")},
+deliveries AS (
+    SELECT file_name, delivery_no, arrived_at, count(line_no) AS data_lines,
+           coalesce(sum(amount), 0) AS amount,
+           list_sort([name FOR name IN h IF name IN {list(OPERATION)}])
+               IS NOT DISTINCT FROM {sorted(OPERATION)}
+               AND count(*) FILTER (verdict <> 'loaded') = 0 AS is_sound
+    FROM headers LEFT JOIN checked USING (file_name, delivery_no)
+    GROUP BY file_name, delivery_no, arrived_at, h
+),
+loaded AS (
+    FROM deliveries WHERE is_sound AND data_lines > 0
+    QUALIFY delivery_no = min(delivery_no) OVER (PARTITION BY file_name)
+)
+"""
+
+LOAD_CORRECTED_BATCH = f"""
+WITH {_DELIVERY_STEPS}
+SELECT file_name, delivery_no, line_no, {", ".join(OPERATION)}
+FROM checked SEMI JOIN loaded USING (file_name, delivery_no)
+"""
+
+REUSED_FILE_NAMES = f"""
+WITH {_DELIVERY_STEPS},
+later AS (
+    SELECT d.*, l.delivery_no AS loaded_no, d.amount - l.amount AS change
+    FROM deliveries d JOIN loaded l ON d.file_name = l.file_name AND d.delivery_no > l.delivery_no
+),
+balances AS (
+    SELECT d.file_name, d.delivery_no, sum(if(c.delivery_no = loaded_no, -1, 1)) AS excess
+    FROM later d JOIN checked c
+        ON c.file_name = d.file_name AND c.delivery_no IN (d.delivery_no, loaded_no)
+    WHERE is_sound GROUP BY d.file_name, d.delivery_no, c.{", c.".join(OPERATION)}
+)
+SELECT file_name, delivery_no, arrived_at, loaded_no, data_lines,
+       CASE WHEN NOT is_sound THEN 'faulty' WHEN bool_and(excess = 0) THEN 'repeat'
+            ELSE 'changed' END AS finding,
+       sum(greatest(excess, 0)) FILTER (is_sound)::BIGINT AS rows_added,
+       sum(greatest(-excess, 0)) FILTER (is_sound)::BIGINT AS rows_dropped,
+       if(is_sound, change, NULL)::DECIMAL(20, 2) AS amount_change
+FROM later LEFT JOIN balances USING (file_name, delivery_no)
+GROUP BY file_name, delivery_no, arrived_at, loaded_no, data_lines, is_sound, change
+"""
+
+# The columns of ``compact_fact_table`` that do not count files.
+TOTALS_PER_EVENT_DAY = """
+SELECT transaction_date::DATE AS event_date, count(*) AS operations,
+       count(DISTINCT load_dt)::INT AS loads, count(DISTINCT transaction_id) AS distinct_ids,
+       coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_amount
+FROM card_transactions GROUP BY ALL
+"""

@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, datetime
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import tables
 from cardwatch.daily import run_daily
-from cardwatch.functions.clock import time_literal
+from cardwatch.functions.clock import day_of, time_literal
+from cardwatch.loading.facts import deduplicated
 from cardwatch.plans.dataset import REPORT_DT, Dataset, new_landing, open_warehouse
 from cardwatch.reports import export, incremental, store
 from cardwatch.session import concurrently
 from cardwatch.sources.replay import drop_files, with_file_arrival
-from cardwatch.sources.scratch import new_folder
+from cardwatch.sources.scratch import materialize, new_folder
 from cardwatch.sources.warehouse import Warehouse
 
 
@@ -68,10 +69,10 @@ def backfill_report_range(
     other days.
     """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, warehouse_dir)
-    if not warehouse.exists(tables.FRAUD_REPORT):
+    if not store.report_times(warehouse):
         store.store_report(warehouse, data.events_in(data.transactions, REPORT_DT), REPORT_DT)
     store.backfill(warehouse, data.transactions, data.events_in, first_day, last_day, redone_at)
-    return warehouse.read(tables.FRAUD_REPORT)
+    return store.whole_report(warehouse)
 
 
 def export_fraud_report(
@@ -98,14 +99,13 @@ def incremental_fraud_report(
     """Update the events as of each run day and then of all data; returns the log of changes.
 
     Investigators see each event once, and learn when late data withdraws one. Only the affected
-    days of each person are recomputed.
+    days of each person are recomputed. A kept warehouse has its run days behind it, so each further
+    call is one more run over all data.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    for run_no, until in enumerate([*run_days, None], 1):
+    for until in [*run_days[incremental.runs_done(warehouse) :], None]:
         data = Dataset(spark, data_dir, until)
-        incremental.update_events(
-            warehouse, run_no, data.transactions, data.screened_holders, data.cities
-        )
+        incremental.update_events(warehouse, data.transactions, data.screened_holders, data.cities)
     return warehouse.read(incremental.EVENT_CHANGES)
 
 
@@ -131,9 +131,13 @@ class _DrillStop(Exception):
     """Ends a run on purpose."""
 
 
+def _stop() -> None:
+    raise _DrillStop
+
+
 def _stop_after_loading(step: str) -> None:
     if step == "load":
-        raise _DrillStop
+        _stop()
 
 
 def daily_run_restart(
@@ -161,3 +165,47 @@ def daily_run_restart(
     run_daily(landing, Warehouse(spark, root), second_dt)
     run_daily(landing, Warehouse(spark, root), second_dt)
     return Warehouse(spark, root).read(tables.FRAUD_SUMMARY)
+
+
+def _seen_from_outside(spark: SparkSession, path: str, stage: int) -> DataFrame:
+    """The events that a tool finds now if it knows nothing but the table's path and columns."""
+    events = spark.read.schema(tables.FRAUD_REPORT.ddl).parquet(path)
+    counts = events.groupBy("report_dt", day_of("event_dt").alias("event_date"), "event_type").agg(
+        F.count("*").alias("event_count"), F.count_distinct("passport").alias("passport_count")
+    )
+    return materialize(counts.select(F.lit(stage).alias("stage"), "*"))
+
+
+def publish_report_table(
+    spark: SparkSession,
+    data_dir: str,
+    first_dt: datetime = datetime(2024, 3, 21, 6),
+    second_dt: datetime = REPORT_DT,
+) -> DataFrame:
+    """A drill of the report table's life; returns what an outside reader sees after each stage.
+
+    The stages are a run over the loads before ``first_dt``, a run over all, its rerun over the
+    deduplicated facts, a run that is stopped after writing, and the removal of all dead files.
+    """
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark)
+    folder, stopped_dt = store.report_folder(warehouse), second_dt + timedelta(days=1)
+    early = data.transactions.where(F.col("load_dt") < first_dt.date())
+    cleaned = materialize(deduplicated(data.transactions).select(data.transactions.columns))
+
+    def run(transactions: DataFrame, report_dt: datetime, after_writing=None) -> None:
+        events = data.events_in(transactions, report_dt)
+        store.store_report(warehouse, events, report_dt, after_writing)
+
+    stages = [
+        partial(run, early, first_dt),
+        partial(run, data.transactions, second_dt),
+        partial(run, cleaned, second_dt),
+        partial(run, cleaned, stopped_dt, after_writing=_stop),
+        folder.remove_own_leftovers,
+    ]
+    seen = []
+    for number, stage in enumerate(stages, 1):
+        with suppress(_DrillStop):
+            stage()
+        seen.append(_seen_from_outside(spark, folder.uri, number))
+    return reduce(DataFrame.union, seen)

@@ -80,3 +80,23 @@ DAILY_RUN_RESTART = f"""
 FROM ({_NIGHT_OF.format(files_before="2024-04-01 06:00:00", report_dt="2024-04-01 06:00:00")})
 UNION ALL FROM ({DAILY_RUN})
 """
+
+_REPORT_OVER = f"""
+WITH facts AS ({{facts}}),
+entries AS (FROM passport_blacklist),
+snapshots AS (FROM terminal_snapshots),
+{RULE_LOGIC_STEPS}
+FROM report
+"""
+
+PUBLISH_REPORT_TABLE = f"""
+SELECT stage, report_dt, event_dt::DATE AS event_date, event_type, count(*) AS event_count,
+       count(DISTINCT passport) AS passport_count
+FROM (
+    SELECT unnest([1, 2, 3, 4, 5]) AS stage, * REPLACE (TIMESTAMP '2024-03-21 06:00' AS report_dt)
+    FROM ({_REPORT_OVER.format(facts="FROM card_transactions WHERE load_dt <= '2024-03-20'")})
+    UNION ALL SELECT 2, * FROM ({FRAUD_REPORT})
+    UNION ALL SELECT unnest([3, 4, 5]), * FROM ({_REPORT_OVER.format(facts=DEDUP_TRANSACTIONS)})
+)
+GROUP BY ALL
+"""

@@ -14,7 +14,8 @@ from cardwatch.loading.lines import TRANSACTIONS_PREFIX
 from cardwatch.operators.sizes import task_count
 from cardwatch.plans.dataset import Dataset, new_landing, open_warehouse
 from cardwatch.session import concurrently
-from cardwatch.sources.replay import Inbox, drop_text_files, in_deliveries, with_file_arrival
+from cardwatch.sources.inbox import Inbox
+from cardwatch.sources.replay import drop_text_files, in_deliveries, with_file_arrival
 from cardwatch.sources.scratch import materialize, new_folder
 from cardwatch.streaming import activity, ingest, sequences, validity
 from cardwatch.streaming.job import StreamJob
@@ -26,8 +27,12 @@ def _new_inbox(spark: SparkSession, table: tables.Table) -> Inbox:
 
 def _replay_transactions(data: Dataset, deliveries: int, *jobs: StreamJob) -> None:
     inbox, tasks = _new_inbox(data.spark, tables.CARD_TRANSACTIONS), task_count(data.transactions)
+
+    def catch_up(job: StreamJob) -> None:
+        job.catch_up(inbox if job.rereads_batches else inbox.stream(), tasks)
+
     for _ in inbox.deliver_in_turn(in_deliveries(data.transactions, "load_dt", deliveries)):
-        concurrently(data.spark, [partial(job.catch_up, inbox.stream(), tasks) for job in jobs])
+        concurrently(data.spark, [partial(catch_up, job) for job in jobs])
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import day_of
 from cardwatch.functions.money import success_total, total
 from cardwatch.loading.terminal_versions import build_versions, snapshot_days
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.tables import OPERATION, TERMINAL_STATE
 
 
@@ -98,7 +98,7 @@ def use_of_unlisted_terminals(transactions: DataFrame, snapshots: DataFrame) ->
         .when(in_force["deleted_flg"] == 1, "removed")
     )
     return (
-        lookup(use, listings.agg(turns.alias("turns")), "terminal")
+        skewed_lookup(use, listings.agg(turns.alias("turns")), "terminal")
         .withColumn("situation", situation)
         .where(F.isnotnull("situation"))
         .groupBy("terminal", "situation")

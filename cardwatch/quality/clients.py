@@ -12,7 +12,7 @@ from cardwatch.functions.text import (
 )
 from cardwatch.operators.bloom import FILTER_COLUMNS, blocks_for, build_filter, with_membership
 from cardwatch.operators.graph import connected_components
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.operators.similarity import near_pairs
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Warehouse, overwrite
@@ -23,7 +23,7 @@ BLACKLIST_FILTER = Table("blacklist_filter", FILTER_COLUMNS)
 
 def _with_match(rows: DataFrame, key: str, listed: DataFrame, name: str) -> DataFrame:
     marks = listed.toDF(key).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, marks, key).fillna(False, [name])
+    return skewed_lookup(rows, marks, key).fillna(False, [name])
 
 
 def normalized_clients(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -50,29 +50,42 @@ def _people(clients: DataFrame) -> DataFrame:
     ).where(F.isnotnull("block") & (F.col("text") != ""))
 
 
-def likely_duplicates(clients: DataFrame, max_edits: int = 2) -> DataFrame:
+def likely_duplicates(clients: DataFrame, max_edits: int = 2, tile_size: int = 250) -> DataFrame:
     """All pairs of clients born on one day whose names are at most ``max_edits`` apart.
 
-    Each distinct name is matched once, however many clients bear it.
+    Each distinct name is matched once, however many clients bear it. Namesakes are cut into tiles
+    of about ``tile_size``, and the pairs of tiles are dealt out over the tasks before they are
+    multiplied out, so that no task makes all pairs of a common name.
     """
-    people = _people(clients)
-    names = people.groupBy("block", "text").count()
+    people, name = _people(clients), ["block", "text"]
+    names = materialize(people.groupBy(name).count())
     namesakes = names.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
     name_pairs = near_pairs(names.drop("count"), max_edits).union(namesakes)
 
-    def side(letter: str) -> DataFrame:
-        return people.toDF("block", f"text_{letter}", f"id_{letter}", f"passport_{letter}")
-
-    same_passport = F.col("passport_a") == F.col("passport_b")
+    tile = F.pmod(F.hash("client_id"), F.ceil(F.col("count") / tile_size)).alias("tile")
+    members = F.collect_list(F.struct("client_id", "passport_num")).alias("members")
+    counted = skewed_lookup(people, names, name, "inner")
+    tiles = materialize(counted.groupBy(*name, tile).agg(members))
+    left, right = (tiles.toDF("block", f"text_{x}", f"tile_{x}", f"members_{x}") for x in "ab")
+    tile_pairs = (
+        name_pairs.join(left.drop("members_a"), ["block", "text_a"])
+        .join(right.drop("members_b"), ["block", "text_b"])
+        .where("edits > 0 OR tile_a <= tile_b")
+        .join(left, left.columns[:3])
+        .join(right, right.columns[:3])
+    )
+    # Adaptive execution would judge by the small input and leave all of it to one task.
+    tasks = int(clients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        name_pairs.join(side("a"), ["block", "text_a"])
-        .join(side("b"), ["block", "text_b"])
-        .where((F.col("edits") > 0) | (F.col("id_a") < F.col("id_b")))
-        .select(
-            F.least("id_a", "id_b").alias("client_a"),
-            F.greatest("id_a", "id_b").alias("client_b"),
+        tile_pairs.repartition(tasks, "block", "text_a", "text_b", "tile_a", "tile_b")
+        .withColumn("a", F.explode("members_a"))
+        .withColumn("b", F.explode("members_b"))
+        .where("edits > 0 OR tile_a < tile_b OR a.client_id < b.client_id")
+        .selectExpr(
+            "least(a.client_id, b.client_id) AS client_a",
+            "greatest(a.client_id, b.client_id) AS client_b",
             "edits",
-            F.coalesce(same_passport, F.lit(False)).alias("same_passport"),
+            "coalesce(a.passport_num = b.passport_num, false) AS same_passport",
         )
     )
 
@@ -95,14 +108,14 @@ def passports_of_one_person(clients: DataFrame, max_edits: int = 2) -> DataFrame
     ambiguous = documents.groupBy("a").agg((F.min("b") < F.max("b")).alias("several"))
     resembling = resemblances.select(F.explode(F.array("a", "b")))
     linking = ambiguous.where("several").select("a").union(resembling).distinct()
-    ties = materialize(lookup(documents, linking, "a", "left_semi"))
+    ties = materialize(skewed_lookup(documents, linking, "a", "left_semi"))
     components = connected_components(ties.select("a", "b").union(resemblances))
     passports = ties.select(F.col("b").alias("node"), "passport_num").distinct()
     members = passports.join(components, "node")
     persons = members.groupBy("component").agg(
         F.min("passport_num").alias("person"), F.count("*").alias("passports")
     )
-    merged = lookup(members, persons.where(F.col("passports") > 1), "component", "inner")
+    merged = skewed_lookup(members, persons.where(F.col("passports") > 1), "component", "inner")
     return materialize(merged.select(F.col("passport_num").alias("passport"), "person"))
 
 

@@ -1,5 +1,7 @@
 """Checks on what was delivered: which files came, whether they add up, and which came twice."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from cardwatch.loading.lines import (
     transaction_files,
 )
 from cardwatch.loading.staging import FEED_PREFIXES
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Warehouse
 from cardwatch.tables import TIME, Table, text_columns
@@ -61,10 +64,10 @@ def control_totals(lines: DataFrame, transactions: DataFrame) -> DataFrame:
     needed = ["file_name", "verdict", "transaction_id", "transaction_date", "amount"]
     checked = materialize(check_lines(lines).select(needed))
     sent_ids = checked.select("transaction_id").distinct()
-    sent_before = lookup(transactions, sent_ids, "transaction_id", "left_semi")
+    sent_before = skewed_lookup(transactions, sent_ids, "transaction_id", "left_semi")
     stored_ids = sent_before.select("transaction_id", F.lit(True).alias("known")).distinct()
     totals = (
-        lookup(checked, stored_ids, "transaction_id")
+        skewed_lookup(checked, stored_ids, "transaction_id")
         .groupBy("file_name")
         .agg(
             F.when(F.bool_and(is_good()), "loaded").otherwise("failed").alias("outcome"),
@@ -86,32 +89,40 @@ def log_totals(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
     return warehouse.store(LOAD_LOG, totals.unionByName(other_files))
 
 
+def _differing(content: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``file_name`` that lacks the lines of its ``original_file``, which has as many."""
+    names = with_known_size(pairs.select(F.explode(F.array(*pairs.columns)).alias("file_name")))
+    counts = lookup(content, names, "file_name", "left_semi").groupBy(content.columns).count()
+    own = lookup(counts, pairs, "file_name", "inner")
+    theirs = counts.withColumnRenamed("file_name", "original_file")
+    return own.join(theirs, theirs.columns, "left_anti").select("file_name").distinct()
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """Each transaction file with the first file to arrive that had the same lines in any order.
 
-    A file's fingerprint is its number of lines and two sums of 60 bits of their digests. Sums
-    ignore order, notice repeats, and are formed without gathering a file in one place.
+    Files are grouped by their number of lines and the sum of the lines' hashes, which ignores order
+    and needs no file in one place. Only the lines of the suspected copies are then compared. Any
+    that prove to differ are grouped again among themselves.
     """
-    content = ["data_lines", "sum_a", "sum_b"]
-
-    def digest_sum(start: int):
-        return F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(28,0)"))
-
-    files = materialize(
-        lines.where(in_transaction_file())
-        .withColumn("digest", F.when(is_data_line(), F.sha2("line_text", 256)))
-        .groupBy("file_name")
-        .agg(
-            F.max("arrived_at").alias("arrived_at"),
-            F.count("digest").alias("data_lines"),
-            digest_sum(1).alias("sum_a"),
-            digest_sum(16).alias("sum_b"),
-        )
-        .where(F.col("data_lines") > 0)
+    own, fingerprint = lines.where(in_transaction_file()), ["data_lines", "hash_sum"]
+    line_hash = F.when(is_data_line(), F.xxhash64("line_text").cast("decimal(28,0)"))
+    files = own.groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.count(line_hash).alias("data_lines"),
+        F.sum(line_hash).alias("hash_sum"),
     )
-    earliest = F.min(F.struct("arrived_at", "file_name"))["file_name"]
-    originals = files.groupBy(content).agg(earliest.alias("original_file"))
+    content = own.where(is_data_line()).select("file_name", "line_text")
+    earliest = F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("original_file")
     is_repeat = F.col("original_file") != F.col("file_name")
-    return lookup(files, originals, content).select(
+
+    open_files, decided = materialize(files.where(F.col("data_lines") > 0)), []
+    while not decided or not open_files.isEmpty():
+        originals = open_files.groupBy(fingerprint).agg(earliest)
+        suspects = materialize(skewed_lookup(open_files, originals, fingerprint))
+        others = _differing(content, suspects.where(is_repeat).select("file_name", "original_file"))
+        open_files = materialize(open_files.join(others, "file_name", "left_semi"))
+        decided.append(suspects.join(open_files, "file_name", "left_anti"))
+    return reduce(DataFrame.unionByName, decided).select(
         "file_name", "data_lines", "original_file", is_repeat.alias("is_repeat")
     )

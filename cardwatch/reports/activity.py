@@ -10,7 +10,7 @@ from cardwatch.functions.money import AMOUNT, is_reject, is_success, success_tot
 from cardwatch.loading.holders import card_holders, with_holder
 from cardwatch.loading.terminals import with_terminal_of_the_day
 from cardwatch.operators.groups import lower_median
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.operators.sessions import fragments, join_fragments
 from cardwatch.sources.scratch import materialize
 from cardwatch.tables import TIME, Table, text_columns
@@ -47,7 +47,7 @@ def enrich(
         "card_num", "client_id", F.col("passport").alias("passport_num")
     )
     chains = cards.select("card_num", "account").join(owners, "card_num", "left")
-    return with_terminal_of_the_day(with_holder(transactions, chains), snapshots)
+    return with_holder(with_terminal_of_the_day(transactions, snapshots), chains)
 
 
 def session_pieces(transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -81,11 +81,12 @@ def outlying_amounts(
         .select(*group, F.col("amount").alias("median_amount"))
     )
     distance = F.abs(F.col("amount") - F.col("median_amount")).cast(AMOUNT)
-    distances = lookup(amounts, medians, group, "inner").withColumn("median_deviation", distance)
+    centred = skewed_lookup(amounts, medians, group, "inner")
+    distances = centred.withColumn("median_deviation", distance)
     spreads = lower_median(distances, [*group, "median_amount"], "median_deviation", "count")
     far_out = F.col("amount") > F.col("median_amount") + deviations * F.col("median_deviation")
     usual = materialize(spreads.where(F.col("median_deviation") > 0))
-    return lookup(spent, usual, group, "inner", far_out).select(
+    return skewed_lookup(spent, usual, group, "inner", far_out).select(
         "transaction_id", "transaction_date", *group, "amount", "median_amount", "median_deviation"
     )
 

@@ -1,9 +1,10 @@
 """The report as text files for reporting tools.
 
-Each export is a numbered folder that gets its name only when it is complete, so a tool that reads
-the highest number never sees half an export or a mix of two::
+The export's folder only ever holds one complete export, which the next replaces by a rename::
 
-    <root>/export-000001/event_date=2024-03-01/part-*.csv
+    <root>/export=current/event_date=2024-03-01/part-*.csv
+
+Drafts and superseded exports lie beside the folder; see :mod:`cardwatch.sources.published`.
 """
 
 import uuid
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.clock import day_of
 from cardwatch.operators.sizes import arranged_for_folders
-from cardwatch.sources.folders import Folder
+from cardwatch.sources.published import PublishedFolder
 from cardwatch.tables import FRAUD_REPORT
 
-_PREFIX = "export-"
+_CURRENT = "export=current"
 # A null is an empty field and an empty text is "". Quotes inside a value are doubled.
 _FORMAT = {
     "header": True,
@@ -29,31 +30,22 @@ _FORMAT = {
 }
 
 
-def _exports(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith(_PREFIX)]
-
-
 def export_report(events: DataFrame, root: str) -> str:
-    """Write the events as the current export, one folder per day, and return its path."""
-    folder = Folder(events.sparkSession, root)
-    draft = f"_draft-{uuid.uuid4().hex}"
+    """Write the events in place of the last export, one folder per day; returns the fixed path."""
+    folder = PublishedFolder.at(events.sparkSession, root)
     dated = events.select(*FRAUD_REPORT.columns, day_of("event_dt").alias("event_date"))
     writer = arranged_for_folders(dated, "event_date").write.partitionBy("event_date")
-    writer.options(**_FORMAT).csv(folder.child(draft))
-    last = max((int(name.removeprefix(_PREFIX)) for name in _exports(folder)), default=0)
-    name = f"{_PREFIX}{last + 1:06d}"
-    folder.rename(draft, name)
-    return folder.child(name)
+    folder.publish({_CURRENT: folder.draft(writer.options(**_FORMAT).csv)})
+    return f"{folder.uri}/{_CURRENT}"
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the current export, with the ``event_date`` of their folder."""
-    folder = Folder(spark, root)
-    exports = _exports(folder)
-    if not exports:
+    folder = PublishedFolder.at(spark, root)
+    if _CURRENT not in folder.names():
         raise FileNotFoundError(f"{folder.uri} holds no export")
     # Spark reads an empty field as null in any case, but "" too unless nulls have another marker.
     unused_marker = uuid.uuid4().hex
     reader = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", nullValue=unused_marker)
-    rows = reader.schema(f"{FRAUD_REPORT.ddl}, event_date date").csv(folder.child(exports[-1]))
+    rows = reader.schema(f"{FRAUD_REPORT.ddl}, event_date date").csv(f"{folder.uri}/{_CURRENT}")
     return rows.select("event_date", *FRAUD_REPORT.columns)

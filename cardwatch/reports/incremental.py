@@ -5,23 +5,27 @@ it. So a run finds the passport-days that something new has touched, applies the
 alone, and compares the outcome with what is stored for them.
 """
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.calendar import distinct_days, on_days
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.operators.timeline import days_reached
 from cardwatch.rules.definitions import DEFAULT_LIMITS
 from cardwatch.rules.detection import flag_transactions, rule_hits
 from cardwatch.session import concurrently
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.warehouse import Warehouse, append, overwrite
+from cardwatch.sources.warehouse import Days, Warehouse, append, overwrite, overwrite_days
 from cardwatch.tables import TIME, Table, text_columns
 
 _EVENT = {"event_dt": TIME, **text_columns("passport", "event_type")}
-CURRENT_EVENTS = Table("current_events", {**_EVENT, "event_count": "bigint"})
+CURRENT_EVENTS = Table("current_events", {**_EVENT, "event_count": "bigint"}, "event_dt")
 EVENT_CHANGES = Table("event_changes", {"run_no": "int", **_EVENT, "count_change": "bigint"})
 
 # The dimensions as the last run saw them.
@@ -43,31 +47,29 @@ def _person() -> Column:
     return F.struct("passport").alias("person")
 
 
-def _changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys whose row is not the same in two versions of a dimension."""
-    return old.union(new).groupBy(old.columns).count().where(F.col("count") == 1).select(key)
+def _changed_keys(old: DataFrame, new: DataFrame) -> DataFrame | None:
+    """The keys, in the first column, whose row differs in two versions; None if there are none."""
+    changed = old.union(new).groupBy(old.columns).count().where(F.col("count") == 1)
+    keys = materialize(changed.select(old.columns[0]).distinct())
+    return None if keys.isEmpty() else keys
 
 
 def _touched_cells(
-    warehouse: Warehouse,
-    transactions: DataFrame,
-    holders: DataFrame,
-    cities: DataFrame,
-    loaded_until: date,
+    transactions: DataFrame, is_new: Column, changed: list[DataFrame], persons: DataFrame
 ) -> DataFrame:
-    """The passport-days with a new operation, or with one whose holder or city has changed."""
-    old_holders = warehouse.read(_HOLDERS_SEEN)
-    cards = _changed_keys(old_holders, holders, "card_num")
-    terminals = _changed_keys(warehouse.read(_CITIES_SEEN), cities, "terminal")
-    touched = (
-        transactions.where(F.col("load_dt") > loaded_until)
-        .union(lookup(transactions, cards, "card_num", "left_semi"))
-        .union(lookup(transactions, terminals, "terminal", "left_semi"))
-    )
+    """The passport-days with a new operation, or with one that has one of the ``changed`` keys.
+
+    This is one pass over the facts, and only over the new loads if no key has changed.
+    """
+    is_touched = is_new
+    for keys in changed:
+        [key] = keys.columns
+        transactions = lookup(transactions, keys.withColumn(f"{key}_changed", F.lit(True)), key)
+        is_touched |= F.col(f"{key}_changed")
     days = F.explode(days_reached("transaction_date", DEFAULT_LIMITS.horizon)).alias("day")
-    card_days = touched.select("card_num", days).distinct()
-    persons = old_holders.union(holders).select("card_num", _person())
-    return card_days.join(persons, "card_num").select(_CELL).distinct()
+    card_days = transactions.where(is_touched).select("card_num", days).distinct()
+    cells = card_days.join(persons.select("card_num", _person()), "card_num")
+    return cells.select(_CELL).distinct()
 
 
 def _operations_around(transactions: DataFrame, holders: DataFrame, cells: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def _operations_around(transactions: DataFrame, holders: DataFrame, cells: DataF
     )
     cards = holders.select("card_num", _person())
     # Once these are stored, Spark knows whether they are few enough to spare the facts a shuffle.
-    card_days = materialize(lookup(cards, wanted, "person", "inner").drop("person"))
+    card_days = materialize(skewed_lookup(cards, wanted, "person", "inner").drop("person"))
     moment = F.col("transaction_date")
     reaches_next_day = day_of(moment + F.lit(DEFAULT_LIMITS.horizon)) > day_of(moment)
     dated = transactions.withColumn("day", F.unix_date(day_of(moment)))
@@ -105,46 +107,73 @@ def _net(counts: DataFrame) -> DataFrame:
     return summed.where(F.col("event_count") != 0)
 
 
+def _balance_in(
+    cells: DataFrame,
+    warehouse: Warehouse,
+    read_days: Callable[[Days], DataFrame],
+    holders: DataFrame,
+    cities: DataFrame,
+) -> DataFrame:
+    """The events that the cells have now and, with negative counts, those stored for them."""
+    days = distinct_days(cells.select(F.date_from_unix_date("day").alias("day")), "day")
+    eves = [day - timedelta(days=1) for day in days if day > date.min]
+    operations = _operations_around(read_days({*days, *eves}), holders, cells)
+    stored = warehouse.read(CURRENT_EVENTS, days=days)
+    withdrawn = stored.withColumn("event_count", -F.col("event_count"))
+    return _within(_events(materialize(operations), holders, cities).union(withdrawn), cells)
+
+
+def runs_done(warehouse: Warehouse) -> int:
+    """The number of the last update, or 0."""
+    return warehouse.progress(_JOB, {}).get("run_no", 0)
+
+
 def update_events(
     warehouse: Warehouse,
-    run_no: int,
     transactions: DataFrame,
     holders: DataFrame,
     cities: DataFrame,
+    read_days: Callable[[Days], DataFrame] | None = None,
 ) -> None:
-    """Bring ``current_events`` up to date and add the differences to ``event_changes``.
+    """Bring ``current_events`` up to date, and log the differences under the next run number.
 
-    ``transactions`` are all rows loaded so far; from run to run they grow by whole, later load
-    days. Holders and cities may change in any way. A run that sees nothing new logs nothing, and
-    one whose number has been reached before is skipped.
+    ``transactions`` are all rows loaded so far; from run to run they gain rows of their latest load
+    day or of later ones. Holders and cities may change in any way. A run that sees nothing new logs
+    nothing. Only the touched days of the facts are read again, through ``read_days`` if that is
+    given, and only the days of the stored events that change are rewritten.
     """
     last_run = warehouse.progress(_JOB, {})
-    if last_run and run_no <= last_run["run_no"]:
-        return
-    holders, cities, newest_load = concurrently(
+    last_load, its_rows = last_run.get("newest_load") or (str(date.min), 0)
+    since = date.fromisoformat(last_load)
+    recent = transactions.where(F.col("load_dt") >= since) if last_run else transactions
+    holders, cities, loads = concurrently(
         warehouse.spark,
         [
             lambda: materialize(holders.select(*_HOLDERS_SEEN.columns)),
             lambda: materialize(cities.select(*_CITIES_SEEN.columns)),
-            lambda: transactions.agg(F.max("load_dt")).first()[0],
+            lambda: {str(day): rows for day, rows in recent.groupBy("load_dt").count().collect()},
         ],
     )
-    stored = warehouse.read(CURRENT_EVENTS)
-    loaded_until = last_run.get("loaded_until")
-    if loaded_until is None:
-        balance = _events(transactions, holders, cities)
+    dimensions = [(_HOLDERS_SEEN, holders), (_CITIES_SEEN, cities)]
+    if last_run:
+        comparisons = [partial(_changed_keys, warehouse.read(t), rows) for t, rows in dimensions]
+        changed = concurrently(warehouse.spark, comparisons)
+        dimensions = list(compress(dimensions, changed))
+        is_new = F.col("load_dt") >= since + timedelta(days=loads.get(last_load, 0) == its_rows)
+        persons = warehouse.read(_HOLDERS_SEEN).union(holders)
+        cells = _touched_cells(transactions, is_new, list(filter(None, changed)), persons)
+        read = read_days or (lambda days: transactions.where(on_days("transaction_date", days)))
+        balance = _balance_in(materialize(cells), warehouse, read, holders, cities)
     else:
-        since = date.fromisoformat(loaded_until)
-        cells = materialize(_touched_cells(warehouse, transactions, holders, cities, since))
-        fresh = _events(_operations_around(transactions, holders, cells), holders, cities)
-        withdrawn = stored.withColumn("event_count", -F.col("event_count"))
-        balance = _within(fresh.union(withdrawn), cells)
-    changes = materialize(_net(balance))
+        balance = _events(transactions, holders, cities)
+
+    changes, run_no = materialize(_net(balance)), runs_done(warehouse) + 1
+    days = distinct_days(changes, "event_dt")
     log = changes.withColumns({"run_no": F.lit(run_no), "count_change": F.col("event_count")})
+    events = _net(warehouse.read(CURRENT_EVENTS, days=days).union(changes))
     warehouse.commit(
         append(EVENT_CHANGES, log),
-        overwrite(CURRENT_EVENTS, _net(stored.union(changes)) if last_run else changes),
-        overwrite(_HOLDERS_SEEN, holders),
-        overwrite(_CITIES_SEEN, cities),
-        progress={_JOB: {"run_no": run_no, "loaded_until": newest_load and str(newest_load)}},
+        overwrite_days(CURRENT_EVENTS, events, days),
+        *(overwrite(table, rows) for table, rows in dimensions),
+        progress={_JOB: {"run_no": run_no, "newest_load": max(loads.items(), default=None)}},
     )

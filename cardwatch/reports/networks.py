@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.graph import connected_components, diffuse, nearest_sources
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def _shared_values(clients: DataFrame) -> DataFrame:
     values = F.explode(F.array(_as_node("passport_num"), _as_node("phone"))).alias("node")
     held = clients.select("client_id", values).dropna()
     shared = held.groupBy("node").count().where(F.col("count") > 1)
-    return materialize(lookup(held, shared, "node", "left_semi"))
+    return materialize(skewed_lookup(held, shared, "node", "left_semi"))
 
 
 def _ends(shared: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _ends(shared: DataFrame) -> DataFrame:
 def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Every client with the group that shared passports and phones tie them to."""
     edges = _ends(_shared_values(clients))
-    linked = lookup(edges, connected_components(edges).withColumnRenamed("node", "a"), "a")
+    linked = skewed_lookup(edges, connected_components(edges).withColumnRenamed("node", "a"), "a")
     alone = F.concat(F.lit("alone "), "client_id")
     members = materialize(
         _with_listing(clients.select("client_id", "passport_num"), blacklist)
@@ -55,7 +55,8 @@ def client_groups(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.count_distinct(F.nullif("passport_num", F.lit(""))).alias("passport_count"),
         F.count("listed").alias("blocked_clients"),
     )
-    return lookup(members.select("client_id", "component"), groups, "component").drop("component")
+    described = skewed_lookup(members.select("client_id", "component"), groups, "component")
+    return described.drop("component")
 
 
 def distance_to_blocked(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def distance_to_blocked(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     held_by_blocked = shared.join(blocked, "client_id")
     sources = held_by_blocked.groupBy("node").agg(F.min("client_id").alias("source"))
     reached = nearest_sources(_ends(shared), materialize(sources))
-    ways = lookup(shared, reached, "node", "inner").select(
+    ways = skewed_lookup(shared, reached, "node", "inner").select(
         "client_id",
         (F.col("distance") + 1).cast("int").alias("hops"),
         F.col("source").alias("nearest_blocked"),
@@ -80,7 +81,7 @@ def distance_to_blocked(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def _with_fraud_marks(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add ``is_fraud``: true where investigators confirmed it, else null."""
-    return lookup(transactions, verdicts.where("is_fraud"), "transaction_id")
+    return skewed_lookup(transactions, verdicts.where("is_fraud"), "transaction_id")
 
 
 def compromised_terminals(
@@ -103,7 +104,7 @@ def compromised_terminals(
     ahead = F.col("fraud_time") - F.col("transaction_date")
     shortly_before = (ahead > F.lit(timedelta(0))) & (ahead <= F.lit(lead_time))
     terminals = materialize(
-        lookup(visits.where(F.isnotnull("terminal")), first_frauds, "card_num")
+        skewed_lookup(visits.where(F.isnotnull("terminal")), first_frauds, "card_num")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("terminal")
@@ -124,7 +125,7 @@ def spread_risk(
     defrauded = _with_fraud_marks(transactions, verdicts).where("is_fraud")
     seeds = defrauded.select("card_num", F.lit(1.0).alias("seed")).distinct()
     visits = transactions.select("card_num", "terminal").dropna().distinct()
-    edges = materialize(lookup(visits, seeds, "card_num").fillna(0.0).toDF("a", "b", "seed"))
+    edges = materialize(skewed_lookup(visits, seeds, "card_num").fillna(0.0).toDF("a", "b", "seed"))
     sides = diffuse(edges, steps, restart)
     nodes = sides["a"].select(F.lit("card"), "*").union(sides["b"].select(F.lit("terminal"), "*"))
     return nodes.toDF("node_kind", "node_id", "degree", "risk")

@@ -1,49 +1,101 @@
-"""The stored fraud report and its daily summary."""
+"""The stored fraud report and its daily summary.
 
-from collections.abc import Callable
+The report is a plain Parquet table at one fixed path, which any tool can open. Its files hold all
+six columns, in one folder per report time and day::
+
+    <warehouse>/fraud_report/run=20240404T060000/event_date=2024-03-01/part-*.parquet
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of, time_literal
 from cardwatch.loading.facts import latest_per_id, without_id
-from cardwatch.operators.joins import lookup
-from cardwatch.operators.sizes import with_known_size
+from cardwatch.operators.joins import skewed_lookup
+from cardwatch.operators.sizes import arranged_for_folders, with_known_size
 from cardwatch.rules.definitions import DEFAULT_LIMITS
+from cardwatch.session import small_frame
+from cardwatch.sources.published import PublishedFolder
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.warehouse import Warehouse, overwrite, overwrite_days
+from cardwatch.sources.warehouse import Warehouse, overwrite
 from cardwatch.tables import FRAUD_REPORT, FRAUD_SUMMARY
 
-_RUNS = "report_times"
+# Marks the folder of a run over the whole history, as opposed to a backfill of some days.
+_WHOLE_HISTORY = "_WHOLE_HISTORY"
+
+
+def report_folder(warehouse: Warehouse) -> PublishedFolder:
+    """The folder that holds the live rows of all runs, and nothing else."""
+    return PublishedFolder(warehouse.folder, FRAUD_REPORT.name)
+
+
+def _run_name(report_dt: datetime) -> str:
+    return "run=" + report_dt.isoformat().replace("-", "").replace(":", "")
+
+
+def _read(warehouse: Warehouse, entries: Sequence[str]) -> DataFrame:
+    if not entries:
+        return small_frame(warehouse.spark, [], FRAUD_REPORT.ddl)
+    paths = [warehouse.folder.child(f"{FRAUD_REPORT.name}/{entry}") for entry in entries]
+    return warehouse.spark.read.schema(FRAUD_REPORT.ddl).parquet(*paths, recursiveFileLookup=True)
 
 
 def report_times(warehouse: Warehouse) -> list[datetime]:
-    """The times of the stored runs, ascending; a run that found no event counts too."""
-    return [datetime.fromisoformat(text) for text in warehouse.progress(_RUNS, [])]
+    """The times of the stored runs and backfills, ascending, those without events included."""
+    runs = (name for name in report_folder(warehouse).names() if name.startswith("run="))
+    return sorted(datetime.fromisoformat(name.removeprefix("run=")) for name in runs)
 
 
-def latest_run(warehouse: Warehouse) -> datetime:
-    """The time of the latest stored run."""
-    if runs := report_times(warehouse):
-        return runs[-1]
-    raise LookupError(f"{warehouse.folder.uri} holds no report")
+def draft_report(warehouse: Warehouse, events: DataFrame) -> str:
+    """Write events where no reader of the report looks; returns their folder in the warehouse."""
+    rows = events.select(*FRAUD_REPORT.columns)
+    if dict(rows.dtypes) != FRAUD_REPORT.columns:
+        raise TypeError(f"the report takes ({FRAUD_REPORT.ddl}), not {rows.schema.simpleString()}")
+    dated = arranged_for_folders(rows.withColumn("event_date", day_of("event_dt")), "event_date")
+    return report_folder(warehouse).draft(dated.write.partitionBy("event_date").parquet)
 
 
-def store_report(warehouse: Warehouse, events: DataFrame, report_dt: datetime) -> None:
-    """Add a run's events to the report, replacing only an earlier run with the same time."""
-    runs = sorted({*report_times(warehouse), report_dt})
-    warehouse.commit(
-        overwrite(FRAUD_REPORT, events, batch=report_dt.isoformat()),
-        progress={_RUNS: [run.isoformat() for run in runs]},
-    )
+def store_report(
+    warehouse: Warehouse,
+    events: DataFrame,
+    report_dt: datetime,
+    after_writing: Callable[[], None] | None = None,
+) -> None:
+    """Add a run's events to the report, replacing only an earlier run with the same time.
+
+    ``after_writing`` is called before anything is visible, and may stop the run by raising.
+    """
+    draft = draft_report(warehouse, events)
+    warehouse.folder.publish_text(f"{draft}/{_WHOLE_HISTORY}", "")
+    if after_writing:
+        after_writing()
+    report_folder(warehouse).publish({_run_name(report_dt): draft})
+
+
+def whole_report(warehouse: Warehouse) -> DataFrame:
+    """The events of all report times."""
+    return _read(warehouse, [_run_name(run) for run in report_times(warehouse)])
 
 
 def stored_report(warehouse: Warehouse, report_dt: datetime) -> DataFrame:
-    """The events of one run; the files of other runs are not opened."""
+    """The events of one report time; the files of the others are not opened."""
     if report_dt not in report_times(warehouse):
         raise LookupError(f"{warehouse.folder.uri} holds no report of {report_dt}")
-    return warehouse.read(FRAUD_REPORT, batch=report_dt.isoformat())
+    return _read(warehouse, [_run_name(report_dt)])
+
+
+def current_report(warehouse: Warehouse) -> DataFrame:
+    """The events of the latest run over the whole history, with the days backfilled since."""
+    folder, newest = report_folder(warehouse), {}
+    for run in map(_run_name, reversed(report_times(warehouse))):
+        entries = folder.names(run)
+        newest = {day: f"{run}/{day}" for day in entries if day.startswith("event_date=")} | newest
+        if _WHOLE_HISTORY in entries:
+            return _read(warehouse, sorted(newest.values()))
+    raise LookupError(f"{warehouse.folder.uri} holds no report")
 
 
 def count_per_day(events: DataFrame) -> DataFrame:
@@ -53,15 +105,21 @@ def count_per_day(events: DataFrame) -> DataFrame:
     ).agg(F.count("*").cast("int").alias("count_fraud_operation"))
 
 
+def _replace_counts(warehouse: Warehouse, outdated: Column, report_dt: datetime) -> None:
+    is_outdated = outdated | (F.col("report_dt") == time_literal(report_dt))
+    counts = count_per_day(stored_report(warehouse, report_dt))
+    kept = warehouse.read(FRAUD_SUMMARY).where(~is_outdated)
+    warehouse.commit(overwrite(FRAUD_SUMMARY, counts.unionByName(kept)))
+
+
 def store_summary(warehouse: Warehouse, report_dt: datetime) -> None:
     """Add the counts of one stored run to the summary, once however often this is repeated."""
-    counts = count_per_day(stored_report(warehouse, report_dt))
-    warehouse.commit(overwrite(FRAUD_SUMMARY, counts, batch=report_dt.isoformat()))
+    _replace_counts(warehouse, F.lit(False), report_dt)
 
 
 def stored_summary(warehouse: Warehouse, report_dt: datetime) -> DataFrame:
     """The counts of one run, by day."""
-    counts = warehouse.read(FRAUD_SUMMARY, batch=report_dt.isoformat())
+    counts = warehouse.read(FRAUD_SUMMARY).where(F.col("report_dt") == time_literal(report_dt))
     return counts.orderBy("event_date", "type_fraud")
 
 
@@ -74,7 +132,7 @@ def _cleaned_between(transactions: DataFrame, start: datetime, end: datetime) ->
     moment = F.col("transaction_date")
     inside = (moment >= time_literal(start)) & (moment < time_literal(end))
     ids = with_known_size(transactions.where(inside).select("transaction_id").distinct())
-    latest = latest_per_id(lookup(transactions, ids, "transaction_id", "left_semi"))
+    latest = latest_per_id(skewed_lookup(transactions, ids, "transaction_id", "left_semi"))
     cleaned = latest.select(transactions.columns).union(without_id(transactions))
     return materialize(cleaned.where(inside))
 
@@ -88,19 +146,27 @@ def backfill(
     report_dt: datetime,
     horizon: timedelta = DEFAULT_LIMITS.horizon,
 ) -> None:
-    """Replace the latest run's events of some days by those of the deduplicated transactions.
+    """Replace the events of some days, in every run, by those of the deduplicated transactions.
 
-    The new rows carry ``report_dt``; the run's summary, if stored, is brought up to date.
-    ``find_events`` turns transactions into report rows and looks back ``horizon`` at most. It
-    is given only the days in question and that much before them.
+    The new rows are stored under their own ``report_dt``, and a stored summary is brought up to
+    date. ``find_events`` turns transactions into report rows and looks back ``horizon`` at most.
+    It is given only the days in question and that much before them.
     """
-    run = latest_run(warehouse)
     if last_day < first_day:
         raise ValueError(f"the range {first_day} to {last_day} is empty")
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     start = datetime.combine(first_day, time.min)
     cleaned = _cleaned_between(transactions, start - horizon, start + timedelta(days=len(days)))
     events = find_events(cleaned, report_dt).where(F.col("event_dt") >= time_literal(start))
-    warehouse.commit(overwrite_days(FRAUD_REPORT, events, days, batch=run.isoformat()))
+    draft = draft_report(warehouse, events)
+
+    runs, own = report_times(warehouse), _run_name(report_dt)
+    entries = {f"{_run_name(run)}/event_date={day}": None for run in runs for day in days}
+    if report_dt in runs:
+        written = (name for name in warehouse.folder.names(draft) if name.startswith("event_date="))
+        entries |= {f"{own}/{day}": f"{draft}/{day}" for day in written}
+    else:
+        entries[own] = draft
+    report_folder(warehouse).publish(entries)
     if warehouse.exists(FRAUD_SUMMARY):
-        store_summary(warehouse, run)
+        _replace_counts(warehouse, F.col("event_date").between(first_day, last_day), report_dt)

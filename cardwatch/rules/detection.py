@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import day_of, time_literal
 from cardwatch.functions.text import full_name
 from cardwatch.loading.holders import with_holder
-from cardwatch.operators.groups import Sampler
+from cardwatch.operators.groups import SAMPLE_SEED, Sampler
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import fits_broadcast
 from cardwatch.operators.timeline import previous, with_previous
@@ -50,8 +50,12 @@ def look_back(
     horizon: timedelta,
     sampler: Sampler | None = None,
 ) -> DataFrame:
-    """Give each operation the ``fields`` of the same passport's operations just before it."""
-    return with_previous(operations, "passport", SEQUENCE_ORDER, fields, depth, horizon, sampler)
+    """Give each operation the ``fields`` of the same passport's operations just before it.
+
+    Copies of an operation follow each other in the order of their ``load_dt``, if they have one.
+    """
+    order = [name for name in (*SEQUENCE_ORDER, "load_dt") if name in operations.columns]
+    return with_previous(operations, "passport", order, fields, depth, horizon, sampler)
 
 
 def operations_after(transactions: DataFrame, holders: DataFrame, last_day: Column) -> DataFrame:
@@ -125,12 +129,15 @@ def flag_transactions(
 ) -> DataFrame:
     """Every transaction with ``client_id``, ``passport``, ``city`` and one flag per rule.
 
-    All four rules share one scan of the facts and one sort. The further columns ``also`` can use
-    that sort too, through :func:`cardwatch.operators.timeline.previous`.
+    After a sample of cards and times has shown which days are too large for a task, all four rules
+    share one pass through the joins and one sort. The further columns ``also`` can use that sort
+    too, through :func:`cardwatch.operators.timeline.previous`.
     """
+    # Stored, they serve the sample and the join, and their true size decides about a broadcast.
+    holders = materialize(holders.drop("account"))
 
     def before_joins(fraction: float) -> DataFrame:
-        return with_holder(transactions.sample(fraction), holders)
+        return lookup(transactions.sample(fraction, SAMPLE_SEED), holders, "card_num")
 
     located = lookup(with_validity_flags(transactions, holders), cities, "terminal")
     fields = [*PROBING_FIELDS, "terminal", "city"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import week_of
 from cardwatch.functions.money import moved_amount, total
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.rules.definitions import EVENT_TYPES, RULES, changed_city, probed_amount
 from cardwatch.rules.detection import PROBING_FIELDS, is_flagged, look_back
 from cardwatch.session import small_frame
@@ -60,7 +60,8 @@ def verdict_quality(flagged: DataFrame, transactions: DataFrame, verdicts: DataF
         .groupBy("transaction_id")
         .agg(*[F.bool_or(rule).alias(rule) for rule in RULES])
     )
-    judged_ids = lookup(transactions.select("transaction_id"), verdicts, "transaction_id", "inner")
+    ids = transactions.select("transaction_id")
+    judged_ids = skewed_lookup(ids, verdicts, "transaction_id", "inner")
     ids = flagged_ids.join(judged_ids.distinct(), "transaction_id", "full")
     is_fraud = F.col("is_fraud")
     alone = sum(F.col(rule).cast("int") for rule in RULES) == 1
@@ -91,7 +92,7 @@ def weekly_losses(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     timed = flagged.where(F.isnotnull("transaction_date"))
     frauds = (
-        lookup(timed, verdicts.where("is_fraud"), "transaction_id", "left_semi")
+        skewed_lookup(timed, verdicts.where("is_fraud"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             week_of(F.min("transaction_date")).alias("week_start"),

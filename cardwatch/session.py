@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spare the facts a sort wherever each partition of a dimension is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A table stored by day has many folders, and Spark would list each in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Noting the Python line of every expression would double the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,20 +1,36 @@
-"""Writing and moving whole files in Spark tasks, for folders with very many of them."""
+"""Listing, writing and moving whole files in Spark tasks, for folders with very many of them.
 
+An ``entry`` of a folder is a file, or a folder that holds the ``piece`` files of one. A file's
+``stamp`` is its size and the millisecond of its last change, which tell two deliveries apart.
+"""
+
+import re
 import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The ending of a file that ``hdfs dfs -put`` is still writing.
+UPLOAD_ENDING = "._COPYING_"
+# The endings for which Spark unpacks a file, with Arrow's name of the codec if it has that.
+CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
+CODECS |= dict.fromkeys(["deflate", "lz4", "snappy"])
+
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
+_LISTING = "entry string, piece string, stamp string"
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -28,6 +44,46 @@ def _exists(store: fs.FileSystem, path: str) -> bool:
     return store.get_file_info(path).type != fs.FileType.NotFound
 
 
+def _stamps(store: fs.FileSystem, entry: fs.FileInfo) -> dict[str, str]:
+    """The stamp of each piece of an entry; nothing while any of it is being uploaded."""
+    is_folder = entry.type == fs.FileType.Directory
+    inside = store.get_file_info(fs.FileSelector(entry.path, recursive=True)) if is_folder else []
+    files = {file.path[len(entry.path) + 1 :]: file for file in [entry, *inside] if file.is_file}
+    if any(file.path.endswith(UPLOAD_ENDING) for file in [entry, *inside]):
+        return {}
+    return {
+        piece: f"{file.size}@{file.mtime_ns // 1_000_000}"
+        for piece, file in files.items()
+        if not re.search(r"(^|/)[_.]", piece)
+    }
+
+
+def _list(folder_uri: str, prefixes: tuple[str, ...], _: list[dict]) -> Iterator[dict]:
+    store, folder = _locate(folder_uri)
+    for entry in store.get_file_info(fs.FileSelector(folder)):
+        if entry.base_name.startswith(prefixes):
+            for piece, stamp in _stamps(store, entry).items():
+                yield {"entry": entry.base_name, "piece": piece, "stamp": stamp}
+
+
+def _probe(folder_uri: str, files: list[dict]) -> Iterator[dict]:
+    store, folder = _locate(folder_uri)
+    for file in files:
+        path = f"{file['entry']}/{file['piece']}".rstrip("/")
+        ending, is_empty, defect = path.rpartition(".")[2], file["stamp"].startswith("0@"), None
+        if ":" in path:
+            defect = "colon_in_name"
+        elif ending in CODECS and not is_empty and CODECS[ending] is None:
+            defect = "unsupported_compression"
+        elif ending in CODECS and not is_empty:
+            try:
+                with store.open_input_stream(f"{folder}/{path}", CODECS[ending]) as stream:
+                    is_empty = sum(map(len, iter(partial(stream.read, 1 << 20), b""))) == 0
+            except OSError:
+                defect = "broken_compression"
+        yield file | {"is_empty": is_empty, "defect": defect}
+
+
 def _write(folder_uri: str, files: list[dict]) -> None:
     store, folder = _locate(folder_uri)
     for file in files:
@@ -42,12 +98,13 @@ def _write(folder_uri: str, files: list[dict]) -> None:
         store.move(draft, f"{folder}/{file['path']}")
 
 
-def _archive(folder_uri: str, archive_uri: str, files: list[dict]) -> None:
+def _archive(folder_uri: str, archive_uri: str, entries: list[dict]) -> None:
     store, folder = _locate(folder_uri)
     _, archive = _locate(archive_uri)
-    for name in (file["file_name"] for file in files):
-        # An earlier attempt of this task may have moved the file already.
-        if not _exists(store, f"{folder}/{name}"):
+    for name, stamps in ((entry["entry"], entry["stamps"]) for entry in entries):
+        # An earlier attempt of this task may have moved the entry, or its sender have changed it.
+        current = _stamps(store, store.get_file_info(f"{folder}/{name}"))
+        if sorted(current.values()) != sorted(stamps):
             continue
         target, delivery = f"{archive}/{name}.backup", 1
         while _exists(store, target):
@@ -56,20 +113,44 @@ def _archive(folder_uri: str, archive_uri: str, files: list[dict]) -> None:
         store.move(f"{folder}/{name}", target)
 
 
-def _for_each_batch(rows: DataFrame, action: Callable[[list[dict]], None]) -> None:
+def _in_tasks(
+    rows: DataFrame, action: Callable[[list[dict]], Iterable[dict] | None], ddl: str
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
     def run(batches):
         for batch in batches:
-            action(batch.to_pylist())
-        yield from ()
+            results = iter(action(batch.to_pylist()) or ())
+            while some := list(islice(results, 10_000)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(run, ddl)
+
 
-    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+def _carry_out(rows: DataFrame, action: Callable[[list[dict]], None]) -> None:
+    _in_tasks(rows, action, "done boolean").write.format("noop").mode("append").save()
+
+
+def list_files(spark: SparkSession, folder_uri: str, prefixes: Sequence[str]) -> DataFrame:
+    """The ``entry``, ``piece`` and ``stamp`` of each complete file whose entry has such a prefix.
+
+    Each also says whether it ``is_empty``, and which ``defect`` would make a scan of it fail.
+    """
+    listing = partial(_list, folder_uri, tuple(prefixes))
+    listed = _in_tasks(spark.range(1, numPartitions=1), listing, _LISTING)
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "entry", "piece")
+    probed = f"{_LISTING}, is_empty boolean, defect string"
+    return _in_tasks(spread, partial(_probe, folder_uri), probed)
 
 
 def write_files(files: DataFrame, folder_uri: str) -> None:
     """Write each row's binary ``content`` to its relative ``path``; a file appears whole."""
-    _for_each_batch(files.select("path", "content"), partial(_write, folder_uri))
+    _carry_out(files.select("path", "content"), partial(_write, folder_uri))
+
 
+def archive_files(entries: DataFrame, folder_uri: str, archive_uri: str) -> None:
+    """Move each ``entry`` that still has these ``stamps`` to ``<entry>.backup`` in the archive.
 
-def archive_files(names: DataFrame, folder_uri: str, archive_uri: str) -> None:
-    """Move each ``file_name`` to ``<name>.backup`` in the archive, replacing nothing there."""
-    _for_each_batch(names.select("file_name"), partial(_archive, folder_uri, archive_uri))
+    Nothing there is replaced.
+    """
+    _carry_out(entries.select("entry", "stamps"), partial(_archive, folder_uri, archive_uri))

@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed through the session's Hadoop configuration."""
+    """A folder, addressed through the session's Hadoop configuration.
+
+    The object knows which entries were made through it, and refuses to remove any other.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -17,13 +20,36 @@ class Folder:
         root = self._path_type(str(path))
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(root).toString()
+        self._own: set[str] = set()
 
     def _path(self, name: str):
         return self._path_type(self.child(name))
 
     def child(self, name: str) -> str:
         """The full address of an entry."""
-        return f"{self.uri}/{name}"
+        return f"{self.uri.removesuffix('/')}/{name}"
+
+    @staticmethod
+    def unused_name(prefix: str) -> str:
+        """A name that nothing has had before."""
+        return f"{prefix}{uuid.uuid4().hex}"
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for an entry that the caller is going to write, and so may remove."""
+        name = self.unused_name(prefix)
+        self._own.add(name)
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether an entry is, or lies within, one that was made through this object."""
+        steps = name.split("/")
+        return any("/".join(steps[: n + 1]) in self._own for n in range(len(steps)))
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that was made through this object, with all its files."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.child(name)} was not made by this run")
+        self._fs.delete(self._path(name), True)
 
     def create(self) -> None:
         """Make the folder if it is missing."""
@@ -32,12 +58,12 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder, give its new name, and remove it with all its files afterwards."""
-        name = f"cardwatch-{uuid.uuid4().hex}"
+        name = self.new_name("cardwatch-")
         self._fs.mkdirs(self._path(name))
         try:
             yield name
         finally:
-            self._fs.delete(self._path(name), True)
+            self.remove(name)
 
     def exists(self, name: str) -> bool:
         """Whether the folder has this entry."""
@@ -56,8 +82,13 @@ class Folder:
         """Give an entry a name that is still free."""
         if self.exists(new):
             raise FileExistsError(self.child(new))
-        if not self._fs.rename(self._path(old), self._path(new)):
+        target = self._path(new)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path(old), target):
             raise OSError(f"could not rename {self.child(old)} to {new}")
+        if self.is_own(old):
+            self._own.discard(old)
+            self._own.add(new)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -69,7 +100,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file that readers see either whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_name("_draft-")
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())

@@ -1,24 +1,55 @@
 """The folder into which the feeds drop their files.
 
-Senders should upload under a name that starts with ``_`` or ``.`` and rename when they are done.
-A large text file may also come as a folder of that name which holds its ``part-*`` pieces. These
-follow each other by name, or say where they start, as ``part-from-line-100001`` does.
+Senders should upload under a name that starts with ``_`` or ``.``, or ends in ``._COPYING_``, and
+rename when they are done. A large text file may also come as a folder of that name which holds its
+``part-*`` pieces. These follow each other by name, or say where they start, as
+``part-from-line-100001`` does; only pieces of the second kind may arrive one by one.
+
+A name that the file system or Spark would misread can come percent-encoded, ending in ``.encoded``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import task_count, with_known_size
-from cardwatch.sources.file_tasks import archive_files
+from cardwatch.sources.file_tasks import CODECS, UPLOAD_ENDING, archive_files, list_files
 from cardwatch.sources.folders import Folder
 from cardwatch.sources.scratch import materialize
 
 NUMBERED_PIECE = "part-from-line-"
 
+_ENCODED = ".encoded"
+_ENDINGS = [*(f".{ending}" for ending in CODECS), UPLOAD_ENDING, _ENCODED]
+_MISREAD = rf"\A[_.]|\A\z|[:/\x00]|(?i:{'|'.join(map(re.escape, _ENDINGS))})\z"
 _SPLIT = ["file_name", "piece", "split_start"]
 
 
+def entry_for(file_name: str) -> Column:
+    """The name under which a file is stored so that it is read as it is, whatever it is called."""
+    escaped = reduce(
+        lambda name, symbol: F.replace(name, F.lit(symbol), F.lit(f"%{ord(symbol):02X}")),
+        "%:/\0",
+        F.col(file_name),
+    )
+    is_misread = F.col(file_name).rlike(_MISREAD)
+    return F.when(is_misread, F.concat(escaped, F.lit(_ENCODED))).otherwise(F.col(file_name))
+
+
+def _unescaped(text: Column) -> Column:
+    # A '+' stands for itself here, while url_decode would take it for a space.
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _file_name_of(entry: Column) -> Column:
+    decoded = _unescaped(F.left(entry, F.length(entry) - len(_ENCODED)))
+    return F.coalesce(F.when(entry.endswith(_ENCODED), decoded), entry).alias("file_name")
+
+
 class Landing:
     """A landing folder and its archive, by default the subfolder ``_archive``."""
 
@@ -27,6 +58,13 @@ class Landing:
         self.folder = Folder(spark, path)
         self.archive_folder = Folder(spark, archive_path or self.folder.child("_archive"))
 
+    def waiting(self, prefixes: Sequence[str]) -> DataFrame:
+        """The rows of :func:`~cardwatch.sources.file_tasks.list_files`, with ``file_name``."""
+        if not self.folder.exists(""):
+            raise FileNotFoundError(f"there is no landing folder {self.folder.uri}")
+        listed = list_files(self.spark, self.folder.uri, prefixes)
+        return listed.select(_file_name_of(F.col("entry")), "*")
+
     def raw_lines(self, prefix: str, streaming: bool = False) -> DataFrame:
         """The lines of the text files whose names start with ``prefix``, for :func:`number_lines`.
 
@@ -39,48 +77,55 @@ class Landing:
             pathGlobFilter=f"{{{prefix}*,part-*}}",
             recursiveFileLookup=True,
         )
-        path = F.col("_metadata.file_path")
         depth = len([step for step in self.folder.uri.split("/") if step])
-        # Paths are percent-encoded but keep their '+', which url_decode would take for a space.
-        name = F.url_decode(F.replace(F.split(path, "/+")[depth], F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
         return text.select(
-            name.alias("file_name"),
-            path.alias("piece"),
+            path.alias("path"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.unix_millis("_metadata.file_modification_time").alias("changed_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        ).where(F.col("file_name").startswith(prefix))
+        ).where(F.col("path").startswith(prefix))
 
     def contents(self, prefix: str, names: DataFrame) -> DataFrame:
         """The ``file_bytes`` of each ``file_name`` in ``names``; all start with ``prefix``."""
         found = self.spark.read.load(self.folder.uri, "binaryFile", pathGlobFilter=f"{prefix}*")
         # Spark would start a task for every few dozen files, however small they are.
         files = found.coalesce(task_count(found)).select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").alias("file_bytes"),
+            _file_name_of(F.substring_index("path", "/", -1)), F.col("content").alias("file_bytes")
         )
         # The scan passes over files of zero bytes, but they must be reported too.
         empty = names.join(files, "file_name", "left_anti").select("file_name", F.lit(b""))
         return files.join(names, "file_name", "left_semi").union(empty)
 
-    def archive(self, names: DataFrame) -> None:
-        """Move the files listed under ``file_name`` to the archive."""
+    def archive(self, files: DataFrame) -> None:
+        """Move each entry to the archive if it consists of just these rows of :meth:`waiting`."""
         self.archive_folder.create()
-        spread = names.repartition(task_count(names), "file_name")
-        archive_files(spread, self.folder.uri, self.archive_folder.uri)
+        spread = files.repartition(task_count(files), "entry")
+        entries = spread.groupBy("entry").agg(F.collect_list("stamp").alias("stamps"))
+        archive_files(entries, self.folder.uri, self.archive_folder.uri)
 
 
 def number_lines(raw_lines: DataFrame) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text``, without shuffling or sorting any line.
+    """``file_name``, ``line_no``, ``line_text``, ``piece`` and ``stamp``; no line is shuffled.
 
     A line's number is its position in its split plus the lines of the file's earlier splits.
     Positions depend on how the scan was divided among tasks, so they are stored before use.
     ``raw_lines`` must therefore come from the scan without a shuffle in between.
     """
     lines = materialize(raw_lines.withColumn("position", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*_SPLIT).agg(F.max("position").alias("end"), F.count("*").alias("size"))
-    stated_start = F.regexp_extract("piece", f"/{NUMBERED_PIECE}(-?[0-9]+)$", 1).try_cast("long")
+    steps = F.split(_unescaped(F.col("path")), "/", 2)
+    splits = lines.groupBy("path", "split_start").agg(
+        _file_name_of(steps[0]),
+        F.coalesce(F.get(steps, 1), F.lit("")).alias("piece"),
+        F.concat_ws("@", F.max("file_size"), F.max("changed_at")).alias("stamp"),
+        F.max("position").alias("end"),
+        F.count("*").alias("size"),
+    )
+    stated_start = F.regexp_extract("piece", f"^{NUMBERED_PIECE}(-?[0-9]+)$", 1).try_cast("long")
     in_order = Window.partitionBy("file_name", stated_start).orderBy(*_SPLIT[1:])
     lines_to_end = F.coalesce(stated_start - 1, F.lit(0)) + F.sum("size").over(in_order)
-    shifts = with_known_size(splits.select(*_SPLIT, (lines_to_end - F.col("end")).alias("shift")))
-    line_no = F.col("position") + F.col("shift")
-    return lookup(lines, shifts, _SPLIT).select("file_name", line_no.alias("line_no"), "line_text")
+    shifts = with_known_size(splits.withColumn("shift", lines_to_end - F.col("end")))
+    return lookup(lines, shifts, ["path", "split_start"]).selectExpr(
+        "file_name", "position + shift AS line_no", "line_text", "piece", "stamp"
+    )

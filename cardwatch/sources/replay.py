@@ -1,11 +1,9 @@
 """Playing stored data back as it once arrived, to rebuild a warehouse or to backtest a stream."""
 
-import uuid
-from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
@@ -14,18 +12,16 @@ from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import with_known_size
 from cardwatch.session import concurrently
 from cardwatch.sources.file_tasks import write_files
-from cardwatch.sources.folders import Folder
-from cardwatch.sources.landing import NUMBERED_PIECE, Landing
+from cardwatch.sources.landing import NUMBERED_PIECE, Landing, entry_for
 from cardwatch.sources.scratch import materialize
-from cardwatch.tables import Table
 
 
 def drop_text_files(landing: Landing, lines: DataFrame, piece_lines: int = 100_000) -> None:
     """Put captured text files (``file_name``, ``line_no``, ``line_text``) into a landing folder.
 
     A file of more than ``piece_lines`` lines is written in pieces by several tasks, so no task
-    gathers more than that. Lines that the capture lacks come back empty, so that every line keeps
-    its number.
+    gathers more than that. Its pieces become visible together. Lines that the capture lacks come
+    back empty, so that every line keeps its number.
     """
     first_line = (F.col("line_no") - F.pmod(F.col("line_no") - 1, piece_lines)).alias("first_line")
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
@@ -40,20 +36,24 @@ def drop_text_files(landing: Landing, lines: DataFrame, piece_lines: int = 100_0
 
     # Readers drop a leading byte order mark, so a piece gets its own rather than lose a line's.
     mark = F.when(F.col("first_line") != 1, "\ufeff")
-    in_folder = F.format_string(f"%s/{NUMBERED_PIECE}%d", "file_name", "first_line")
+    entry, hidden = entry_for("file_name"), landing.folder.new_name("_pieces-")
+    in_folder = F.format_string(f"{hidden}/%s/{NUMBERED_PIECE}%d", entry, "first_line")
     restored = lookup(pieces, with_known_size(files), "file_name").select(
-        F.when(F.col("is_short"), F.col("file_name")).otherwise(in_folder).alias("path"),
+        F.when(F.col("is_short"), entry).otherwise(in_folder).alias("path"),
         F.concat_ws("", mark, F.transform("lines", written)).cast("binary").alias("content"),
     )
     landing.folder.create()
     write_files(restored, landing.folder.uri)
+    for name in landing.folder.names(hidden):
+        landing.folder.rename(f"{hidden}/{name}", name)
+    landing.folder.remove(hidden)
 
 
 def drop_workbooks(landing: Landing, files: DataFrame) -> None:
     """Put captured workbooks (``file_name``, ``file_bytes``) into a landing folder."""
     landing.folder.create()
-    renamed = files.withColumnsRenamed({"file_name": "path", "file_bytes": "content"})
-    write_files(renamed, landing.folder.uri)
+    restored = files.select(entry_for("file_name"), "file_bytes").toDF("path", "content")
+    write_files(restored, landing.folder.uri)
 
 
 def drop_files(landing: Landing, lines: DataFrame, workbooks: DataFrame) -> None:
@@ -74,36 +74,3 @@ def in_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     cuts = sorted({len(days) * step // count for step in range(count + 1)})
     day = day_of(arrival)
     return [rows.where(day.between(days[start], days[end - 1])) for start, end in pairwise(cuts)]
-
-
-class Inbox:
-    """A folder that receives a table's rows in deliveries and is read as a stream."""
-
-    def __init__(self, spark: SparkSession, path: str, table: Table):
-        self._spark = spark
-        self._table = table
-        self._folder = Folder(spark, path)
-        self._folder.create()
-
-    def _write_hidden(self, rows: DataFrame) -> str:
-        name = f"_delivery-{uuid.uuid4().hex}"
-        rows.select(*self._table.columns).write.parquet(self._folder.child(name))
-        return name
-
-    def _reveal(self, name: str) -> None:
-        self._folder.rename(name, name.removeprefix("_"))
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows, all of which become visible to the stream at the same moment."""
-        self._reveal(self._write_hidden(rows))
-
-    def deliver_in_turn(self, deliveries: Sequence[DataFrame]) -> Iterator[None]:
-        """Write the deliveries side by side, then make one more visible at each iteration."""
-        writes = [partial(self._write_hidden, rows) for rows in deliveries]
-        for name in concurrently(self._spark, writes):
-            yield self._reveal(name)
-
-    def stream(self) -> DataFrame:
-        """All deliveries, past and future."""
-        reader = self._spark.readStream.schema(self._table.ddl)
-        return reader.parquet(self._folder.uri, recursiveFileLookup=True)

@@ -1,7 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,29 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.sources.folders import Folder
 
-
-def _unused_name(purpose: str) -> str:
-    return f"{purpose}-{uuid.uuid4().hex}"
+# The names of this process's working folders; the last is in use.
+_workspaces = [Folder.unused_name("cardwatch-")]
+_tried_roots: set[str] = set()
 
 
-# The names of this process's working folders; the last is in use.
-_workspaces = [_unused_name("cardwatch")]
+def require_shared(spark: SparkSession, root: str) -> None:
+    """Refuse a ``file:`` folder unless what the executors write there shows up here, as on NFS."""
+    folder = Folder(spark, root)
+    if not folder.uri.startswith("file:"):
+        return
+    tasks = spark.sparkContext.defaultParallelism
+    with folder.temporary_subfolder() as name:
+        spark.range(tasks, numPartitions=tasks).write.csv(folder.child(f"{name}/trial"))
+        arrived = [file for file in folder.names(f"{name}/trial") if file.startswith("part-")]
+    if len(arrived) < tasks:
+        raise RuntimeError(f"{root} is local to each machine; spark.checkpoint.dir must be shared")
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.master.startswith("local") and configured not in _tried_roots:
+            require_shared(spark, configured)
+            _tried_roots.add(configured)
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
+    own_folder = tempfile.mkdtemp(prefix="cardwatch-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_shared_root(spark)}/{_workspaces[-1]}/{_unused_name(purpose)}"
+    return f"{_shared_root(spark)}/{_workspaces[-1]}/{Folder.unused_name(f'{purpose}-')}"
 
 
 @contextmanager
@@ -48,13 +63,14 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _workspaces.remove(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, divided_by: str | None = None) -> DataFrame:
     """Compute rows once and continue from a stored copy.
 
     The copy outlives any executor and cuts the lineage. Being Parquet, it also lets later steps
-    prune columns and tells the optimizer its true size.
+    prune columns and tells the optimizer its true size. The rows of each value of ``divided_by``,
+    which becomes the last column, can be read without the others.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=divided_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,10 +1,10 @@
 """Parquet tables whose changes take effect wholly or not at all.
 
 Spark writes each change to a new folder. Only when all writes of a commit have succeeded does a
-small numbered JSON file name the folders that now make up each table. A job that dies earlier
-leaves the warehouse as it was, and no stored file is ever altered or removed::
+small numbered JSON file name the writes that now make up each table, with one entry for each. A job
+that dies earlier leaves the warehouse as it was, and no stored file is ever altered::
 
-    <root>/<table>/<write id>/[day=<date>/]part-*.parquet
+    <root>/<table>/<write id>/[day=<date>/ or bucket=<number>/]part-*.parquet
     <root>/_commits/0000000001.json
 
 One process writes to a warehouse at a time; any number may read it.
@@ -12,17 +12,18 @@ One process writes to a warehouse at a time; any number may read it.
 
 import json
 import threading
-import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
+from cardwatch.operators.calendar import on_days, stretches
 from cardwatch.operators.sizes import arranged_for_folders
 from cardwatch.session import concurrently, small_frame
 from cardwatch.sources.folders import Folder
@@ -30,33 +31,38 @@ from cardwatch.tables import Table
 
 Days = Collection[date | None]
 
-_UNKNOWN_DAY = "unknown"
+# The folder and the section of the rows without a day.
+_UNKNOWN_DAY, _UNKNOWN_SECTION = "unknown", 0
 
 
 class Part(NamedTuple):
-    """One folder of a table, with the batch that wrote it and the day that it holds.
+    """One folder of a table: a ``write``, or its ``section`` for one day (as ordinal) or bucket.
 
-    The path is relative to the root, so a warehouse can be moved; adopted files have a full URI.
+    The write's path is relative to the root, so a warehouse can be moved; adopted files have a URI.
     """
 
-    path: str
+    write: str
     batch: str | None = None
-    day: str | None = None
+    section: int | None = None
 
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table, and which of its parts they supersede."""
+    """New rows for a table, and which of its parts they supersede.
+
+    ``batch`` labels the new rows; as a column, it gives each row its label. Rows that are
+    ``arranged`` are written by the tasks in which they lie.
+    """
 
     table: Table
     rows: DataFrame | None
     supersedes: Callable[[Part], bool]
-    batch: str | None = None
+    batch: str | Column | None = None
+    arranged: bool = False
 
 
-def _selection(batch: str | None = None, days: Days | None = None) -> Callable[[Part], bool]:
-    labels = None if days is None else {str(day or _UNKNOWN_DAY) for day in days}
-    return lambda part: batch in (None, part.batch) and (labels is None or part.day in labels)
+def _sections(days: Days) -> set[int]:
+    return {day.toordinal() if day else _UNKNOWN_SECTION for day in days}
 
 
 def create(table: Table) -> Change:
@@ -64,26 +70,33 @@ def create(table: Table) -> Change:
     return Change(table, None, lambda part: False)
 
 
-def append(table: Table, rows: DataFrame, batch: str | None = None) -> Change:
+def append(table: Table, rows: DataFrame, batch: str | Column | None = None) -> Change:
     """Add rows to a table."""
     return Change(table, rows, lambda part: False, batch)
 
 
-def overwrite(table: Table, rows: DataFrame, batch: str | None = None) -> Change:
+def overwrite(table: Table, rows: DataFrame | None, batch: str | None = None) -> Change:
     """Replace the rows that an earlier change stored under ``batch``, or else all rows."""
-    return Change(table, rows, _selection(batch), batch)
+    return Change(table, rows, lambda part: batch in (None, part.batch), batch)
+
+
+def truncate(table: Table, batch: str | None = None) -> Change:
+    """Drop the rows that were stored under ``batch``, or else all rows."""
+    return overwrite(table, None, batch)
 
 
-def overwrite_days(table: Table, rows: DataFrame, days: Days, batch: str | None = None) -> Change:
-    """Drop the given days from ``batch``, or else from all batches, and add ``rows``."""
+def overwrite_days(table: Table, rows: DataFrame | None, days: Days) -> Change:
+    """Drop the given days and add ``rows``, which may be of any days."""
     if table.day_column is None:
         raise ValueError(f"{table.name} is not stored by day")
-    return Change(table, rows, _selection(batch, days), batch)
+    dropped = _sections(days)
 
+    def supersedes(part: Part) -> bool:
+        if part.section is None:
+            raise ValueError(f"the adopted files of {table.name} are not divided by day")
+        return part.section in dropped
 
-def truncate(table: Table, batch: str | None = None) -> Change:
-    """Drop the rows that were stored under ``batch``, or else all rows."""
-    return Change(table, None, _selection(batch))
+    return Change(table, rows, supersedes)
 
 
 class Warehouse:
@@ -97,7 +110,7 @@ class Warehouse:
         if published := self._published():
             self._state = json.loads(self._commits.read_text(published[-1]))
         else:
-            self._state = {"number": 0, "schemas": {}, "parts": {}, "progress": {}}
+            self._state = {"number": 0, "schemas": {}, "writes": {}, "progress": {}}
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -105,24 +118,44 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All tables that have been created, as they were declared."""
-        return [Table(name, *schema) for name, schema in sorted(self._state["schemas"].items())]
+        return [Table(**schema) for _, schema in sorted(self._state["schemas"].items())]
 
     def parts(self, table: Table) -> list[Part]:
         """The folders that make up a table."""
-        if self.exists(table):
-            stored = Table(table.name, *self._state["schemas"][table.name])
-            if stored != table:
-                raise TypeError(f"the warehouse holds {stored}, not {table}")
-        return [Part(*part) for part in self._state["parts"].get(table.name, [])]
+        if self.exists(table) and (stored := Table(**self._state["schemas"][table.name])) != table:
+            raise TypeError(f"the warehouse holds {stored}, not {table}")
+        return [
+            Part(write, batch, section)
+            for write, batch, spans in self._state["writes"].get(table.name, [])
+            for section in [n for first, last in spans for n in range(first, last + 1)] or [None]
+        ]
 
-    def read(self, table: Table, batch: str | None = None, days: Days | None = None) -> DataFrame:
-        """A table's rows, or those of one batch or of some days. A missing table is empty."""
-        chosen = [part.path for part in filter(_selection(batch, days), self.parts(table))]
-        if not chosen:
+    def days(self, table: Table) -> list[date | None]:
+        """The days for which a table has a folder, ascending after None."""
+        sections = sorted({part.section for part in self.parts(table)} - {None})
+        return [date.fromordinal(section) if section else None for section in sections]
+
+    def address(self, table: Table, part: Part) -> str:
+        """Where a part lies."""
+        return part.write if ":" in part.write else self.folder.child(self._path(table, part))
+
+    def read_parts(self, table: Table, parts: Collection[Part]) -> DataFrame:
+        """The rows in some of a table's parts."""
+        if not parts:
             return small_frame(self.spark, [], table.ddl)
-        paths = [path if ":" in path else self.folder.child(path) for path in chosen]
+        paths = [self.address(table, part) for part in parts]
         return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
 
+    def read(self, table: Table, batch: str | None = None, days: Days | None = None) -> DataFrame:
+        """A table's rows, or those of one batch or of some days. A missing table is empty."""
+        chosen = [part for part in self.parts(table) if batch in (None, part.batch)]
+        if days is None:
+            return self.read_parts(table, chosen)
+        wanted = _sections(days) | {None}
+        rows = self.read_parts(table, [part for part in chosen if part.section in wanted])
+        is_divided = all(part.section is not None for part in chosen)
+        return rows if is_divided else rows.where(on_days(table.day_column, days))
+
     def publish_views(self) -> None:
         """Make every table, as it is now, a view of the session under its name, for use in SQL."""
         for table in self.tables():
@@ -143,60 +176,102 @@ class Warehouse:
         return self.read(table)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet files part of a table without copying them.
+        """Make existing Parquet files part of a table without copying or dividing them.
 
         Declared columns that the files lack read as null. Adopting a path again changes nothing.
         """
-        if table.day_column:
-            raise ValueError(f"{table.name} is stored by day and cannot adopt files")
         adopted = Part(Folder(self.spark, path).uri)
         self._publish([(Change(table, None, lambda part: part == adopted), [adopted])], {})
 
     def unused_paths(self) -> list[str]:
         """Earlier commits and superseded or failed writes, for a retention job to expire."""
-        unused = [self._commits.child(name) for name in self._published()[:-1]]
-        for table, parts in self._state["parts"].items():
-            used = {Part(*part).path.partition("/day=")[0] for part in parts}
-            writes = (f"{table}/{name}" for name in self.folder.names(table))
-            unused += [self.folder.child(path) for path in writes if path not in used]
-        return unused
+        commits = [self._commits.child(name) for name in self._published()[:-1]]
+        return commits + [self.folder.child(path) for path in self._unused()]
+
+    def remove_own_leftovers(self) -> None:
+        """Remove those of the unused writes that were made through this object.
+
+        Nothing may be writing meanwhile, and earlier versions of the tables are lost to readers.
+        """
+        for path in filter(self.folder.is_own, self._unused()):
+            self.folder.remove(path)
+
+    def _unused(self) -> list[str]:
+        live = {self._path(table, part) for table in self.tables() for part in self.parts(table)}
+        above = {path[:n] for path in live for n, symbol in enumerate(path) if symbol == "/"}
+
+        def within(folder: str) -> Iterator[str]:
+            for name in self.folder.names(folder):
+                if (entry := f"{folder}/{name}") in above:
+                    yield from within(entry)
+                elif entry not in live and not name.startswith("_"):
+                    yield entry
+
+        return [path for table in self.tables() for path in within(table.name)]
 
     def _published(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]
 
+    @staticmethod
+    def _path(table: Table, part: Part) -> str:
+        if part.section is None:
+            return part.write
+        if table.bucket_column:
+            return f"{part.write}/bucket={part.section}"
+        day = date.fromordinal(part.section) if part.section else _UNKNOWN_DAY
+        return f"{part.write}/day={day}"
+
     def _write(self, change: Change) -> list[Part]:
         if change.rows is None:
             return []
-        table = change.table
+        table, path = change.table, self.folder.new_name(f"{change.table.name}/")
         rows = change.rows.select(*table.columns)
         if dict(rows.dtypes) != table.columns:
             raise TypeError(f"{table.name} takes ({table.ddl}), not {rows.schema.simpleString()}")
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        path = self.folder.child(name)
-        if table.day_column is None:
-            rows.write.parquet(path)
-            return [Part(name, change.batch)]
-        day = F.coalesce(day_of(table.day_column).cast("string"), F.lit(_UNKNOWN_DAY))
-        dated = arranged_for_folders(rows.withColumn("day", day), "day")
-        dated.write.partitionBy("day").parquet(path)
-        return [
-            Part(f"{name}/{entry}", change.batch, entry.removeprefix("day="))
-            for entry in self.folder.names(name)
-            if entry.startswith("day=")
-        ]
+        levels = {"batch": change.batch} if isinstance(change.batch, Column) else {}
+        if table.bucket_column:
+            levels["bucket"] = table.bucket()
+        elif table.day_column:
+            levels["day"] = F.coalesce(day_of(table.day_column).cast("string"), F.lit(_UNKNOWN_DAY))
+        if not levels:
+            rows.write.parquet(self.folder.child(path))
+            return [Part(path, change.batch)]
+        placed = rows.withColumns(levels)
+        arranged = placed if change.arranged else arranged_for_folders(placed, *levels)
+        arranged.write.partitionBy(*levels).parquet(self.folder.child(path))
+        if "batch" not in levels:
+            return self._sections_in(path, change.batch)
+        batches = [name for name in self.folder.names(path) if name.startswith("batch=")]
+        writes = [(f"{path}/{name}", name.removeprefix("batch=")) for name in batches]
+        return [part for write in writes for part in self._sections_in(*write) or [Part(*write)]]
+
+    def _sections_in(self, write: str, batch: str | None) -> list[Part]:
+        def section(level: str, value: str) -> int:
+            if level == "bucket":
+                return int(value)
+            is_unknown = value == _UNKNOWN_DAY
+            return _UNKNOWN_SECTION if is_unknown else date.fromisoformat(value).toordinal()
+
+        folders = [name.split("=") for name in self.folder.names(write) if "=" in name]
+        return [Part(write, batch, section(*folder)) for folder in folders]
 
     def _publish(self, changes: list[tuple[Change, list[Part]]], progress: dict) -> None:
+        def per_write(parts: list[Part]) -> list[tuple]:
+            sections = defaultdict(set)
+            for part in parts:
+                sections[part.write, part.batch].add(part.section)
+            return [(*write, stretches(numbers - {None})) for write, numbers in sections.items()]
+
         with self._lock:
             tables = [change.table for change, _ in changes]
-            schemas = {table.name: (table.columns, table.day_column) for table in tables}
             parts = {table.name: self.parts(table) for table in tables}
             for change, added in changes:
                 name = change.table.name
                 parts[name] = [part for part in parts[name] if not change.supersedes(part)] + added
             state = {
                 "number": self._state["number"] + 1,
-                "schemas": self._state["schemas"] | schemas,
-                "parts": self._state["parts"] | parts,
+                "schemas": self._state["schemas"] | {table.name: vars(table) for table in tables},
+                "writes": self._state["writes"] | {name: per_write(parts[name]) for name in parts},
                 "progress": self._state["progress"] | progress,
             }
             # The name is taken if another process has committed meanwhile, and this commit fails.

@@ -93,6 +93,7 @@ class CardSessions(StreamJob):
     """
 
     name = "card_sessions"
+    rereads_batches = True
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = SESSION_GAP):
         super().__init__(warehouse)

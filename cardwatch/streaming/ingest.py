@@ -75,6 +75,7 @@ class TerminalVersions(StreamJob):
     """Merges whole daily lists of terminals, in any order of days, into the version history."""
 
     name = "terminal_versions"
+    rereads_batches = True
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
         known_days = [date.fromisoformat(day) for day in notes.get("days", [])]

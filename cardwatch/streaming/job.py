@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.warehouse import Change, Warehouse
 
 # Keeps operator state on disk instead of the heap, and uploads only its changes per batch.
@@ -46,6 +47,8 @@ class StreamJob:
     name: str
     output_mode = "append"
     settings: dict[str, str] = {}
+    # Whether a batch is used several times, and so is cached to be read from its source only once.
+    rereads_batches = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -69,25 +72,38 @@ class StreamJob:
             # Spark's own operator state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        changes = self.process(batch, notes)
-        self.warehouse.commit(*changes, progress={self.name: notes | {"batch": number}})
-
-    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        if self.rereads_batches:
+            batch.persist()
+        try:
+            changes = self.process(batch, notes)
+            self.warehouse.commit(*changes, progress={self.name: notes | {"batch": number}})
+        finally:
+            batch.unpersist()
+
+    def start(
+        self, source: DataFrame | Inbox, partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``.
 
+        From an inbox, each batch is one whole delivery, however many are waiting. That suits jobs
+        whose state is in their tables; those with a stateful :meth:`transform` need a stream.
         ``partitions`` overrides the session's shuffle partitions. The first start fixes them.
         """
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.folder.child(f"_streams/{self.name}"))
-            .foreachBatch(self.apply_batch)
-        )
+        if isinstance(source, Inbox):
+            if self.output_mode != "append":
+                raise TypeError(f"{self.name} keeps operator state and must be given a stream")
+            writer = source.notices().writeStream.foreachBatch(
+                lambda _, number: self.apply_batch(self.transform(source.delivery(number)), number)
+            )
+        else:
+            writer = self.transform(source).writeStream.foreachBatch(self.apply_batch)
+        checkpoint = self.warehouse.folder.child(f"_streams/{self.name}")
+        writer = writer.outputMode(self.output_mode).option("checkpointLocation", checkpoint)
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         # A query copies the session's settings as it starts.
-        with _STARTING, _settings(stream.sparkSession, self.settings | sizing):
+        with _STARTING, _settings(self.warehouse.spark, self.settings | sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
+    def catch_up(self, source: DataFrame | Inbox, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, partitions, availableNow=True).awaitTermination()
+        self.start(source, partitions, availableNow=True).awaitTermination()

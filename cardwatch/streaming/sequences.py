@@ -1,9 +1,10 @@
 """The two sequence rules on a feed that arrives out of order.
 
 A row that comes later can complete or break a pattern, so an alert is final only once no punctual
-row can still precede its operation. Until then operations wait in a table. Whenever further days
-are settled, the batch rule runs on them. Per-person operator state would instead put a busy
-person's rows into a single task.
+row can still precede its operation. Until then operations wait in a table that is stored by day.
+Whenever further days are settled, the batch rule runs on them and their folders are dropped, so no
+row is written twice. Per-person operator state would instead put a busy person's rows into a single
+task.
 """
 
 from datetime import datetime
@@ -16,7 +17,7 @@ from cardwatch.functions.money import AMOUNT
 from cardwatch.operators.joins import lookup
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
 from cardwatch.rules.detection import amount_selection_hits, diff_town_hits, personal_operations
-from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite, truncate
+from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite_days, truncate
 from cardwatch.streaming.job import StreamJob
 from cardwatch.streaming.lateness import is_late, settled_before
 from cardwatch.tables import CARD_TRANSACTIONS, TIME, Table, text_columns
@@ -34,12 +35,13 @@ class SequenceAlerts(StreamJob):
     """Writes final alerts to ``alerts`` and rows that came too late to ``late_rows``."""
 
     alerts: Table
+    rereads_batches = True
 
     def __init__(self, warehouse: Warehouse, holders: DataFrame, limits: Limits = DEFAULT_LIMITS):
         super().__init__(warehouse)
         self.limits = limits
         self.late_rows = Table(f"{self.name}_late_rows", CARD_TRANSACTIONS.columns)
-        self.waiting_rows = Table(f"{self.name}_waiting_rows", CARD_TRANSACTIONS.columns)
+        self.recent_rows = Table(f"{self.name}_rows", CARD_TRANSACTIONS.columns, "transaction_date")
         self._holders = holders
 
     def find(self, operations: DataFrame) -> DataFrame:
@@ -61,26 +63,34 @@ class SequenceAlerts(StreamJob):
         changes = [append(self.late_rows, batch.where(late))]
         until = settled_before(batch)
         if until is None or until <= settled:
-            return [*changes, append(self.waiting_rows, batch.where(~late))]
+            return [*changes, append(self.recent_rows, batch.where(~late))]
         notes["settled"] = until.isoformat()
-        rows = self.warehouse.read(self.waiting_rows).unionByName(batch.where(~late))
-        ready = rows.where(moment < time_literal(until))
-        still_needed = rows.where(moment >= time_literal(until - self.limits.horizon))
+        needed_from, days = until - self.limits.horizon, self.warehouse.days(self.recent_rows)
+        due_days = [day for day in days if day < until.date()]
+        due = self.warehouse.read(self.recent_rows, days=due_days)
+        ready = due.unionByName(batch.where(~late & (moment < time_literal(until))))
+        still_needed = batch.where(~late & (moment >= time_literal(needed_from)))
+        finished_days = [day for day in days if day < needed_from.date()]
         return [
             *changes,
             append(self.alerts, self._alerts_since(ready, settled)),
-            overwrite(self.waiting_rows, still_needed),
+            overwrite_days(self.recent_rows, still_needed, finished_days),
         ]
 
+    def waiting(self) -> DataFrame:
+        """The rows of the days that are not settled yet."""
+        recent = self.warehouse.read(self.recent_rows)
+        return recent.where(F.col("transaction_date") >= time_literal(self._settled()))
+
     def provisional_alerts(self) -> DataFrame:
         """The alerts on the days that are not settled yet, as things stand."""
-        return self._alerts_since(self.warehouse.read(self.waiting_rows), self._settled())
+        return self._alerts_since(self.warehouse.read(self.recent_rows), self._settled())
 
     def finish(self) -> None:
         """End the stopped job for good: provisional alerts become final, further rows are late."""
         self.warehouse.commit(
             append(self.alerts, self.provisional_alerts()),
-            truncate(self.waiting_rows),
+            truncate(self.recent_rows),
             progress={self.name: self.notes() | {"settled": datetime.max.isoformat()}},
         )
 

@@ -1,5 +1,7 @@
 """Live alerts for lapsed and blocked passports and for ended account contracts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ BLACKLIST_ALERTS = Table(
     },
 )
 _ENTRIES_SEEN = Table("blacklist_entries_seen", PASSPORT_BLACKLIST.columns)
-_OPERATIONS_SEEN = Table(
+OPERATIONS_SEEN = Table(
     "blacklist_operations_seen",
     {**text_columns("transaction_id", "passport"), "transaction_date": TIME, "load_dt": "date"},
+    bucket_column="passport",
 )
 
 
@@ -89,13 +92,17 @@ class BlacklistMatches(StreamJob):
 
     A stream-stream join would alert once per entry and hold all operations in operator state for
     good. Here they rest in a table, which is searched only when a client's passport gets an
-    earlier block date than it had, and only for the days that this newly covers.
+    earlier block date than it had, only in that passport's bucket, and only for the days that this
+    newly covers. There should be several times as many ``buckets`` as such passports in a batch;
+    the first start fixes their number.
     """
 
     name = "blacklist_matches"
+    rereads_batches = True
 
-    def __init__(self, warehouse: Warehouse, holders: DataFrame):
+    def __init__(self, warehouse: Warehouse, holders: DataFrame, buckets: int = 64):
         super().__init__(warehouse)
+        self.operations = replace(OPERATIONS_SEEN, buckets=buckets)
         self._holders = holders
 
     def _newly_covered(self, old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
@@ -109,8 +116,10 @@ class BlacklistMatches(StreamJob):
             .where(F.isnull("before") | (F.col("now") < F.col("before")))
         )
         # As a constant, the earliest date lets the scan skip the files of older operations.
-        since = F.lit(moved_up.agg(F.min("now")).first()[0]).cast(TIME)
-        recent = self.warehouse.read(_OPERATIONS_SEEN).where(F.col("transaction_date") > since)
+        since, buckets = moved_up.agg(F.min("now"), F.collect_set(self.operations.bucket())).first()
+        parts = [part for part in self.warehouse.parts(self.operations) if part.section in buckets]
+        touched = self.warehouse.read_parts(self.operations, parts)
+        recent = touched.where(F.col("transaction_date") > F.lit(since).cast(TIME))
         day = day_of("transaction_date")
         in_gap = (day > F.col("now")) & (F.isnull("before") | (day <= F.col("before")))
         return lookup(recent, moved_up, "passport", "left_semi", in_gap)
@@ -118,7 +127,7 @@ class BlacklistMatches(StreamJob):
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
         transactions = batch.where("NOT is_entry").select(*CARD_TRANSACTIONS.columns)
         operations = materialize(
-            personal_operations(transactions, self._holders).select(*_OPERATIONS_SEEN.columns)
+            personal_operations(transactions, self._holders).select(*self.operations.columns)
         )
         new_entries = materialize(entries_per_load(batch.where("is_entry")))
         old_entries = self.warehouse.read(_ENTRIES_SEEN)
@@ -132,6 +141,6 @@ class BlacklistMatches(StreamJob):
         )
         return [
             append(BLACKLIST_ALERTS, alerts),
-            append(_OPERATIONS_SEEN, operations),
+            append(self.operations, operations),
             append(_ENTRIES_SEEN, new_entries),
         ]

@@ -5,6 +5,9 @@ A table that only one job writes is declared beside that job.
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from cardwatch.functions.money import AMOUNT
 
 TIME = "timestamp_ntz"
@@ -15,12 +18,19 @@ class Table:
     """A table's name and its columns with their Spark SQL types.
 
     With a ``day_column`` the rows are stored in one folder per calendar day of that column, so
-    that single days can be read or replaced.
+    that single days can be read or replaced. With a ``bucket_column`` they are stored in so many
+    ``buckets`` by the hash of that column, so that the rows of a few keys can be read alone.
     """
 
     name: str
     columns: dict[str, str]
     day_column: str | None = None
+    bucket_column: str | None = None
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        """The bucket to which a row belongs."""
+        return F.pmod(F.xxhash64(self.bucket_column), F.lit(self.buckets))
 
     @property
     def ddl(self) -> str:
@@ -78,12 +88,15 @@ CASE_VERDICTS = Table(
 TRANSACTION_LINES = Table(
     "transaction_lines", {**LINE_ORIGIN, "line_text": "string", "arrived_at": TIME}
 )
+REDELIVERED_LINES = Table("redelivered_lines", TRANSACTION_LINES.columns)
 WORKBOOK_FILES = Table(
     "workbook_files", {"file_name": "string", "file_bytes": "binary", "arrived_at": TIME}
 )
 
 # The warehouse's facts and dimensions.
-TRANSACTION_FACTS = Table("transaction_facts", {**LINE_ORIGIN, **OPERATION})
+TRANSACTION_FACTS = Table(
+    "transaction_facts", {**LINE_ORIGIN, **OPERATION}, day_column="transaction_date"
+)
 BLOCKED_PASSPORTS = Table("blocked_passports", {"passport_num": "string", "entry_dt": "date"})
 _VERSION = {**TERMINAL_SNAPSHOTS.columns, "effective_to": "date", "deleted_flg": "int"}
 TERMINAL_HISTORY = Table("terminal_history", _VERSION)
@@ -93,7 +106,6 @@ TERMINAL_VERSIONS = Table("terminal_versions", _VERSION)
 FRAUD_REPORT = Table(
     "fraud_report",
     {"event_dt": TIME, **text_columns("passport", "fio", "phone", "event_type"), "report_dt": TIME},
-    day_column="event_dt",
 )
 FRAUD_SUMMARY = Table(
     "fraud_summary",
