@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cardwatch.operators.groups import MAX_GROUP_ROWS, UNCHECKED_BYTES
+from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.session import build_session
 from cardwatch.sources.landing import Landing
 from cardwatch.sources.scratch import temporary_workspace
@@ -54,9 +54,13 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure):
     """Makes small inputs take the paths of huge ones: no broadcasts, and tiny groups per task."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", UNCHECKED_BYTES: "-1", MAX_GROUP_ROWS: "12"}
-    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_GROUP_ROWS: "12"})
+
+
+@pytest.fixture
+def generated_code(configure):
+    """Compiles whole stages, as real runs do."""
+    configure({"spark.sql.codegen.wholeStage": "true"})
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -69,6 +73,8 @@ def either_scale(request):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 40,000 operations."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -24,6 +24,7 @@ INPUT_TABLES = (
     tables.TERMINAL_SNAPSHOTS,
     tables.CASE_VERDICTS,
     tables.TRANSACTION_LINES,
+    tables.REDELIVERED_LINES,
     tables.WORKBOOK_FILES,
 )
 HEADER = ";".join(tables.OPERATION)
@@ -210,6 +211,28 @@ def _lines(dice: _Dice, stored: list[tuple]) -> list[tuple]:
     ]
 
 
+def _redelivery(dice: _Dice, lines: list[str]) -> list[str]:
+    """Sound lines, perhaps with some doubled, dropped or bad, under one of many headers."""
+    names = dice.sample(list(tables.OPERATION), 7)
+    header = dice.choice([names] * 5 + [["note", *names], names[1:], [*names, names[0]]])
+    changed = [lines, lines[::-1], lines[3:], lines + lines[:2], [], [*lines, "1;never"]]
+    records = [dict(zip(tables.OPERATION, line.split(";"))) for line in dice.choice(changed)]
+    point = dice.choice(",.")
+    rows = [[record.get(name, "").replace(",", point) for name in header] for record in records]
+    return [dice.choice(["", "\ufeff"]) + ";".join(header), *map(";".join, rows), ""]
+
+
+def _redeliveries(dice: _Dice, first_lines: list[tuple]) -> list[tuple]:
+    names = sorted({row[0] for row in first_lines} | {"transactions_new.txt"})
+    sound = [text for name, no, text, _ in first_lines if name == first_lines[0][0] and no > 1]
+    return [
+        (name, line_no, text, datetime(2024, 4, 1, 6) + timedelta(days=day))
+        for name in names
+        for day in range(-1, dice.randint(0, 5))
+        for line_no, text in enumerate(_redelivery(dice, list(filter(None, sound))), 1)
+    ]
+
+
 def _workbooks(dice: _Dice) -> list[tuple]:
     def entry() -> tuple:
         day = dice.day()
@@ -241,7 +264,7 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
     blocked = dice.sample(_PASSPORTS, 8)
     entries = [(dice.pick(blocked), dice.day(nulls=0.2), dice.day()) for _ in range(22)]
     judged_ids = [row[0] for row in dice.sample(transactions, 200)] + ["unknown"]
-    return _master_data(dice) | {
+    rows = _master_data(dice) | {
         "card_transactions": transactions,
         "passport_blacklist": dice.with_copies(entries),
         "terminal_snapshots": _snapshots(dice),
@@ -252,3 +275,7 @@ def odd_bank(seed: int) -> dict[str, list[tuple]]:
         "transaction_lines": _lines(dice, transactions),
         "workbook_files": _workbooks(dice),
     }
+    return rows | {
+        "case_verdicts": [(*case, dice.day(nulls=0.1)) for case in rows["case_verdicts"]],
+        "redelivered_lines": _redeliveries(dice, rows["transaction_lines"]),
+    }

@@ -1,6 +1,8 @@
 """A bank of a few made-up people, for tests that spell out every row."""
 
+from collections.abc import Sequence
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,7 @@ from cardwatch import tables
 from cardwatch.loading.holders import card_holders, with_block_dates
 from cardwatch.session import small_frame
 from tests.support.frames import at, march, table_frame
+from tests.support.odd_bank import write_tables
 
 CLIENTS = [
     {"client_id": "plain", "passport_num": "P-plain", "last_name": "Ольхин", "phone": "000"},
@@ -22,6 +25,7 @@ ACCOUNTS = [{"account": row["client_id"], "client": row["client_id"]} for row in
     {"account": "ownerless", "client": "nobody", "valid_to": march(1)},
 ]
 CARDS = [{"card_num": row["account"], "account": row["account"]} for row in ACCOUNTS]
+CITIES = [("home", "Бор"), ("away", "Гай")]
 
 
 def master_data(spark: SparkSession) -> list[DataFrame]:
@@ -35,7 +39,7 @@ def holders(spark: SparkSession) -> DataFrame:
 
 
 def cities(spark: SparkSession) -> DataFrame:
-    return small_frame(spark, [("home", "Бор"), ("away", "Гай")], "terminal string, city string")
+    return small_frame(spark, CITIES, "terminal string, city string")
 
 
 def operation(
@@ -67,3 +71,16 @@ def reject(time: str, amount: int | None, **details) -> dict:
 
 def transactions(spark: SparkSession, *operations: dict) -> DataFrame:
     return table_frame(spark, tables.CARD_TRANSACTIONS, operations)
+
+
+def write(folder: Path, *operations: dict, verdicts: Sequence[tuple] = ()) -> str:
+    """Store the bank with these operations in a new folder, as the tables that jobs read."""
+    folder.mkdir()
+    records = [(tables.CARDS, CARDS), (tables.ACCOUNTS, ACCOUNTS), (tables.CLIENTS, CLIENTS)]
+    rows = {
+        table.name: [tuple(map(row.get, table.columns)) for row in own]
+        for table, own in [*records, (tables.CARD_TRANSACTIONS, operations)]
+    }
+    rows["passport_blacklist"] = [("P-blocked", march(1), march(1))]
+    rows["terminal_snapshots"] = [(name, "POS", city, "x", march(1)) for name, city in CITIES]
+    return write_tables(folder, rows | {"case_verdicts": verdicts})

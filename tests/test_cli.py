@@ -59,6 +59,11 @@ def test_two_nights_from_files_to_export(spark, command, master_dir, landing_dir
     assert "y 1" in capsys.readouterr().out
     command("export", "--to", tmp_path / "exports")
     assert read_export(spark, str(tmp_path / "exports")).count() == 3
+    command("compact")
+    command("unused")
+    assert "/staged_transactions/" in capsys.readouterr().out
+    command("sql", "SELECT count(*) * 111 FROM fraud_report")
+    assert "333" in capsys.readouterr().out
 
 
 def test_nothing_runs_or_exports_before_the_warehouse_is_seeded(command, landing_dir, tmp_path):

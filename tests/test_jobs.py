@@ -24,6 +24,12 @@ SIZE_AWARE_JOBS = [
     "client_velocity",
     "probing_runs",
     "amount_outliers",
+    "enrich_transactions",
+    "fraud_report",
+    "daily_run",
+    "incremental_fraud_report",
+    "stream_diff_town",
+    "stream_amount_selection",
 ]
 
 
@@ -34,7 +40,7 @@ def test_job_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", NIGHTLY_JOBS)
-def test_job_on_realistic_rows(spark, sample_dir, name):
+def test_job_on_realistic_rows(spark, sample_dir, generated_code, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, JOB_SQL[name])
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.loading import facts
+from cardwatch.loading import deliveries, facts
 from cardwatch.loading.lines import TRANSACTIONS_PREFIX
 from cardwatch.loading.staging import (
     OVERLONG_LINES,
@@ -19,6 +19,7 @@ from cardwatch.loading.staging import (
 from cardwatch.loading.terminals import address_history
 from cardwatch.loading.workbooks import STAGED_BLACKLIST
 from cardwatch.plans.catalog import JOBS
+from cardwatch.reports.store import whole_report
 from cardwatch.session import small_frame
 from cardwatch.sources.landing import Landing, number_lines
 from cardwatch.sources.replay import drop_text_files, drop_workbooks
@@ -28,9 +29,12 @@ from cardwatch.tables import TERMINAL_SNAPSHOTS, TRANSACTION_FACTS, TRANSACTION_
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
 from tests.support.odd_bank import HEADER
+from tests.support.sql import JOB_SQL, assert_matches_sql
 from tests.support.tiny_bank import operation
 from tests.support.workbooks import workbook
 
+LINE = ("file_name", "line_no", "line_text")
+
 
 def line(transaction_id, amount="1,50") -> str:
     return f"{transaction_id};2024-03-02 10:00:00;{amount};plain;PAYMENT;SUCCESS;home"
@@ -40,6 +44,11 @@ def send(folder, name: str, *lines: str) -> None:
     (folder / name).write_text("\n".join([HEADER, *lines]))
 
 
+def captured(spark, files: dict[str, list[str]]):
+    rows = [(name, *row) for name, texts in files.items() for row in enumerate([HEADER, *texts], 1)]
+    return small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
+
+
 def names_in(folder) -> list[str]:
     return sorted(path.name for path in folder.iterdir() if path.is_file())
 
@@ -61,35 +70,145 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(landing, landing
     for name, content in contents.items():
         (landing_dir / name).write_bytes(content)
     expected = Counter((name, *numbered) for name in contents for numbered in enumerate(texts, 1))
-    assert rows_of(number_lines(landing.raw_lines(TRANSACTIONS_PREFIX))) == expected
+    assert rows_of(number_lines(landing.raw_lines(TRANSACTIONS_PREFIX)), *LINE) == expected
 
 
 def test_a_restored_file_reads_back_whole_from_its_pieces(spark, landing, landing_dir):
     rows = [("transactions_a.txt", n, f"\ufeff{n}\r") for n in [2, 3, 4, 5, 6, 19, 20, 10**12]]
-    captured = small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
-    drop_text_files(landing, captured, piece_lines=4)
+    gappy = small_frame(spark, rows, "file_name string, line_no bigint, line_text string")
+    drop_text_files(landing, gappy, piece_lines=4)
     assert len(names_in(landing_dir / "transactions_a.txt")) == 4
     lines = number_lines(landing.raw_lines(TRANSACTIONS_PREFIX))
-    assert rows_of(lines.where(F.col("line_text") != "")) == Counter(rows)
+    assert rows_of(lines.where(F.col("line_text") != ""), *LINE) == Counter(rows)
 
 
 def test_a_captured_name_cannot_lead_out_of_the_landing_folder(spark, landing, tmp_path):
     files = small_frame(spark, [("../outside", b"x")], "file_name string, file_bytes binary")
-    with pytest.raises(Exception, match="does not name a file inside"):
-        drop_workbooks(landing, files)
-    assert not (tmp_path / "outside").exists()
+    drop_workbooks(landing, files)
+    assert [path.parent.name for path in tmp_path.rglob("*outside*")] == ["landing"]
+
+
+def test_captured_files_are_loaded_whatever_their_names(spark, landing, landing_dir, warehouse):
+    endings = [".txt._COPYING_", "_10:30.txt", ".gz", "/a%2F.encoded", " +50%"]
+    names = [f"transactions{ending}" for ending in endings]
+    drop_text_files(landing, captured(spark, dict.fromkeys(names, [line(1)])))
+    load(landing, warehouse)
+    assert values_of(warehouse.read(TRANSACTION_FACTS), "file_name") == sorted(names)
+    assert names_in(landing_dir) == problem_files(warehouse).collect() == []
+
+
+def test_no_file_stops_the_others_or_is_archived_unread_and_unreported(
+    landing, landing_dir, warehouse
+):
+    send(landing_dir, "transactions_good.txt", line(1))
+    send(landing_dir, "transactions_upload.txt._COPYING_", line(2))
+    send(landing_dir, "transactions_10:30.txt", line(3))
+    send(landing_dir, "transactions_plain.gz", line(4))
+    (landing_dir / "terminals_10:30_01032024.xlsx").write_bytes(b"x")
+    (landing_dir / "transactions_cr.txt").write_text(f"{HEADER}\r{line(5)}\r")
+    (landing_dir / "transactions_swapped.txt").write_text(f"{HEADER[::-1]}\n{line(6)}")
+    (landing_dir / "transactions_zero.txt").touch()
+    (landing_dir / "transactions_folder").mkdir()
+    send(landing_dir / "transactions_folder", "no piece", line(7))
+    assert load(landing, warehouse) == ["1", "6"]
+    assert dict(problem_files(warehouse).collect()) == {
+        "transactions_10:30.txt": "colon_in_name",
+        "terminals_10:30_01032024.xlsx": "colon_in_name",
+        "transactions_plain.gz": "broken_compression",
+        "transactions_cr.txt": "cr_line_ends",
+        "transactions_swapped.txt": "unexpected_header",
+        "transactions_folder": "no_line_read",
+    }
+    assert names_in(landing_dir) == ["transactions_upload.txt._COPYING_"]
+    assert names_in(landing_dir / "transactions_folder") == ["no piece"]
 
+    (landing_dir / "transactions_upload.txt._COPYING_").rename(landing_dir / "transactions_up.txt")
+    (landing_dir / "transactions_plain.gz").write_bytes(gzip.compress(f"{HEADER}\n4".encode()))
+    assert load(landing, warehouse) == ["1", "2", "4", "6"]
+    assert "transactions_plain.gz" not in dict(problem_files(warehouse).collect())
 
-def test_each_file_is_loaded_once_and_archived(landing, landing_dir, warehouse, caplog):
+
+@pytest.mark.parametrize("as_stream", [True, False])
+def test_a_file_loads_whole_when_its_pieces_arrive_one_by_one(
+    landing, landing_dir, warehouse, as_stream
+):
+    folder, texts = landing_dir / "transactions_a.txt", [HEADER, *map(line, range(2, 120_001))]
+    folder.mkdir()
+    for first in (1, 100_001):
+        (folder / f"part-from-line-{first}").write_text("\n".join(texts[first - 1 :][:100_000]))
+        if as_stream:
+            FileLoader(warehouse).catch_up(landing.raw_lines(TRANSACTIONS_PREFIX, streaming=True))
+        else:
+            stage_files(landing, warehouse)
+            facts.load_staged_batches(warehouse)
+            folder.mkdir()
+    loaded = warehouse.read(TRANSACTION_FACTS)
+    assert loaded.count() == loaded.where("transaction_id = line_no").distinct().count() == 119_999
+
+
+def test_a_lenient_load_rescues_what_the_strict_one_holds_back(spark, odd_dir, tmp_path):
+    JOBS["load_transaction_facts"](spark, odd_dir, str(tmp_path))
+    assert not problem_files(Warehouse(spark, str(tmp_path))).isEmpty()
+    rescued = JOBS["load_transactions_lenient"](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(rescued, odd_dir, JOB_SQL["load_transactions_lenient"])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert problem_files(warehouse).isEmpty() and warehouse.read(STAGED_TRANSACTIONS).isEmpty()
+
+
+def test_each_delivery_of_a_name_is_logged_and_only_the_first_sound_one_loads(spark, warehouse):
+    def swapped(text: str) -> str:
+        return ";".join(["extra", *reversed(text.split(";"))])
+
+    versions = [
+        [HEADER.replace("amount", "Amount"), line(1)],
+        [HEADER, line(1), line(2, "much")],
+        [HEADER],
+        list(map(swapped, [HEADER, line(1), line(2)])),
+        [HEADER, line(2, "1.5"), line(1)],
+        [HEADER, line(1), line(1), line(2, "4")],
+        [HEADER, line(1) + ";surplus"],
+    ]
+    held_back = []
+    for seen in (1, 2, 3, 7):
+        rows = [
+            ("transactions_a", line_no, text, at(f"0{day} 00:00"))
+            for day, texts in enumerate(versions[:seen], 1)
+            for line_no, text in enumerate(texts, 1)
+        ]
+        lines = small_frame(spark, rows, TRANSACTION_LINES.ddl)
+        deliveries.load_deliveries(warehouse, lines, "upload")
+        held_back.append(values_of(warehouse.read(deliveries.HELD_BACK_LINES), "delivery_no"))
+    assert held_back == [[1, 1], [2, 2, 2], [], []]
+    log = warehouse.read(deliveries.DELIVERY_LOG).orderBy("delivery_no").select("outcome", "fault")
+    assert log.collect() == [
+        ("failed", "bad_header"),
+        ("failed", "bad_amount in line 3"),
+        ("empty", None),
+        ("loaded", None),
+        *[("already_loaded", None)] * 2,
+        ("already_loaded", "too_many_fields in line 2"),
+    ]
+    loaded = warehouse.read(deliveries.DELIVERED_FACTS)
+    assert rows_of(loaded, "delivery_no", "terminal") == {(4, "home"): 2}
+    deliveries.review_reused_names(warehouse, lines, "upload")
+    findings = warehouse.read(deliveries.REUSED_NAMES).orderBy("delivery_no").collect()
+    assert [row[3:] for row in findings] == [
+        (4, 2, "repeat", 0, 0, 0),
+        (4, 3, "changed", 2, 1, 4),
+        (4, 1, "faulty", None, None, None),
+    ]
+
+
+def test_each_file_is_loaded_once_and_archived(landing, landing_dir, warehouse):
     send(landing_dir, "transactions_a.txt", line(1), line(1))
     send(landing_dir, "Transactions_b.txt", line(2))
     assert load(landing, warehouse) == ["1", "1"]
     assert warehouse.read(STAGED_TRANSACTIONS).isEmpty()
 
-    send(landing_dir, "transactions_a.txt", line(1), line(1))
+    send(landing_dir, "transactions_a.txt", line(1), line(9))
     send(landing_dir, "transactions_c.txt", line(3))
     assert load(landing, warehouse) == ["1", "1", "3"]
-    assert "1 files bear the name of one staged before" in caplog.text
+    assert problem_files(warehouse).collect() == [("transactions_a.txt", "name_used_before")]
     assert names_in(landing_dir) == ["Transactions_b.txt"]
     assert names_in(landing_dir / "_archive") == [
         "transactions_a.txt.2.backup",
@@ -108,8 +227,9 @@ def test_a_run_that_dies_before_archiving_loads_nothing_twice(
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Landing, "archive", die)
         stage_files(landing, warehouse)
-    assert load(landing, Warehouse(warehouse.spark, warehouse.folder.uri)) == ["1"]
-    assert names_in(landing_dir) == []
+    restarted = Warehouse(warehouse.spark, warehouse.folder.uri)
+    assert load(landing, restarted) == ["1"]
+    assert names_in(landing_dir) == problem_files(restarted).collect() == []
 
 
 def test_a_faulty_file_waits_whole_until_it_is_sent_again(landing, landing_dir, warehouse):
@@ -150,6 +270,7 @@ def test_the_stream_and_the_nightly_run_never_both_load_a_file(landing, landing_
     assert load(landing, warehouse) == ["1", "2"]
     quarantined = ("transactions_b.txt", 3, "bad_amount", line(3, amount="much"))
     assert rows_of(warehouse.read(facts.QUARANTINED_LINES)) == {quarantined: 1}
+    assert problem_files(warehouse).collect() == [("transactions_a.txt", "name_used_before")]
     assert names_in(landing_dir) == []
 
 
@@ -169,7 +290,7 @@ def test_a_merge_rewrites_only_the_days_that_lose_a_row(spark, warehouse):
         [(at("02 10:00"), Decimal("1.50"), "updated"), (at("05 10:00"), Decimal(10), "kept")]
     )
     untouched = before.intersection(warehouse.parts(facts.CURRENT_TRANSACTIONS))
-    assert [part.day for part in untouched] == ["2024-03-05"]
+    assert [part.section for part in untouched] == [march(5).toordinal()]
     assert values_of(warehouse.read(facts.UNMERGED_LINES), "verdict") == ["bad_amount", "no_id"]
     assert warehouse.read(facts.UNIDENTIFIED_TRANSACTIONS).count() == 1
 
@@ -218,13 +339,16 @@ def test_history_closes_a_row_on_its_own_day_when_another_address_follows(spark)
         "merge_passport_blacklist",
         "merge_current_terminals",
         "backfill_report_range",
+        "incremental_fraud_report",
+        "reused_file_names",
     ],
 )
 def test_repeating_a_job_changes_no_table(spark, odd_dir, tmp_path, name):
     def tables_after_a_run():
         JOBS[name](spark, odd_dir, warehouse_dir=str(tmp_path))
         warehouse = Warehouse(spark, str(tmp_path))
-        return {table.name: rows_of(warehouse.read(table)) for table in warehouse.tables()}
+        stored = {table.name: rows_of(warehouse.read(table)) for table in warehouse.tables()}
+        return stored | {"fraud_report": rows_of(whole_report(warehouse))}
 
     first = tables_after_a_run()
     assert any(first.values())

@@ -1,6 +1,7 @@
 """The learned results, judged on verdicts that they were not learned from."""
 
 import shutil
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -93,6 +94,21 @@ def test_every_id_gets_one_finite_anomaly_score(spark, odd_dir):
     assert np.isfinite([row.score for row in rows]).all()
 
 
+def test_features_and_anomaly_scores_are_the_same_when_planned_for_huge_inputs(
+    spark, odd_dir, request
+):
+    def results():
+        data = Dataset(spark, odd_dir)
+        features = operation_features(data.transactions, data.screened_holders, data.cities)
+        rounded = features.select("transaction_id", *(F.round(name, 6) for name in FEATURES))
+        scores = dict(models.anomaly_scores(spark, odd_dir).collect())
+        return Counter(rounded.collect()), scores
+
+    features, scores = results()
+    request.getfixturevalue("as_if_huge")
+    assert results() == (features, pytest.approx(scores))
+
+
 def distances_to(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - centres, axis=2)
 

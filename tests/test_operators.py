@@ -9,10 +9,9 @@ from statistics import mean, median_low
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import bloom, graph
+from cardwatch.operators import bloom, graph, groups
 from cardwatch.operators.groups import (
     MAX_GROUP_ROWS,
-    UNCHECKED_BYTES,
     lag_name,
     lower_median,
     separate_large_groups,
@@ -26,7 +25,7 @@ from tests.support.frames import at, rows_of
 
 
 def test_a_sample_finds_the_large_groups_and_no_row_is_lost(spark, configure):
-    configure({UNCHECKED_BYTES: "0", MAX_GROUP_ROWS: "20000"})
+    configure({MAX_GROUP_ROWS: "20000"})
     number = F.col("id")
     key = F.when(number % 3 == 0, "hot").when(number % 3 == 1, (number % 50).cast("string"))
     small, large = separate_large_groups(spark.range(150_000).withColumn("key", key), ["key"])
@@ -48,6 +47,13 @@ def test_lags_cross_slices_even_when_those_are_shorter_than_the_lag(spark, confi
     assert rows_of(lagged, "key", *[lag_name("n", back) for back in (3, 2, 1)], "n") == expected
 
 
+def test_a_large_group_gets_as_many_slices_as_it_needs(spark, configure):
+    configure({MAX_GROUP_ROWS: "100"})
+    copies = spark.range(3_000).selectExpr("'hot' AS key", "7 AS n")
+    sizes = groups._cut_into_slices(copies, ["key"], ["n"]).groupBy("_slice").count().collect()
+    assert max(size for _, size in sizes) <= 100
+
+
 def test_lower_median_is_exact(spark, either_scale):
     dice = random.Random(2)
     rows = [(dice.choice("aaaabc"), dice.randrange(40), dice.randint(1, 3)) for _ in range(60)]
@@ -103,6 +109,24 @@ def test_nearest_sources_along_chains_of_any_length(spark, edges):
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize("shape", ["forked", "meshed"])
+def test_nearest_sources_past_hundreds_of_forks_and_through_a_mesh(spark, shape, monkeypatch):
+    if shape == "forked":
+        # Every node of the chain has a dead end of two nodes, and every third link a detour.
+        edges = [*pairwise(range(400)), *[(n, n + 400) for n in range(800)]]
+        edges += [(n + step, n + 1_200) for n in range(0, 399, 3) for step in (0, 1)]
+    else:
+        edges = [(n, n + 2) for n in range(24)] + [(n, n + 1) for n in range(0, 26, 2)]
+    store, stored = graph.materialize, []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(1) or store(rows))
+    found = graph.nearest_sources(
+        small_frame(spark, edges, "a int, b int"),
+        small_frame(spark, [(0, "z")], "node int, source string"),
+    )
+    assert rows_of(found) == Counter((n, *best) for n, best in nearest(edges, {0: "z"}).items())
+    assert len(stored) < 40
+
+
 @pytest.mark.parametrize("steps", [1, 2, 3])
 def test_diffusion_equals_updating_all_nodes_at_once(spark, steps):
     pairs = [("a1", "b1"), ("a1", "b2"), ("a2", "b2"), ("a3", "b2"), ("a3", "b3")]

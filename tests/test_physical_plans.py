@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import lookup
+from cardwatch.operators import groups
+from cardwatch.operators.joins import skewed_lookup
 from cardwatch.plans import analytics, rules
 from cardwatch.plans.dataset import Dataset
 
@@ -39,6 +40,33 @@ def test_nothing_is_broadcast_beyond_the_sessions_limit(spark, sample_dir, confi
     assert "Broadcast" not in plan(Dataset(spark, sample_dir).flagged)
 
 
+def test_with_a_hot_person_the_facts_are_joined_once_and_only_hot_days_sliced(
+    spark, sample_dir, configure, plan, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", groups.MAX_GROUP_ROWS: "80"})
+    store, plans, stored = groups.materialize, [], []
+
+    def recording(rows, **options):
+        plans.append(plan(rows))
+        stored.append(store(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(groups, "materialize", recording)
+    flagged = Dataset(spark, sample_dir).flagged
+    plans.append(plan(flagged))
+    [joining] = [text for text in plans if re.search(r"Join \[terminal#", text)]
+    assert len(re.findall(r"Join \[card_num#\d+, _salt#", joining)) == 1
+    assert sum(text.count("card_transactions.parquet") for text in plans) == 2
+    [(hot, sliced)] = stored[-1].groupBy("passport").count().collect()
+    assert 0 < sliced < flagged.where(F.col("passport") == hot).count()
+
+
+def test_inner_joins_push_their_keys_filters_to_the_scans(spark, sample_dir, plan):
+    text = plan(Dataset(spark, sample_dir).operations)
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", text))
+    assert all(f"IsNotNull({key})" in pushed for key in ("card_num", "account", "client"))
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_dir, plan):
     assert "TakeOrderedAndProject" in plan(analytics.client_fraud_ranking(spark, sample_dir))
     by_city = plan(analytics.terminal_fraud_ranking(spark, sample_dir))
@@ -56,6 +84,7 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configu
         }
     )
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    totals = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
+    joined = skewed_lookup(rows, rows.groupBy("key").count(), "key")
+    totals = joined.groupBy("key").sum("id", "count")
     assert len(totals.collect()) == 20_001
     assert "skew=true" in plan(totals)

@@ -4,16 +4,19 @@ from collections import Counter, namedtuple
 from datetime import date, timedelta
 from itertools import combinations, pairwise
 
+from pyspark.sql import functions as F
+
 from cardwatch.plans import quality, rules
 from cardwatch.plans.quality_sql import FILE_LOAD_RECONCILIATION
 from cardwatch.plans.rules_sql import RULE_STEPS
 from cardwatch.quality.addresses import address_changes, place_history
-from cardwatch.quality.files import LOAD_LOG, log_totals
+from cardwatch.quality.clients import likely_duplicates
+from cardwatch.quality.files import LOAD_LOG, log_totals, repeated_files
 from cardwatch.rules.definitions import SEQUENCE_ORDER
 from cardwatch.session import small_frame
-from cardwatch.tables import TERMINAL_SNAPSHOTS
+from cardwatch.tables import CLIENTS, TERMINAL_SNAPSHOTS, TRANSACTION_LINES
 from tests.support.brute_force import components, edit_distance
-from tests.support.frames import march, rows_of, table_frame, values_of
+from tests.support.frames import at, march, rows_of, table_frame, values_of
 from tests.support.sql import query
 
 HOME = ("Ольховск", "ул. Луговая, д. 12а")
@@ -94,6 +97,27 @@ def test_similar_clients_equal_a_comparison_of_all_pairs(spark, any_dir):
     assert rows_of(quality.similar_clients(spark, any_dir)) == expected
 
 
+def test_the_pairs_of_a_common_name_are_made_by_several_tasks(spark):
+    names = {f"{n:03d}": "Ольхин" if n % 9 else "Ольхина" for n in range(200)}
+    people = [{"client_id": n, "last_name": names[n], "date_of_birth": march(1)} for n in names]
+    pairs = likely_duplicates(table_frame(spark, CLIENTS, people), tile_size=20)
+    found = pairs.selectExpr("client_a", "client_b", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == list(combinations(names, 2))
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 2
+
+
+def test_files_with_equal_fingerprints_are_still_told_apart_by_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda column: F.lit(0))
+    contents = ["aab", "abb", "baa", "bab", "ccc"]
+    lines = [
+        (f"transactions_{n}", line_no, text, at("01 00:00"))
+        for n, content in enumerate(contents)
+        for line_no, text in enumerate(content, 2)
+    ]
+    found = repeated_files(small_frame(spark, lines, TRANSACTION_LINES.ddl)).orderBy("file_name")
+    assert [row.original_file[-1] for row in found.collect()] == list("01014")
+
+
 def test_duplicate_client_events_equal_a_walk_along_each_persons_operations(spark, odd_dir):
     ties = [pair[3:] for pair in similar_pairs(odd_dir) if None not in pair[3:]]
     fields = "transaction_id, passport, transaction_date, city, amount, oper_result"

@@ -1,11 +1,17 @@
 """Storing, exporting, redoing and updating the report."""
 
 from collections import Counter
-from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from cardwatch.loading.facts import DAILY_TRANSACTIONS
+from cardwatch.plans import reporting
 from cardwatch.reports import export, incremental, store
 from cardwatch.rules.detection import as_events, flag_transactions, rule_hits
 from cardwatch.session import small_frame
+from cardwatch.sources.folders import Folder
+from cardwatch.sources.warehouse import Warehouse, append
 from cardwatch.tables import FRAUD_REPORT, FRAUD_SUMMARY
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of
@@ -19,6 +25,10 @@ def events(spark, report_dt, *times, fio="someone"):
     return small_frame(spark, rows, FRAUD_REPORT.ddl)
 
 
+def read_from_outside(warehouse):
+    return warehouse.spark.read.parquet(warehouse.folder.child("fraud_report"))
+
+
 def test_a_repeated_run_replaces_itself_and_leaves_other_runs_alone(spark, warehouse):
     for report_dt, times in [
         (FIRST_RUN, ["01 10:00"]),
@@ -28,7 +38,7 @@ def test_a_repeated_run_replaces_itself_and_leaves_other_runs_alone(spark, wareh
         store.store_report(warehouse, events(spark, report_dt, *times), report_dt)
         store.store_summary(warehouse, report_dt)
     assert store.report_times(warehouse) == [FIRST_RUN, SECOND_RUN]
-    assert rows_of(warehouse.read(FRAUD_REPORT), "event_dt", "report_dt") == {
+    assert rows_of(read_from_outside(warehouse), "event_dt", "report_dt") == {
         (at("01 10:00"), FIRST_RUN): 1,
         (at("03 10:00"), SECOND_RUN): 2,
     }
@@ -37,6 +47,39 @@ def test_a_repeated_run_replaces_itself_and_leaves_other_runs_alone(spark, wareh
     )
 
 
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_a_rerun_that_dies_among_its_renames_is_completed_by_the_next_job(
+    spark, warehouse, monkeypatch, renames_done
+):
+    store.store_report(warehouse, events(spark, FIRST_RUN, "01 10:00"), FIRST_RUN)
+    rename, lives = Folder.rename, [True] * renames_done
+
+    def mortal(folder, old, new):
+        if not old.startswith("_draft-") and not (lives and lives.pop()):
+            raise ConnectionError
+        rename(folder, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", mortal)
+        store.store_report(warehouse, events(spark, FIRST_RUN, "02 10:00"), FIRST_RUN)
+    report = store.whole_report(Warehouse(spark, warehouse.folder.uri))
+    assert rows_of(report, "event_dt") == {(at("02 10:00"),): 1}
+
+
+def test_dead_files_are_out_of_sight_and_only_those_of_this_run_are_removed(spark, tmp_path):
+    def stop():
+        raise ConnectionError
+
+    earlier, warehouse = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    for writer, time in [(earlier, "01 10:00"), (warehouse, "02 10:00"), (warehouse, "03 10:00")]:
+        store.store_report(writer, events(spark, FIRST_RUN, time), FIRST_RUN)
+    with pytest.raises(ConnectionError):
+        store.store_report(warehouse, events(spark, SECOND_RUN, "04 10:00"), SECOND_RUN, stop)
+    assert rows_of(read_from_outside(warehouse), "event_dt") == {(at("03 10:00"),): 1}
+    store.report_folder(warehouse).remove_own_leftovers()
+    assert sorted(file.parent.name[-2:] for file in tmp_path.rglob("*.parquet")) == ["01", "03"]
+
+
 def test_any_text_and_time_survive_the_export(spark, tmp_path):
     texts = [None, "", " ", '"', '""', " a;b ", 'say "x"\\', "\\\"", "a\nb", "a\r\nb", "\r", "\0"]
     texts += ["NULL", "#1", "\ufeffЁж", "𝔸" * 5000]
@@ -48,9 +91,9 @@ def test_any_text_and_time_survive_the_export(spark, tmp_path):
 
 def test_a_second_export_takes_the_place_of_the_first(spark, tmp_path):
     export.export_report(events(spark, FIRST_RUN, "01 10:00", "02 10:00"), str(tmp_path))
-    path = export.export_report(events(spark, SECOND_RUN, "02 11:00", fio="Ия"), str(tmp_path))
+    export.export_report(events(spark, SECOND_RUN, "02 11:00", fio="Ия"), str(tmp_path))
     assert rows_of(export.read_export(spark, str(tmp_path)), "event_dt") == {(at("02 11:00"),): 1}
-    [file] = Path(path.removeprefix("file:")).glob("*/*.csv")
+    [file] = tmp_path.rglob("*.csv")
     assert file.parent.name == "event_date=2024-03-02"
     assert file.read_text(encoding="utf-8").splitlines() == [
         "event_dt;passport;fio;phone;event_type;report_dt",
@@ -75,9 +118,11 @@ def test_a_backfill_looks_before_its_range_and_may_empty_a_day(spark, warehouse)
     store.store_report(warehouse, find_events(rows, FIRST_RUN), FIRST_RUN)
     store.store_summary(warehouse, FIRST_RUN)
     store.backfill(warehouse, rows, find_events, march(5), march(6), SECOND_RUN)
-    report = store.stored_report(warehouse, FIRST_RUN)
-    assert store.stored_report(warehouse, earlier_run).count() == 1
+    assert store.stored_report(warehouse, earlier_run).isEmpty()
+    assert store.stored_report(warehouse, SECOND_RUN).count() == 2
+    report = store.whole_report(warehouse)
     assert rows_of(warehouse.read(FRAUD_SUMMARY)) == rows_of(store.count_per_day(report))
+    assert rows_of(store.current_report(warehouse)) == rows_of(report)
     assert rows_of(report, "event_dt", "event_type", "report_dt") == Counter(
         [
             (at("04 23:50"), "invalid_or_blacklist_passport", FIRST_RUN),
@@ -86,6 +131,8 @@ def test_a_backfill_looks_before_its_range_and_may_empty_a_day(spark, warehouse)
             (at("09 10:00"), "invalid_account", FIRST_RUN),
         ]
     )
+    store.store_report(warehouse, find_events(rows, FIRST_RUN), FIRST_RUN)
+    assert store.stored_report(warehouse, SECOND_RUN).count() == 2
 
 
 def test_updates_log_what_late_rows_and_changed_holders_add_and_withdraw(spark, warehouse):
@@ -93,15 +140,14 @@ def test_updates_log_what_late_rows_and_changed_holders_add_and_withdraw(spark,
     reissued = holders.replace("P-plain", "P-new", "passport")
     early = operation("1", "01 23:30"), operation("3", "02 00:10", terminal="away")
     late = operation("2", "01 23:50", terminal="away", loaded=9)
-    for run_no, operations, current_holders in [
-        (1, early, holders),
-        (2, [*early, late], holders),
-        (1, early, holders),
-        (3, [*early, late], holders),
-        (4, [*early, late], reissued),
+    for operations, current_holders in [
+        (early, holders),
+        ([*early, late], holders),
+        ([*early, late], holders),
+        ([*early, late], reissued),
     ]:
         rows = tiny_bank.transactions(spark, *operations)
-        incremental.update_events(warehouse, run_no, rows, current_holders, cities)
+        incremental.update_events(warehouse, rows, current_holders, cities)
     assert rows_of(warehouse.read(incremental.EVENT_CHANGES).drop("event_type")) == Counter(
         [
             (1, at("02 00:10"), "P-plain", 1),
@@ -113,3 +159,33 @@ def test_updates_log_what_late_rows_and_changed_holders_add_and_withdraw(spark,
     )
     current = warehouse.read(incremental.CURRENT_EVENTS)
     assert rows_of(current) == {(at("01 23:50"), "P-new", "diff_town", 1): 1}
+
+
+def test_a_small_load_reads_and_rewrites_only_the_days_it_touches(spark, warehouse):
+    holders, cities, asked = tiny_bank.holders(spark), tiny_bank.cities(spark), []
+
+    def read_days(days):
+        asked.extend(days)
+        return warehouse.read(DAILY_TRANSACTIONS, days=days)
+
+    def load_and_update(*operations):
+        warehouse.commit(append(DAILY_TRANSACTIONS, tiny_bank.transactions(spark, *operations)))
+        facts = warehouse.read(DAILY_TRANSACTIONS)
+        incremental.update_events(warehouse, facts, holders, cities, read_days)
+        return set(warehouse.parts(incremental.CURRENT_EVENTS))
+
+    before = load_and_update(*(operation("1", f"0{day} 10:00", "lapsed") for day in range(2, 10)))
+    # This row comes under a load day that the update has seen, so that load is looked at again.
+    after = load_and_update(operation("2", "05 11:00", "lapsed", loaded=9))
+    assert sorted(asked) == [march(4), march(5), march(8), march(9)]
+    assert {part.section for part in before ^ after} == {march(5).toordinal()}
+    logged = warehouse.read(incremental.EVENT_CHANGES).where(F.col("run_no") == 2)
+    assert rows_of(logged, "event_dt", "count_change") == {(at("05 11:00"), 1): 1}
+
+
+def test_a_later_load_shows_up_in_the_log_of_a_kept_warehouse(spark, tmp_path):
+    operations = [operation("1", "10 10:00", "lapsed"), operation("2", "30 10:00", "lapsed")]
+    for count in (1, 2):
+        data_dir = tiny_bank.write(tmp_path / f"night {count}", *operations[:count])
+        log = reporting.incremental_fraud_report(spark, data_dir, str(tmp_path / "warehouse"))
+    assert rows_of(log, "run_no", "event_dt") == {(1, at("10 10:00")): 1, (4, at("30 10:00")): 1}

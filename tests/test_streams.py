@@ -11,7 +11,7 @@ from cardwatch.loading.terminal_versions import build_versions, snapshot_days
 from cardwatch.plans import streams
 from cardwatch.plans.dataset import Dataset
 from cardwatch.session import small_frame
-from cardwatch.sources.replay import Inbox
+from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.warehouse import Warehouse
 from cardwatch.streaming import activity, ingest, sequences, validity
 from cardwatch.tables import (
@@ -22,7 +22,7 @@ from cardwatch.tables import (
 )
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
-from tests.support.sql import query
+from tests.support.sql import JOB_SQL, assert_matches_sql, query
 from tests.support.tiny_bank import operation, reject
 
 
@@ -105,12 +105,67 @@ def test_an_alert_is_final_only_when_no_punctual_row_can_change_it(spark, wareho
     )
     assert ids(warehouse.read(job.alerts)) == ["between"]
     assert ids(warehouse.read(job.late_rows)) == ["too late"]
-    assert ids(warehouse.read(job.waiting_rows)) == ["evening", "night"]
+    assert ids(job.waiting()) == ["evening", "night"]
     for _ in range(2):
         job.finish()
         assert ids(warehouse.read(job.alerts)) == ["between", "night"]
 
 
+def test_a_backlog_is_taken_delivery_by_delivery_and_no_waiting_row_is_written_twice(
+    spark, warehouse, inbox, tmp_path
+):
+    for day in range(1, 7):
+        inbox.deliver(tiny_bank.transactions(spark, operation(str(day), f"0{day} 10:00")))
+    job = sequences.ProbingAlerts(warehouse, tiny_bank.holders(spark))
+    job.catch_up(inbox)
+    assert job.notes()["batch"] == 5
+    assert warehouse.days(job.recent_rows) == [march(day) for day in range(2, 7)]
+    ever_written = warehouse.folder.child(job.recent_rows.name)
+    assert spark.read.parquet(ever_written, recursiveFileLookup=True).count() == 6
+
+
+def test_a_batch_is_read_from_its_source_once(spark, warehouse, inbox):
+    inbox.deliver(tiny_bank.transactions(spark, *(operation("1", f"{d} 10:00") for d in (11, 19))))
+    job = sequences.ProbingAlerts(warehouse, tiny_bank.holders(spark))
+    running = job.start(inbox.stream(), availableNow=True)
+    running.awaitTermination()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 2
+
+
+@pytest.mark.parametrize("deliveries", [1, 99])
+@pytest.mark.parametrize(
+    "name", ["stream_diff_town", "stream_amount_selection", "stream_blacklist_matches"]
+)
+def test_one_delivery_and_daily_ones_give_the_same(spark, tmp_path, name, deliveries):
+    rejects = [("02 23:55", 90, 2), ("02 23:58", 80, 5), ("03 00:01", 70, 6)]
+    data_dir = tiny_bank.write(
+        tmp_path / "bank",
+        *(reject(time, amount, card="blocked", loaded=day) for time, amount, day in rejects),
+        operation("success", "03 00:05", "blocked", "away", loaded=5),
+        operation("too late", "03 00:03", "blocked", loaded=9),
+    )
+    assert query(data_dir, JOB_SQL[name])
+    assert_matches_sql(getattr(streams, name)(spark, data_dir, deliveries), data_dir, JOB_SQL[name])
+
+
+def test_a_new_entry_searches_only_the_bucket_of_its_passport(spark, warehouse, monkeypatch):
+    job = validity.BlacklistMatches(warehouse, tiny_bank.holders(spark))
+    operations = [operation(card, "05 10:00", card) for card in ("plain", "expired", "blocked")]
+    entry = small_frame(spark, [("P-plain", march(1), march(6))], PASSPORT_BLACKLIST.ddl)
+    feeds = validity.merge_feeds(tiny_bank.transactions(spark, *operations), entry)
+    job.apply_batch(feeds.where("NOT is_entry"), 0)
+    read_parts, read = warehouse.read_parts, {}
+
+    def recording(table, parts):
+        read[table.name] = parts
+        return read_parts(table, parts)
+
+    monkeypatch.setattr(warehouse, "read_parts", recording)
+    job.apply_batch(feeds.where("is_entry"), 1)
+    assert (len(read[job.operations.name]), len(warehouse.parts(job.operations))) == (1, 3)
+    assert values_of(warehouse.read(validity.BLACKLIST_ALERTS), "transaction_id") == ["plain"]
+
+
 def test_a_later_row_joins_two_sessions_before_they_close(warehouse, feed):
     job = activity.CardSessions(warehouse)
     feed(job, operation("1", "01 10:00"), operation("2", "01 10:40"))

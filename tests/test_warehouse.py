@@ -1,14 +1,20 @@
 """Commits take effect wholly or not at all, and working space stays where it belongs."""
 
+import json
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.plans import loading
+from cardwatch.plans.loading_sql import TOTALS_PER_EVENT_DAY
 from cardwatch.session import small_frame
-from cardwatch.sources.scratch import materialize, temporary_workspace
+from cardwatch.sources.compaction import compact, files_per_day
+from cardwatch.sources.folders import Folder
+from cardwatch.sources.scratch import materialize, require_shared, temporary_workspace
 from cardwatch.sources.warehouse import (
     Warehouse,
     append,
@@ -19,6 +25,7 @@ from cardwatch.sources.warehouse import (
 )
 from cardwatch.tables import TIME, Table
 from tests.support.frames import at, march, rows_of, values_of
+from tests.support.sql import assert_matches_sql
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
@@ -67,6 +74,54 @@ def test_days_are_read_and_replaced_one_by_one(spark, warehouse):
     assert values_of(warehouse.read(DIARY), "note") == ["a", "d", "new"]
 
 
+def test_a_commit_has_one_entry_per_write_however_many_days_that_holds(spark, warehouse, tmp_path):
+    month = [(at(f"{day:02d} 10:00"), "a") for day in range(1, 32)]
+    for _ in range(3):
+        warehouse.commit(append(DIARY, small_frame(spark, month, DIARY.ddl)))
+    commit = json.loads(max(tmp_path.glob("warehouse/_commits/*.json")).read_text())
+    whole_month = [[march(1).toordinal(), march(31).toordinal()]]
+    assert [days for *_, days in commit["writes"]["diary"]] == [whole_month] * 3
+
+
+def test_compaction_merges_only_what_it_must_and_changes_no_row(spark, warehouse, tmp_path):
+    def load(day: str, count: int) -> None:
+        rows = [(at(f"{day} 10:00"), uuid4().hex) for _ in range(count)]
+        warehouse.commit(append(DIARY, small_frame(spark, [*rows, (None, None)], DIARY.ddl)))
+
+    for day, count in [("01", 1), ("02", 2_000), ("02", 1), ("02", 1), *[("03", 450)] * 11]:
+        load(day, count)
+    rows, before = rows_of(warehouse.read(DIARY)), set(warehouse.parts(DIARY))
+    compact(warehouse, DIARY, small_bytes=20_000)
+    warehouse.remove_own_leftovers()
+    after = set(warehouse.parts(DIARY))
+    counts = {None: 1, march(1): 1, march(2): 2, march(3): 2}
+    assert dict(files_per_day(warehouse, DIARY).collect()) == counts
+    assert len(list(tmp_path.rglob("*.parquet"))) == sum(counts.values())
+    assert len(before & after) == 2
+    assert rows_of(reopened(warehouse).read(DIARY)) == rows
+    compact(warehouse, DIARY, small_bytes=20_000)
+    assert set(warehouse.parts(DIARY)) == after
+
+
+def test_the_compacted_facts_have_one_file_per_day(spark, odd_dir):
+    days = materialize(loading.compact_fact_table(spark, odd_dir))
+    assert_matches_sql(days.drop("files_before", "files_after"), odd_dir, TOTALS_PER_EVENT_DAY)
+    assert all(row.files_before >= row.loads and row.files_after == 1 for row in days.collect())
+
+
+def test_only_what_was_made_through_a_folder_can_be_removed(spark, tmp_path):
+    (tmp_path / "theirs").touch()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove("theirs")
+
+
+def test_a_folder_in_which_the_executors_files_do_not_show_is_refused(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "names", lambda *_: ["_SUCCESS"])
+    with pytest.raises(RuntimeError, match="must be shared"):
+        require_shared(spark, str(tmp_path))
+
+
 def test_a_reader_keeps_its_version_until_unused_paths_are_expired(spark, warehouse):
     before = warehouse.store(NUMBERS, spark.range(1))
     warehouse.store(NUMBERS, spark.range(5, 6))
