@@ -30,13 +30,20 @@ def days_reached(time: str, horizon: timedelta) -> Column:
     return F.sequence(F.unix_date(day_of(time)), F.unix_date(day_of(last_moment)))
 
 
-def spread_over(rows: DataFrame, days: Column) -> DataFrame:
-    """One copy of each row per day in ``days``, of which the first is the row's own."""
-    return rows.select("*", F.posexplode(days).alias(_DAYS_AHEAD, DAY))
+def separate_large_days(
+    rows: DataFrame, key: str, days: Column, sampler: Sampler | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """A copy of each row per day in ``days``, its own first, parted by the size of that day."""
+
+    def spread(some: DataFrame) -> DataFrame:
+        return some.select("*", F.posexplode(days).alias(_DAYS_AHEAD, DAY))
+
+    spread_sampler = sampler and (lambda fraction: spread(sampler(fraction)))
+    return separate_large_groups(spread(rows), [key, DAY], spread_sampler)
 
 
 def own_day_only(rows: DataFrame) -> DataFrame:
-    """Undo :func:`spread_over`."""
+    """Drop the copies that :func:`separate_large_days` made for further days."""
     return rows.where(F.col(_DAYS_AHEAD) == 0).drop(_DAYS_AHEAD, DAY)
 
 
@@ -64,8 +71,7 @@ def with_previous(
     in_sequence = F.isnotnull(key) & F.isnotnull(time)
     # Rows outside any sequence are scattered, lest they form one large group.
     days = F.when(in_sequence, days_reached(time, horizon)).otherwise(F.array(F.hash(*order)))
-    spread_sampler = sampler and (lambda fraction: spread_over(sampler(fraction), days))
-    ordinary, busy = separate_large_groups(spread_over(rows, days), [key, DAY], spread_sampler)
+    ordinary, busy = separate_large_days(rows, key, days, sampler)
     lagged = with_lags(ordinary, [key, DAY], order, fields, depth)
     if busy is not None:
         lagged = lagged.unionByName(with_lags_in_slices(busy, [key, DAY], order, fields, depth))

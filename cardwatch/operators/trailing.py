@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import epoch_micros, from_epoch_micros, micros
-from cardwatch.operators.groups import separate_large_groups
+from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import skewed_lookup
-from cardwatch.operators.timeline import DAY, days_reached, own_day_only, spread_over
+from cardwatch.operators.timeline import DAY, days_reached, own_day_only, separate_large_days
 
 _CLOCK = "_clock"
 
@@ -133,7 +133,13 @@ def _marks_per_instant(
     return stacked.groupBy(*instant).agg(*combined)
 
 
-def with_trailing(rows: DataFrame, key: str, time: str, measures: Sequence[Measure]) -> DataFrame:
+def with_trailing(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    measures: Sequence[Measure],
+    sampler: Sampler | None = None,
+) -> DataFrame:
     """Add the ``measures`` to every event. ``key`` and ``time`` must not be null.
 
     An ordinary day of a key takes one shuffle. A day too large for a task is first aggregated to
@@ -144,8 +150,8 @@ def with_trailing(rows: DataFrame, key: str, time: str, measures: Sequence[Measu
     marks = {name: mark for measure in measures for name, mark in measure.marks(group).items()}
     values = {measure.name: measure.value(group) for measure in measures}
 
-    spread = spread_over(rows.withColumn(_CLOCK, epoch_micros(time)), days_reached(time, horizon))
-    small, large = separate_large_groups(spread, group)
+    clocked = rows.withColumn(_CLOCK, epoch_micros(time))
+    small, large = separate_large_days(clocked, key, days_reached(time, horizon), sampler)
     measured = small.repartition(*group).withColumns(marks).withColumns(values).drop(*marks)
     if large is not None:
         instants = _marks_per_instant(large, group, measures).withColumns(values).drop(*marks)

@@ -74,7 +74,8 @@ def city_pair_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many slow journeys between two towns suggest neighbours; gaps of minutes suggest copied cards.
     """
-    return dashboards.journeys(diff_town_hits(Dataset(spark, data_dir).located_operations))
+    data = Dataset(spark, data_dir)
+    return dashboards.journeys(diff_town_hits(data.located_operations, sampler=data.sampler))
 
 
 def enrich_transactions(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,15 @@ from cardwatch import tables
 from cardwatch.loading.blacklist import absorb_entries, first_entries
 from cardwatch.loading.holders import HOLDER_TABLES, card_holders, with_block_dates
 from cardwatch.loading.terminals import current_cities
+from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import lookup
-from cardwatch.rules.detection import as_events, flag_transactions, personal_operations, rule_hits
+from cardwatch.rules.detection import (
+    as_events,
+    flag_transactions,
+    person_sampler,
+    personal_operations,
+    rule_hits,
+)
 from cardwatch.rules.verdicts import final_verdicts
 from cardwatch.sources.landing import Landing
 from cardwatch.sources.scratch import new_folder
@@ -108,10 +116,19 @@ class Dataset:
         """Each terminal's latest city."""
         return current_cities(self.snapshots)
 
+    @cached_property
+    def _persons(self) -> DataFrame:
+        return materialize(self.holders.select("card_num", "client_id", "passport"))
+
     @property
     def operations(self) -> DataFrame:
         """The transactions that have a time and a passport."""
-        return personal_operations(self.transactions, self.holders)
+        return personal_operations(self.transactions, self._persons)
+
+    @property
+    def sampler(self) -> Sampler:
+        """Draws from those operations without computing all of them."""
+        return person_sampler(self.transactions, self._persons)
 
     @property
     def located_operations(self) -> DataFrame:

@@ -30,8 +30,10 @@ SESSION_GAP = timedelta(minutes=20)
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one in so many ranks.
-_QUANTILE_ACCURACY = 10_000
+# The size of a quantile sketch, at which it is off by about one in 4,000 ranks.
+_QUANTILE_SKETCH_SIZE = 12_000
+# The tasks' sketches are merged in so many groups first, so that no task has to merge all of them.
+_MERGE_GROUPS = 256
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -115,20 +117,29 @@ def active_cards(transactions: DataFrame, cities: DataFrame) -> DataFrame:
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The exact extremes and estimated quantiles of the amounts per type and result."""
     cents = (F.col("amount") * 100).cast("long")
-    estimates = F.percentile_approx(cents, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(_QUANTILES.values())))
     quantiles = [
         (estimates[position].cast("decimal(12,0)") / 100).cast(AMOUNT).alias(name)
         for position, name in enumerate(_QUANTILES)
     ]
     return (
         transactions.where(F.isnotnull("amount"))
-        .groupBy("oper_type", "oper_result")
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("oper_type", "oper_result", "merge_group")
         .agg(
             F.count("*").alias("operations"),
             F.min("amount").alias("min_amount"),
-            *quantiles,
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max("amount").alias("max_amount"),
         )
+        .groupBy("oper_type", "oper_result")
+        .agg(
+            F.sum("operations").alias("operations"),
+            F.min("min_amount").alias("min_amount"),
+            *quantiles,
+            F.max("max_amount").alias("max_amount"),
+        )
     )
 
 
@@ -145,10 +156,15 @@ def frequent_rejecters(transactions: DataFrame, share: float = 0.002) -> DataFra
         .unpivot([], ["card", "terminal"], "key_kind", "key_value")
         .dropna()
     )
-    leaders = F.call_function("approx_top_k", "key_value", F.lit(candidates), F.lit(tracked))
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
     return (
-        keys.groupBy("key_kind")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rejects"))
+        keys.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("key_kind", "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rejects"))
+        .groupBy("key_kind")
+        .agg(leaders.alias("leaders"), F.sum("rejects").alias("total_rejects"))
         .select("key_kind", F.inline("leaders").alias("key_value", "rejects"), "total_rejects")
         .where(F.col("rejects") >= 0.75 * share * F.col("total_rejects"))
     )

@@ -43,6 +43,12 @@ def personal_operations(transactions: DataFrame, holders: DataFrame) -> DataFram
     return with_holder(transactions.where(F.isnotnull("transaction_date")), persons, "inner")
 
 
+def person_sampler(transactions: DataFrame, holders: DataFrame) -> Sampler:
+    """Samples persons and times before any join, so that the search for large days costs little."""
+    persons = holders.select("card_num", "passport")
+    return lambda fraction: lookup(transactions.sample(fraction, SAMPLE_SEED), persons, "card_num")
+
+
 def look_back(
     operations: DataFrame,
     fields: Sequence[str],
@@ -77,12 +83,15 @@ def invalid_account_hits(transactions: DataFrame, holders: DataFrame) -> DataFra
     return operations_after(transactions, holders, contract_end())
 
 
-def diff_town_hits(located: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def diff_town_hits(
+    located: DataFrame, limits: Limits = DEFAULT_LIMITS, sampler: Sampler | None = None
+) -> DataFrame:
     """Those personal operations, each with a ``city``, that follow one elsewhere too quickly.
 
     ``prev_event_dt``, ``prev_city`` and ``prev_card_num`` describe that earlier operation.
     """
-    sequenced = look_back(located, ["transaction_date", "city", "card_num"], 1, limits.travel_time)
+    fields = ["transaction_date", "city", "card_num"]
+    sequenced = look_back(located, fields, 1, limits.travel_time, sampler)
     return sequenced.where(changed_city(limits.travel_time)).select(
         *located.columns,
         previous("transaction_date").alias("prev_event_dt"),
@@ -91,13 +100,15 @@ def diff_town_hits(located: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     )
 
 
-def amount_selection_hits(operations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def amount_selection_hits(
+    operations: DataFrame, limits: Limits = DEFAULT_LIMITS, sampler: Sampler | None = None
+) -> DataFrame:
     """Those personal operations that succeed after falling, rejected amounts.
 
     ``first_dt`` and ``first_amount`` describe the first of the rejects.
     """
     rejects = limits.probing_rejects
-    sequenced = look_back(operations, PROBING_FIELDS, rejects, limits.probing_time)
+    sequenced = look_back(operations, PROBING_FIELDS, rejects, limits.probing_time, sampler)
     return sequenced.where(probed_amount(rejects, limits.probing_time)).select(
         *operations.columns,
         previous("transaction_date", rejects).alias("first_dt"),
@@ -135,13 +146,10 @@ def flag_transactions(
     """
     # Stored, they serve the sample and the join, and their true size decides about a broadcast.
     holders = materialize(holders.drop("account"))
-
-    def before_joins(fraction: float) -> DataFrame:
-        return lookup(transactions.sample(fraction, SAMPLE_SEED), holders, "card_num")
-
+    sampler = person_sampler(transactions, holders)
     located = lookup(with_validity_flags(transactions, holders), cities, "terminal")
     fields = [*PROBING_FIELDS, "terminal", "city"]
-    return look_back(located, fields, limits.probing_rejects, limits.horizon, before_joins).select(
+    return look_back(located, fields, limits.probing_rejects, limits.horizon, sampler).select(
         *located.columns,
         _flag(changed_city(limits.travel_time)).alias("diff_town"),
         _flag(probed_amount(limits.probing_rejects, limits.probing_time)).alias("amount_selection"),

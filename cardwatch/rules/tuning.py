@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import week_of
 from cardwatch.functions.money import moved_amount, total
+from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import skewed_lookup
 from cardwatch.rules.definitions import EVENT_TYPES, RULES, changed_city, probed_amount
 from cardwatch.rules.detection import PROBING_FIELDS, is_flagged, look_back
@@ -19,6 +20,7 @@ def threshold_sweep(
     travel_minutes: Sequence[int] = (10, 30, 60, 120, 240),
     probing_minutes: Sequence[int] = (10, 20, 40, 60),
     probing_rejects: Sequence[int] = (2, 3, 4, 5),
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """The events and persons that each setting of the sequence rules flags, from a single sort."""
     conditions = {
@@ -36,7 +38,7 @@ def threshold_sweep(
     horizon = timedelta(minutes=max(*travel_minutes, *probing_minutes))
     met = [F.when(condition, number) for number, condition in enumerate(conditions.values())]
     counts = (
-        look_back(located, [*PROBING_FIELDS, "city"], max(probing_rejects), horizon)
+        look_back(located, [*PROBING_FIELDS, "city"], max(probing_rejects), horizon, sampler)
         .where(loosest)
         .select("passport", F.explode(F.array_compact(F.array(*met))).alias("setting"))
         .groupBy("setting")

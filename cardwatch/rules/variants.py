@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import closer_than
 from cardwatch.functions.money import TOTAL, is_reject, is_success, moved_amount
-from cardwatch.operators.groups import with_running_total
+from cardwatch.operators.groups import Sampler, with_running_total
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.timeline import previous, with_previous
 from cardwatch.operators.trailing import DistinctCount, LastOther, Total, with_trailing
@@ -32,7 +32,7 @@ VELOCITY_MEASURES = (
 )
 
 
-def with_velocity(operations: DataFrame) -> DataFrame:
+def with_velocity(operations: DataFrame, sampler: Sampler | None = None) -> DataFrame:
     """Add the ``VELOCITY_MEASURES``: the person's recent activity, this operation included."""
     inputs = {
         "_one": F.lit(1),
@@ -40,13 +40,15 @@ def with_velocity(operations: DataFrame) -> DataFrame:
         "_moved_cents": (moved_amount() * 100).cast("long"),
     }
     measured = with_trailing(
-        operations.withColumns(inputs), "passport", "transaction_date", VELOCITY_MEASURES
+        operations.withColumns(inputs), "passport", "transaction_date", VELOCITY_MEASURES, sampler
     )
     moved = (F.col("success_amount_24h").cast("decimal(20,0)") / 100).cast(TOTAL)
     return measured.withColumn("success_amount_24h", moved).drop(*inputs)
 
 
-def rivalled_operations(located: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def rivalled_operations(
+    located: DataFrame, limits: Limits = DEFAULT_LIMITS, sampler: Sampler | None = None
+) -> DataFrame:
     """Operations with any recent one of the same person in another city, not only the last one.
 
     ``other_cities`` counts the cities of these rivals and ``last_rival_dt`` is their latest time.
@@ -58,7 +60,7 @@ def rivalled_operations(located: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     ]
     known = located.where(F.isnotnull("city"))
     return (
-        with_trailing(known, "passport", "transaction_date", measures)
+        with_trailing(known, "passport", "transaction_date", measures, sampler)
         .where(F.col("_cities") > 1)
         .withColumn("other_cities", (F.col("_cities") - 1).cast("int"))
         .drop("_cities")
@@ -91,7 +93,9 @@ def hits_across_passports(
     )
 
 
-def falling_reject_runs(operations: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def falling_reject_runs(
+    operations: DataFrame, limits: Limits = DEFAULT_LIMITS, sampler: Sampler | None = None
+) -> DataFrame:
     """Whole runs of rejects with falling amounts, and the success that ends one, if any.
 
     A run has at least two rejects. The time limit applies to each step, so it may last any time.
@@ -110,7 +114,7 @@ def falling_reject_runs(operations: DataFrame, limits: Limits = DEFAULT_LIMITS)
         )
 
     steps = materialize(
-        look_back(operations, PROBING_FIELDS, 2, 2 * limits.probing_time)
+        look_back(operations, PROBING_FIELDS, 2, 2 * limits.probing_time, sampler)
         .where(steps_down(0) & (is_reject() | is_success()))
         .select(
             "passport",

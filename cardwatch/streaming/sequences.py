@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import time_literal
 from cardwatch.functions.money import AMOUNT
+from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import lookup
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
 from cardwatch.rules.detection import amount_selection_hits, diff_town_hits, personal_operations
@@ -44,12 +45,13 @@ class SequenceAlerts(StreamJob):
         self.recent_rows = Table(f"{self.name}_rows", CARD_TRANSACTIONS.columns, "transaction_date")
         self._holders = holders
 
-    def find(self, operations: DataFrame) -> DataFrame:
+    def find(self, operations: DataFrame, sampler: Sampler) -> DataFrame:
         """The rule's hits among personal operations."""
         raise NotImplementedError
 
     def _alerts_since(self, transactions: DataFrame, since: datetime) -> DataFrame:
-        hits = self.find(personal_operations(transactions, self._holders))
+        sampler = person_sampler(transactions, self._holders)
+        hits = self.find(personal_operations(transactions, self._holders), sampler)
         fresh = hits.where(F.col("transaction_date") >= time_literal(since))
         return fresh.withColumnRenamed("transaction_date", "event_dt").select(*self.alerts.columns)
 
@@ -111,8 +113,8 @@ class TravelAlerts(SequenceAlerts):
         super().__init__(warehouse, holders, limits)
         self._cities = cities
 
-    def find(self, operations: DataFrame) -> DataFrame:
-        return diff_town_hits(lookup(operations, self._cities, "terminal"), self.limits)
+    def find(self, operations: DataFrame, sampler: Sampler) -> DataFrame:
+        return diff_town_hits(lookup(operations, self._cities, "terminal"), self.limits, sampler)
 
 
 class ProbingAlerts(SequenceAlerts):
@@ -121,5 +123,5 @@ class ProbingAlerts(SequenceAlerts):
     name = "probing"
     alerts = PROBING_ALERTS
 
-    def find(self, operations: DataFrame) -> DataFrame:
-        return amount_selection_hits(operations, self.limits)
+    def find(self, operations: DataFrame, sampler: Sampler) -> DataFrame:
+        return amount_selection_hits(operations, self.limits, sampler)
