@@ -51,6 +51,7 @@ _GROUP_SEPARATORS = frozenset(["", " ", ".", "-", "/", ")", ") ", ")-"])
 _CONTEXT = 40
 _WORD = re.compile(r"[^\W_]+")
 _DIGITS = re.compile(r"[0-9]+")
+_NEXT_GROUP = re.compile(r"[ ().+/-]{0,2}([0-9]*)")
 _HEXADECIMAL = re.compile(r"[0-9A-Fa-f]+")
 _PUNCTUATION = " .,-/:=\"'()+"
 
@@ -58,7 +59,8 @@ _PUNCTUATION = " .,-/:=\"'()+"
 def _digit_runs(line: str) -> Iterator[Span]:
     run: deque[re.Match] = deque(maxlen=_MAX_GROUPS)
     for group in _DIGIT_GROUP.finditer(line):
-        if run and line[run[-1].end() : group.start()] not in _GROUP_SEPARATORS:
+        gap = line[run[-1].end() : group.start()] if run else ""
+        if gap not in _GROUP_SEPARATORS or group[0].startswith("+"):
             run.clear()
         run.append(group)
         digits = 0
@@ -109,6 +111,7 @@ def describe(line: str, span: Span) -> list[int]:
         bool(_HEXADECIMAL.fullmatch(value)),
         value.startswith(KEY_PREFIXES),
         *map(_character_class, neighbours),
+        *(len(_NEXT_GROUP.match(side)[1]) for side in (before[::-1], line[end : end + _CONTEXT])),
         _distance_to(CUES[kind], words_before),
         _distance_to(HARMLESS_CUES, words_before),
     )

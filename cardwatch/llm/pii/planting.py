@@ -60,7 +60,9 @@ _HARMLESS = (
 )
 _EXCUSED = ("#" * 16, "#" * 18, "###-#######-#######", "####-####-####", "^" * 18)
 _LINKS = (" {}", ": {}", "={}", ' = "{}"', ': "{}"', " is {}", " no. {}", " number {}")
-_ENDINGS = ("", "", "", "", ".", ",", ";", "!!", "***")
+_ENDINGS = (*[""] * 10, ".", ",", ";", "!!", "***")
+# Numbers of words between values. Those that touch are the hardest to tell apart.
+_GAPS = (0, 0, 0, 1, 2, 3, 5)
 
 
 def _value(kind: str | None, form: str, random: Random) -> str:
@@ -98,7 +100,7 @@ def planted_line(words: list[str], random: Random) -> tuple[str, list[Span]]:
     """A few of the words with two values among them, and the spans of the personal ones."""
 
     def filler() -> str:
-        return "".join(f"{word} " for word in random.choices(words, k=random.randint(0, 5)))
+        return "".join(f"{word} " for word in random.choices(words, k=random.choice(_GAPS)))
 
     line, spans = filler(), []
     for _ in range(2):

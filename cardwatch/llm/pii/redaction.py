@@ -146,7 +146,7 @@ def detect(documents: DataFrame, model: SpanModel) -> DataFrame:
 def _pieces(text: str, findings: Iterable[Finding]) -> Iterator[str]:
     covered = 0
     for finding in sorted(findings, key=lambda finding: (finding.start, -finding.end)):
-        if finding.start >= covered:
+        if finding.start > covered or not covered:
             yield f"{text[covered : finding.start]}[{finding.kind.upper()}]"
         covered = max(covered, finding.end)
     yield text[covered:]
@@ -155,8 +155,8 @@ def _pieces(text: str, findings: Iterable[Finding]) -> Iterator[str]:
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each finding in the ``text`` by its kind, as in ``[EMAIL]``.
 
-    Findings that overlap become one, named after the first. A text without any, a null one too,
-    stays exactly as it is.
+    Findings that touch or overlap become one, named after the first. A text without any, a null
+    one too, stays exactly as it is.
     """
     redacted = unused_name(documents, "redacted")
 
