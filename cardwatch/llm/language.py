@@ -230,8 +230,10 @@ def keep_identified(
     """The rows whose ``score`` reaches ``min_score``, with a null ``lang`` set to the prediction.
 
     The default keeps bilingual texts, and rejects those without letters, in an unknown script or
-    with no leading language at all.
+    with no leading language at all. A model that knows no language rejects only the first kind.
     """
+    if not model.alphabet:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found, score = unused_name(documents, "lang"), unused_name(documents, "score")
 
     def label(texts: pa.Array) -> dict:

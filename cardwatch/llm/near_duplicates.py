@@ -86,7 +86,7 @@ class _Search:
         return skewed_lookup(members, shared, "bucket", "inner")
 
     def _texts_of(self, stored: DataFrame) -> DataFrame:
-        wanted = _filtered(self.texts, "id", stored.select("id"), "left_semi")
+        wanted = _filtered(self.texts, "id", stored.select("id").distinct(), "left_semi")
         return wanted.groupBy("id").agg(F.min("text").alias("text"))
 
     def _with_signatures(self, seats: DataFrame) -> DataFrame:

@@ -92,3 +92,8 @@ def test_held_out_realistic_documents_get_their_language(spark, sample_dir):
     found = jobs.language_predictions(spark, sample_dir).where("held_out")
     unseen = found.join(jobs.read_documents(spark, sample_dir), "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in unseen]) > 0.99
+
+
+def test_without_labels_to_learn_from_only_texts_without_letters_are_rejected(spark):
+    unlabelled = documents(spark, ["words", "123", None], lang=None)
+    assert by_id(language.keep_identified(unlabelled, language.fit(unlabelled)), "doc_id") == [0]
