@@ -17,7 +17,7 @@ from cardwatch.sources.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, and fill in a null ``lang``.
 
-    Texts that are null or have no letter go. If no document has a ``lang`` to learn from, all go.
+    Texts that are null or have no letter go. Without any ``lang`` to learn from, only they go.
     """
     return language.keep_identified(docs, language.fit(docs))
 
