@@ -17,7 +17,12 @@ from cardwatch.functions.money import AMOUNT
 from cardwatch.operators.groups import Sampler
 from cardwatch.operators.joins import lookup
 from cardwatch.rules.definitions import DEFAULT_LIMITS, Limits
-from cardwatch.rules.detection import amount_selection_hits, diff_town_hits, personal_operations
+from cardwatch.rules.detection import (
+    amount_selection_hits,
+    diff_town_hits,
+    person_sampler,
+    personal_operations,
+)
 from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite_days, truncate
 from cardwatch.streaming.job import StreamJob
 from cardwatch.streaming.lateness import is_late, settled_before
