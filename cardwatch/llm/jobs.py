@@ -38,9 +38,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic. A third of the labels is held out for evaluation."""
     documents, held_out = read_documents(spark, data_dir), fold_of("doc_id", 3) == 1
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = documents.select("doc_id", "text").join(labels, "doc_id").where(~held_out)
-    scored = toxicity.score(documents, toxicity.fit(labelled, documents))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = toxicity.score(documents, toxicity.fit(documents, labels))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
 
@@ -81,8 +80,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_duplicates.duplicate_classes(read_documents(spark, data_dir))
+    """Each document's class of exact and near copies, and whether it is the one that is kept."""
+    return near_duplicates.duplicate_classes(read_documents(spark, data_dir)).drop("class_size")
 
 
 def token_digests() -> list[Column]:

@@ -5,9 +5,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_of
+from cardwatch.sources.scratch import materialize
 
 # Draws are tallied in levels that grow by this ratio, so any corpus fills only a few thousand.
 _LEVEL_RATIO = 1.005
+_MAX_SHARE = 1 / 16
 
 
 def uniform(*keys: Column | str) -> Column:
@@ -20,19 +22,44 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def sample_texts(
-    rows: DataFrame, max_texts: int, max_bytes: int, rarity: Column | None = None
+def _lowest_draws(
+    rows: DataFrame, draw: Column, size: Column, max_texts: int, max_bytes: int
 ) -> DataFrame:
-    """The rows that have one of at most ``max_texts`` distinct texts of ``max_bytes`` in all.
-
-    Texts are drawn whole and by their hash, so a text counts once however often it was copied;
-    callers reduce the copies. A text's chance is inversely proportional to its ``rarity``.
-    """
-    draw = uniform("text") if rarity is None else uniform("text") * rarity
-    level, size = F.ceil(F.log(_LEVEL_RATIO, draw)), F.octet_length("text")
-    eligible = rows.withColumn("text", text_of()).where(size <= max_bytes)
+    level = F.ceil(F.log(_LEVEL_RATIO, draw))
+    eligible = rows.where(size <= max_bytes * _MAX_SHARE)
     texts = eligible.select(level.alias("level"), draw, size.alias("size")).distinct()
     tally = texts.groupBy("level").agg(F.count("*"), F.sum("size")).collect()
     levels, counts, sizes = np.array(sorted(tally), np.int64).reshape(-1, 3).T
     taken = levels[(counts.cumsum() <= max_texts) & (sizes.cumsum() <= max_bytes)]
     return eligible.where(level <= int(taken[-1]) if len(taken) else F.lit(False))
+
+
+def sample_texts(
+    rows: DataFrame, max_texts: int, max_bytes: int, abundance: Column | None = None
+) -> DataFrame:
+    """The rows that have one of at most ``max_texts`` distinct texts of ``max_bytes`` in all.
+
+    Texts are drawn whole and by their hash, so a text counts once however often it was copied;
+    callers reduce the copies. A text's chance is inversely proportional to its ``abundance``. One
+    that would fill over a sixteenth of the sample is not drawn, lest it crowd out the others.
+    """
+    draw = uniform("text") if abundance is None else uniform("text") * abundance
+    texts = rows.withColumn("text", text_of())
+    return _lowest_draws(texts, draw, F.octet_length("text"), max_texts, max_bytes)
+
+
+def sample_labelled(
+    documents: DataFrame, labels: DataFrame, label: str, max_texts: int, max_bytes: int
+) -> DataFrame:
+    """A like sample of the texts that have a yes-or-no ``label``, each with its least ``doc_id``.
+
+    Only hashes and sizes are joined with all labels, so no text is shuffled. What is broadcast to
+    fetch the chosen texts has at most two rows for each of them.
+    """
+    texts = documents.select("doc_id", text_of().alias("text")).withColumn("draw", uniform("text"))
+    known = labels.select("doc_id", F.col(label).cast("boolean")).dropna()
+    sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
+    labelled = materialize(sized.join(known, "doc_id"))
+    drawn = _lowest_draws(labelled, F.col("draw"), F.col("size"), max_texts, max_bytes)
+    chosen = drawn.groupBy("draw", label).agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(F.broadcast(chosen), ["doc_id", "draw"]).drop("draw")

@@ -22,7 +22,7 @@ from cardwatch.llm.batches import annotate, text_slices
 from cardwatch.llm.block_max import BlockMaxIndex, Neighbours
 from cardwatch.llm.calibration import Calibration
 from cardwatch.llm.probminhash import Shingles
-from cardwatch.llm.sampling import sample_texts
+from cardwatch.llm.sampling import sample_labelled
 from cardwatch.llm.tfidf import TfIdf, term_entries
 from cardwatch.sources.scratch import materialize
 
@@ -103,7 +103,7 @@ class ToxicityModel(NamedTuple):
         return {"score": self.calibration(votes), "evidence": list_array(evidence, found.sum(1))}
 
 
-def _examples(labelled: DataFrame, limits: Limits) -> DataFrame:
+def _examples(documents: DataFrame, labels: DataFrame, limits: Limits) -> DataFrame:
     """A bounded sample with ``doc_id``, ``text``, ``toxic`` and ``fold``.
 
     Near copies mostly share their least shingle. Only one of them stays, since the rare words of a
@@ -113,9 +113,7 @@ def _examples(labelled: DataFrame, limits: Limits) -> DataFrame:
     def family(texts: pa.Array) -> dict:
         return {"family": Shingles.of(texts).least().view(np.int64)}
 
-    toxic = F.col("toxic").cast("boolean").alias("toxic")
-    known = labelled.select(F.col("doc_id").cast("long"), "text", toxic).dropna(subset="toxic")
-    sample = sample_texts(known, limits.max_examples, limits.max_bytes)
+    sample = sample_labelled(documents, labels, "toxic", limits.max_examples, limits.max_bytes)
     return (
         annotate(sample, family, "family long")
         .groupBy("family", "toxic")
@@ -173,16 +171,16 @@ def _cue_vectors(
     return table, SparseRows(len(table), pc.list_parent_indices(lists).to_numpy(), terms, weights)
 
 
-def fit(labelled: DataFrame, corpus: DataFrame, limits: Limits = Limits()) -> ToxicityModel:
-    """Learn from ``labelled`` rows with ``doc_id``, ``text`` and ``toxic`` (0, 1 or boolean).
+def fit(documents: DataFrame, labels: DataFrame, limits: Limits = Limits()) -> ToxicityModel:
+    """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    Document frequencies are counted over the whole ``corpus``. Rows with a null label are passed
+    Document frequencies are counted over all documents. Labels with a null id or value are passed
     over, and a text with both labels is an example of each. Without any cues, every text scores
     the share of toxic examples, or 0.5 if there are no examples.
     """
-    examples = materialize(_examples(labelled, limits))
+    examples = materialize(_examples(documents, labels, limits))
     vocabulary, tallies = _term_tallies(examples, limits.max_terms)
-    tfidf = TfIdf.fit(corpus, vocabulary)
+    tfidf = TfIdf.fit(documents, vocabulary)
     total = tallies.sum(axis=0)
     cues = select_cues(total, limits.max_cues)
     cues_without = [select_cues(total - fold, limits.max_cues) for fold in tallies]

@@ -29,8 +29,8 @@ TOKENIZER = bpe.Tokenizer({bytes([byte]): byte for byte in range(256)})
 
 
 def toxicity_of(rows):
-    labelled = rows.withColumn("toxic", F.expr("nullif(doc_id % 3, 2)"))
-    return toxicity.score(rows, toxicity.fit(labelled, rows))
+    labels = rows.selectExpr("doc_id", "nullif(doc_id % 3, 2) AS toxic")
+    return toxicity.score(rows, toxicity.fit(rows, labels))
 
 
 def span_model(rows):

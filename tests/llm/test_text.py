@@ -56,7 +56,7 @@ def test_a_sample_keeps_both_bounds_and_ignores_copies_and_partitioning(spark):
 
     assert len(drawn(plain, 10, 10**6)) == 10
     assert drawn(copied.repartition(5), 10, 10**6) == drawn(plain, 10, 10**6)
-    assert 800 < sum(map(len, drawn(plain, 60, 1_000))) <= 1_000
+    assert 2_600 < sum(map(len, drawn(plain, 60, 3_000))) <= 3_000
 
 
 def test_calibration_recovers_a_logistic_curve_and_is_flat_for_useless_scores():

@@ -77,8 +77,8 @@ def test_unseen_texts_are_scored_and_the_evidence_names_toxic_examples(spark):
     rows += [(n, prose(dice, 80), 0) for n in range(60, 400)]
     rows += [(400, insulting(dice), None), (None, None, 0), *rows[:1] * 50]
     probes = documents(spark, [insulting(dice), prose(dice, 80), "", None])
-    model = toxicity.fit(small_frame(spark, rows, LABELLED), probes)
-    scored = toxicity.score(probes, model)
+    labelled = small_frame(spark, rows, LABELLED)
+    scored = toxicity.score(probes, toxicity.fit(labelled.drop("toxic"), labelled.drop("text")))
     rude, polite, empty, missing = by_id(scored, "score")
     assert rude > 0.9 and 0.05 > polite >= empty == missing
     evidence, *_, none = by_id(scored, "evidence")
