@@ -13,7 +13,8 @@ from cardwatch.tables import Table, text_columns
 
 PIECE = ["file_name", "piece"]
 STAGED_FILES = Table(
-    "staged_files", {**text_columns(*PIECE, "stamp", "remark"), "first_data_line": "bigint"}
+    "staged_files",
+    {**text_columns(*PIECE, "stamp", "digest", "remark"), "first_data_line": "bigint"},
 )
 FAILED_BATCHES = Table(
     "failed_batches",
@@ -30,14 +31,14 @@ def as_whole_files(lines: DataFrame) -> DataFrame:
 
 
 def pieces_of(lines: DataFrame) -> DataFrame:
-    """The ledger's rows for the transaction files among the lines."""
+    """The ledger's rows for the transaction files among the lines, which give no digest."""
     own = lines.where(in_transaction_file())
     # Without texts among the aggregates, the first step can hash the lines instead of sorting them.
     kinds = own.groupBy(*PIECE, "stamp", header_remark().alias("remark")).agg(
         F.min(F.when(is_data_line(), F.col("line_no"))).alias("first_data_line")
     )
-    details = [name for name in STAGED_FILES.columns if name not in PIECE]
-    return kinds.groupBy(PIECE).agg(*(F.min(name).alias(name) for name in details))
+    details = [F.min(name).alias(name) for name in kinds.columns[len(PIECE) :]]
+    return kinds.groupBy(PIECE).agg(*details, F.lit(None).cast("string").alias("digest"))
 
 
 def entries(warehouse: Warehouse, feed: str | None = None) -> DataFrame:
@@ -50,12 +51,12 @@ def entries(warehouse: Warehouse, feed: str | None = None) -> DataFrame:
 
 
 def compared_with(pieces: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Add whether a piece ``is_known`` from ``recorded`` ones, and the ``known_stamp`` it had.
+    """Add whether a piece ``is_known``, and if so its ``known_stamp`` and ``known_digest``.
 
     A file that comes whole and one that comes in pieces overlap if they have the same name.
     """
     names = recorded.groupBy("file_name").agg(F.bool_or(F.col("piece") == "").alias("came_whole"))
-    same = recorded.select(*PIECE, F.coalesce("stamp", F.lit("")).alias("known_stamp"))
+    same = recorded.selectExpr(*PIECE, "coalesce(stamp, '') known_stamp", "digest known_digest")
     overlaps = F.col("came_whole") | (F.col("piece") == "") | F.isnotnull("known_stamp")
     joined = pieces.join(names, "file_name", "left").join(same, PIECE, "left")
     return joined.withColumn("is_known", F.isnotnull("came_whole") & overlaps).drop("came_whole")

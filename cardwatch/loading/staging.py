@@ -25,7 +25,7 @@ from cardwatch.tables import LINE_ORIGIN, OPERATION, Table, text_columns
 
 STAGED_TRANSACTIONS = Table("staged_transactions", {**LINE_ORIGIN, **text_columns(*OPERATION)})
 OVERLONG_LINES = Table("overlong_lines", {**LINE_ORIGIN, "line_text": "string"})
-# The files that were archived unread, because they cannot be read or their name was used before.
+# The files that were archived unloaded, as they are unreadable or new content under a known name.
 SKIPPED_FILES = Table("skipped_files", text_columns(*PIECE, "stamp", "reason"))
 
 NAME_USED_BEFORE = "name_used_before"
@@ -70,8 +70,9 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, pieces: DataFrame) -> li
 
 def _stage_text_files(landing: Landing, warehouse: Warehouse, files: DataFrame) -> None:
     lines = number_lines(landing.raw_lines(TRANSACTIONS_PREFIX))
-    read = ledger.pieces_of(lines).withColumnRenamed("stamp", "read_stamp")
-    listed = materialize(files.select(*PIECE, "stamp", "is_empty").join(read, PIECE, "left"))
+    read = ledger.pieces_of(lines).withColumnRenamed("stamp", "read_stamp").drop("digest")
+    expected = files.select(*PIECE, "stamp", "digest", "is_empty")
+    listed = materialize(expected.join(read, PIECE, "left"))
     is_taken = F.col("is_empty") | F.isnotnull("read_stamp")
     unread = listed.where(~is_taken).select("file_name", F.lit("no_line_read").alias("reason"))
     warehouse.commit(
@@ -101,11 +102,12 @@ FEED_PREFIXES = tuple(_STAGERS)
 
 
 def _set_aside(landing: Landing, warehouse: Warehouse, files: DataFrame) -> None:
-    """Archive files unread. Each is reported, unless it is the very file that was taken before."""
+    """Archive files without loading them. Each is reported, unless its like was taken before."""
     reason = F.coalesce("defect", F.lit(NAME_USED_BEFORE))
-    others = files.where(~F.col("stamp").eqNullSafe(F.col("known_stamp")))
+    others = files.where("(stamp = known_stamp OR digest = known_digest) IS NOT TRUE")
     unnoted = others.join(warehouse.read(SKIPPED_FILES), [*PIECE, "stamp"], "left_anti")
-    warehouse.commit(append(SKIPPED_FILES, unnoted.withColumn("reason", reason)))
+    if not unnoted.isEmpty():
+        warehouse.commit(append(SKIPPED_FILES, unnoted.withColumn("reason", reason)))
     landing.archive(files)
 
 
@@ -118,7 +120,7 @@ def stage_files(
     """
     feed = F.coalesce(*(F.when(F.col("entry").startswith(prefix), prefix) for prefix in prefixes))
     files = materialize(
-        ledger.compared_with_ledger(warehouse, landing.waiting(prefixes))
+        landing.probed(ledger.compared_with_ledger(warehouse, landing.waiting(prefixes)))
         .withColumn("defect", F.max("defect").over(Window.partitionBy("entry")))
         .withColumn("feed", F.when(~F.col("is_known") & F.isnull("defect"), feed))
     )
@@ -138,7 +140,7 @@ def stage_files(
 def problem_files(warehouse: Warehouse) -> DataFrame:
     """The files that someone should look at: ``file_name`` and ``reason``.
 
-    These were refused, failed to load, were archived unread, or have an unexpected first line.
+    These were refused, failed to load, were skipped, or have an unexpected first line.
     """
     failed = warehouse.read(FAILED_BATCHES).selectExpr(
         "file_name", "format_string('%s in line %d', first_fault, first_bad_line) AS reason"

@@ -144,7 +144,7 @@ def update_events(
     """
     last_run = warehouse.progress(_JOB, {})
     last_load, its_rows = last_run.get("newest_load") or (str(date.min), 0)
-    since = date.fromisoformat(last_load)
+    since = F.lit(last_load).cast("date")
     recent = transactions.where(F.col("load_dt") >= since) if last_run else transactions
     holders, cities, loads = concurrently(
         warehouse.spark,
@@ -159,7 +159,8 @@ def update_events(
         comparisons = [partial(_changed_keys, warehouse.read(t), rows) for t, rows in dimensions]
         changed = concurrently(warehouse.spark, comparisons)
         dimensions = list(compress(dimensions, changed))
-        is_new = F.col("load_dt") >= since + timedelta(days=loads.get(last_load, 0) == its_rows)
+        has_grown = loads.get(last_load, 0) != its_rows
+        is_new = F.col("load_dt") >= since if has_grown else F.col("load_dt") > since
         persons = warehouse.read(_HOLDERS_SEEN).union(holders)
         cells = _touched_cells(transactions, is_new, list(filter(None, changed)), persons)
         read = read_days or (lambda days: transactions.where(on_days("transaction_date", days)))

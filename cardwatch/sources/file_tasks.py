@@ -4,6 +4,7 @@ An ``entry`` of a folder is a file, or a folder that holds the ``piece`` files o
 ``stamp`` is its size and the millisecond of its last change, which tell two deliveries apart.
 """
 
+import hashlib
 import re
 import sys
 import uuid
@@ -31,6 +32,8 @@ CODECS |= dict.fromkeys(["deflate", "lz4", "snappy"])
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
 _LISTING = "entry string, piece string, stamp string"
+_FINDINGS = "is_empty boolean, digest string, defect string"
+_MAX_DIGESTED = 1 << 30
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -66,22 +69,33 @@ def _list(folder_uri: str, prefixes: tuple[str, ...], _: list[dict]) -> Iterator
                 yield {"entry": entry.base_name, "piece": piece, "stamp": stamp}
 
 
+def _chunks(store: fs.FileSystem, path: str, codec: str | None) -> Iterator[bytes]:
+    with store.open_input_stream(path, codec) as stream:
+        yield from iter(partial(stream.read, 1 << 20), b"")
+
+
+def _findings(store: fs.FileSystem, folder: str, file: dict) -> dict:
+    path = f"{file['entry']}/{file['piece']}".rstrip("/")
+    ending, size = path.rpartition(".")[2], int(file["stamp"].partition("@")[0])
+    if ":" in path:
+        return {"defect": "colon_in_name"}
+    if size and ending in CODECS and CODECS[ending] is None:
+        return {"defect": "unsupported_compression"}
+    if file["stamp"] == file["known_stamp"] or (size > _MAX_DIGESTED and ending not in CODECS):
+        return {"is_empty": False}
+    digest, length = hashlib.sha256(), 0
+    try:
+        for chunk in _chunks(store, f"{folder}/{path}", CODECS.get(ending)):
+            digest.update(chunk)
+            length += len(chunk)
+    except OSError:
+        return {"defect": "broken_compression" if ending in CODECS else "unreadable"}
+    return {"is_empty": length == 0, "digest": digest.hexdigest()}
+
+
 def _probe(folder_uri: str, files: list[dict]) -> Iterator[dict]:
     store, folder = _locate(folder_uri)
-    for file in files:
-        path = f"{file['entry']}/{file['piece']}".rstrip("/")
-        ending, is_empty, defect = path.rpartition(".")[2], file["stamp"].startswith("0@"), None
-        if ":" in path:
-            defect = "colon_in_name"
-        elif ending in CODECS and not is_empty and CODECS[ending] is None:
-            defect = "unsupported_compression"
-        elif ending in CODECS and not is_empty:
-            try:
-                with store.open_input_stream(f"{folder}/{path}", CODECS[ending]) as stream:
-                    is_empty = sum(map(len, iter(partial(stream.read, 1 << 20), b""))) == 0
-            except OSError:
-                defect = "broken_compression"
-        yield file | {"is_empty": is_empty, "defect": defect}
+    return (file | _findings(store, folder, file) for file in files)
 
 
 def _write(folder_uri: str, files: list[dict]) -> None:
@@ -114,33 +128,36 @@ def _archive(folder_uri: str, archive_uri: str, entries: list[dict]) -> None:
 
 
 def _in_tasks(
-    rows: DataFrame, action: Callable[[list[dict]], Iterable[dict] | None], ddl: str
+    rows: DataFrame, action: Callable[[list[dict]], Iterable[dict] | None], schema: StructType
 ) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    fields = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
             results = iter(action(batch.to_pylist()) or ())
             while some := list(islice(results, 10_000)):
-                yield pa.RecordBatch.from_pylist(some, schema)
+                yield pa.RecordBatch.from_pylist(some, fields)
 
-    return rows.mapInArrow(run, ddl)
+    return rows.mapInArrow(run, schema)
 
 
 def _carry_out(rows: DataFrame, action: Callable[[list[dict]], None]) -> None:
-    _in_tasks(rows, action, "done boolean").write.format("noop").mode("append").save()
+    _in_tasks(rows, action, rows.schema).write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, folder_uri: str, prefixes: Sequence[str]) -> DataFrame:
-    """The ``entry``, ``piece`` and ``stamp`` of each complete file whose entry has such a prefix.
+    """The ``entry``, ``piece`` and ``stamp`` of each complete file whose entry has a prefix."""
+    listing = partial(_list, folder_uri, tuple(prefixes))
+    return _in_tasks(spark.range(1, numPartitions=1), listing, StructType.fromDDL(_LISTING))
+
 
-    Each also says whether it ``is_empty``, and which ``defect`` would make a scan of it fail.
+def probe_files(files: DataFrame, folder_uri: str) -> DataFrame:
+    """Add whether each listed file ``is_empty``, its ``digest``, or a ``defect`` that fails scans.
+
+    A file is not opened if its stamp is the ``known_stamp``, or if it is too large for one task.
     """
-    listing = partial(_list, folder_uri, tuple(prefixes))
-    listed = _in_tasks(spark.range(1, numPartitions=1), listing, _LISTING)
-    spread = listed.repartition(spark.sparkContext.defaultParallelism, "entry", "piece")
-    probed = f"{_LISTING}, is_empty boolean, defect string"
-    return _in_tasks(spread, partial(_probe, folder_uri), probed)
+    schema = StructType([*files.schema, *StructType.fromDDL(_FINDINGS)])
+    return _in_tasks(files, partial(_probe, folder_uri), schema)
 
 
 def write_files(files: DataFrame, folder_uri: str) -> None:

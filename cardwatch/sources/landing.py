@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import task_count, with_known_size
-from cardwatch.sources.file_tasks import CODECS, UPLOAD_ENDING, archive_files, list_files
+from cardwatch.sources.file_tasks import (
+    CODECS,
+    UPLOAD_ENDING,
+    archive_files,
+    list_files,
+    probe_files,
+)
 from cardwatch.sources.folders import Folder
 from cardwatch.sources.scratch import materialize
 
@@ -65,6 +71,11 @@ class Landing:
         listed = list_files(self.spark, self.folder.uri, prefixes)
         return listed.select(_file_name_of(F.col("entry")), "*")
 
+    def probed(self, files: DataFrame) -> DataFrame:
+        """Waiting files with the columns of :func:`~cardwatch.sources.file_tasks.probe_files`."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return probe_files(files.repartition(tasks, "entry", "piece"), self.folder.uri)
+
     def raw_lines(self, prefix: str, streaming: bool = False) -> DataFrame:
         """The lines of the text files whose names start with ``prefix``, for :func:`number_lines`.
 
