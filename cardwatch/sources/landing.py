@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import lookup
-from cardwatch.operators.sizes import task_count, with_known_size
+from cardwatch.operators.sizes import task_count
 from cardwatch.sources.file_tasks import (
     CODECS,
     UPLOAD_ENDING,
@@ -136,7 +136,7 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     stated_start = F.regexp_extract("piece", f"^{NUMBERED_PIECE}(-?[0-9]+)$", 1).try_cast("long")
     in_order = Window.partitionBy("file_name", stated_start).orderBy(*_SPLIT[1:])
     lines_to_end = F.coalesce(stated_start - 1, F.lit(0)) + F.sum("size").over(in_order)
-    shifts = with_known_size(splits.withColumn("shift", lines_to_end - F.col("end")))
+    shifts = materialize(splits.withColumn("shift", lines_to_end - F.col("end")))
     return lookup(lines, shifts, ["path", "split_start"]).selectExpr(
         "file_name", "position + shift AS line_no", "line_text", "piece", "stamp"
     )
