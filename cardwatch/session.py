@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     # A table stored by day has many folders, and Spark would list each in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Compile generated code once: a run has far more than the 100 classes that Spark keeps, and
+    # with isolation every start of a stream would get a class loader and so a cache of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every expression would double the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
