@@ -3,15 +3,25 @@
 Each stage is a function ``(spark, docs, sf_dir) -> DataFrame`` that works on all that the one
 before it has kept. All but the last return the columns that they were given. The operators'
 docstrings say what becomes of null values, empty texts and repeated rows.
+
+As a program it keeps every stage's rows, and carries on where an earlier run has stopped::
+
+    spark-submit corpus_pipeline.py --data /corpus --output /corpus/prepared
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import bpe, language, mixing, near_duplicates
 from cardwatch.llm.jobs import read_documents, token_digests
 from cardwatch.llm.pii import planting, redaction
-from cardwatch.sources.scratch import materialize
+from cardwatch.session import build_session
+from cardwatch.sources.folders import Folder
+from cardwatch.sources.scratch import materialize, temporary_workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +75,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """:func:`run`, keeping the rows of each stage under its name in ``output_dir``.
+
+    A stage's folder appears only when it is complete, and a stage that has one is not run again. So
+    a job that was stopped loses one stage at most, and other documents need another ``output_dir``.
+    Each stage's working files are removed as it ends.
+    """
+    output, docs = Folder(spark, output_dir), read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not output.exists(name):
+            with temporary_workspace(spark), output.temporary_subfolder() as draft:
+                stage(spark, docs, sf_dir).write.parquet(output.child(f"{draft}/{name}"))
+                output.rename(f"{draft}/{name}", name)
+        docs = spark.read.parquet(output.child(name))
+    return docs
+
+
+def rows_per_stage(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Each ``source`` with its number of ``documents``, and of rows after each stored stage."""
+    output = Folder(spark, output_dir)
+    tables = {"documents": read_documents(spark, sf_dir)} | {
+        name: spark.read.parquet(output.child(name)) for name, _ in STAGES if output.exists(name)
+    }
+    marked = [rows.select("source", F.lit(name).alias("stage")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("stage") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, marked).groupBy("source").agg(*counts)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are still missing, and show what became of the largest sources."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the rows of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run_resumably(spark, options.data, options.output)
+    counts = rows_per_stage(spark, options.data, options.output)
+    counts.orderBy(F.desc("documents"), "source").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
