@@ -12,6 +12,7 @@ from cardwatch.llm import bpe
 from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose
+from tests.support.frames import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +69,31 @@ def test_a_whole_run_on_no_documents(spark, tmp_path):
     nothing = small_frame(spark, [], f"{DOCUMENTS}, n_chars long")
     nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_carries_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    rows = [(n, "a text", "ka", "web" if n < 4 else None) for n in range(6)]
+    small_frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    folders, started = (str(tmp_path), str(tmp_path / "prepared")), []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    even = keeping("even", "doc_id % 2 = 0")
+    failing = keeping("positive", "assert_true(doc_id < 4, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, *folders)
+    assert [entry.name for entry in (tmp_path / "prepared").iterdir()] == ["even"]
+
+    mended = [even, keeping("positive", "doc_id > 0"), keeping("nothing", "false")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", mended)
+    corpus_pipeline.main(["--data", folders[0], "--output", folders[1]])
+    assert started == ["even", "positive", "positive", "nothing"]
+    assert "web" in capsys.readouterr().out
+    counts = corpus_pipeline.rows_per_stage(spark, *folders)
+    assert rows_of(counts) == Counter([("web", 4, 2, 1, 0), (None, 2, 1, 1, 0)])
