@@ -76,7 +76,7 @@ def _chunks(store: fs.FileSystem, path: str, codec: str | None) -> Iterator[byte
 
 def _findings(store: fs.FileSystem, folder: str, file: dict) -> dict:
     path = f"{file['entry']}/{file['piece']}".rstrip("/")
-    ending, size = path.rpartition(".")[2], int(file["stamp"].partition("@")[0])
+    ending, size = path.rpartition(".")[2].lower(), int(file["stamp"].partition("@")[0])
     if ":" in path:
         return {"defect": "colon_in_name"}
     if size and ending in CODECS and CODECS[ending] is None:

@@ -32,6 +32,8 @@ NUMBERED_PIECE = "part-from-line-"
 _ENCODED = ".encoded"
 _ENDINGS = [*(f".{ending}" for ending in CODECS), UPLOAD_ENDING, _ENCODED]
 _MISREAD = rf"\A[_.]|\A\z|[:/\x00]|(?i:{'|'.join(map(re.escape, _ENDINGS))})\z"
+# A scan fails on such a path if the file is broken, or on a colon in any case.
+_NEEDS_PROBING = rf":|\.(?i:{'|'.join(CODECS)})\z"
 _SPLIT = ["file_name", "piece", "split_start"]
 
 
@@ -79,7 +81,9 @@ class Landing:
     def raw_lines(self, prefix: str, streaming: bool = False) -> DataFrame:
         """The lines of the text files whose names start with ``prefix``, for :func:`number_lines`.
 
-        Large files are read by many tasks. Lines may end in LF or CRLF.
+        Large files are read by many tasks. Lines may end in LF or CRLF. A stream cannot try a file
+        before it reads it, and one that failed would stop it at every restart. It therefore leaves
+        compressed files and names with a colon to the nightly run, which loads or reports them.
         """
         reader = self.spark.readStream if streaming else self.spark.read
         text = reader.schema("value string").text(
@@ -90,7 +94,8 @@ class Landing:
         )
         depth = len([step for step in self.folder.uri.split("/") if step])
         path = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
-        return text.select(
+        readable = text.where(~_unescaped(path).rlike(_NEEDS_PROBING)) if streaming else text
+        return readable.select(
             path.alias("path"),
             F.col("_metadata.file_size").alias("file_size"),
             F.unix_millis("_metadata.file_modification_time").alias("changed_at"),

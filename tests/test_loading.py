@@ -128,6 +128,25 @@ def test_no_file_stops_the_others_or_is_archived_unread_and_unreported(
     assert "transactions_plain.gz" not in dict(problem_files(warehouse).collect())
 
 
+def test_a_stream_leaves_files_that_could_stop_it_to_the_nightly_run(
+    landing, landing_dir, warehouse
+):
+    send(landing_dir, "transactions_good.txt", line(1))
+    send(landing_dir, "transactions_10:30.txt", line(2))
+    send(landing_dir, "transactions_plain.gz", line(3))
+    send(landing_dir, "transactions_loud.GZ", line(4))
+    packed = gzip.compress(f"{HEADER}\n{line(5)}".encode())
+    (landing_dir / "transactions_packed.gz").write_bytes(packed)
+    FileLoader(warehouse).catch_up(landing.raw_lines(TRANSACTIONS_PREFIX, streaming=True))
+    assert rows_of(warehouse.read(TRANSACTION_FACTS), "transaction_id") == Counter([("1",)])
+    assert load(landing, warehouse) == ["1", "5"]
+    assert dict(problem_files(warehouse).collect()) == {
+        "transactions_10:30.txt": "colon_in_name",
+        "transactions_plain.gz": "broken_compression",
+        "transactions_loud.GZ": "broken_compression",
+    }
+
+
 @pytest.mark.parametrize("as_stream", [True, False])
 def test_a_file_loads_whole_when_its_pieces_arrive_one_by_one(
     landing, landing_dir, warehouse, as_stream
