@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import text_of
-from cardwatch.llm.license_texts import RIGHTS_RESERVED, known_texts
+from cardwatch.llm.license_texts import LONG_TEXT_DIGESTS, RIGHTS_RESERVED, known_texts
 from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
 
@@ -84,16 +84,17 @@ def standard_catalogue(spark: SparkSession, folder: str | None = None) -> DataFr
     if folder is not None:
         name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
         texts = texts.union(spark.read.text(folder, wholetext=True).select(name, "value"))
-    return catalogue(texts)
+    long_texts = small_frame(spark, LONG_TEXT_DIGESTS, "license string, digest string")
+    return catalogue(texts).union(long_texts).distinct()
 
 
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, in a :func:`catalogue`.
 
     Returns one row per ``doc_id`` with the sorted ``licenses`` that were found and
-    ``is_license_text``, which says that the entire text is one. A bare reservation of rights is
-    listed only where no licence is. A null or empty text has no licence. Rows that share an id, or
-    have none, count as one document.
+    ``is_license_text``, which says that the entire text is one; the sample notices within it are
+    then not listed. A bare reservation of rights is listed only where no licence is. A null or
+    empty text has no licence. Rows that share an id, or have none, count as one document.
     """
     known = materialize(known)
     if known.count() <= MAX_BROADCAST_DIGESTS:
@@ -110,8 +111,15 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     )
     found = digests.join(known, "digest", "left").where("entire OR license IS NOT NULL")
     summary = found.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.bool_or(F.expr("entire AND license IS NOT NULL")).alias("is_license_text"),
+        F.collect_set("license").alias("named"),
+        F.collect_set(F.when(F.col("entire"), F.col("license"))).alias("as_whole"),
+    )
+    is_license_text = F.size("as_whole") > 0
+    listed = (
+        F.when(is_license_text, F.col("as_whole"))
+        .when(F.size("named") > 1, F.array_remove("named", RIGHTS_RESERVED))
+        .otherwise(F.col("named"))
+    )
+    return summary.select(
+        "doc_id", F.sort_array(listed).alias("licenses"), is_license_text.alias("is_license_text")
     )
-    granted = F.when(F.size("licenses") > 1, F.array_remove("licenses", RIGHTS_RESERVED))
-    return summary.withColumn("licenses", F.coalesce(granted, "licenses"))

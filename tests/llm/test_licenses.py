@@ -1,6 +1,7 @@
 """Licence scans on texts whose copyright holders are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,23 @@ from cardwatch.sources.scratch import materialize
 from tests.llm.corpus import by_id, documents
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+# Where Debian keeps the long licences, and under which names.
+COMMON_LICENSES = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2-only": "GFDL-1.2",
+    "GFDL-1.3-only": "GFDL-1.3",
+    "GPL-1.0-only": "GPL-1",
+    "GPL-2.0-only": "GPL-2",
+    "GPL-3.0-only": "GPL-3",
+    "LGPL-2.0-only": "LGPL-2",
+    "LGPL-2.1-only": "LGPL-2.1",
+    "LGPL-3.0-only": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +55,21 @@ def test_copies_match_whatever_their_form_and_altered_terms_do_not(spark, known)
     assert by_id(found, "is_license_text") == [bool(expected) for _, expected in cases]
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="the long licences are not installed")
+def test_long_licences_match_with_or_without_appendix_unless_altered(spark, known):
+    cases = []
+    for identifier, name in FILE_NAMES.items():
+        text = (COMMON_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("icense", "icence").upper(), "# ")
+        cases += [(copy, [identifier]) for copy in (f"© 2030 Example\n{text}", terms, commented)]
+        cases.append((text.replace(" not ", " ", 1), []))
+    found = licenses.scan(documents(spark, [text for text, _ in cases]), known)
+    assert by_id(found, "is_license_text") == [bool(expected) for _, expected in cases]
+    entire = found.where("is_license_text")
+    assert by_id(entire, "licenses") == [expected for _, expected in cases if expected]
+
+
 def test_notices_are_found_as_lines_and_paragraphs_of_longer_texts(spark, known, capsys):
     header = """# Licensed under the Apache Licence, Version 2.0 (the "Licence");
 # you may not use this file except in compliance with the Licence.
