@@ -11,7 +11,7 @@
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,13 @@ class _Search:
         if members.where(is_crowded).isEmpty():
             return self._links_in_tiles(seats)
         crowded = materialize(self._with_hubs(members.where(is_crowded)))
+        if crowded.select("id").distinct().count() <= MAX_BROADCAST_IDS:
+            return self._links_with_crowds(seats, crowded)
+        # Fetching so many shuffles the corpus, so that one shuffle takes all candidates along.
+        narrowed = replace(self, texts=materialize(self._texts_of(members)))
+        return narrowed._links_with_crowds(seats, crowded)
+
+    def _links_with_crowds(self, seats: DataFrame, crowded: DataFrame) -> DataFrame:
         crowd = materialize(self._texts_of(crowded))
         to_hubs = materialize(self._links_to_hubs(crowded, crowd))
         contenders = lookup(crowded, materialize(self._loners(crowd)), "id", "left_anti")

@@ -100,6 +100,22 @@ def test_hot_groups_cost_a_few_seats_per_text_in_bounded_tiles(spark, monkeypatc
     assert max(tiles.values(), default=0) < 4 * 32
 
 
+def test_candidates_too_many_to_broadcast_cost_one_shuffle_of_the_corpus(spark, monkeypatch):
+    dice, searched, pick = Random(5), [], near_duplicates._filtered
+    base = words(dice, 200)
+    lists = [edited(dice, base, 1) for _ in range(20)] + [words(dice, 50) for _ in range(80)]
+
+    def counting(rows, *arguments):
+        searched.append(rows.count())
+        return pick(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(near_duplicates, "_filtered", counting)
+    found = duplicate_classes(documents(spark, map(" ".join, lists)), Matching(block_texts=6))
+    assert by_id(found, "class_id") == [0] * 20 + list(range(20, 100))
+    assert searched == [100, 20, 20]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     distinct = [f"w{n}" for n in range(104)]
     for kept_words, expected in [(84, [0, 0]), (83, [0, 1])]:
