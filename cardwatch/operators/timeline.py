@@ -24,10 +24,14 @@ DAY = "_day"
 _DAYS_AHEAD = "_days_ahead"
 
 
-def days_reached(time: str, horizon: timedelta) -> Column:
-    """The numbers of the days that an event bears on: its own, then those within ``horizon``."""
-    last_moment = F.col(time) + F.lit(horizon)
-    return F.sequence(F.unix_date(day_of(time)), F.unix_date(day_of(last_moment)))
+def days_reached(time: str, horizon: timedelta, period_days: int = 1) -> Column:
+    """The numbers of the days that an event bears on: its own, then those within ``horizon``.
+
+    With ``period_days``, the calendar is cut into such periods, each known by its first day.
+    """
+    own_day, last_moment = F.unix_date(day_of(time)), F.col(time) + F.lit(horizon)
+    first_day = own_day - F.pmod(own_day, period_days)
+    return F.sequence(first_day, F.unix_date(day_of(last_moment)), F.lit(period_days))
 
 
 def separate_large_days(

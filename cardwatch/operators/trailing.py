@@ -6,6 +6,7 @@ a busy key. Here each measure leaves marks on the events and reads its value fro
 aggregates of those marks, so the cost does not depend on how full the windows are.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -20,6 +21,9 @@ from cardwatch.operators.joins import skewed_lookup
 from cardwatch.operators.timeline import DAY, days_reached, own_day_only, separate_large_days
 
 _CLOCK = "_clock"
+# A period borrows one horizon from the one before it, so it should be several horizons long. The
+# longest has 691,200 seconds, which one task can measure however busy a key is.
+_HORIZONS_PER_PERIOD, _MAX_PERIOD_DAYS = 8, 8
 
 
 def _until(aggregate: Column, group: Sequence[str], ago: timedelta = timedelta(0)) -> Column:
@@ -142,16 +146,20 @@ def with_trailing(
 ) -> DataFrame:
     """Add the ``measures`` to every event. ``key`` and ``time`` must not be null.
 
-    An ordinary day of a key takes one shuffle. A day too large for a task is first aggregated to
-    its instants, which are measured in its place and joined back.
+    A key's events are measured in periods of whole days, each with a copy of the events just before
+    it; for spans of up to a day, about one event in eight is copied at most. An ordinary period
+    takes one shuffle. One too large for a task is first aggregated to its instants, which are
+    measured in its place and joined back.
     """
     group = [key, DAY]
     horizon = max(measure.span for measure in measures)
     marks = {name: mark for measure in measures for name, mark in measure.marks(group).items()}
     values = {measure.name: measure.value(group) for measure in measures}
 
+    wanted_days = math.ceil(_HORIZONS_PER_PERIOD * horizon / timedelta(days=1))
+    periods = days_reached(time, horizon, min(max(wanted_days, 1), _MAX_PERIOD_DAYS))
     clocked = rows.withColumn(_CLOCK, epoch_micros(time))
-    small, large = separate_large_days(clocked, key, days_reached(time, horizon), sampler)
+    small, large = separate_large_days(clocked, key, periods, sampler)
     measured = small.repartition(*group).withColumns(marks).withColumns(values).drop(*marks)
     if large is not None:
         instants = _marks_per_instant(large, group, measures).withColumns(values).drop(*marks)

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations, pairwise
 from statistics import mean, median_low
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import bloom, graph, groups
+from cardwatch.operators import bloom, graph, groups, trailing
 from cardwatch.operators.groups import (
     MAX_GROUP_ROWS,
     lag_name,
@@ -63,9 +63,13 @@ def test_lower_median_is_exact(spark, either_scale):
     assert rows_of(lower_median(histogram, ["key"], "n", "weight")) == expected
 
 
-def test_trailing_measures_equal_a_search_of_each_window(spark, either_scale):
-    dice, span = random.Random(3), timedelta(hours=1)
-    times = [at("01 22:00") + timedelta(minutes=15 * n) for n in range(20)]
+@pytest.mark.parametrize(
+    ("start", "span"),
+    [(at("01 22:00"), timedelta(hours=1)), (datetime(1969, 12, 30), timedelta(days=1))],
+    ids=["across midnight", "across the start of a period"],
+)
+def test_trailing_measures_equal_a_search_of_each_window(spark, either_scale, start, span):
+    dice, times = random.Random(3), [start + n * span / 4 for n in range(20)]
     rows = [(dice.choice("aaaab"), dice.choice(times), dice.randint(1, 3)) for _ in range(70)]
     measures = [Total("sum", "n", span), DistinctCount("kinds", "n", span)]
     measures.append(LastOther("other", "n", span))
@@ -80,6 +84,21 @@ def test_trailing_measures_equal_a_search_of_each_window(spark, either_scale):
     assert rows_of(with_trailing(frame, "key", "time", measures)) == expected
 
 
+def test_a_window_of_a_day_copies_one_event_in_eight(spark, monkeypatch):
+    separate, shuffled = trailing.separate_large_days, []
+
+    def counting(*arguments):
+        small, large = separate(*arguments)
+        shuffled.append(small.count())
+        return small, large
+
+    monkeypatch.setattr(trailing, "separate_large_days", counting)
+    rows = [("a", at("01 12:00") + timedelta(days=n), 1) for n in range(80)]
+    frame = small_frame(spark, rows, "key string, time timestamp_ntz, n int")
+    measured = with_trailing(frame, "key", "time", [Total("sum", "n", timedelta(days=1))])
+    assert (measured.count(), shuffled) == (80, [90])
+
+
 @pytest.fixture(scope="module")
 def edges() -> list[tuple[int, int]]:
     """A long chain, a circle, a star, a tangle and a loop."""
