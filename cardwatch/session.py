@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     # with isolation every start of a stream would get a class loader and so a cache of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Only a stream's current batch is cached, too briefly to repay encoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Noting the Python line of every expression would double the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
