@@ -8,7 +8,9 @@ from cardwatch.loading.ledger import FAILED_BATCHES, PIECE
 from cardwatch.loading.lines import TOO_MANY_FIELDS, check_lines, convert_fields, is_good
 from cardwatch.loading.staging import OVERLONG_LINES, STAGED_TRANSACTIONS, new_pieces, record_pieces
 from cardwatch.loading.upsert import upsert
+from cardwatch.operators.groups import aggregate_by_id
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.sieve import separate_repeats
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite, truncate
 from cardwatch.tables import (
@@ -96,23 +98,28 @@ def latest_per_id(transactions: DataFrame) -> DataFrame:
     """One row per non-null transaction id, the latest delivery winning.
 
     Deliveries of one day are ranked by their values. ``copies`` counts an id's rows, and
-    ``conflicting`` says whether their values disagree. This is an aggregation, so an id
-    that is repeated very often is reduced before the shuffle.
+    ``conflicting`` says whether their values disagree. Only the rows of repeated ids are
+    shuffled and compared; of the others, just a hash of the id is.
     """
     values = nulls_last(_VALUES)
     newest_first = -F.unix_date("load_dt")
     content = F.struct(*_VALUES)
-    return (
-        transactions.where(F.isnotnull("transaction_id"))
-        .groupBy("transaction_id")
-        .agg(
-            F.min(F.struct(newest_first.alias("age"), *values, "load_dt")).alias("winner"),
-            F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("conflicting"),
-        )
-        .select("*", *fields_of("winner", [*_VALUES, "load_dt"]))
-        .select(*DEDUPLICATED_TRANSACTIONS.columns)
+    identified = transactions.where(F.isnotnull("transaction_id"))
+    repeated, single = separate_repeats(identified, "transaction_id")
+    compared = aggregate_by_id(
+        repeated,
+        "transaction_id",
+        F.min(F.struct(newest_first.alias("age"), *values, "load_dt")).alias("winner"),
+        F.count("*").alias("copies"),
+        (F.min(content) != F.max(content)).alias("conflicting"),
     )
+    winners = compared.select("*", *fields_of("winner", [*_VALUES, "load_dt"]))
+    return winners.select(*DEDUPLICATED_TRANSACTIONS.columns).union(_as_only_copies(single))
+
+
+def _as_only_copies(transactions: DataFrame) -> DataFrame:
+    alone = {"copies": F.lit(1), "conflicting": F.lit(False)}
+    return transactions.withColumns(alone).select(*DEDUPLICATED_TRANSACTIONS.columns)
 
 
 def without_id(transactions: DataFrame) -> DataFrame:
@@ -122,9 +129,7 @@ def without_id(transactions: DataFrame) -> DataFrame:
 
 def deduplicated(transactions: DataFrame) -> DataFrame:
     """The rows of :func:`latest_per_id`, and each row without an id as it is."""
-    alone = {"copies": F.lit(1), "conflicting": F.lit(False)}
-    kept = without_id(transactions).withColumns(alone).select(*DEDUPLICATED_TRANSACTIONS.columns)
-    return latest_per_id(transactions).union(kept)
+    return latest_per_id(transactions).union(_as_only_copies(without_id(transactions)))
 
 
 def start_current_transactions(warehouse: Warehouse, transactions: DataFrame) -> None:
