@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.ordering import fields_of
 from cardwatch.operators.calendar import distinct_days
+from cardwatch.operators.sieve import key_hashes, shared_hashes, sift
+from cardwatch.operators.sizes import with_known_size
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.warehouse import Change, Warehouse, overwrite, overwrite_days
+from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite, overwrite_days
 from cardwatch.tables import Table
 
 KEPT = "kept"
+# Marks the rows that a merge has inserted or replaced, until their part is rewritten.
+_MERGED = "merged"
 
 
 def upsert(
@@ -28,12 +32,14 @@ def upsert(
     The changes ``along_with`` are part of the same commit.
 
     A table stored by day is rewritten only on the days that lose a row, and no table is rewritten
-    if nothing changes. Returns the merged table with each row's ``merge_action``.
+    if nothing changes. Returns the merged table with each row's ``merge_action``. The stored rows
+    are sifted before each join, so that those which the source does not name stay out of it.
     """
     row = F.struct(*table.columns)
     incoming = materialize(source.select(key, row.alias("new")))
-    # The semi-join spares the table a shuffle whenever the source is small enough to broadcast.
-    matches = warehouse.read(table).join(incoming, key, "left_semi").select(key, row.alias("old"))
+    stored, old_parts = warehouse.read(table), set(warehouse.parts(table))
+    named, _ = sift(stored, [key], shared_hashes(stored, incoming, key))
+    matches = named.select(key, row.alias("old"))
     is_new = F.isnull("old")
     compared = materialize(
         incoming.join(matches, key, "left").withColumns(
@@ -44,19 +50,27 @@ def upsert(
         )
     )
     applied = compared.where("applies")
+    replaced = applied.where(~is_new)
 
-    def merged_into(stored: DataFrame) -> DataFrame:
-        new_rows = applied.select(*fields_of("new", table.columns))
-        return stored.join(applied, key, "left_anti").unionByName(new_rows)
+    def remaining(rows: DataFrame) -> DataFrame:
+        keys = with_known_size(replaced.select(key))
+        suspects, others = sift(rows, [key], key_hashes(keys, [key]))
+        return others.unionByName(suspects.join(keys, key, "left_anti"))
 
     changes = list(along_with)
     if not applied.isEmpty():
         if table.day_column:
-            days = distinct_days(applied.where(~is_new), f"old.{table.day_column}")
-            merged_days = merged_into(warehouse.read(table, days=days))
-            changes.append(overwrite_days(table, merged_days, days))
+            days = distinct_days(replaced, f"old.{table.day_column}")
+            changes.append(overwrite_days(table, remaining(warehouse.read(table, days=days)), days))
         else:
-            changes.append(overwrite(table, merged_into(warehouse.read(table))))
+            changes.append(overwrite(table, remaining(stored)))
+        changes.append(append(table, applied.select(*fields_of("new", table.columns)), _MERGED))
     warehouse.commit(*changes)
-    actions = compared.select(key, "merge_action")
-    return warehouse.read(table).join(actions, key, "left").fillna(KEPT, ["merge_action"])
+
+    parts = set(warehouse.parts(table))
+    merged_parts = {part for part in parts - old_parts if part.batch == _MERGED}
+    ignored = with_known_size(key_hashes(compared.where("applies IS NOT TRUE"), [key]))
+    sent_again, kept = sift(warehouse.read_parts(table, parts - merged_parts), [key], ignored)
+    sent = warehouse.read_parts(table, merged_parts).union(sent_again)
+    with_actions = sent.join(compared.select(key, "merge_action"), key, "left")
+    return with_actions.unionByName(kept, allowMissingColumns=True).fillna(KEPT, ["merge_action"])

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardwatch.loading.facts import deduplicated
+from cardwatch.loading.upsert import upsert
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.plans.dataset import Dataset
 from cardwatch.sources.scratch import materialize
+from cardwatch.tables import Table
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
 from tests.support.tiny_bank import operation
@@ -62,3 +64,19 @@ def test_deduplication_shuffles_only_the_rows_of_repeated_ids(data, shuffled):
     assert shuffled("transaction_id") == 2
     assert cleaned.count() == COUNT
     assert rows_of(cleaned.where("conflicting"), "transaction_date") == {(at("02 11:00"),): 1}
+
+
+def test_a_large_merge_leaves_the_rows_that_it_does_not_name_in_place(
+    spark, warehouse, configure, shuffled
+):
+    configure({THRESHOLD: "1KB"})
+    table = Table("balances", {"id": "bigint", "balance": "bigint"})
+    warehouse.store(table, spark.range(COUNT).withColumn("balance", F.col("id")))
+    source = spark.range(COUNT - 4, COUNT + 500).withColumn("balance", F.expr("id + id % 2"))
+    differs = F.col("old") != F.col("new")
+    action = F.when(differs, "updated").otherwise("unchanged")
+    merged = materialize(upsert(warehouse, table, source, "id", differs, action, []))
+    assert shuffled("balance") < 600
+    actions = dict(merged.groupBy("merge_action").count().collect())
+    assert actions == {"kept": COUNT - 4, "updated": 2, "unchanged": 2, "inserted": 500}
+    assert rows_of(merged, "id", "balance") == rows_of(warehouse.read(table))
