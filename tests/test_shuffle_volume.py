@@ -1,13 +1,18 @@
 """How many rows the jobs move between tasks, and how they divide them. All rows are made up."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardwatch.loading.facts import deduplicated
 from cardwatch.loading.upsert import upsert
+from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.operators.sieve import key_hashes, sift
+from cardwatch.operators.timeline import with_previous
 from cardwatch.plans.dataset import Dataset
+from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
 from cardwatch.tables import Table
 from tests.support import tiny_bank
@@ -80,3 +85,14 @@ def test_a_large_merge_leaves_the_rows_that_it_does_not_name_in_place(
     actions = dict(merged.groupBy("merge_action").count().collect())
     assert actions == {"kept": COUNT - 4, "updated": 2, "unchanged": 2, "inserted": 500}
     assert rows_of(merged, "id", "balance") == rows_of(warehouse.read(table))
+
+
+def test_only_a_busy_key_has_its_days_spread_over_tasks(spark, configure):
+    configure({MAX_GROUP_ROWS: "1000", "spark.sql.adaptive.enabled": "false"})
+    lengths = {"quiet": 9, "busy": 30}
+    events = [(key, at(f"{n + 1:02} 10:00")) for key, days in lengths.items() for n in range(days)]
+    rows = small_frame(spark, events, "key string, time timestamp_ntz")
+    lagged = with_previous(rows, "key", ["time"], ["time"], 1, timedelta(hours=1))
+    placed = rows_of(lagged.withColumn("task", F.spark_partition_id()))
+    tasks = {key: {row[-1] for row in placed if row[0] == key} for key in lengths}
+    assert len(tasks["quiet"]) == 1 < len(tasks["busy"])
