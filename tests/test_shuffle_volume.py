@@ -11,6 +11,7 @@ from cardwatch.loading.upsert import upsert
 from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
+from cardwatch.plans import rules
 from cardwatch.plans.dataset import Dataset
 from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
@@ -96,3 +97,11 @@ def test_only_a_busy_key_has_its_days_spread_over_tasks(spark, configure):
     placed = rows_of(lagged.withColumn("task", F.spark_partition_id()))
     tasks = {key: {row[-1] for row in placed if row[0] == key} for key in lengths}
     assert len(tasks["quiet"]) == 1 < len(tasks["busy"])
+
+
+def test_only_the_operations_of_duplicate_clients_are_joined(spark, data, configure, shuffled):
+    configure({THRESHOLD: "200"})
+    materialize(rules.duplicate_client_events(spark, data.folder))
+    assert shuffled("transaction_id") == 0
+    passports = small_frame(spark, [("P-plain",)], "passport string")
+    assert rows_of(data.located_operations_of(passports)) == rows_of(data.located_operations)
