@@ -3,16 +3,18 @@
 No feature looks at a verdict, at the id's text or at a later operation.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import closer_than, day_of
 from cardwatch.functions.money import is_reject
-from cardwatch.loading.holders import with_holder
-from cardwatch.operators.joins import lookup, skewed_lookup
-from cardwatch.operators.timeline import previous
+from cardwatch.operators.groups import aggregate_by_id
+from cardwatch.operators.joins import skewed_lookup
+from cardwatch.operators.sieve import separate_repeats
+from cardwatch.operators.timeline import BUSY_DAY, previous
 from cardwatch.rules.definitions import DEFAULT_LIMITS, RULES
 from cardwatch.rules.detection import flag_transactions
+from cardwatch.sources.scratch import materialize
 
 FEATURES = (
     *RULES,
@@ -33,6 +35,7 @@ FEATURES = (
 _NIGHT_ENDS = 6
 # A habit counts half once the person has made so many operations.
 _HABIT_WEIGHT = 3
+_CELL = ["person", "place", "day"]
 
 
 def log_amount() -> Column:
@@ -75,9 +78,24 @@ def _moments_before() -> dict[str, Column]:
     }
 
 
-def _with_cell(located: DataFrame) -> DataFrame:
-    cell = {"person": person(), "place": F.xxhash64("city"), "day": day_of("transaction_date")}
-    return located.withColumns(cell)
+def _habits_in_task() -> dict[str, Column]:
+    """The values of :func:`_habits` for the persons whom the rules have brought into one task."""
+    day, amounts = F.unix_date(day_of("transaction_date")), F.count("amount")
+    owner = [F.xxhash64("passport", BUSY_DAY), "passport", BUSY_DAY]
+    anywhere = Window.partitionBy(*owner).orderBy(day)
+    here = Window.partitionBy(*owner, "city").orderBy(day)
+
+    def until(aggregate: Column, days: WindowSpec, last: int = -1) -> Column:
+        so_far = days.rangeBetween(Window.unboundedPreceding, last)
+        return F.coalesce(aggregate.over(so_far), F.lit(0))
+
+    habits = {
+        "past_operations": until(amounts, anywhere),
+        "past_log_total": until(F.sum(log_amount()), anywhere),
+        "past_here": until(amounts, here),
+    }
+    has_cell = until(amounts, here, Window.currentRow) > habits["past_here"]
+    return {name: F.when(has_cell, habit) for name, habit in habits.items()}
 
 
 def _habits(located: DataFrame) -> DataFrame:
@@ -91,7 +109,7 @@ def _habits(located: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(name).over(days), F.lit(0))
 
     cells = (
-        _with_cell(located.where(F.isnotnull("amount")))
+        located.where(F.isnotnull("amount"))
         .groupBy("person", "place", "day")
         .agg(F.count("*").alias("operations"), F.sum(log_amount()).alias("log_total"))
     )
@@ -109,14 +127,33 @@ def _habits(located: DataFrame) -> DataFrame:
     return skewed_lookup(cells.select("person", "place", "day", here), overall, ["person", "day"])
 
 
+def _with_habits(timed: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
+    """The operations with their flags, the moments before them and their person's habits.
+
+    For most persons all of these come from the shuffle that the rules do anyway. Only the
+    operations of busy persons and those without a passport are joined to daily subtotals.
+    """
+    moments, habits = _moments_before(), _habits_in_task()
+    is_spread = F.isnotnull(BUSY_DAY)
+    cell = {"person": F.when(is_spread, person()), "place": F.when(is_spread, F.xxhash64("city"))}
+    flagged = flag_transactions(timed, holders, cities, also=moments | habits | cell)
+    fields = ["transaction_id", "transaction_date", "amount", "oper_type", "oper_result"]
+    has_city = F.isnotnull("city").alias("has_city")
+    stored = materialize(flagged.select(*fields, has_city, *RULES, *moments, *habits, *cell))
+    dated = stored.withColumn("day", day_of("transaction_date"))
+    spread = dated.where(F.isnotnull("person")).drop(*habits)
+    completed = skewed_lookup(spread, materialize(_habits(spread)), _CELL)
+    return dated.where(F.isnull("person")).unionByName(materialize(completed)).drop(*_CELL)
+
+
 def operation_features(transactions: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per transaction id that has a time: its earliest time and the ``FEATURES``.
 
     A rule's flag is set if it is for any of the id's rows; the rest is from the earliest row.
+    The result reads from stored rows, so it is cheap to use more than once.
     """
     timed = transactions.where(F.isnotnull("transaction_date"))
-    flagged = flag_transactions(timed, holders, cities, also=_moments_before())
-    located = lookup(with_holder(timed, holders), cities, "terminal")
+    identified = _with_habits(timed, holders, cities).where(F.isnotnull("transaction_id"))
     past = F.col("past_operations")
     computed = {
         "log_amount": log_amount(),
@@ -127,22 +164,20 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
         "at_night": at_night(),
         "amount_excess": (log_amount() * past - F.col("past_log_total")) / (past + _HABIT_WEIGHT),
         "city_novelty": F.when(
-            F.isnotnull("city"), (past - F.col("past_here")) / (past + _HABIT_WEIGHT)
+            F.col("has_city"), (past - F.col("past_here")) / (past + _HABIT_WEIGHT)
         ),
     }
     rows = (
-        skewed_lookup(_with_cell(flagged), _habits(located), ["person", "place", "day"])
-        .where(F.isnotnull("transaction_id"))
-        .withColumns(computed)
+        identified.withColumns(computed)
         .withColumns({name: F.col(name).cast("double") for name in FEATURES})
         .fillna(0.0, list(FEATURES))
     )
     others = [name for name in FEATURES if name not in RULES]
-    return (
-        rows.groupBy("transaction_id")
-        .agg(
-            F.min(F.struct("transaction_date", *others)).alias("earliest"),
-            *[F.max(rule).alias(rule) for rule in RULES],
-        )
-        .select("transaction_id", "earliest.*", *RULES)
-    )
+    repeated, single = separate_repeats(rows, "transaction_id")
+    combined = aggregate_by_id(
+        repeated,
+        "transaction_id",
+        F.min(F.struct("transaction_date", *others)).alias("earliest"),
+        *[F.max(rule).alias(rule) for rule in RULES],
+    ).select("transaction_id", "earliest.*", *RULES)
+    return single.select(combined.columns).union(materialize(combined))

@@ -12,7 +12,7 @@ from cardwatch.models.features import operation_features
 from cardwatch.models.scoring import score_operations, threshold_curve, train_model
 from cardwatch.models.segments import segment_cards
 from cardwatch.plans.dataset import Dataset, open_warehouse
-from cardwatch.sources.scratch import materialize, new_folder
+from cardwatch.sources.scratch import new_folder
 
 # Unless told otherwise, jobs learn from the verdicts on operations before this time.
 TRAINING_END = datetime(2024, 3, 14)
@@ -33,7 +33,7 @@ def fraud_score_model(
     The score orders the rules' alerts by urgency and finds fraud that breaks no rule.
     """
     data, path = Dataset(spark, data_dir), model_dir or new_folder(spark, "fraud-model")
-    features = materialize(_features(data))
+    features = _features(data)
     is_past = F.col("transaction_date") < time_literal(training_end)
     train_model(features.where(is_past), data.verdicts, path)
     return score_operations(features.where(~is_past), path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.loading.facts import deduplicated
 from cardwatch.loading.upsert import upsert
+from cardwatch.models.features import operation_features
 from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
@@ -105,3 +106,10 @@ def test_only_the_operations_of_duplicate_clients_are_joined(spark, data, config
     assert shuffled("transaction_id") == 0
     passports = small_frame(spark, [("P-plain",)], "passport string")
     assert rows_of(data.located_operations_of(passports)) == rows_of(data.located_operations)
+
+
+def test_the_features_share_the_one_shuffle_of_the_rules(data, shuffled):
+    features = operation_features(data.transactions, data.screened_holders, data.cities)
+    assert materialize(features).count() == COUNT
+    assert shuffled("transaction_id") == COUNT + 1 + 2
+    assert shuffled("person") == 0
