@@ -12,7 +12,7 @@ from cardwatch.models.features import operation_features
 from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
-from cardwatch.plans import rules
+from cardwatch.plans import models, rules
 from cardwatch.plans.dataset import Dataset
 from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
@@ -113,3 +113,12 @@ def test_the_features_share_the_one_shuffle_of_the_rules(data, shuffled):
     assert materialize(features).count() == COUNT
     assert shuffled("transaction_id") == COUNT + 1 + 2
     assert shuffled("person") == 0
+
+
+def test_the_threshold_curve_shuffles_the_features_of_judged_operations_only(
+    spark, data, configure, shuffled
+):
+    configure({THRESHOLD: "200"})
+    curve = materialize(models.score_threshold_curve(spark, data.folder))
+    assert max(values_of(curve, "alerts")) == COUNT * 7 // 20
+    assert shuffled("log_amount") < 10
