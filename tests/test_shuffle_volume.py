@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.loading.facts import deduplicated
 from cardwatch.loading.upsert import upsert
-from cardwatch.models.features import operation_features
+from cardwatch.models.discovery import propose_rules
+from cardwatch.models.features import FEATURES, operation_features
 from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
@@ -122,3 +123,12 @@ def test_the_threshold_curve_shuffles_the_features_of_judged_operations_only(
     curve = materialize(models.score_threshold_curve(spark, data.folder))
     assert max(values_of(curve, "alerts")) == COUNT * 7 // 20
     assert shuffled("log_amount") < 10
+
+
+def test_features_are_reduced_to_their_conditions_before_they_meet_the_verdicts(
+    data, configure, shuffled
+):
+    configure({THRESHOLD: "-1"})
+    features = materialize(data.transactions.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))))
+    assert propose_rules(features, data.verdicts, at("14 00:00")).isEmpty()
+    assert shuffled("log_amount") == 0
