@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import day_of, epoch_micros, from_epoch_micros, time_literal
-from cardwatch.functions.money import TOTAL, is_reject, total
+from cardwatch.functions.clock import day_of, time_literal
+from cardwatch.functions.money import AMOUNT, TOTAL, is_reject, total
+from cardwatch.operators.joins import lookup
+from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.reports.activity import SESSION_GAP, join_sessions, session_pieces
 from cardwatch.sources.scratch import materialize
-from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite
-from cardwatch.streaming.job import DISK_STATE, StreamJob
-from cardwatch.streaming.lateness import GRACE_DAYS, is_late, settled_before
+from cardwatch.sources.warehouse import Change, Warehouse, append, overwrite, overwrite_days
+from cardwatch.streaming.job import StreamJob
+from cardwatch.streaming.lateness import is_late, settled_before
 from cardwatch.tables import TIME, Table
 
 _COUNTS = {"operations": "bigint", "rejects": "bigint"}
@@ -19,6 +21,12 @@ REJECT_WINDOWS = Table(
     "reject_windows",
     {"terminal": "string", "window_start": TIME, **_COUNTS, "reject_amount": TOTAL},
 )
+RECENT_OUTCOMES = Table(
+    "recent_outcomes",
+    {"terminal": "string", "transaction_date": TIME, "rejected": "boolean", "amount": AMOUNT},
+    day_column="transaction_date",
+)
+_WINDOW = ["terminal", "window_start"]
 _SESSION = {
     "card_num": "string",
     "started_at": TIME,
@@ -34,12 +42,13 @@ class RejectBursts(StreamJob):
     """Counts each terminal's operations in sliding windows and stores those with many rejects.
 
     A window is stored anew whenever it changes, so a burst shows at once and not only when its
-    grace has run out. The watermark merely frees the state of old windows.
+    grace has run out. Only the rejects are counted in all windows, and the other operations just
+    in the few that have enough of them. The days that a punctual row's windows can still reach
+    wait in a table.
     """
 
     name = "reject_bursts"
-    output_mode = "update"
-    settings = {**DISK_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    rereads_batches = True
 
     def __init__(
         self,
@@ -52,26 +61,41 @@ class RejectBursts(StreamJob):
         self._length, self._slide, self._min_rejects = length, slide, min_rejects
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Watermarks need zoned timestamps; reading the wall clock as UTC keeps midnight in place.
-        moment = F.timestamp_micros(epoch_micros("transaction_date"))
-        rows = stream.where(~is_late() & F.isnotnull("terminal")).withColumn("moment", moment)
-        # Rows dated after their own load are counted, but must not move the watermark.
-        plausible = day_of("transaction_date") <= F.col("load_dt")
-        paced = rows.where(plausible).withWatermark("moment", f"{GRACE_DAYS + 1} days")
-        return (
-            paced.union(rows.where(~plausible))
-            .groupBy("terminal", F.window("moment", self._length, self._slide))
-            .agg(
-                F.count("*").alias("operations"),
-                F.count_if(is_reject()).alias("rejects"),
-                total(F.when(is_reject(), F.col("amount"))).alias("reject_amount"),
-            )
-            .where(F.col("rejects") >= self._min_rejects)
-            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-        )
+        rows = stream.where(~is_late() & F.isnotnull("terminal"))
+        outcome = {"rejected": is_reject(), "amount": F.when(is_reject(), F.col("amount"))}
+        return rows.withColumns(outcome).select(*RECENT_OUTCOMES.columns, "load_dt")
+
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        windowed = rows.select("*", F.window("transaction_date", self._length, self._slide))
+        return windowed.withColumn("window_start", F.col("window.start")).drop("window")
+
+    def _changed_windows(self, rows: DataFrame) -> DataFrame:
+        """The counts of the windows that have enough rejects and a row that ``is_new``."""
+        rejects = self._in_windows(rows.where("rejected")).groupBy(_WINDOW).count()
+        suspects = materialize(rejects.where(F.col("count") >= self._min_rejects).select(_WINDOW))
+        nearby, _ = sift(rows, ["terminal"], key_hashes(suspects, ["terminal"]))
+        counts = lookup(self._in_windows(nearby), suspects, _WINDOW, "left_semi").groupBy(_WINDOW)
+        return counts.agg(
+            F.count("*").alias("operations"),
+            F.count_if("rejected").alias("rejects"),
+            total("amount").alias("reject_amount"),
+            F.bool_or("is_new").alias("has_changed"),
+        ).where("has_changed")
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
-        return [append(REJECT_WINDOWS, batch)]
+        until = settled_before(batch)
+        if until is None:
+            return []
+        reach = day_of(time_literal(until) - F.lit(self._length).cast("interval"))
+        [first_day] = self.warehouse.spark.range(1, numPartitions=1).select(reach).first()
+        settled = [day for day in self.warehouse.days(RECENT_OUTCOMES) if day < first_day]
+        new = batch.drop("load_dt").withColumn("is_new", F.lit(True))
+        earlier = self.warehouse.read(RECENT_OUTCOMES).withColumn("is_new", F.lit(False))
+        recent = batch.where(day_of("transaction_date") >= first_day)
+        return [
+            append(REJECT_WINDOWS, self._changed_windows(earlier.unionByName(new))),
+            overwrite_days(RECENT_OUTCOMES, recent, settled),
+        ]
 
     def bursts(self) -> DataFrame:
         """The stored windows, as last counted, in which most operations were rejected."""

@@ -16,11 +16,13 @@ from cardwatch.operators.timeline import with_previous
 from cardwatch.plans import models, rules
 from cardwatch.plans.dataset import Dataset
 from cardwatch.session import small_frame
+from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.scratch import materialize
-from cardwatch.tables import Table
+from cardwatch.streaming import activity
+from cardwatch.tables import CARD_TRANSACTIONS, Table
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
-from tests.support.tiny_bank import operation
+from tests.support.tiny_bank import operation, reject
 
 COUNT = 2000
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -132,3 +134,18 @@ def test_features_are_reduced_to_their_conditions_before_they_meet_the_verdicts(
     features = materialize(data.transactions.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))))
     assert propose_rules(features, data.verdicts, at("14 00:00")).isEmpty()
     assert shuffled("log_amount") == 0
+
+
+def test_bursts_keep_no_window_state_and_only_the_days_within_reach(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), CARD_TRANSACTIONS)
+    job = activity.RejectBursts(warehouse, min_rejects=2)
+    for delivery in [
+        [operation("old", "01 10:00"), reject("02 23:45", 5), operation("new", "06 10:00")],
+        [reject("03 00:00", 7, loaded=6)],
+    ]:
+        inbox.deliver(tiny_bank.transactions(spark, *delivery))
+        running = job.start(inbox.stream(), availableNow=True)
+        running.awaitTermination()
+        assert not any(progress.stateOperators for progress in running.recentProgress)
+    assert rows_of(job.bursts()) == {("home", at("02 23:45"), 2, 2, 12): 1}
+    assert warehouse.days(activity.RECENT_OUTCOMES) == [march(2), march(3), march(6)]
