@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import day_of
 from cardwatch.functions.money import success_total, total
 from cardwatch.loading.terminal_versions import build_versions, snapshot_days
+from cardwatch.operators.groups import aggregate_by_id
 from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.tables import OPERATION, TERMINAL_STATE
 
@@ -18,11 +19,16 @@ def _key_counts(rows: DataFrame, column: str) -> DataFrame:
 
 def _dangling(children: DataFrame, link: str, parents: DataFrame, key: str) -> DataFrame:
     known = parents.select(F.col(key).alias("key_value")).distinct()
-    return _key_counts(children, link).join(known, "key_value", "left_anti")
+    # The optimizer may move an anti-join below the count, so that one task sorts a hot key's rows.
+    marks = known.withColumn("is_known", F.lit(True))
+    counts = _key_counts(children, link).join(marks, "key_value", "left")
+    return counts.where(F.isnull("is_known")).drop("is_known")
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return _key_counts(rows.where(F.isnotnull(key)), key).where(F.col("row_count") > 1)
+    values = rows.select(F.col(key).alias("key_value")).dropna()
+    counts = aggregate_by_id(values, "key_value", F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
 
 
 def broken_keys(

@@ -10,10 +10,10 @@ from cardwatch.loading.facts import deduplicated
 from cardwatch.loading.upsert import upsert
 from cardwatch.models.discovery import propose_rules
 from cardwatch.models.features import FEATURES, operation_features
-from cardwatch.operators.groups import MAX_GROUP_ROWS
+from cardwatch.operators.groups import MAX_GROUP_ROWS, aggregate_by_id
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
-from cardwatch.plans import models, rules
+from cardwatch.plans import models, quality, rules
 from cardwatch.plans.dataset import Dataset
 from cardwatch.session import small_frame
 from cardwatch.sources.inbox import Inbox
@@ -149,3 +149,28 @@ def test_bursts_keep_no_window_state_and_only_the_days_within_reach(spark, wareh
         assert not any(progress.stateOperators for progress in running.recentProgress)
     assert rows_of(job.bursts()) == {("home", at("02 23:45"), 2, 2, 12): 1}
     assert warehouse.days(activity.RECENT_OUTCOMES) == [march(2), march(3), march(6)]
+
+
+def test_the_audit_counts_links_before_it_looks_them_up(spark, data):
+    audit = quality.integrity_audit(spark, data.folder)
+    assert rows_of(audit) == {
+        ("repeated_transaction_id", "0", 2): 1,
+        ("shared_passport", "P-plain", 2): 1,
+        ("unknown_client", "nobody", 1): 1,
+    }
+
+    def steps(node) -> list[str]:
+        below = [] if node.children().isEmpty() else steps(node.children().head())
+        return [node.nodeName(), *below]
+
+    checks = audit._jdf.queryExecution().optimizedPlan().children()
+    for link_check in (steps(checks.apply(n)) for n in range(4)):
+        assert link_check.index("Join") < link_check.index("Aggregate")
+
+
+def test_an_id_with_very_many_rows_is_combined_before_the_shuffle(spark, configure, shuffled):
+    configure({MAX_GROUP_ROWS: "1000"})
+    rows = spark.range(COUNT, numPartitions=4).select(F.least("id", F.lit(100)).alias("id"))
+    counts = materialize(aggregate_by_id(rows, "id", F.count("*").alias("rows")))
+    assert dict(counts.collect()) == dict.fromkeys(range(100), 1) | {100: COUNT - 100}
+    assert shuffled("id") == 100 + 4
