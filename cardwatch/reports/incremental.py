@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import day_of
 from cardwatch.operators.calendar import distinct_days, on_days
 from cardwatch.operators.joins import lookup, skewed_lookup
+from cardwatch.operators.sieve import key_hashes, sift
+from cardwatch.operators.sizes import fits_broadcast
 from cardwatch.operators.timeline import days_reached
 from cardwatch.rules.definitions import DEFAULT_LIMITS
 from cardwatch.rules.detection import flag_transactions, rule_hits
@@ -40,6 +42,7 @@ _CITIES_SEEN = Table("cities_seen", text_columns("terminal", "city"))
 
 _JOB = "incremental_report"
 _CELL = ["person", "day"]
+_CARD_DAY = ["card_num", "day"]
 
 
 def _person() -> Column:
@@ -72,6 +75,22 @@ def _touched_cells(
     return cells.select(_CELL).distinct()
 
 
+def _sifted(dated: DataFrame, card_days: DataFrame) -> DataFrame:
+    """The operations that may belong to the stored ``card_days``, found without a shuffle.
+
+    A load touches most cards on its own days, which are taken whole. On the other days it touches
+    so few that these can be broadcast when all together cannot.
+    """
+    if fits_broadcast(card_days):
+        return dated
+    sizes = dict(card_days.groupBy("day").count().collect())
+    total = sum(sizes.values())
+    is_full = F.col("day").isin([day for day, size in sizes.items() if size * len(sizes) > total])
+    few = key_hashes(card_days.where(~is_full), _CARD_DAY)
+    touched, _ = sift(dated.where(~is_full), _CARD_DAY, few)
+    return dated.where(is_full).union(touched)
+
+
 def _operations_around(transactions: DataFrame, holders: DataFrame, cells: DataFrame) -> DataFrame:
     """The operations of the cells, and those that lie within the rules' horizon before one."""
     that_day_and_eve = F.posexplode(F.array(F.col("day"), F.col("day") - 1)).alias("is_eve", "day")
@@ -87,7 +106,7 @@ def _operations_around(transactions: DataFrame, holders: DataFrame, cells: DataF
     reaches_next_day = day_of(moment + F.lit(DEFAULT_LIMITS.horizon)) > day_of(moment)
     dated = transactions.withColumn("day", F.unix_date(day_of(moment)))
     needed = F.col("whole_day") | reaches_next_day
-    return lookup(dated, card_days, ["card_num", "day"], "left_semi", needed).drop("day")
+    return lookup(_sifted(dated, card_days), card_days, _CARD_DAY, "left_semi", needed).drop("day")
 
 
 def _within(events: DataFrame, cells: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
 from cardwatch.plans import models, quality, rules
 from cardwatch.plans.dataset import Dataset
+from cardwatch.reports import incremental
 from cardwatch.session import small_frame
 from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.scratch import materialize
@@ -174,3 +175,19 @@ def test_an_id_with_very_many_rows_is_combined_before_the_shuffle(spark, configu
     counts = materialize(aggregate_by_id(rows, "id", F.count("*").alias("rows")))
     assert dict(counts.collect()) == dict.fromkeys(range(100), 1) | {100: COUNT - 100}
     assert shuffled("id") == 100 + 4
+
+
+def test_a_late_row_does_not_make_an_update_shuffle_its_whole_day(
+    spark, data, warehouse, configure, request
+):
+    holders, cities = tiny_bank.holders(spark), tiny_bank.cities(spark)
+    incremental.update_events(warehouse, data.transactions, holders, cities)
+    configure({THRESHOLD: "200"})
+    shuffled = request.getfixturevalue("shuffled")
+    load = [operation(card, "25 10:00", card) for card in ("plain", "expired", "blocked")]
+    load.append(operation("late", "05 10:00", "expired", loaded=25))
+    rows = data.transactions.union(tiny_bank.transactions(spark, *load))
+    incremental.update_events(warehouse, rows, holders, cities)
+    assert shuffled("transaction_id") < COUNT // 20
+    logged = warehouse.read(incremental.EVENT_CHANGES).where("run_no = 2")
+    assert values_of(logged, "event_dt") == [at("05 10:00"), at("25 10:00"), at("25 10:00")]
