@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.money import is_reject
 from cardwatch.loading.holders import with_holder
 from cardwatch.models.features import at_night, is_withdrawal, log_amount, person
+from cardwatch.operators.groups import SAMPLE_SEED, aggregate_by_id
 from cardwatch.operators.joins import lookup, skewed_lookup
 from cardwatch.sources.scratch import materialize
 
@@ -65,8 +66,13 @@ def score_anomalies(transactions: DataFrame, holders: DataFrame, cities: DataFra
     sums = [F.sum(name).alias(name) for name in tallies]
     visits = places.select("person", "place", F.col("operations").alias("here"))
     habits = skewed_lookup(visits, places.groupBy("person").agg(*sums), "person")
-    return (
-        skewed_lookup(located.where(F.isnotnull("transaction_id")), habits, ["person", "place"])
-        .groupBy("transaction_id")
-        .agg(F.max(_surprise(places.agg(*sums).first())).alias("score"))
+    has_id = F.isnotnull("transaction_id")
+    scored = skewed_lookup(located.where(has_id), habits, ["person", "place"]).select(
+        "transaction_id", _surprise(places.agg(*sums).first()).alias("score")
+    )
+    return aggregate_by_id(
+        scored,
+        "transaction_id",
+        F.max("score").alias("score"),
+        sampler=lambda fraction: transactions.where(has_id).sample(fraction, SAMPLE_SEED),
     )

@@ -10,6 +10,7 @@ from cardwatch.loading.facts import deduplicated
 from cardwatch.loading.upsert import upsert
 from cardwatch.models.discovery import propose_rules
 from cardwatch.models.features import FEATURES, operation_features
+from cardwatch.operators import sizes
 from cardwatch.operators.groups import MAX_GROUP_ROWS, aggregate_by_id
 from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
@@ -191,3 +192,11 @@ def test_a_late_row_does_not_make_an_update_shuffle_its_whole_day(
     assert shuffled("transaction_id") < COUNT // 20
     logged = warehouse.read(incremental.EVENT_CHANGES).where("run_no = 2")
     assert values_of(logged, "event_dt") == [at("05 10:00"), at("25 10:00"), at("25 10:00")]
+
+
+def test_anomaly_scores_are_gathered_in_more_tasks_as_the_input_grows(spark, data, monkeypatch):
+    share = sizes.input_bytes(data.transactions) // 10
+    monkeypatch.setattr(sizes, "_MOST_BYTES_PER_TASK", share)
+    scores = models.anomaly_scores(spark, data.folder).withColumn("task", F.spark_partition_id())
+    per_task = rows_of(materialize(scores), "task")
+    assert per_task.total() == COUNT and max(per_task.values()) < COUNT // 6
