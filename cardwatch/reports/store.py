@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of, time_literal
-from cardwatch.loading.facts import latest_per_id, without_id
-from cardwatch.operators.joins import skewed_lookup
-from cardwatch.operators.sizes import arranged_for_folders, with_known_size
+from cardwatch.loading.facts import deduplicated
+from cardwatch.operators.sizes import arranged_for_folders
 from cardwatch.rules.definitions import DEFAULT_LIMITS
 from cardwatch.session import small_frame
 from cardwatch.sources.published import PublishedFolder
@@ -124,17 +123,14 @@ def stored_summary(warehouse: Warehouse, report_dt: datetime) -> DataFrame:
 
 
 def _cleaned_between(transactions: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The latest deliveries that fall into a period, without deduplicating the rest.
+    """The latest deliveries that fall into a period.
 
-    A correction can move an operation into or out of the period, so all deliveries of the
-    period's ids are compared.
+    A correction can move an operation into or out of the period, so all deliveries of a
+    repeated id are compared. Of the other rows, only those of the period are read whole.
     """
     moment = F.col("transaction_date")
     inside = (moment >= time_literal(start)) & (moment < time_literal(end))
-    ids = with_known_size(transactions.where(inside).select("transaction_id").distinct())
-    latest = latest_per_id(skewed_lookup(transactions, ids, "transaction_id", "left_semi"))
-    cleaned = latest.select(transactions.columns).union(without_id(transactions))
-    return materialize(cleaned.where(inside))
+    return materialize(deduplicated(transactions).select(transactions.columns).where(inside))
 
 
 def backfill(

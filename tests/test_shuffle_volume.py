@@ -16,12 +16,12 @@ from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.operators.timeline import with_previous
 from cardwatch.plans import models, quality, rules
 from cardwatch.plans.dataset import Dataset
-from cardwatch.reports import incremental
+from cardwatch.reports import incremental, store
 from cardwatch.session import small_frame
 from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.scratch import materialize
 from cardwatch.streaming import activity
-from cardwatch.tables import CARD_TRANSACTIONS, Table
+from cardwatch.tables import CARD_TRANSACTIONS, FRAUD_REPORT, Table
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
 from tests.support.tiny_bank import operation, reject
@@ -200,3 +200,15 @@ def test_anomaly_scores_are_gathered_in_more_tasks_as_the_input_grows(spark, dat
     scores = models.anomaly_scores(spark, data.folder).withColumn("task", F.spark_partition_id())
     per_task = rows_of(materialize(scores), "task")
     assert per_task.total() == COUNT and max(per_task.values()) < COUNT // 6
+
+
+def test_a_backfill_compares_only_the_deliveries_of_repeated_ids(spark, data, warehouse, shuffled):
+    given = []
+
+    def find_events(rows, report_dt):
+        given.extend(values_of(rows, "transaction_id"))
+        return small_frame(spark, [], FRAUD_REPORT.ddl)
+
+    store.backfill(warehouse, data.transactions, find_events, march(2), march(2), at("30 06:00"))
+    assert given == sorted(map(str, [0, *range(1, COUNT, 20)]))
+    assert shuffled("transaction_id") == 2
