@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import time_literal
+from cardwatch.operators.sieve import sparse_lookup
 from cardwatch.rules.definitions import RULES
 from cardwatch.session import small_frame
 from cardwatch.sources.scratch import materialize
@@ -45,10 +46,10 @@ def _condition_sets(features: DataFrame, verdicts: DataFrame, holdout_from: date
     """The unflagged operations, counted by the bit set ``met`` and by period."""
     bits = [F.expr(test).cast("int") * 2**n for n, test in enumerate(CONDITIONS.values())]
     held_out = F.col("transaction_date") >= time_literal(holdout_from)
+    unflagged = features.where(sum(map(F.col, RULES)) == 0)
+    reduced = unflagged.select("transaction_id", sum(bits).alias("met"), held_out.alias("held_out"))
     return (
-        features.where(sum(map(F.col, RULES)) == 0)
-        .select("transaction_id", sum(bits).alias("met"), held_out.alias("held_out"))
-        .join(verdicts, "transaction_id", "left")
+        sparse_lookup(reduced, verdicts, "transaction_id")
         .groupBy("met", "held_out")
         .agg(
             F.count("*").alias("operations"),

@@ -136,14 +136,15 @@ def _with_habits(timed: DataFrame, holders: DataFrame, cities: DataFrame) -> Dat
     moments, habits = _moments_before(), _habits_in_task()
     is_spread = F.isnotnull(BUSY_DAY)
     cell = {"person": F.when(is_spread, person()), "place": F.when(is_spread, F.xxhash64("city"))}
-    flagged = flag_transactions(timed, holders, cities, also=moments | habits | cell)
+    # The habits' two windows sort the rows again, in the same task as the rules.
+    flagged = flag_transactions(timed, holders, cities, also=moments | habits | cell, sorts=3)
     fields = ["transaction_id", "transaction_date", "amount", "oper_type", "oper_result"]
     has_city = F.isnotnull("city").alias("has_city")
-    stored = materialize(flagged.select(*fields, has_city, *RULES, *moments, *habits, *cell))
-    dated = stored.withColumn("day", day_of("transaction_date"))
+    needed = flagged.select(*fields, has_city, *RULES, *moments, *habits, *cell)
+    dated = materialize(needed, dense=True).withColumn("day", day_of("transaction_date"))
     spread = dated.where(F.isnotnull("person")).drop(*habits)
-    completed = skewed_lookup(spread, materialize(_habits(spread)), _CELL)
-    return dated.where(F.isnull("person")).unionByName(materialize(completed)).drop(*_CELL)
+    completed = materialize(skewed_lookup(spread, materialize(_habits(spread)), _CELL), dense=True)
+    return dated.where(F.isnull("person")).unionByName(completed).drop(*_CELL)
 
 
 def operation_features(transactions: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
     A rule's flag is set if it is for any of the id's rows; the rest is from the earliest row.
     The result reads from stored rows, so it is cheap to use more than once.
     """
-    timed = transactions.where(F.isnotnull("transaction_date"))
+    # The day of delivery only orders exact copies, which no feature tells apart.
+    timed = transactions.where(F.isnotnull("transaction_date")).drop("load_dt")
     identified = _with_habits(timed, holders, cities).where(F.isnotnull("transaction_id"))
     past = F.col("past_operations")
     computed = {
@@ -180,4 +182,4 @@ def operation_features(transactions: DataFrame, holders: DataFrame, cities: Data
         F.min(F.struct("transaction_date", *others)).alias("earliest"),
         *[F.max(rule).alias(rule) for rule in RULES],
     ).select("transaction_id", "earliest.*", *RULES)
-    return single.select(combined.columns).union(materialize(combined))
+    return single.select(combined.columns).union(materialize(combined, dense=True))
