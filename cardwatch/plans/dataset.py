publish_report_table: do the work that its runs share once

Symptom: Each of the four runs rebuilt the holders and cities and sampled the facts again, and the stopped run repeated the rerun's whole pass of the rules.
Evidence: On the large input the steps after deduplication read 54.4 million rows in 121 stages and shuffled 1,603 MB, 391 MB of it in the repeated pass.
Fix: Holders, cities and the sample of hot keys serve all runs, and the events of the cleaned facts are found once. Every run still writes all its events, and the folder is still read after each stage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3044 -> 2634 s, shuffle 16.18 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 15.30 -> 9.50 GB, longest task 19 -> 46 s, peak JVM execution memory of a task 478 -> 412 MB; at 6 GB of input CPU 17287 -> 10478 s, shuffle 98.82 -> 72.72 GB, spill 1.43 -> 1.01 GB, read 91.87 -> 56.87 GB, longest task 58 -> 22 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 2975 -> 2328 s, shuffle 17.01 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 9.72 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 478 -> 445 MB.

@@ -17,9 +17,11 @@ from cardwatch.operators.sieve import key_hashes, sift
 from cardwatch.rules.detection import (
     as_events,
     flag_transactions,
+    join_key_sampler,
     person_sampler,
     personal_operations,
     rule_hits,
+    stored_holders,
 )
 from cardwatch.rules.verdicts import final_verdicts
 from cardwatch.sources.landing import Landing
@@ -147,10 +149,28 @@ class Dataset:
         """Every transaction with the four rules' flags."""
         return flag_transactions(self.transactions, self.screened_holders, self.cities)
 
-    def events_in(self, transactions: DataFrame, report_dt: datetime) -> DataFrame:
-        """The report rows that the four rules find in the given transactions."""
+    @cached_property
+    def _rule_dimensions(self) -> tuple[DataFrame, DataFrame]:
+        return stored_holders(self.screened_holders), self.cities
+
+    @cached_property
+    def key_sampler(self) -> Sampler:
+        """Shows the hot keys of the transactions, and so of any part of them."""
+        _, cities = self._rule_dimensions
+        return join_key_sampler(self.transactions, cities)
+
+    def events_in(
+        self, transactions: DataFrame, report_dt: datetime, key_sampler: Sampler | None = None
+    ) -> DataFrame:
+        """The report rows that the four rules find in the given transactions.
+
+        Holders and cities are worked out at the first call, and serve all further ones.
+        """
         operations = transactions.select(*tables.OPERATION)
-        flagged = flag_transactions(operations, self.screened_holders, self.cities)
+        holders, cities = self._rule_dimensions
+        flagged = flag_transactions(
+            operations, holders, cities, holders_stored=True, key_sampler=key_sampler
+        )
         return as_events(rule_hits(flagged), self.clients, report_dt)
 
     def hand_history_to(self, warehouse: Warehouse) -> None:

@@ -192,15 +192,17 @@ def publish_report_table(
     early = data.transactions.where(F.col("load_dt") < first_dt.date())
     cleaned = materialize(deduplicated(data.transactions).select(data.transactions.columns))
 
-    def run(transactions: DataFrame, report_dt: datetime, after_writing=None) -> None:
-        events = data.events_in(transactions, report_dt)
-        store.store_report(warehouse, events, report_dt, after_writing)
+    events_in = partial(data.events_in, key_sampler=data.key_sampler)
+    # The rerun and the stopped run judge the same facts, so one pass of the rules serves both.
+    rerun_events = materialize(events_in(cleaned, second_dt))
+    stopped_events = rerun_events.withColumn("report_dt", time_literal(stopped_dt))
 
+    run = partial(store.store_report, warehouse)
     stages = [
-        partial(run, early, first_dt),
-        partial(run, data.transactions, second_dt),
-        partial(run, cleaned, second_dt),
-        partial(run, cleaned, stopped_dt, after_writing=_stop),
+        partial(run, events_in(early, first_dt), first_dt),
+        partial(run, events_in(data.transactions, second_dt), second_dt),
+        partial(run, rerun_events, second_dt),
+        partial(run, stopped_events, stopped_dt, after_writing=_stop),
         folder.remove_own_leftovers,
     ]
     seen = []

@@ -163,6 +163,11 @@ def _located(
     return held.select(*held.drop(*added).columns, *added)
 
 
+def stored_holders(holders: DataFrame) -> DataFrame:
+    """A copy that serves the sample and the join, and whose true size decides about a broadcast."""
+    return materialize(holders.drop("account"))
+
+
 def flag_transactions(
     transactions: DataFrame,
     holders: DataFrame,
@@ -170,6 +175,8 @@ def flag_transactions(
     limits: Limits = DEFAULT_LIMITS,
     also: dict[str, Column] | None = None,
     sorts: int = 1,
+    holders_stored: bool = False,
+    key_sampler: Sampler | None = None,
 ) -> DataFrame:
     """Every transaction with ``client_id``, ``passport``, ``city`` and one flag per rule.
 
@@ -177,12 +184,15 @@ def flag_transactions(
     share one pass through the joins and one sort. The further columns ``also`` can use that sort
     too, through :func:`cardwatch.operators.timeline.previous`. If they bring windows of their own,
     ``sorts`` is the number of sorts in all.
+
+    Several calls can share the result of :func:`stored_holders`, by saying ``holders_stored``, and
+    a :func:`join_key_sampler` of transactions that include their own.
     """
-    # Stored, they serve the sample and the join, and their true size decides about a broadcast.
-    holders = materialize(holders.drop("account"))
+    if not holders_stored:
+        holders = stored_holders(holders)
     # Only shuffled joins look for hot keys; without any, the sample has just one reader.
-    all_broadcast = fits_broadcast(holders) and fits_broadcast(cities)
-    key_sampler = None if all_broadcast else join_key_sampler(transactions, cities)
+    if not (fits_broadcast(holders) and fits_broadcast(cities)):
+        key_sampler = key_sampler or join_key_sampler(transactions, cities)
     located = _located(transactions, holders, cities, key_sampler)
     sequenced = look_back(
         located,

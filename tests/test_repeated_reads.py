@@ -1,6 +1,7 @@
 """How often the jobs read their tables. All rows are made up."""
 
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from cardwatch import tables
 from cardwatch.daily import run_daily
 from cardwatch.operators.groups import MAX_GROUP_ROWS
+from cardwatch.plans import reporting
 from cardwatch.plans.dataset import REPORT_DT, Dataset
+from cardwatch.reports import store
 from cardwatch.sources.warehouse import Warehouse
 from tests.support import tiny_bank
+from tests.support.frames import rows_of
 from tests.support.sql import JOB_SQL, assert_matches_sql
 from tests.support.tiny_bank import operation
 
@@ -65,3 +69,43 @@ def test_a_night_finds_hot_terminals_cards_and_persons_in_one_scan(
 
 def test_the_rules_cope_with_an_empty_sample(spark, empty_dir, as_if_huge):
     assert Dataset(spark, empty_dir).flagged.isEmpty()
+
+
+def test_the_runs_of_the_report_drill_share_their_holders_and_cities(
+    spark, bank_dir, as_if_huge, rows_read
+):
+    seen = reporting.publish_report_table(spark, bank_dir)
+    assert_matches_sql(seen, bank_dir, JOB_SQL["publish_report_table"])
+    assert rows_read(tables.CARDS) == len(tiny_bank.CARDS)
+    assert rows_read(tables.TERMINAL_SNAPSHOTS) == len(tiny_bank.CITIES)
+
+
+def test_the_stopped_run_writes_all_its_events_without_another_pass_of_the_rules(
+    spark, bank_dir, monkeypatch
+):
+    events_in, draft_report, passes, drafts = Dataset.events_in, store.draft_report, [], []
+
+    def noting_pass(*args, **options):
+        passes.append(args)
+        return events_in(*args, **options)
+
+    def noting_draft(warehouse, events):
+        draft = draft_report(warehouse, events)
+        written = spark.read.parquet(warehouse.folder.child(draft))
+        drafts.append(rows_of(written, *tables.FRAUD_REPORT.columns))
+        return draft
+
+    monkeypatch.setattr(Dataset, "events_in", noting_pass)
+    monkeypatch.setattr(store, "draft_report", noting_draft)
+    reporting.publish_report_table(spark, bank_dir)
+    _, _, rerun, stopped = drafts
+    next_day = REPORT_DT + timedelta(days=1)
+    assert rerun and stopped == {(*row[:-1], next_day): count for row, count in rerun.items()}
+    assert len(passes) == 3
+
+
+def test_a_part_of_the_transactions_can_use_the_sample_of_all(spark, bank_dir, as_if_huge):
+    data = Dataset(spark, bank_dir)
+    quiet = data.transactions.where("NOT card_num <=> 'plain'")
+    events = rows_of(data.events_in(quiet, REPORT_DT))
+    assert events and rows_of(data.events_in(quiet, REPORT_DT, data.key_sampler)) == events
