publish_report_table: sample the ids once when deduplicating

Symptom: Deduplication scanned the facts twice just to look for very frequent ids, before counting and again before comparing.
Evidence: On the large input it read 24.1 million rows in 6 scans of the facts, and the two searches took 3.4 s of task CPU.
Fix: Both searches read one small stored sample of the ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3044 -> 2634 s, shuffle 16.18 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 15.30 -> 9.50 GB, longest task 19 -> 46 s, peak JVM execution memory of a task 478 -> 412 MB; at 6 GB of input CPU 17287 -> 10478 s, shuffle 98.82 -> 72.72 GB, spill 1.43 -> 1.01 GB, read 91.87 -> 56.87 GB, longest task 58 -> 22 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 2975 -> 2328 s, shuffle 17.01 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 9.72 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 478 -> 445 MB.

@@ -10,6 +10,7 @@ from cardwatch.loading.staging import OVERLONG_LINES, STAGED_TRANSACTIONS, new_p
 from cardwatch.loading.upsert import upsert
 from cardwatch.operators.groups import aggregate_by_id
 from cardwatch.operators.joins import lookup
+from cardwatch.operators.samples import shared_sampler
 from cardwatch.operators.sieve import separate_repeats
 from cardwatch.sources.scratch import materialize
 from cardwatch.sources.warehouse import Change, Warehouse, append, create, overwrite, truncate
@@ -105,13 +106,16 @@ def latest_per_id(transactions: DataFrame) -> DataFrame:
     newest_first = -F.unix_date("load_dt")
     content = F.struct(*_VALUES)
     identified = transactions.where(F.isnotnull("transaction_id"))
-    repeated, single = separate_repeats(identified, "transaction_id")
+    # A busy id is a repeated one, so counting and comparing can look for them in the same sample.
+    sampler = shared_sampler(identified.select("transaction_id"))
+    repeated, single = separate_repeats(identified, "transaction_id", sampler)
     compared = aggregate_by_id(
         repeated,
         "transaction_id",
         F.min(F.struct(newest_first.alias("age"), *values, "load_dt")).alias("winner"),
         F.count("*").alias("copies"),
         (F.min(content) != F.max(content)).alias("conflicting"),
+        sampler=sampler,
     )
     winners = compared.select("*", *fields_of("winner", [*_VALUES, "load_dt"]))
     return winners.select(*DEDUPLICATED_TRANSACTIONS.columns).union(_as_only_copies(single))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.bloom import FILTER_COLUMNS, blocks_for, build_filter, with_membership
-from cardwatch.operators.groups import aggregate_by_id
+from cardwatch.operators.groups import Sampler, aggregate_by_id
 from cardwatch.operators.joins import lookup
 from cardwatch.operators.sizes import broadcast_limit, fits_broadcast, with_known_size
 from cardwatch.sources.scratch import materialize
@@ -57,9 +57,13 @@ def sparse_lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return lookup(named, dimension, key).unionByName(others, allowMissingColumns=True)
 
 
-def separate_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def separate_repeats(
+    rows: DataFrame, key: str, sampler: Sampler | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their ``key`` with another row, and those that surely do not."""
-    counts = aggregate_by_id(key_hashes(rows, [key]), _HASH, F.count("*").alias("rows"))
+    hashes = key_hashes(rows, [key])
+    hash_sampler = sampler and (lambda fraction: key_hashes(sampler(fraction), [key]))
+    counts = aggregate_by_id(hashes, _HASH, F.count("*").alias("rows"), sampler=hash_sampler)
     return sift(rows, [key], materialize(counts.where(F.col("rows") > 1).select(_HASH)))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import tables
 from cardwatch.daily import run_daily
+from cardwatch.loading.facts import deduplicated
 from cardwatch.operators.groups import MAX_GROUP_ROWS
 from cardwatch.plans import reporting
 from cardwatch.plans.dataset import REPORT_DT, Dataset
@@ -109,3 +110,14 @@ def test_a_part_of_the_transactions_can_use_the_sample_of_all(spark, bank_dir, a
     quiet = data.transactions.where("NOT card_num <=> 'plain'")
     events = rows_of(data.events_in(quiet, REPORT_DT))
     assert events and rows_of(data.events_in(quiet, REPORT_DT, data.key_sampler)) == events
+
+
+@pytest.mark.parametrize(("copies", "scans"), [(0, 5), (20, 7)])
+def test_deduplication_samples_the_ids_once(spark, tmp_path, configure, rows_read, copies, scans):
+    """Counting and comparing each take a further scan for the rows of a busy id."""
+    configure({MAX_GROUP_ROWS: "12"})
+    busy = [operation("busy", "09 10:00")] * copies
+    data_dir = tiny_bank.write(tmp_path / "bank", *OPERATIONS, *busy)
+    cleaned = deduplicated(Dataset(spark, data_dir).transactions)
+    assert_matches_sql(cleaned, data_dir, JOB_SQL["dedup_transactions"])
+    assert rows_read(tables.CARD_TRANSACTIONS) == scans * (len(OPERATIONS) + copies)
