@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import day_of
 from cardwatch.functions.money import TOTAL, moved_amount, total
-from cardwatch.operators.joins import lookup
+from cardwatch.operators.joins import lookup, skewed_lookup
+from cardwatch.operators.sieve import key_hashes, sift
+from cardwatch.operators.sizes import fits_broadcast, with_known_size
 from cardwatch.rules.blocking import covered_operations, entries_per_load
 from cardwatch.rules.detection import personal_operations, rule_hits, with_validity_flags
 from cardwatch.sources.scratch import materialize
@@ -105,16 +107,24 @@ class BlacklistMatches(StreamJob):
         self.operations = replace(OPERATIONS_SEEN, buckets=buckets)
         self._holders = holders
 
-    def _newly_covered(self, old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
-        def earliest(entries: DataFrame, name: str) -> DataFrame:
-            return entries.groupBy("passport").agg(F.min("entry_dt").alias(name))
-
-        moved_up = materialize(
-            earliest(new_entries, "now")
-            .join(self._holders.select("passport").distinct(), "passport", "left_semi")
-            .join(earliest(old_entries, "before"), "passport", "left")
-            .where(F.isnull("before") | (F.col("now") < F.col("before")))
+    def _listed_holders(self, old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
+        """The holders on the blacklist, with the earliest date given ``before`` and ``now``."""
+        dates = (
+            old_entries.selectExpr("passport", "entry_dt AS before", "NULL AS now")
+            .union(new_entries.selectExpr("passport", "NULL", "entry_dt"))
+            .groupBy("passport")
+            .agg(F.min("before").alias("before"), F.min("now").alias("now"))
         )
+        persons = self._holders.select("card_num", "client_id", "passport")
+        return materialize(skewed_lookup(persons, dates, "passport", "inner"))
+
+    def _operations_of(self, listed: DataFrame, transactions: DataFrame) -> DataFrame:
+        if not fits_broadcast(listed):
+            transactions, _ = sift(transactions, ["card_num"], key_hashes(listed, ["card_num"]))
+        return personal_operations(transactions, listed).select(*self.operations.columns)
+
+    def _newly_covered(self, listed: DataFrame) -> DataFrame:
+        moved_up = listed.where(F.isnull("before") | (F.col("now") < F.col("before")))
         # As a constant, the earliest date lets the scan skip the files of older operations.
         since, buckets = moved_up.agg(F.min("now"), F.collect_set(self.operations.bucket())).first()
         parts = [part for part in self.warehouse.parts(self.operations) if part.section in buckets]
@@ -122,17 +132,19 @@ class BlacklistMatches(StreamJob):
         recent = touched.where(F.col("transaction_date") > F.lit(since).cast(TIME))
         day = day_of("transaction_date")
         in_gap = (day > F.col("now")) & (F.isnull("before") | (day <= F.col("before")))
-        return lookup(recent, moved_up, "passport", "left_semi", in_gap)
+        gaps = with_known_size(moved_up.select("passport", "before", "now").distinct())
+        return lookup(recent, gaps, "passport", "left_semi", in_gap)
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
         transactions = batch.where("NOT is_entry").select(*CARD_TRANSACTIONS.columns)
-        operations = materialize(
-            personal_operations(transactions, self._holders).select(*self.operations.columns)
-        )
+        operations = personal_operations(transactions, self._holders)
         new_entries = materialize(entries_per_load(batch.where("is_entry")))
         old_entries = self.warehouse.read(_ENTRIES_SEEN)
-        candidates = self._newly_covered(old_entries, new_entries).unionByName(operations)
-        alerts = covered_operations(candidates, old_entries.unionByName(new_entries)).withColumns(
+        # Only the operations and entries of listed holders can raise an alert.
+        listed = self._listed_holders(old_entries, new_entries)
+        candidates = self._newly_covered(listed).union(self._operations_of(listed, transactions))
+        entries = lookup(old_entries.unionByName(new_entries), listed, "passport", "left_semi")
+        alerts = covered_operations(candidates, entries).withColumns(
             {
                 "event_dt": F.col("transaction_date"),
                 "alert_dt": F.greatest("load_dt", "known_on"),

@@ -22,8 +22,8 @@ from cardwatch.reports import incremental, store
 from cardwatch.session import small_frame
 from cardwatch.sources.inbox import Inbox
 from cardwatch.sources.scratch import materialize
-from cardwatch.streaming import activity
-from cardwatch.tables import CARD_TRANSACTIONS, FRAUD_REPORT, Table
+from cardwatch.streaming import activity, validity
+from cardwatch.tables import CARD_TRANSACTIONS, FRAUD_REPORT, PASSPORT_BLACKLIST, Table
 from tests.support import tiny_bank
 from tests.support.frames import at, march, rows_of, values_of
 from tests.support.tiny_bank import operation, reject
@@ -278,3 +278,39 @@ def test_a_backfill_compares_only_the_deliveries_of_repeated_ids(spark, data, wa
     store.backfill(warehouse, data.transactions, find_events, march(2), march(2), at("30 06:00"))
     assert given == sorted(map(str, [0, *range(1, COUNT, 20)]))
     assert shuffled("transaction_id") == 2
+
+
+@pytest.mark.parametrize("limit", ["10MB", "200"])
+def test_only_the_operations_of_listed_holders_meet_the_blacklist(
+    spark, data, warehouse, configure, monkeypatch, limit
+):
+    configure({THRESHOLD: limit})
+    covered_operations, compared = validity.covered_operations, []
+
+    def recording(operations, entries):
+        compared.append((operations.count(), entries.count()))
+        return covered_operations(operations, entries)
+
+    monkeypatch.setattr(validity, "covered_operations", recording)
+    odd = tiny_bank.transactions(
+        spark,
+        *[operation("doubled", "06 10:00", "blocked")] * 2,
+        operation(None, "03 10:00", "blocked"),
+        operation("no time", None, "blocked"),
+        operation("no card", "06 10:00", None),
+        operation("no passport", "06 10:00", "paperless"),
+    )
+    idle = [(None, march(1)), ("P-plain", None), ("P-stranger", march(1))]
+    batches = [(data.transactions.union(odd), 5, 6), (odd.limit(0), 2, 9)]
+    job = validity.BlacklistMatches(warehouse, tiny_bank.holders(spark))
+    for number, (transactions, entry_day, load_day) in enumerate(batches):
+        rows = [(*entry, march(load_day)) for entry in [*idle, ("P-blocked", march(entry_day))]]
+        entries = small_frame(spark, rows * 2, PASSPORT_BLACKLIST.ddl)
+        job.apply_batch(validity.merge_feeds(transactions, entries), number)
+    alerts = warehouse.read(validity.BLACKLIST_ALERTS)
+    assert rows_of(alerts, "transaction_id", "alert_dt", "retroactive") == {
+        ("doubled", march(6), False): 2,
+        (None, march(9), True): 1,
+    }
+    assert warehouse.read(job.operations).count() == COUNT + 1 + 3
+    assert compared == [(3, 1), (1, 2)]
