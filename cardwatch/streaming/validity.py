@@ -46,6 +46,7 @@ OPERATIONS_SEEN = Table(
     {**text_columns("transaction_id", "passport"), "transaction_date": TIME, "load_dt": "date"},
     bucket_column="passport",
 )
+_MATCHED_FIELDS = ("transaction_id", "transaction_date", "card_num", "load_dt")
 
 
 class ValidityAlerts(StreamJob):
@@ -107,6 +108,10 @@ class BlacklistMatches(StreamJob):
         self.operations = replace(OPERATIONS_SEEN, buckets=buckets)
         self._holders = holders
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # A batch is cached with all its columns, whichever of them are used afterwards.
+        return stream.select("is_entry", *_MATCHED_FIELDS, "passport", "entry_dt")
+
     def _listed_holders(self, old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
         """The holders on the blacklist, with the earliest date given ``before`` and ``now``."""
         dates = (
@@ -136,7 +141,7 @@ class BlacklistMatches(StreamJob):
         return lookup(recent, gaps, "passport", "left_semi", in_gap)
 
     def process(self, batch: DataFrame, notes: dict) -> list[Change]:
-        transactions = batch.where("NOT is_entry").select(*CARD_TRANSACTIONS.columns)
+        transactions = batch.where("NOT is_entry").select(*_MATCHED_FIELDS)
         operations = personal_operations(transactions, self._holders)
         new_entries = materialize(entries_per_load(batch.where("is_entry")))
         old_entries = self.warehouse.read(_ENTRIES_SEEN)

@@ -166,6 +166,16 @@ def test_a_new_entry_searches_only_the_bucket_of_its_passport(spark, warehouse,
     assert values_of(warehouse.read(validity.BLACKLIST_ALERTS), "transaction_id") == ["plain"]
 
 
+def test_blacklist_batches_hold_only_the_columns_in_use(spark, warehouse, inbox, tmp_path):
+    lists = Inbox(spark, str(tmp_path / "lists"), PASSPORT_BLACKLIST)
+    job, columns = validity.BlacklistMatches(warehouse, tiny_bank.holders(spark)), set()
+    job.apply_batch = lambda batch, number: columns.update(batch.columns)
+    inbox.deliver(tiny_bank.transactions(spark, operation("1", "05 10:00")))
+    job.catch_up(validity.merge_feeds(inbox.stream(), lists.stream()))
+    left_out = CARD_TRANSACTIONS.columns.keys() - columns
+    assert left_out == {"amount", "oper_type", "oper_result", "terminal"}
+
+
 def test_a_later_row_joins_two_sessions_before_they_close(warehouse, feed):
     job = activity.CardSessions(warehouse)
     feed(job, operation("1", "01 10:00"), operation("2", "01 10:40"))
